@@ -64,7 +64,7 @@ def segmented(lines: DataFrame, dictionary: SideTable) -> DataFrame:
 
 
 def _cut_with_whole_dictionary(lines: DataFrame, dictionary: SideTable) -> DataFrame:
-    words = lines.sparkSession.sparkContext.broadcast(dictionary.rows.toArrow()["word"].to_pylist())
+    words = lines.sparkSession.sparkContext.broadcast(dictionary.to_arrow()["word"].to_pylist())
 
     @F.arrow_udf("string")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

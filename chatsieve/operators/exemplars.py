@@ -1,5 +1,7 @@
 """The labelled example texts, in the shapes that the matchers need."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,15 @@ def distinct_exemplars(exemplars: DataFrame, *aggregates: Column) -> DataFrame:
     return exemplars.groupBy("label", "words").agg(F.expr("count(*) AS exemplar_rows"), *aggregates)
 
 
-def numbered(exemplars: DataFrame) -> SideTable:
+def numbered(exemplars: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> SideTable:
     """Store distinct exemplars with their `tokens` and an `exemplar_id` that ascends by label, then by words.
 
     Ties between equal scores are broken in that order, so pairs are sorted by the id and not by the text.
+    `extend` adds to the rows after they are sorted, because a sort computes its input twice.
     """
     in_order = exemplars.orderBy("label", "words").withColumn("exemplar_id", F.monotonically_increasing_id())
-    return SideTable.of(in_order.withColumn("tokens", distinct_tokens()).withColumnRenamed("words", "exemplar_words"))
+    extended = extend(in_order).withColumn("tokens", distinct_tokens())
+    return SideTable.of(extended.withColumnRenamed("words", "exemplar_words"))
 
 
 def records(messages: DataFrame, exemplars: DataFrame, *exemplar_columns: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
@@ -55,3 +56,9 @@ class SideTable:
 
     def for_join(self) -> DataFrame:
         return F.broadcast(self.rows) if self.small else self.rows
+
+    def to_arrow(self, *columns: str) -> pa.Table:
+        """The rows in this process, to be broadcast in another form."""
+        if not self.small:
+            raise ValueError("only a table that was measured as small may be collected")
+        return self.rows.selectExpr(*(columns or ["*"])).toArrow()

@@ -1,9 +1,9 @@
 """Membership tests against a list of words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import distinct_tokens, each_word, tokens
+from chatsieve.functions.text import digest, distinct_tokens, each_word, tokens
 from chatsieve.operators.side_table import broadcast_limit
 from chatsieve.operators.skew import SaltedJoin
 
@@ -16,6 +16,17 @@ def _literal(word: str) -> str:
     return f"'{word}'" if word.isalnum() else f"string(X'{word.encode().hex()}')"
 
 
+def aggregate_hits(rows: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
+    """Look up every token of `words` in a large table keyed by `word`, and add aggregates over the hits.
+
+    The aggregates are null for a row without hits. Common words and copied texts are both salted.
+    """
+    keyed = rows.withColumn("lookup_id", digest("words"))
+    occurrences = keyed.select("lookup_id", "words").distinct().select("lookup_id", each_word(tokens()))
+    per_text = SaltedJoin(occurrences, ["word"]).join(table).groupBy("lookup_id").agg(*aggregates)
+    return SaltedJoin(keyed, ["lookup_id"]).join(per_text, "left").drop("lookup_id")
+
+
 class WordList:
     """The values of one string column, as a set.
 
@@ -58,9 +69,7 @@ class WordList:
         """Add the array `name`: the listed tokens of `words`, with repeats and in no set order."""
         if self.inline:
             return rows.withColumn(name, F.expr(f"filter(split(words, ' '), token -> {self._lists('token')})"))
-        occurrences = rows.select("words").distinct().select("words", each_word(tokens()))
-        hits = SaltedJoin(occurrences, ["word"]).join(self.rows, "semi")
-        found = SaltedJoin(rows, ["words"]).join(hits.groupBy("words").agg(F.collect_list("word").alias(name)), "left")
+        found = aggregate_hits(rows, self.rows, F.collect_list("word").alias(name))
         return found.selectExpr(*rows.columns, f"coalesce({name}, array()) AS {name}")
 
     def holding(self, rows: DataFrame, at_least: int = 1) -> DataFrame:
