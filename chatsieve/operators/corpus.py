@@ -32,6 +32,11 @@ def with_text_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text_id", digest("words"))
 
 
+def senders_of_texts(rows: DataFrame) -> DataFrame:
+    """The distinct pairs of `text_id` and `uin`."""
+    return with_text_id(rows).select("text_id", "uin").distinct()
+
+
 class Corpus:
     """The distinct messages that hold a listed word (all, without a list), stored after one scan.
 

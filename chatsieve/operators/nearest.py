@@ -32,15 +32,18 @@ def nearest_words(words: DataFrame, candidates: DataFrame, k: int, block_rows: i
         sims = np.empty((0, 0))
         if len(left) and len(right):
             dimension = len(left["vector"][0])
-            ours, theirs = (dense.unit_rows(dense.as_matrix(side["vector"], dimension)) for side in (left, right))
+            ours = dense.unit_rows(dense.as_matrix(left["vector"], dimension))
+            theirs = dense.unit_rows(dense.as_matrix(right["neighbour_vector"], dimension))
             sims = (ours @ theirs.T).clip(-1, 1)
             scores, last = dense.millionths(sims), -min(k, len(right))
             rows, columns = np.nonzero(scores >= np.partition(scores, last, axis=1)[:, [last]])
-        found = [left["word"].take(rows), right["word"].take(columns), sims[rows, columns]]
+        found = [left["word"].take(rows), right["neighbour"].take(columns), sims[rows, columns]]
         return pa.table(found, names=["word", "neighbour", "sim"])
 
     left = words.selectExpr("*", f"{own[0]} AS across", f"{every[1]} AS down").groupBy("across", "down")
-    right = candidates.selectExpr("*", f"{every[0]} AS across", f"{own[1]} AS down").groupBy("across", "down")
+    right = candidates.selectExpr(
+        "word AS neighbour", "vector AS neighbour_vector", f"{every[0]} AS across", f"{own[1]} AS down"
+    ).groupBy("across", "down")
     leaders = left.cogroup(right).applyInArrow(block_leaders, "word STRING, neighbour STRING, sim DOUBLE")
     rank = F.row_number().over(Window.partitionBy("word").orderBy(millionths("sim").desc(), "neighbour"))
     return leaders.select("word", rank.alias("neighbour_rank"), "neighbour", "sim").where(f"neighbour_rank <= {k}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from chatsieve.operators.skew import SaltedJoin
 from chatsieve.sources.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.chatsieve.broadcastBytes"
@@ -57,6 +58,10 @@ class SideTable:
     def for_join(self) -> DataFrame:
         return F.broadcast(self.rows) if self.small else self.rows
 
+    def join(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join this table onto the rows: by broadcast if it is small, else by a shuffle with hot keys salted."""
+        return rows.join(self.for_join(), key, how) if self.small else SaltedJoin(rows, [key]).join(self.rows, how)
+
     def to_arrow(self, *columns: str) -> pa.Table:
         """The rows in this process, to be broadcast in another form."""
         if not self.small:

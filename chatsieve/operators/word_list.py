@@ -77,6 +77,15 @@ class WordList:
         found = "found" if at_least == 1 else "array_distinct(found)"
         return self.find(rows, "found").where(f"size({found}) >= {at_least}").drop("found")
 
+    def sightings(self, rows: DataFrame, name: str) -> DataFrame:
+        """`find` for streams, which cannot be regrouped: a row with several listed tokens may come once for each.
+
+        Rows without any are left out.
+        """
+        if self.inline:
+            return self.find(rows, name).where(f"size({name}) > 0")
+        return self.postings(rows).selectExpr(*rows.columns, f"array(word) AS {name}")
+
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The rows whose `words` hold no listed token."""
         return self.find(rows, "found").where("size(found) = 0").drop("found")

@@ -45,8 +45,9 @@ def load_chat_lines(spark: SparkSession, source: Source, output: str | None = No
         spark,
         [lambda: chat.write(accepted_lines(lines), by_day), lambda: quarantine.write(rejected_lines(lines), by_day)],
     )
-    chat.publish(accepted, dropping=rejected)
-    quarantine.publish(rejected, dropping=accepted)
+    emptied = dict.fromkeys(accepted | rejected)
+    chat.publish(emptied | accepted)
+    quarantine.publish(emptied | rejected)
 
     good = chat.read().selectExpr(
         "line_id", "log_day", f"{N_FIELDS} AS n_fields", "true AS accepted", "uin", "msgid", "text"

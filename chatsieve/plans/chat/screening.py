@@ -1,19 +1,14 @@
 """From a raw export to matches in one resumable job."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.jobs import job
 from chatsieve.operators.chat import cleaned_lines, dictionary_of, rejected_lines, segmented
-from chatsieve.operators.top_three import TOP_THREE_SCHEMA, top_three
-from chatsieve.plans.chat.cleaning import QUARANTINE_SCHEMA
+from chatsieve.operators.top_three import top_three
 from chatsieve.sources.inputs import Inputs, Source, well_formed
-from chatsieve.sources.versioned import VersionedTable
+from chatsieve.sources.versioned import stored_once
 from chatsieve.sources.workspace import output_folder
 
-_LINE_COLUMNS = "line_id BIGINT, log_day DATE, uin STRING, msgid STRING"
-
 
 @job("chat_lines", "segment_words", "exemplars", "lexicon", "online_types", "obvious_words")
 def screen_raw_chat(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -25,19 +20,10 @@ def screen_raw_chat(spark: SparkSession, source: Source, output: str | None = No
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
 
-    def stage(name: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = VersionedTable(spark, f"{folder}/{name}", schema)
-        if not table.published:
-            table.publish(table.write(compute()))
-        return table.read()
-
-    def clean() -> DataFrame:
-        return cleaned_lines(data.raw("chat_lines")).drop("text")
-
-    def cut() -> DataFrame:
-        return segmented(cleaned, dictionary_of(data.raw("segment_words"), data.lexicon)).drop("cleaned")
+    def cut(lines: DataFrame) -> DataFrame:
+        return segmented(lines, dictionary_of(data.raw("segment_words"), data.lexicon)).drop("cleaned")
 
-    stage("quarantine", QUARANTINE_SCHEMA, lambda: rejected_lines(data.raw("chat_lines")))
-    cleaned = stage("cleaned", f"{_LINE_COLUMNS}, cleaned STRING", clean)
-    messages = stage("segmented", f"{_LINE_COLUMNS}, words STRING", cut)
-    return stage("matched", TOP_THREE_SCHEMA, lambda: top_three(well_formed(messages), data))
+    stored_once(spark, f"{folder}/quarantine", lambda: rejected_lines(data.raw("chat_lines")))
+    cleaned = stored_once(spark, f"{folder}/cleaned", lambda: cleaned_lines(data.raw("chat_lines")).drop("text"))
+    messages = stored_once(spark, f"{folder}/segmented", lambda: cut(cleaned))
+    return stored_once(spark, f"{folder}/matched", lambda: top_three(well_formed(messages), data))

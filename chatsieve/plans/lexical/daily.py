@@ -90,8 +90,8 @@ def _merge_day(table: VersionedTable, day: str, versions: DataFrame) -> None:
     touched = parts_of(table.read().join(versions, _MESSAGE_ID, "semi"), "log_day") if table.parts else []
     recency = "row_number() OVER (PARTITION BY msgid, uin ORDER BY sent_at DESC NULLS LAST, log_day DESC)"
     current = table.read(touched).unionByName(versions).withColumn("recency", F.expr(recency)).where("recency = 1")
-    written = table.write(current.drop("recency"), F.col("log_day"))
-    table.publish(written, dropping=touched, days=[*table.progress.get("days", []), day])
+    changes = table.write(current.drop("recency"), F.col("log_day"), replacing=touched)
+    table.publish(changes, days=[*table.progress.get("days", []), day])
 
 
 @job("messages", "exemplars", "lexicon", "online_types")

@@ -15,6 +15,10 @@ from chatsieve.sources.schemas import TABLE_SCHEMAS, TEXT_FIELDS
 Source = str | Mapping[str, str | DataFrame]
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def well_formed(rows: DataFrame) -> DataFrame:
     """Drop the rows that would not survive as one tab-separated line."""
     return rows.where(is_well_formed(*(name for name, kind in rows.dtypes if kind == "string")))
@@ -39,7 +43,7 @@ class Inputs:
 
     def _location(self, name: str) -> str | DataFrame:
         if not isinstance(self._source, Mapping):
-            return f"{str(self._source).rstrip('/')}/{name}.parquet"
+            return table_path(self._source, name)
         location = self._source[name]
         return location if isinstance(location, DataFrame) else str(location)
 

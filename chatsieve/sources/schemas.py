@@ -1,5 +1,7 @@
 """The declared shape of every input."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 TABLE_SCHEMAS = {
     "chat_lines": "line_id BIGINT, log_day DATE, line STRING",
     "messages": "uin STRING, msgid STRING, words STRING, sent_at TIMESTAMP, log_day DATE",
@@ -25,3 +27,15 @@ TEXT_FIELDS = {
 
 # What tells one message from another. An edit changes `words` and so is a message of its own.
 MESSAGE_KEY = ("uin", "msgid", "words")
+
+# What the versions of a message have in common, and what a review refers to.
+MESSAGE_ID = ("uin", "msgid")
+
+
+def schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark can see to be empty, and so leaves out of a plan."""
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -1,22 +1,30 @@
-"""Parquet tables that jobs update in place of rewriting.
+"""Parquet tables that jobs update and resume.
 
 Plain Parquet cannot swap files and record a job's progress in one step, which is what resuming after
-a stop needs. Here every write goes to a new folder under `data/`, and a small numbered file under
-`versions/` then names the folders that make up the table, together with the progress. Until that file
-appears, readers see the earlier version. Nothing is overwritten or deleted.
+a stop needs. Here Spark writes every change to a new folder under `data/`, and a small numbered file
+under `versions/` then names the folders that make up the table, together with the progress. Until that
+file appears, readers see the earlier version. Nothing is overwritten or deleted.
 """
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from chatsieve.sources import files
+from chatsieve.sources.schemas import no_rows, schema_of
+
+# The new folder of each changed part, or None for a part that is gone.
+Changes = dict[str, str | None]
 
 _WHOLE_TABLE = "all"
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return files.list_names(spark, f"{path}/versions")
+
+
 class VersionedTable:
     """A table made of named parts, such as days, for one writer at a time.
 
@@ -25,12 +33,12 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark, self.path = spark, path
-        versions = files.list_names(spark, f"{path}/versions")
-        if not versions and schema is None:
-            raise FileNotFoundError(f"{path} holds no published table")
-        self._version = {"number": 0, "schema": schema, "parts": {}, "progress": {}}
-        if versions:
+        if versions := _versions(spark, path):
             self._version = json.loads(files.read_note(spark, f"{path}/versions/{versions[-1]}"))
+        elif schema:
+            self._version = {"number": 0, "schema": schema, "parts": {}, "progress": {}}
+        else:
+            raise FileNotFoundError(f"{path} holds no published table")
 
     @property
     def published(self) -> bool:
@@ -50,13 +58,14 @@ class VersionedTable:
         folders = self._version["parts"]
         paths = [f"{self.path}/{folders[part]}" for part in (folders if parts is None else parts) if part in folders]
         if not paths:
-            return self.spark.createDataFrame([], self._version["schema"]).limit(0)
+            return no_rows(self.spark, self._version["schema"])
         return self.spark.read.schema(self._version["schema"]).parquet(*paths)
 
-    def write(self, rows: DataFrame, part: Column | str = _WHOLE_TABLE) -> dict[str, str]:
+    def write(self, rows: DataFrame, part: Column | str = _WHOLE_TABLE, replacing: Iterable[str] = ()) -> Changes:
         """Write rows, unseen by readers, as one named part or divided by an expression.
 
-        Returns the folder of each part, for `publish`. Part names must be plain, like dates or numbers.
+        Once published they take the place of the parts of the same names and of those in `replacing`.
+        Part names must be plain, like dates or numbers.
         """
         folder = f"data/{uuid.uuid4().hex}"
         if isinstance(part, str):
@@ -64,15 +73,13 @@ class VersionedTable:
         else:
             rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self.path}/{folder}")
         names = files.list_names(self.spark, f"{self.path}/{folder}")
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        return dict.fromkeys(replacing) | {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
-    def publish(self, written: dict[str, str], dropping: Iterable[str] = (), **progress) -> None:
-        """In one step: drop parts, let the written ones replace their namesakes, and record progress."""
-        dropping = set(dropping)
-        kept = {part: folder for part, folder in self._version["parts"].items() if part not in dropping}
+    def publish(self, changes: Changes, **progress) -> None:
+        """Show the changes to readers and record the progress, in one step."""
         version = self._version | {
             "number": self._version["number"] + 1,
-            "parts": kept | written,
+            "parts": {part: folder for part, folder in (self._version["parts"] | changes).items() if folder},
             "progress": self.progress | progress,
         }
         files.write_note(self.spark, f"{self.path}/versions/{version['number']:010}.json", json.dumps(version))
@@ -85,6 +92,16 @@ class VersionedTable:
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
 
+def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at the path, which is computed and stored unless an earlier run has finished doing so."""
+    if _versions(spark, path):
+        return VersionedTable(spark, path).read()
+    rows = compute()
+    table = VersionedTable(spark, path, schema_of(rows))
+    table.publish(table.write(rows))
+    return table.read()
+
+
 def parts_of(rows: DataFrame, part: Column | str) -> list[str]:
-    """The names, in order, of the parts that these rows fall into: one value per day or bucket."""
+    """The names, in order, of the parts that these rows fall into: one value per day."""
     return sorted(str(value) for (value,) in rows.select(part).distinct().collect())

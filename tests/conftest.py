@@ -5,8 +5,7 @@ import pytest
 
 from chatsieve.operators.side_table import BROADCAST_LIMIT_SETTING
 from chatsieve.operators.skew import HOT_ROWS_SETTING
-from chatsieve.session import session_builder
-from tests.support import settings
+from chatsieve.session import session_builder, settings
 
 
 @pytest.fixture(scope="session")

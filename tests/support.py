@@ -1,6 +1,5 @@
 """Building inputs and comparing results."""
 
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from math import isclose
 from pathlib import Path
@@ -94,15 +93,3 @@ def assert_matches_sql(job, spark, folder, result: DataFrame | None = None) -> N
     expected = run_sql(sql_definition(job), folder)
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(actual, expected)
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
