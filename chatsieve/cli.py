@@ -2,14 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from chatsieve.jobs import all_jobs
-from chatsieve.session import session_builder
-from chatsieve.sources.inputs import table_path
+from chatsieve.jobs import Job, all_jobs, inputs_of
+from chatsieve.session import session_builder, settings
+from chatsieve.sources.inputs import Source, table_path
 from chatsieve.sources.outputs import write_table
 from chatsieve.sources.workspace import new_output_folder
 
@@ -20,22 +21,21 @@ def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
-def _options(function: Callable) -> list[inspect.Parameter]:
+def _options(function: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _describe(command: argparse.ArgumentParser, function: Callable) -> None:
+def _add_arguments(command: argparse.ArgumentParser, function: Job) -> None:
     inputs = command.add_argument_group("inputs", "Each is a Parquet table or tab-separated UTF-8 text.")
     inputs.add_argument("--tables", metavar="FOLDER", help="holds NAME.parquet for every input that is not given")
-    for name in function.inputs:
+    for name in inputs_of(function):
         inputs.add_argument(_flag(name), metavar="PATH")
     command.add_argument("--output", metavar="FOLDER", required=True, help="where the result is stored")
+    command.add_argument("--partitions", metavar="N", type=int, help="shuffle width; default: that of the session")
     for option in _options(function):
         if option.annotation is bool:
             command.add_argument(_flag(option.name), action="store_true")
-        elif option.default is option.empty:
-            command.add_argument(_flag(option.name), type=_READERS[option.annotation], required=True)
         else:
             reader = _READERS[option.annotation]
             command.add_argument(_flag(option.name), type=reader, default=option.default, help="default: %(default)s")
@@ -46,13 +46,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, function in all_jobs().items():
         about = inspect.getdoc(function)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about, allow_abbrev=False)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            allow_abbrev=False,
+        )
         command.set_defaults(function=function, command=command)
-        _describe(command, function)
+        _add_arguments(command, function)
     return parser
 
 
-def run_job(spark: SparkSession, function: Callable, source: dict[str, str], output: str, **options) -> None:
+def run_job(spark: SparkSession, function: Job, source: Source, output: str, **options) -> None:
     """Run a job into a folder. The result of a job that stores nothing itself is written as Parquet."""
     if "output" in inspect.signature(function).parameters:
         function(spark, source, output, **options)
@@ -62,16 +68,26 @@ def run_job(spark: SparkSession, function: Callable, source: dict[str, str], out
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Exits with status 2 and a usage message on wrong arguments, and with 1 if the output is in the way."""
+    """Exits with 2 and a usage message on wrong arguments, and with 1 if an input is missing or the output exists."""
     parsed = _parser().parse_args(arguments)
-    function, given = parsed.function, vars(parsed)
-    if not parsed.tables and (missing := [_flag(name) for name in function.inputs if not given[name]]):
-        parsed.command.error(f"give --tables, or else {' and '.join(missing)}")
-    source = {name: given[name] or table_path(parsed.tables, name) for name in function.inputs}
+    function, command, given = parsed.function, parsed.command, vars(parsed)
+    if not parsed.tables and (missing := [_flag(name) for name in inputs_of(function) if not given[name]]):
+        command.error(f"give --tables, or else {' and '.join(missing)}")
+    if not parsed.output:
+        command.error("--output must name a folder")
+    if parsed.partitions is not None and parsed.partitions < 1:
+        command.error("--partitions must be at least 1")
+    source = {name: given[name] or table_path(parsed.tables, name) for name in inputs_of(function)}
     options = {option.name: given[option.name] for option in _options(function)}
+    width = {"spark.sql.shuffle.partitions": str(parsed.partitions)} if parsed.partitions else {}
 
     spark = SparkSession.getActiveSession() or session_builder(function.__name__).getOrCreate()
     try:
-        run_job(spark, function, source, parsed.output, **options)
+        with settings(spark, width):
+            run_job(spark, function, source, parsed.output, **options)
     except FileExistsError as error:
-        parsed.command.exit(1, f"{error}\n")
+        command.exit(1, f"{error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        command.exit(1, f"{error.getMessage()}\n")

@@ -15,19 +15,21 @@ EMOJI_NAMES = """
 CJK_FIRST, CJK_LAST = "一", "龥"
 KEPT_CHARACTERS = f"0-9 ,{CJK_FIRST}-{CJK_LAST}"
 
-
-def without_emoji(text: Column | str) -> Column:
-    """Delete the listed codes in one pass: a code that only forms through a deletion stays."""
-    return F.regexp_replace(text, rf"\[(?:{'|'.join(EMOJI_NAMES)})\]", "")
+_LISTED_CODE = rf"\[(?:{'|'.join(EMOJI_NAMES)})\]"
 
 
-def only_kept_characters(text: Column | str) -> Column:
-    return F.regexp_replace(text, f"[^{KEPT_CHARACTERS}]+", "")
+def without_emoji(text: Column | str) -> Column:
+    """The first rule alone: delete the listed codes. A code that only forms through a deletion stays."""
+    return F.regexp_replace(text, _LISTED_CODE, "")
 
 
 def cleaned(text: Column | str) -> Column:
-    """Both rules. Codes go first, because their names are made of characters that are kept."""
-    return only_kept_characters(without_emoji(text))
+    """Delete the listed codes, and every character but digits, spaces, commas and common CJK ones.
+
+    One scan does both: it collects the runs of kept characters and steps over a listed code as a whole,
+    whose name would otherwise be such a run.
+    """
+    return F.concat_ws("", F.regexp_extract_all(text, F.lit(f"([{KEPT_CHARACTERS}]+)|{_LISTED_CODE}"), 1))
 
 
 def bracketed_names(text: Column | str) -> Column:

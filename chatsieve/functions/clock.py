@@ -1,23 +1,32 @@
-"""UTC days and hours that do not depend on the session's time zone. Arguments are column names."""
+"""UTC days and hours that do not depend on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_SECONDS = 3_600
+DAY_SECONDS = 24 * HOUR_SECONDS
 
-def period_number(instant: str, seconds: int) -> Column:
+_MICROS = 1_000_000
+
+
+def period_number(instant: Column | str, seconds: int) -> Column:
     """Which period of this length, counted from the epoch, holds the instant."""
-    micros, length = f"unix_micros({instant})", f"{seconds * 1_000_000}L"
-    return F.expr(f"({micros} - pmod({micros}, {length})) DIV {length}")
+    micros, length = F.unix_micros(instant), F.lit(seconds * _MICROS)
+    return F.call_function("div", micros - F.pmod(micros, length), length)
+
+
+def utc_date(instant: Column | str) -> Column:
+    return F.date_from_unix_date(period_number(instant, DAY_SECONDS).cast("int"))
 
 
-def utc_date(instant: str) -> Column:
-    return F.date_from_unix_date(period_number(instant, 86_400).cast("int"))
+def utc_hour(instant: Column | str) -> Column:
+    return F.timestamp_seconds(period_number(instant, HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def utc_hour(instant: str) -> Column:
-    return F.timestamp_seconds(period_number(instant, 3_600) * 3_600)
+def shifted(instant: Column | str, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + seconds * _MICROS)
 
 
-def within(seconds: int, earlier: str, later: str) -> Column:
+def within(seconds: int, earlier: Column | str, later: Column | str) -> Column:
     """Whether `later` is at most this many seconds after `earlier`; null if either is."""
-    return F.expr(f"unix_micros({later}) - unix_micros({earlier}) <= {seconds * 1_000_000}L")
+    return F.unix_micros(later) - F.unix_micros(earlier) <= seconds * _MICROS

@@ -19,11 +19,12 @@ def _slices(length: int, dimension: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, length, step)]
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(-1, dimension)
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int, dtype: type = np.float64) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(-1, dimension)
 
 
 def as_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Divide the values, in order, into lists of these lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
@@ -50,11 +51,12 @@ def token_sums(texts: pa.Array, words: pa.Array, matrix: np.ndarray) -> tuple[np
     sums = np.zeros((len(texts), matrix.shape[1]))
     for part in _slices(len(rows), matrix.shape[1]):
         present, starts = np.unique(owners[part], return_index=True)
-        sums[present] += np.add.reduceat(matrix[rows[part]], starts)
+        sums[present] += np.add.reduceat(matrix[rows[part]].astype(np.float64), starts)
     return sums, np.bincount(owners, minlength=len(texts))
 
 
 def paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The dot product of each chosen row on the left with its counterpart on the right."""
     dots = np.empty(len(left_rows))
     for part in _slices(len(dots), left.shape[1]):
         dots[part] = np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]])
@@ -62,7 +64,7 @@ def paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, righ
 
 
 def leading(owners: np.ndarray, cosines: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each owner's `k` best cosines at six decimals; ties go to the earlier position."""
+    """The positions of each owner's `k` best cosines at six decimals, best first; ties go to the earlier position."""
     order = np.argsort(owners * 4_000_000 - millionths(cosines), kind="stable")
     in_order = owners[order]
     return order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < k]

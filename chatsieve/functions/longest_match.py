@@ -14,26 +14,25 @@ _DIGITS = re.compile("[0-9]+")
 
 
 class LongestMatch:
+    """Cuts texts with a dictionary of words that hold no space."""
+
     def __init__(self, words: Iterable[str]):
-        self._words = frozenset(words)
+        # A single character is a token anyway, and a digit always starts a run of digits.
+        self._words = frozenset(word for word in words if len(word) > 1 and not _DIGITS.match(word))
         lengths = defaultdict(set)
         for word in self._words:
             lengths[word[:2]].add(len(word))
         self._lengths_by_start = {start: sorted(found, reverse=True) for start, found in lengths.items()}
 
-    def _token_at(self, text: str, position: int) -> str:
-        if "0" <= text[position] <= "9":
-            return _DIGITS.match(text, position).group()
-        for length in self._lengths_by_start.get(text[position : position + 2], ()):
-            if (piece := text[position : position + length]) in self._words:
-                return piece
-        return text[position]
-
     def cut(self, text: str) -> str:
-        """From left to right take a run of digits, else the longest word, else one character."""
+        """From left to right take the longest word, else a run of digits, else one character; skip spaces."""
         pieces, position = [], 0
         while position < len(text):
-            token = self._token_at(text, position)
+            for length in self._lengths_by_start.get(text[position : position + 2], ()):
+                if (token := text[position : position + length]) in self._words:
+                    break
+            else:
+                token = _DIGITS.match(text, position).group() if "0" <= text[position] <= "9" else text[position]
             position += len(token)
             if token != " ":
                 pieces.append(token)

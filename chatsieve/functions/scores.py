@@ -1,4 +1,4 @@
-"""Weights, similarity and the rules for comparing scores. Arguments are column names."""
+"""Word weights, similarity and the rules for comparing scores."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,35 +11,43 @@ LEXICAL_THRESHOLD = 0.5
 VECTOR_THRESHOLD = 0.85
 
 
-def importance(exemplar_tf: str, largest_tf: str, corpus_tf: str, n_rows: str) -> Column:
-    """How characteristic a word is of a label, to four decimals.
+def _rows_per_occurrence(n_rows: Column, corpus_tf: Column) -> Column:
+    """The rarity of a word. The quotient is an integer one, so it is 0 for a word that outnumbers the rows."""
+    return F.call_function("div", n_rows + 1, corpus_tf + 1)
 
-    The quotient is an integer one, so a word that outnumbers the rows weighs minus infinity.
+
+def importance(relative_tf: Column, corpus_tf: Column, n_rows: Column) -> Column:
+    """How characteristic a word is of a label, to four decimals; minus infinity if it outnumbers the rows.
+
+    `relative_tf` is the word's count in the label's exemplars over that of the label's commonest word.
     """
-    frequency = f"0.5D + 0.5D * ({exemplar_tf} / {largest_tf})"
-    rarity = f"log10(({n_rows} + 1) DIV ({corpus_tf} + 1))"
-    return F.expr(f"if({corpus_tf} > {n_rows}, double('-Infinity'), round(({frequency}) * {rarity}, 4))")
+    rarity = _rows_per_occurrence(n_rows, corpus_tf)
+    return F.when(rarity == 0, float("-inf")).otherwise(F.round((0.5 + 0.5 * relative_tf) * F.log10(rarity), 4))
 
 
-def lexicon_weight(exemplar_tf: str, largest_tf: int, corpus_tf: str, n_rows: int) -> Column:
+def lexicon_weight(relative_tf: Column, corpus_tf: Column, n_rows: Column) -> Column:
     """0.6 for a common word, and more the likelier it is in exemplars and the rarer in messages."""
-    rarity = f"log10(greatest(1, ({n_rows}L + 1) DIV ({corpus_tf} + 1)))"
-    return F.expr(f"0.6D + 0.4D * ({exemplar_tf} / {largest_tf}L) * {rarity}")
+    return 0.6 + 0.4 * relative_tf * F.log10(F.greatest(F.lit(1), _rows_per_occurrence(n_rows, corpus_tf)))
 
 
-def overlap_similarity(overlap: str, n_shared: str) -> Column:
+def overlap_similarity(overlap: Column, n_shared: Column) -> Column:
     """Map a weighted Jaccard overlap to [0, 1), trusting it more the more words it rests on."""
-    return F.expr(f"1 - pow(3, -({overlap}) * ln({n_shared}))")
+    return 1 - F.pow(3, -overlap * F.ln(n_shared))
 
 
 def millionths(score: str) -> Column:
-    """A score at six decimals, as an integer, so that float noise decides no order or threshold."""
-    return F.expr(f"floor({score} * 1e6 + 0.5D)")
+    """The named score at six decimals, as an integer, so that float noise decides no order or threshold."""
+    return F.floor(F.col(score) * 1e6 + 0.5)
 
 
 def reaches(score: str, threshold: float) -> Column:
     return millionths(score) >= round(threshold * 1e6)
 
 
+def falls_short(score: str, threshold: float) -> Column:
+    """Whether the score is below the threshold or missing."""
+    return F.col(score).isNull() | ~reaches(score, threshold)
+
+
 def is_abusive(label: str = "label") -> Column:
-    return F.expr(f"NOT endswith({label}, '{LOOK_ALIKE_SUFFIX}')")
+    return ~F.endswith(label, F.lit(LOOK_ALIKE_SUFFIX))

@@ -1,4 +1,4 @@
-"""Expressions on tab-separated lines and space-separated words. Arguments are column names."""
+"""Expressions on tab-separated lines and space-separated words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 ROW_MARK = ""
 
 
-def tokens(words: str = "words") -> Column:
+def tokens(words: Column | str = "words") -> Column:
     """The non-empty pieces between ASCII spaces, in order and with repeats."""
-    return F.expr(f"array_remove(split({words}, ' '), '')")
+    return F.array_remove(F.split(words, " "), "")
 
 
-def distinct_tokens(words: str = "words") -> Column:
+def distinct_tokens(words: Column | str = "words") -> Column:
     return F.array_distinct(tokens(words))
 
 
+def occurrences(word: Column, among: Column | str) -> Column:
+    """How often a word stands in an array."""
+    return F.size(among) - F.size(F.array_remove(among, word))
+
+
+def equal_pairs(left: str, right: str) -> Column:
+    """How many pairs of equal words two arrays hold, repeats counted on both sides."""
+    return F.aggregate(left, F.lit(0).cast("long"), lambda total, word: total + occurrences(word, right))
+
+
 def each_word(words: Column | str, *, and_row_mark: bool = False) -> Column:
     """Explode an array into the column `word`.
 
@@ -24,24 +34,25 @@ def each_word(words: Column | str, *, and_row_mark: bool = False) -> Column:
     return F.explode(F.concat(words, F.array(F.lit(ROW_MARK))) if and_row_mark else words).alias("word")
 
 
-def tab_fields(line: str) -> Column:
+def is_row_mark() -> Column:
+    return F.col("word") == ROW_MARK
+
+
+def tab_fields(line: Column) -> Column:
     """A line's fields without the trailing empty ones; an empty or all-tab line has none."""
-    trimmed = f"trim(TRAILING '\t' FROM {line})"
-    return F.expr(
-        f"""CASE WHEN {line} <> '' AND NOT endswith({line}, '\t') THEN split({line}, '\t')
-                 WHEN {trimmed} <> '' THEN split({trimmed}, '\t')
-                 ELSE array() END"""
-    )
-
-
-def is_well_formed(*columns: str) -> Column:
-    """Whether the values would survive as one line: no null, tab or line break, the last not empty."""
-    checks = [f"{column} IS NOT NULL" for column in columns]
-    checks.append(f"{columns[-1]} <> ''")
-    checks += [f"NOT contains({column}, '{character}')" for column in columns for character in "\t\r\n"]
+    # Trimming walks the whole line, so it is kept to the few lines that need it.
+    trimmed = F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
+    return F.when(trimmed != "", F.split(trimmed, "\t")).otherwise(F.array())
+
+
+def is_well_formed(*names: str) -> Column:
+    """Whether the named columns would survive as one line: no null, tab or line break, the last not empty."""
+    checks = [f"{name} IS NOT NULL" for name in names]
+    checks.append(f"{names[-1]} <> ''")
+    checks += [f"NOT contains({name}, '{separator}')" for name in names for separator in "\t\r\n"]
     return F.expr(" AND ".join(checks))
 
 
-def digest(*columns: str) -> Column:
-    """A 16-byte identity (cut from SHA-256) for tab-free values, to keep long texts out of keys."""
-    return F.expr(f"substring(unhex(sha2(concat_ws('\t', {', '.join(columns)}), 256)), 1, 16)")
+def digest(*columns: Column | str) -> Column:
+    """A 16-byte identity (cut from SHA-256) for tab-free values, to keep long texts out of shuffles and state."""
+    return F.substring(F.unhex(F.sha2(F.concat_ws("\t", *columns), 256)), 1, 16)

@@ -1,50 +1,38 @@
-"""Finding the jobs, and the SQL that states their results.
+"""The catalogue of jobs.
 
 A job is a function of `(spark, source)` that returns a DataFrame. Those that store something also take
 `output`, and use a new folder under `spark.checkpoint.dir` without it. Keyword arguments tune a job.
 """
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
-from pathlib import Path
-from string import Template
 
-from chatsieve.functions.cleaning import EMOJI_NAMES
+from pyspark.sql import DataFrame
 
-_PACKAGE_FOLDER = Path(__file__).parent
-_JOBS: dict[str, Callable] = {}
+Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("chatsieve.plans", "chatsieve.streaming")
+_INPUTS: dict[Job, tuple[str, ...]] = {}
 
-def job(*inputs: str) -> Callable:
+
+def job(*inputs: str) -> Callable[[Job], Job]:
     """Offer a function on the command line, naming the inputs that it reads."""
 
-    def register(function: Callable) -> Callable:
-        function.inputs = inputs
-        _JOBS[function.__name__] = function
+    def register(function: Job) -> Job:
+        _INPUTS[function] = inputs
         return function
 
     return register
 
 
-def all_jobs() -> dict[str, Callable]:
-    for area in ("plans", "streaming"):
-        for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER / area)], f"{__package__}.{area}."):
+def inputs_of(function: Job) -> tuple[str, ...]:
+    return _INPUTS[function]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by name, in alphabetical order."""
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
-    return dict(sorted(_JOBS.items()))
-
-
-def sql_definition(function: Callable) -> str | None:
-    """The job's result in plain DuckDB SQL, from the file of its name beside its module, if there is one.
-
-    `$name` in such a file stands for the common table expressions in `plans/shared_sql/name.sql`.
-    """
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    if not path.exists():
-        return None
-    shared = {part.stem: part.read_text("utf-8").strip() for part in _PACKAGE_FOLDER.glob("plans/shared_sql/*.sql")}
-    sql = path.read_text("utf-8")
-    while "$" in sql:
-        sql = Template(sql).substitute(shared, emoji_names="|".join(EMOJI_NAMES))
-    return sql
+    return dict(sorted((function.__name__, function) for function in _INPUTS))

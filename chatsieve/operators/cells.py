@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
+from chatsieve.functions.vectors import cosine, is_nonzero
+from chatsieve.operators.ranking import top_rows
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.skew import SaltedJoin
-from chatsieve.operators.word_vectors import WordVectors, cosine, is_nonzero
+from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.schemas import MESSAGE_KEY
 
 # Rows drawn to place the cells and to measure recall. They only set parameters: every row is searched.
@@ -82,8 +84,8 @@ class CellSearch:
                 kept = dense.best_columns(sims, k)
                 best_sims[visitors] = np.take_along_axis(sims, kept, axis=1)
                 best_ids[visitors] = np.take_along_axis(found, kept, axis=1)
-            pairs = pa.StructArray.from_arrays([best_sims.ravel().clip(-1, 1), best_ids.ravel()], ["sim", "exemplar_id"])
-            return dense.as_lists(pairs, k * sums.any(axis=1))
+            fields = [best_sims.ravel().clip(-1, 1), best_ids.ravel()]
+            return dense.as_lists(pa.StructArray.from_arrays(fields, ["sim", "exemplar_id"]), k * sums.any(axis=1))
 
         found = messages.select("*", F.posexplode(F.sort_array(search("words"), asc=False)).alias("at", "found"))
         return found.selectExpr(*MESSAGE_KEY, "found.exemplar_id", "found.sim", "at + 1 AS match_rank")
@@ -101,11 +103,6 @@ class CellSearch:
 
         members = in_nearest_cells(self._exemplars.rows, 1).selectExpr("cell", "exemplar_id", "vector AS member")
         visitors = in_nearest_cells(self._vectors.embed(messages).where(is_nonzero()), self.n_probes)
-        rank = f"row_number() OVER (PARTITION BY {', '.join(MESSAGE_KEY)} ORDER BY sim DESC, exemplar_id)"
-        return (
-            SaltedJoin(visitors, ["cell"])
-            .join(members)
-            .select(*MESSAGE_KEY, "exemplar_id", cosine("vector", "member").alias("sim"))
-            .withColumn("match_rank", F.expr(rank))
-            .where(f"match_rank <= {self._k}")
-        )
+        pairs = SaltedJoin(visitors, ["cell"]).join(members)
+        scored = pairs.select(*MESSAGE_KEY, "exemplar_id", cosine("vector", "member").alias("sim"))
+        return top_rows(scored, self._k, MESSAGE_KEY, [F.desc("sim"), "exemplar_id"], "match_rank")

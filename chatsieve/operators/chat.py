@@ -11,15 +11,15 @@ from chatsieve.functions.longest_match import LongestMatch
 from chatsieve.functions.text import tab_fields
 from chatsieve.operators.side_table import SideTable
 
-N_FIELDS = 3
+LINE_FIELDS = ("uin", "msgid", "text")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Add `n_fields` and `accepted`, and for accepted lines `uin`, `msgid` and `text`."""
-    accepted = f"size(fields) = {N_FIELDS}"
-    named = [f"if({accepted}, fields[{at}], NULL) AS {name}" for at, name in enumerate(("uin", "msgid", "text"))]
-    split = lines.withColumn("fields", tab_fields("line"))
-    return split.selectExpr(*lines.columns, "size(fields) AS n_fields", f"{accepted} AS accepted", *named)
+    accepted = F.size("fields") == len(LINE_FIELDS)
+    named = [F.when(accepted, F.get("fields", position)).alias(name) for position, name in enumerate(LINE_FIELDS)]
+    split = lines.withColumn("fields", tab_fields(F.col("line")))
+    return split.select(*lines.columns, F.size("fields").alias("n_fields"), accepted.alias("accepted"), *named)
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -40,14 +40,10 @@ def contained_words(lines: DataFrame, words: SideTable) -> DataFrame:
 
     A word is only tried on lines that hold its first two characters, which makes this an equi-join.
     """
-    singles_and_pairs = "array_union(split(cleaned, ''), regexp_extract_all(cleaned, '(?=(..))', 1))"
-    starts = words.reshaped(words.rows.selectExpr("*", "substring(word, 1, 2) AS start"))
-    return (
-        lines.selectExpr("*", f"explode({singles_and_pairs}) AS start")
-        .join(starts.for_join(), "start")
-        .where("contains(cleaned, word)")
-        .drop("start")
-    )
+    singles, pairs = F.split("cleaned", ""), F.regexp_extract_all("cleaned", F.lit("(?=(..))"), 1)
+    starts = lines.withColumn("start", F.explode(F.array_union(singles, pairs)))
+    tried = words.select("*", F.substring("word", 1, 2).alias("start")).join_onto(starts, "start")
+    return tried.where(F.contains("cleaned", "word")).drop("start")
 
 
 def dictionary_of(segment_words: DataFrame, lexicon: DataFrame) -> SideTable:
@@ -64,7 +60,7 @@ def segmented(lines: DataFrame, dictionary: SideTable) -> DataFrame:
 
 
 def _cut_with_whole_dictionary(lines: DataFrame, dictionary: SideTable) -> DataFrame:
-    words = lines.sparkSession.sparkContext.broadcast(dictionary.to_arrow()["word"].to_pylist())
+    words = lines.sparkSession.sparkContext.broadcast(dictionary.to_arrow("word")["word"].to_pylist())
 
     @F.arrow_udf("string")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -84,5 +80,5 @@ def _cut_with_joined_words(lines: DataFrame, dictionary: SideTable) -> DataFrame
         return pa.array((LongestMatch(words or ()).cut(text) for text, words in pairs), pa.string())
 
     found = contained_words(lines.select("line_id", "cleaned"), dictionary)
-    per_line = found.groupBy("line_id").agg(F.expr("collect_list(word) AS contained"))
+    per_line = found.groupBy("line_id").agg(F.collect_list("word").alias("contained"))
     return lines.join(per_line, "line_id", "left").withColumn("words", cut("cleaned", "contained")).drop("contained")

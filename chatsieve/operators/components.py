@@ -15,6 +15,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "other").where("node <> other").selectExpr(turned).distinct()
 
 
+def _merges(edges: DataFrame, order: int) -> DataFrame:
+    """For each `node`, the first among itself and its neighbours in a shuffled order: its `merged` name."""
+    ends = (F.struct(F.xxhash64(F.lit(order), end), F.col(end).alias("name")) for end in ("node", "other"))
+    return edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("merged"))
+
+
+def _contracted(edges: DataFrame, n_edges: int, merges: DataFrame) -> DataFrame:
+    """The edges between the merged names."""
+    # The edges run both ways, so the nodes that are hot at one end are hot at the other.
+    by_node = SaltedJoin(edges, ["node"], n_edges)
+    half_done = by_node.join(merges, rows=edges.where("node < other")).selectExpr("other AS node", "merged AS other")
+    return _both_ways(by_node.join(merges, rows=half_done).select("merged", "other"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component`, named after one of its members, for each `node` of a two-column table of edges.
 
@@ -27,18 +41,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, n_edges = counted_checkpoint(_both_ways(edges))
     steps = []
     for step in count():
-        ends = ", ".join(f"struct(xxhash64({step // 2}, {end}) AS place, {end} AS name)" for end in ("node", "other"))
-        merges, n_nodes = counted_checkpoint(edges.groupBy("node").agg(F.expr(f"min(least({ends})).name AS merged")))
+        merges, n_nodes = counted_checkpoint(_merges(edges, order=step // 2))
         steps.append((merges, n_nodes))
-        # The edges run both ways, so the nodes that are hot at one end are hot at the other.
-        by_node = SaltedJoin(edges, ["node"], n_edges)
-        half_done = by_node.join(merges, rows=edges.where("node < other")).selectExpr("other AS node", "merged AS other")
-        edges, n_edges = counted_checkpoint(_both_ways(by_node.join(merges, rows=half_done).select("merged", "other")))
+        edges, n_edges = counted_checkpoint(_contracted(edges, n_edges, merges))
         if not n_edges:
             break
 
+    # Names are handed back from the last step to the first, so only the final join has a row for every node.
     components = steps.pop()[0].toDF("node", "component")
     for merges, n_nodes in reversed(steps):
         later = SaltedJoin(merges, ["merged"], n_nodes).join(components.toDF("merged", "component"), "left")
-        components = later.selectExpr("node", "coalesce(component, merged) AS component")
+        components = later.select("node", F.coalesce("component", "merged").alias("component"))
     return components

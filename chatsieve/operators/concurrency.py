@@ -2,13 +2,20 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable], at_once: int = 4) -> Iterator:
-    """Run the steps on threads and yield their results in order. A failure cancels those not yet started."""
+def map_ahead(spark: SparkSession, function: Callable, items: Iterable, at_once: int) -> Iterator:
+    """`map` on `at_once` threads, with the results in order. A failure cancels the calls not yet started."""
     with ThreadPoolExecutor(at_once) as pool:
-        in_callers_job_group = [inheritable_thread_target(spark)(step) for step in steps]
-        yield from pool.map(lambda step: step(), in_callers_job_group)
+        # Each call gets its own copy of the caller's job group and other Spark properties.
+        yield from pool.map(call, [inheritable_thread_target(spark)(partial(function, item)) for item in items])
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> tuple:
+    """Run the steps at the same time and return their results in order."""
+    return tuple(map_ahead(spark, call, steps, len(steps)))

@@ -11,21 +11,24 @@ from chatsieve.operators.word_list import WordList
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import counted_checkpoint
 
-# Scoring turns a text into dozens of rows, so its tasks are sized by texts, not by shuffled bytes.
-TEXTS_PER_TASK = 200_000
 
+def first_day() -> Column:
+    """The aggregate `first_day`: the day that a message belongs to, however often it is delivered again."""
+    return F.min("log_day").alias("first_day")
 
-def distinct_messages(rows: DataFrame) -> DataFrame:
-    return rows.select(*MESSAGE_KEY).distinct()
 
+def n_accounts() -> Column:
+    return F.count_distinct("uin").alias("n_accounts")
 
-def first_day() -> Column:
-    """The day a message belongs to, however often it is delivered again."""
-    return F.min("log_day").alias("first_day")
 
+def distinct_messages(rows: DataFrame) -> DataFrame:
+    return rows.select(*MESSAGE_KEY).distinct()
 
-def dated_messages(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*MESSAGE_KEY).agg(first_day())
+
+def message_stubs(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `uin` of each distinct message, and aggregates over its rows. For counting: no text is shuffled."""
+    identified = rows.withColumn("content_id", digest("msgid", "words"))
+    return identified.groupBy("uin", "content_id").agg(F.count("*").alias("n_rows"), *aggregates).drop("content_id")
 
 
 def with_text_id(rows: DataFrame) -> DataFrame:
@@ -41,31 +44,30 @@ class Corpus:
     """The distinct messages that hold a listed word (all, without a list), stored after one scan.
 
     Scores depend on the text alone and abuse is mostly copies, so matchers work on `texts`, and
-    `attach` hands their results back to the messages. `messages` has the message key, `text_id`,
-    `n_rows` and the given aggregates. `counts` has `words` and `n_rows` for the messages, and one
-    more row, with null words, for everything that the list kept out.
+    `attach` hands their results back to the messages.
+
+    Attributes:
+        messages: the message key, `text_id`, `n_rows` and the given aggregates over each message's rows.
+        counts: `words` and `n_rows` of the messages, and one more row, with null words, that counts the
+            rows which the list kept out. Word weights can so be had without a second scan.
+        size: the number of rows in `counts`.
     """
 
-    def __init__(self, rows: DataFrame, words: WordList | None, *aggregates: Column, counted: str = "true"):
-        """`counted` is a SQL condition for the rows that add to `n_rows`."""
+    def __init__(self, rows: DataFrame, words: WordList | None, *aggregates: Column, counted: Column | None = None):
+        """With `counted`, only the rows that meet this condition add to `n_rows`."""
         keys = list(MESSAGE_KEY)
         if words is not None:
-            rows = words.find(rows, "found")
-            keys = [F.expr(f"if(size(found) > 0, {key}, NULL) AS {key}") for key in keys]
-        grouped = rows.groupBy(*keys).agg(F.expr(f"count_if({counted}) AS n_rows"), *aggregates)
+            rows, kept = words.find(rows, "found"), F.size("found") > 0
+            keys = [F.when(kept, rows[key]).alias(key) for key in keys]
+        n_rows = F.count("*") if counted is None else F.count_if(counted)
+        grouped = rows.groupBy(*keys).agg(n_rows.alias("n_rows"), *aggregates)
         stored, self.size = counted_checkpoint(with_text_id(grouped))
         self.counts = stored.select("words", "n_rows")
         self.messages = stored.where("words IS NOT NULL")
 
-    def spread(self, texts: DataFrame) -> DataFrame:
-        """Partition texts by id for scoring, which then needs no further shuffle."""
-        n_cores = texts.sparkSession.sparkContext.defaultParallelism
-        return texts.repartition(max(n_cores, self.size // TEXTS_PER_TASK), "text_id")
-
     def texts(self, *aggregates: Column) -> DataFrame:
-        """One row per text: `text_id`, `words`, `n_messages` and aggregates over its messages."""
-        grouped = self.messages.groupBy("text_id", "words")
-        return self.spread(grouped.agg(F.expr("count(*) AS n_messages"), *aggregates))
+        """`distinct_texts` of all the messages."""
+        return distinct_texts(self.messages, *aggregates)
 
     @cached_property
     def _by_text(self) -> SaltedJoin:
@@ -74,3 +76,12 @@ class Corpus:
     def attach(self, per_text: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows keyed by `text_id` to every message that has the text."""
         return self._by_text.join(per_text.drop("words"), how)
+
+
+def distinct_texts(messages: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per text: `text_id`, `words`, `n_messages` and aggregates over its messages.
+
+    The result is partitioned by `text_id` alone, so scoring and ranking it need no further shuffle.
+    """
+    words, n_messages = F.first("words").alias("words"), F.count("*").alias("n_messages")
+    return messages.groupBy("text_id").agg(words, n_messages, *aggregates)

@@ -18,7 +18,7 @@ def with_online(rows: DataFrame, online_types: DataFrame) -> DataFrame:
 
 def distinct_exemplars(exemplars: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per `label` and `words`, with `exemplar_rows`, the number of rows that repeat it."""
-    return exemplars.groupBy("label", "words").agg(F.expr("count(*) AS exemplar_rows"), *aggregates)
+    return exemplars.groupBy("label", "words").agg(F.count("*").alias("exemplar_rows"), *aggregates)
 
 
 def numbered(exemplars: DataFrame, extend: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> SideTable:

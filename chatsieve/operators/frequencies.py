@@ -1,19 +1,17 @@
 """Word counts and the weights made from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.scores import importance, lexicon_weight
-from chatsieve.functions.text import ROW_MARK, each_word, tokens
+from chatsieve.functions.text import each_word, is_row_mark, tokens
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 
-_IS_WORD = f"word <> '{ROW_MARK}'"
-
 
 def corpus_frequencies(messages: DataFrame) -> DataFrame:
     """`corpus_tf` for each `word`."""
-    return messages.select(each_word(tokens())).groupBy("word").agg(F.expr("count(*) AS corpus_tf"))
+    return messages.select(each_word(tokens())).groupBy("word").agg(F.count("*").alias("corpus_tf"))
 
 
 def counted_once(messages: DataFrame) -> DataFrame:
@@ -22,30 +20,33 @@ def counted_once(messages: DataFrame) -> DataFrame:
 
 
 class ListedFrequencies:
-    """How often listed words occur in messages and in exemplars, counted in one pass.
+    """How often listed words occur in messages and in exemplars, counted in one pass that shuffles no other word.
 
-    `table` has `word`, `exemplar_tf` and `corpus_tf` for the listed words that occur in an exemplar.
-    Unlisted words never reach the shuffle.
+    Attributes:
+        table: `word`, `exemplar_tf` and `corpus_tf` for the listed words that occur in an exemplar.
+        n_rows: the number of message rows.
+        largest_tf: the largest `exemplar_tf`, or 1 if there is none.
     """
 
     def __init__(self, counts: DataFrame, exemplars: DataFrame, words: WordList):
         """`counts` has `words` and the `n_rows` that they stand for."""
         texts = counts.selectExpr("coalesce(words, '') AS words", "0L AS exemplar_tf", "n_rows AS corpus_tf")
-        texts = texts.union(exemplars.selectExpr("words", "1L", "0L"))
-        self._counted = SideTable.of(
+        texts = texts.union(exemplars.selectExpr("words", "1L AS exemplar_tf", "0L AS corpus_tf"))
+        totals, is_total = Observation(), is_row_mark()
+        counted = (
             words.find(texts, "found")
             .select(each_word("found", and_row_mark=True), "exemplar_tf", "corpus_tf")
             .groupBy("word")
-            .agg(F.expr("sum(exemplar_tf) AS exemplar_tf"), F.expr("sum(corpus_tf) AS corpus_tf"))
+            .agg(F.sum("exemplar_tf").alias("exemplar_tf"), F.sum("corpus_tf").alias("corpus_tf"))
+            .observe(
+                totals,
+                F.max(F.when(is_total, F.col("corpus_tf"))).alias("n_rows"),
+                F.max(F.when(~is_total, F.col("exemplar_tf"))).alias("largest_tf"),
+            )
         )
-        self.table = self._counted.where(f"{_IS_WORD} AND exemplar_tf > 0")
-
-    def totals(self) -> tuple[int, int]:
-        """The number of message rows, and the largest `exemplar_tf`."""
-        return self._counted.rows.selectExpr(
-            f"coalesce(max(corpus_tf) FILTER (WHERE NOT {_IS_WORD}), 0)",
-            f"greatest(max(exemplar_tf) FILTER (WHERE {_IS_WORD}), 1)",
-        ).first()
+        self.table = SideTable.of(counted.where(~is_total).where("exemplar_tf > 0"))
+        seen = totals.get
+        self.n_rows, self.largest_tf = seen["n_rows"] or 0, seen["largest_tf"] or 1
 
 
 def exemplar_vocabulary(exemplars: DataFrame) -> WordList:
@@ -59,28 +60,32 @@ def exemplar_word_frequencies(messages: DataFrame, exemplars: DataFrame) -> List
 def word_weights(counts: DataFrame, exemplars: DataFrame, lexicon: WordList) -> SideTable:
     """`weight` and `unit_weight` (relative to the lightest) of the lexicon words found on both sides."""
     frequencies = ListedFrequencies(counts, exemplars, lexicon)
-    n_rows, largest_tf = frequencies.totals()
-    weight = lexicon_weight("exemplar_tf", largest_tf, "corpus_tf", n_rows)
+    relative_tf, n_rows = F.col("exemplar_tf") / frequencies.largest_tf, F.lit(frequencies.n_rows).cast("long")
+    weight = lexicon_weight(relative_tf, F.col("corpus_tf"), n_rows)
     weights = frequencies.table.rows.where("corpus_tf > 0").withColumn("weight", weight)
-    (lightest,) = weights.selectExpr("coalesce(min(weight), 1D)").first()
-    return frequencies.table.reshaped(weights.selectExpr("*", f"weight / {lightest!r}D AS unit_weight"))
+    lightest = weights.orderBy("weight").first()
+    unit_weight = F.col("weight") / (lightest.weight if lightest else 1.0)
+    return frequencies.table.reshaped(weights.withColumn("unit_weight", unit_weight))
 
 
 def label_frequencies(exemplars: DataFrame) -> DataFrame:
-    """`exemplar_tf` for each `label` and `word`, and the label's `largest_tf`."""
+    """`exemplar_tf` for each `label` and `word`, and `relative_tf`, its ratio to the label's largest."""
     return (
         exemplars.select("label", each_word(tokens()))
         .groupBy("label", "word")
-        .agg(F.expr("count(*) AS exemplar_tf"))
-        .withColumn("largest_tf", F.expr("max(exemplar_tf) OVER (PARTITION BY label)"))
+        .agg(F.count("*").alias("exemplar_tf"))
+        .withColumn("relative_tf", F.col("exemplar_tf") / F.max("exemplar_tf").over(Window.partitionBy("label")))
     )
 
 
+def with_importance(label_words: DataFrame, n_rows: Column) -> DataFrame:
+    """Add the `weight` to rows of `label_frequencies` that have been given their `corpus_tf`."""
+    return label_words.withColumn("weight", importance(F.col("relative_tf"), F.col("corpus_tf"), n_rows))
+
+
 def keyword_weights(exemplars: DataFrame, messages: DataFrame) -> DataFrame:
     """Each label's words, weighed by their frequency in the label and their rarity in the messages."""
     frequencies = exemplar_word_frequencies(messages, exemplars)
-    n_rows, _ = frequencies.totals()
-    in_corpus = frequencies.table.reshaped(frequencies.table.rows.drop("exemplar_tf"))
-    weight = importance("exemplar_tf", "largest_tf", "corpus_tf", f"{n_rows}L").alias("weight")
-    both = label_frequencies(exemplars).join(in_corpus.for_join(), "word")
-    return both.select("label", "word", "exemplar_tf", "corpus_tf", weight)
+    both = label_frequencies(exemplars).join(frequencies.table.select("word", "corpus_tf").for_join(), "word")
+    weighed = with_importance(both, F.lit(frequencies.n_rows).cast("long"))
+    return weighed.select("label", "word", "exemplar_tf", "corpus_tf", "weight")

@@ -2,26 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, overlap_similarity, reaches
-from chatsieve.functions.text import distinct_tokens, each_word
+from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, millionths, overlap_similarity, reaches
+from chatsieve.functions.text import each_word
+from chatsieve.operators.candidates import find_candidates
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.exemplars import distinct_exemplars, numbered, with_online
 from chatsieve.operators.frequencies import counted_once, word_weights
-from chatsieve.operators.ranking import ranked
+from chatsieve.operators.ranking import leaders, ranked
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs
 
+# The columns that describe a text's best match.
+BEST_MATCH = ("label", "exemplar_words", "n_shared", "sim")
+
 
 def with_unit_weight(rows: DataFrame, weights: SideTable) -> DataFrame:
     """Add the `unit_weight` of each `word`, which is 1 for a word without a weight."""
-    known = weights.reshaped(weights.rows.selectExpr("word", "unit_weight"))
-    return rows.join(known.for_join(), "word", "left").withColumn("unit_weight", F.expr("coalesce(unit_weight, 1D)"))
+    return rows.join(weights.select("word", "unit_weight").for_join(), "word", "left").fillna({"unit_weight": 1.0})
 
 
 def indexed_by_lexicon(exemplars: DataFrame, lexicon: WordList) -> SideTable:
@@ -38,55 +42,74 @@ def rank_by_overlap(scores: DataFrame) -> DataFrame:
     return ranked(scores, F.desc("n_shared"))
 
 
+def standing(prefix: str = "") -> Column:
+    """The order of `rank_by_overlap` as one value, for matches from different indexes: the smaller, the better."""
+    label, exemplar_words, n_shared, sim = (prefix + name for name in BEST_MATCH)
+    return F.struct(-millionths(sim), -F.col(n_shared), label, exemplar_words)
+
+
+def _word_id() -> Column:
+    """Numbers intersect much faster than strings. Only the index's own words get one, not the corpus's."""
+    return F.xxhash64("word")
+
+
 @dataclass(frozen=True)
 class LexicalIndex:
     """Scores texts against numbered exemplars. A candidate is an exemplar with an `index_words` entry in the text.
 
-    All tokens of an exemplar are posted, so one join and one aggregate give the count and the weight
-    of the shared tokens, and the weight of the union follows from the two totals. No word set is built
-    per pair, and with a broadcast index no pair leaves the task that holds its text.
+    Texts and exemplars are each reduced, once, to word ids and a total weight. A pair then costs one
+    intersection, and the weight of its union follows from the two totals.
     """
 
     exemplars: SideTable
     weights: SideTable
 
+    @cached_property
+    def _exemplar_words(self) -> DataFrame:
+        return with_unit_weight(self.exemplars.rows.select("*", each_word("tokens")), self.weights)
+
+    @cached_property
+    def _postings(self) -> SideTable:
+        """The index words, and without an exemplar every other word that can be shared or that has a weight."""
+        holder = F.when(F.array_contains("index_words", F.col("word")), F.col("exemplar_id")).alias("exemplar_id")
+        postings = self._exemplar_words.select("word", "unit_weight", holder)
+        weighted = self.weights.rows.select("word", "unit_weight")
+        return self.exemplars.reshaped(postings.unionByName(weighted, allowMissingColumns=True), self.weights)
+
+    @cached_property
+    def _profiles(self) -> SideTable:
+        """Each exemplar with `word_weights`, a map by word id, and their sum."""
+        profiles = self._exemplar_words.groupBy(*self.exemplars.rows.drop("tokens").columns).agg(
+            F.map_from_entries(F.collect_list(F.struct(_word_id(), "unit_weight"))).alias("word_weights"),
+            F.sum("unit_weight").alias("exemplar_weight"),
+        )
+        return self.exemplars.reshaped(profiles)
+
     def scores(self, texts: DataFrame) -> DataFrame:
         """`n_shared`, `overlap` and `sim` for each `text_id` and candidate, with the exemplar's columns."""
-        exemplar_columns = self.exemplars.rows.drop("tokens").columns
-        exploded = self.exemplars.rows.selectExpr("*", "explode(tokens) AS word")
-        postings = exploded.selectExpr("word", "exemplar_id", "array_contains(index_words, word) AS is_index_word")
-        totals = with_unit_weight(exploded, self.weights).groupBy(*exemplar_columns)
-        totals = totals.agg(F.expr("sum(unit_weight) AS exemplar_weight"))
-
-        shared = (
-            with_unit_weight(texts.select("text_id", each_word(distinct_tokens())), self.weights)
-            .selectExpr("*", "sum(unit_weight) OVER (PARTITION BY text_id) AS text_weight")
-            .join(self.exemplars.reshaped(postings).for_join(), "word")
-            .groupBy("text_id", "exemplar_id")
-            .agg(
-                F.expr("int(count(*)) AS n_shared"),
-                F.expr("sum(unit_weight) AS shared_weight"),
-                F.expr("max(text_weight) AS text_weight"),
-                F.expr("bool_or(is_index_word) AS is_candidate"),
-            )
-            .where("is_candidate")
-        )
+        # Every token weighs 1, and the known words add what they weigh above that.
+        text_weight = F.expr("max(n_words) + sum(unit_weight - 1) AS text_weight")
+        found = find_candidates(texts, self._postings, F.collect_list(_word_id()).alias("word_ids"), text_weight)
+        pairs = found.selectExpr("text_id", "word_ids", "text_weight", "explode(candidates) AS exemplar_id")
+        # A filter cannot be pushed below a generator, where it would repeat the intersection for each use.
+        measures = "inline(array(struct(size(shared), aggregate(shared, 0D, (total, id) -> total + word_weights[id]))))"
         overlap = "least(1D, shared_weight / (text_weight + exemplar_weight - shared_weight)) AS overlap"
         return (
-            shared.join(self.exemplars.reshaped(totals).for_join(), "exemplar_id")
-            .selectExpr("text_id", *exemplar_columns, "n_shared", overlap)
-            .withColumn("sim", overlap_similarity("overlap", "n_shared"))
+            self._profiles.join_onto(pairs, "exemplar_id")
+            .withColumn("shared", F.array_intersect("word_ids", F.map_keys("word_weights")))
+            .selectExpr("*", f"{measures} AS (n_shared, shared_weight)")
+            .selectExpr("text_id", *self.exemplars.rows.drop("tokens").columns, "n_shared", overlap)
+            .withColumn("sim", overlap_similarity(F.col("overlap"), F.col("n_shared")))
         )
 
     def pairs(self, texts: DataFrame, min_sim: float = 0.0) -> DataFrame:
-        """`scores` with `match_rank`. Pairs below `min_sim` rank last anyway, so they go before the sort."""
+        """The `scores` that reach `min_sim`, with `match_rank`. Lower ones would rank last, and are not sorted."""
         scores = self.scores(texts)
         return rank_by_overlap(scores.where(reaches("sim", min_sim)) if min_sim else scores)
 
     def best(self, texts: DataFrame, min_sim: float = 0.0) -> DataFrame:
-        """The best match of each text that has one of at least `min_sim`."""
-        winners = self.pairs(texts, min_sim).where("match_rank = 1")
-        return winners.selectExpr("text_id", "label", "exemplar_words", "n_shared", "sim")
+        """`text_id` and `BEST_MATCH` of each text whose best match reaches `min_sim`."""
+        return leaders(self.pairs(texts, min_sim), 1).select("text_id", *BEST_MATCH)
 
     def flagged(self, texts: DataFrame, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
         """The best matches that are strong and not a harmless look-alike."""
@@ -98,18 +121,21 @@ def whole_corpus_index(data: Inputs, exemplars: DataFrame) -> LexicalIndex:
     lexicon = WordList(data.lexicon)
     indexed, weights = side_by_side(
         data.spark,
-        [
-            lambda: indexed_by_lexicon(distinct_exemplars(exemplars), lexicon),
-            lambda: word_weights(counted_once(data.messages), data.exemplars, lexicon),
-        ],
+        lambda: indexed_by_lexicon(distinct_exemplars(exemplars), lexicon),
+        lambda: word_weights(counted_once(data.messages), data.exemplars, lexicon),
     )
     return LexicalIndex(indexed, weights)
 
 
 class LexicalMatch:
-    """What most lexical jobs start from: the suspicious messages, their word weights and the exemplars.
-
-    `index` holds the exemplars whose label is in service; `index_where` chooses others.
+    """What most lexical jobs start from, after one scan of the messages.
+
+    Attributes:
+        corpus: the suspicious messages, which are those that hold a word of `lexicon`.
+        texts: their distinct texts.
+        weights: the word weights of the whole corpus.
+        exemplars: all distinct exemplars.
+        index: the exemplars whose label is in service, under those weights.
     """
 
     def __init__(self, data: Inputs, per_message: Sequence[Column] = (), per_exemplar: Sequence[Column] = ()):
@@ -121,10 +147,7 @@ class LexicalMatch:
             return corpus, word_weights(corpus.counts, data.exemplars, self.lexicon)
 
         (self.corpus, self.weights), self.exemplars = side_by_side(
-            data.spark, [scan_messages, lambda: prepared_exemplars(data, self.lexicon, *per_exemplar)]
+            data.spark, scan_messages, lambda: prepared_exemplars(data, self.lexicon, *per_exemplar)
         )
         self.texts = self.corpus.texts()
-        self.index = self.index_where("online")
-
-    def index_where(self, condition: str) -> LexicalIndex:
-        return LexicalIndex(self.exemplars.where(condition), self.weights)
+        self.index = LexicalIndex(self.exemplars.where("online"), self.weights)

@@ -4,28 +4,31 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
 from chatsieve.functions.scores import millionths
-from chatsieve.operators.word_vectors import is_nonzero
+from chatsieve.functions.vectors import is_nonzero
+from chatsieve.operators.ranking import top_rows
 from chatsieve.sources.workspace import counted_checkpoint
 
 BLOCK_ROWS = 4_096
 
 
+def _in_blocks(words: DataFrame, block_rows: int) -> tuple[DataFrame, Column, Column]:
+    """The words that have a direction, the block of each, and a generator of all the blocks."""
+    usable, n_rows = counted_checkpoint(words.select("word", "vector").where(is_nonzero()))
+    n_blocks = max(1, ceil(n_rows / block_rows))
+    return usable, F.pmod(F.hash("word"), n_blocks), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+
 def nearest_words(words: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each `word`, its `k` nearest candidates by cosine: `neighbour_rank`, `neighbour` and `sim`.
 
     Meant for a short list on one side. Both sides are cut into blocks of bounded size; a task multiplies
     two blocks and returns only each word's leaders, so the pairs themselves never become rows.
     """
-    words, n_words = counted_checkpoint(words.select("word", "vector").where(is_nonzero()))
-    candidates, n_candidates = counted_checkpoint(candidates.select("word", "vector").where(is_nonzero()))
-    n_blocks = [max(1, ceil(n_rows / block_rows)) for n_rows in (n_words, n_candidates)]
-    own = [f"int(pmod(xxhash64(word), {n}))" for n in n_blocks]
-    every = [f"explode(sequence(0, {n - 1}))" for n in n_blocks]
 
     def block_leaders(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = columns = np.empty(0, np.int64)
@@ -40,10 +43,12 @@ def nearest_words(words: DataFrame, candidates: DataFrame, k: int, block_rows: i
         found = [left["word"].take(rows), right["neighbour"].take(columns), sims[rows, columns]]
         return pa.table(found, names=["word", "neighbour", "sim"])
 
-    left = words.selectExpr("*", f"{own[0]} AS across", f"{every[1]} AS down").groupBy("across", "down")
-    right = candidates.selectExpr(
-        "word AS neighbour", "vector AS neighbour_vector", f"{every[0]} AS across", f"{own[1]} AS down"
-    ).groupBy("across", "down")
-    leaders = left.cogroup(right).applyInArrow(block_leaders, "word STRING, neighbour STRING, sim DOUBLE")
-    rank = F.row_number().over(Window.partitionBy("word").orderBy(millionths("sim").desc(), "neighbour"))
-    return leaders.select("word", rank.alias("neighbour_rank"), "neighbour", "sim").where(f"neighbour_rank <= {k}")
+    words, word_block, each_word_block = _in_blocks(words, block_rows)
+    candidates, candidate_block, each_candidate_block = _in_blocks(candidates, block_rows)
+    left = words.withColumns({"across": word_block, "down": each_candidate_block})
+    right = candidates.withColumns({"across": each_word_block, "down": candidate_block})
+    right = right.withColumnsRenamed({"word": "neighbour", "vector": "neighbour_vector"})
+    blocks = left.groupBy("across", "down").cogroup(right.groupBy("across", "down"))
+    leaders = blocks.applyInArrow(block_leaders, "word STRING, neighbour STRING, sim DOUBLE")
+    nearest = top_rows(leaders, k, ["word"], [millionths("sim").desc(), "neighbour"], "neighbour_rank")
+    return nearest.select("word", "neighbour_rank", "neighbour", "sim")

@@ -1,5 +1,7 @@
 """Ordering scored pairs of a text and an exemplar, and laying the best out in slots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,26 +10,40 @@ from chatsieve.functions.scores import millionths
 N_SLOTS = 3
 
 
+def top_rows(rows: DataFrame, k: int, per: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in the column `rank`.
+
+    Spark applies the limit within every task before it shuffles, so a large group never meets in one place.
+    """
+    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*per).orderBy(*order))).where(F.col(rank) <= k)
+
+
 def ranked(pairs: DataFrame, *tie_breaks: Column) -> DataFrame:
-    """Add `match_rank`. A filter on it lets Spark keep only that many pairs of each text."""
+    """Add `match_rank`, a pair's place among those of its text. Exemplar ids ascend by label, then by words."""
     order = Window.partitionBy("text_id").orderBy(millionths("sim").desc(), *tie_breaks, "exemplar_id")
     return pairs.withColumn("match_rank", F.row_number().over(order))
 
 
-def leaders(ranked_pairs: DataFrame) -> DataFrame:
-    return ranked_pairs.where(f"match_rank <= {N_SLOTS}")
+def leaders(ranked_pairs: DataFrame, k: int = N_SLOTS) -> DataFrame:
+    return ranked_pairs.where(F.col("match_rank") <= k)
+
+
+def repeated(pairs: DataFrame, times: Column) -> DataFrame:
+    """Each pair a positive number of times, but no more often than there are slots to fill."""
+    return pairs.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.least(F.lit(N_SLOTS), times)))).drop("repeat")
 
 
 def matches_in_order(*columns: str) -> Column:
     """The aggregate `matches`: these columns of a text's ranked rows, best first."""
-    match = f"if(match_rank IS NOT NULL, struct(match_rank, {', '.join(columns)}), NULL)"
-    return F.expr(f"sort_array(collect_list({match})) AS matches")
+    match = F.when(F.isnotnull("match_rank"), F.struct("match_rank", *columns))
+    return F.sort_array(F.collect_list(match)).alias("matches")
 
 
-def slot_columns(**blanks: str) -> list[str]:
-    """SQL that spreads `matches` over numbered columns. Each keyword is a field and its SQL blank."""
+def slot_columns(**blanks: str | float) -> list[Column]:
+    """Spread `matches` over numbered columns. Each keyword names a field and gives its value in a spare slot."""
+    slots = [F.get("matches", position) for position in range(N_SLOTS)]
     return [
-        f"coalesce(get(matches, {slot}).{field}, {blank}) AS {field}_{slot + 1}"
-        for slot in range(N_SLOTS)
+        F.coalesce(slot[field], F.lit(blank)).alias(f"{field}_{number}")
+        for number, slot in enumerate(slots, 1)
         for field, blank in blanks.items()
     ]

@@ -6,26 +6,29 @@ from pyspark.sql import functions as F
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.sources.inputs import Inputs
-from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.schemas import MESSAGE_ID, MESSAGE_KEY
 
 # The verdict for a message that is not abuse.
 CLEAN = "CLEAN"
 
-REVIEW_KEY = ("uin", "msgid")
-
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """The struct `review` for each account and message id. Of two such structs, the greater is the later."""
-    return reviews.groupBy(*REVIEW_KEY).agg(F.expr("max(struct(reviewed_at, review_id, verdict)) AS review"))
+    return reviews.groupBy(*MESSAGE_ID).agg(F.max(F.struct("reviewed_at", "review_id", "verdict")).alias("review"))
 
 
 def latest_review() -> Column:
-    return F.expr("max(review) AS review")
+    return F.max("review").alias("review")
+
+
+def is_cleared() -> Column:
+    """Whether `review` finds the message harmless; null without a review."""
+    return F.col("review.verdict") == CLEAN
 
 
 def with_review(messages: DataFrame, reviews: DataFrame, how: str, n_rows: int | None = None) -> DataFrame:
     """Add the latest `review`. Senders choose message ids, so one id may stand on any number of rows."""
-    return SaltedJoin(messages, REVIEW_KEY, n_rows).join(latest_reviews(reviews), how)
+    return SaltedJoin(messages, MESSAGE_ID, n_rows).join(latest_reviews(reviews), how)
 
 
 def reviewed_corpus(data: Inputs) -> Corpus:

@@ -3,15 +3,15 @@
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, NumericType, StringType, StructType
 
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.sources.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.chatsieve.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 128 << 20
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -21,49 +21,59 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def _bytes_in_memory(value: str, kind: DataType) -> str:
     """SQL for the uncompressed size of a value, with room for its offset and padding."""
-    if isinstance(kind, (StringType, BinaryType)):
-        return f"16L + coalesce(octet_length({value}), 0)"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"24L + 8L * coalesce(array_size({value}), 0)"
-    if isinstance(kind, ArrayType):
-        item = _bytes_in_memory("item", kind.elementType)
-        return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
-    if isinstance(kind, StructType):
-        return " + ".join(["16L", *(_bytes_in_memory(f"{value}.{field.name}", field.dataType) for field in kind)])
+    match kind:
+        case StringType() | BinaryType():
+            return f"16L + coalesce(octet_length({value}), 0)"
+        case ArrayType(elementType=NumericType() as number):
+            return f"24L + {4 if number == FloatType() else 8}L * coalesce(array_size({value}), 0)"
+        case ArrayType():
+            item = _bytes_in_memory("item", kind.elementType)
+            return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+        case StructType():
+            return " + ".join(["16L", *(_bytes_in_memory(f"{value}.{field.name}", field.dataType) for field in kind)])
     return "8L"
 
 
 @dataclass(frozen=True)
 class SideTable:
+    """Stored rows with the verdict of whether they may be broadcast. `n_rows` is their number when measured."""
+
     rows: DataFrame
     n_rows: int
     small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "SideTable":
-        """Checkpoint the rows and measure them in the same pass."""
+    def of(cls, rows: DataFrame, limit: int | None = None) -> "SideTable":
+        """Checkpoint the rows and measure them in the same pass, against `limit` bytes or the broadcast limit."""
         row_bytes = " + ".join(_bytes_in_memory(field.name, field.dataType) for field in rows.schema)
         seen = Observation()
         stored = checkpoint(rows.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
         size = seen.get
-        return cls(stored, size["n_rows"], (size["n_bytes"] or 0) <= broadcast_limit(rows.sparkSession))
+        limit = broadcast_limit(rows.sparkSession) if limit is None else limit
+        return cls(stored, size["n_rows"], (size["n_bytes"] or 0) <= limit)
+
+    def reshaped(self, rows: DataFrame, *also_from: "SideTable") -> "SideTable":
+        """Carry the verdict over to rows that hold this table's data, and that of any others, in another shape."""
+        return replace(self, rows=rows, small=all(table.small for table in (self, *also_from)))
 
-    def reshaped(self, rows: DataFrame) -> "SideTable":
-        """Carry the verdict over to rows that hold the same data, or part of it, in another shape."""
-        return replace(self, rows=rows)
+    def select(self, *columns: Column | str) -> "SideTable":
+        return self.reshaped(self.rows.select(*columns))
 
-    def where(self, condition: str) -> "SideTable":
+    def where(self, condition: Column | str) -> "SideTable":
         return self.reshaped(self.rows.where(condition))
 
     def for_join(self) -> DataFrame:
+        """The rows for a join whose other side has no hot keys."""
         return F.broadcast(self.rows) if self.small else self.rows
 
-    def join(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join_onto(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join this table onto the rows: by broadcast if it is small, else by a shuffle with hot keys salted."""
-        return rows.join(self.for_join(), key, how) if self.small else SaltedJoin(rows, [key]).join(self.rows, how)
+        if self.small or rows.isStreaming:
+            return rows.join(self.for_join(), key, how)
+        return SaltedJoin(rows, [key]).join(self.rows, how)
 
     def to_arrow(self, *columns: str) -> pa.Table:
-        """The rows in this process, to be broadcast in another form."""
+        """These columns in this process, to be broadcast in another form."""
         if not self.small:
             raise ValueError("only a table that was measured as small may be collected")
-        return self.rows.selectExpr(*(columns or ["*"])).toArrow()
+        return self.rows.select(*columns).toArrow()

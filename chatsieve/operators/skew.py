@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.chatsieve.hotKeyRows"
@@ -13,10 +13,6 @@ _BUCKETS = 1 << 16
 _SALTS_PER_TASK = 4
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 class SaltedJoin:
     """Joins a table to one with few rows per key, spreading each hot key over several tasks.
 
@@ -27,17 +23,19 @@ class SaltedJoin:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], n_rows: int | None = None):
         self._rows, self._keys = rows, list(keys)
-        self._bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
         least_hot = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         self.salts = {} if n_rows is not None and n_rows <= least_hot else self._salts_by_bucket(least_hot)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), _BUCKETS)
+
     def _salts_by_bucket(self, least_hot: int) -> dict[int, int]:
-        sizes = self._rows.groupBy(F.expr(f"{self._bucket} AS bucket")).count().toArrow().to_pydict()
-        n_tasks = min(shuffle_width(self._rows.sparkSession), _BUCKETS // 8)
+        sizes = self._rows.groupBy(self._bucket().alias("bucket")).count().toArrow().to_pydict()
+        n_tasks = min(int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BUCKETS // 8)
         fair_share = max(sum(sizes["count"]) / n_tasks, least_hot)
         return {
             bucket: ceil(_SALTS_PER_TASK * size / fair_share)
-            for bucket, size in zip(sizes["bucket"], sizes["count"])
+            for bucket, size in zip(sizes["bucket"], sizes["count"], strict=True)
             if size > fair_share
         }
 
@@ -46,9 +44,9 @@ class SaltedJoin:
         rows = self._rows if rows is None else rows
         if not self.salts:
             return rows.join(partners, self._keys, how)
-        entries = ", ".join(f"{bucket}L, {n_salts}" for bucket, n_salts in self.salts.items())
-        n_salts = f"coalesce(try_element_at(map({entries}), {self._bucket}), 1)"
+        by_bucket = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
+        n_salts = F.coalesce(F.try_element_at(by_bucket, self._bucket()), F.lit(1))
         # Not random, so a retried task sends each row where it went before. The partition parts exact copies.
-        salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {n_salts}) AS salt")
-        copies = partners.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
+        salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+        copies = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies, [*self._keys, "salt"], how).drop("salt")

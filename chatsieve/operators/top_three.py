@@ -1,15 +1,18 @@
 """The wide result of the lexical match: three slots and an obvious-word hit for each message."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import distinct_tokens, each_word, tokens
+from chatsieve.functions.text import equal_pairs, tokens
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.exemplars import records
 from chatsieve.operators.frequencies import word_weights
 from chatsieve.operators.lexical import LexicalIndex, prepared_exemplars
-from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, slot_columns
+from chatsieve.operators.obvious_words import ObviousWords
+from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, repeated, slot_columns
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs
@@ -19,53 +22,51 @@ TOP_THREE_SCHEMA = "uin STRING, msgid STRING, words STRING, hit_word STRING, hit
     f"label_{slot} STRING, sim_{slot} DOUBLE, n_shared_{slot} INT" for slot in range(1, N_SLOTS + 1)
 )
 
-
-def obvious_labels(obvious_words: DataFrame) -> SideTable:
-    """One `label` for each obvious `word`: the smallest, if it is listed under several."""
-    return SideTable.of(obvious_words.groupBy("word").agg(F.expr("min(label) AS label")))
+SlotFiller = Callable[[Corpus, LexicalIndex, ObviousWords], DataFrame]
 
 
-def _evidence(texts: DataFrame, best_pairs: DataFrame, obvious: SideTable) -> DataFrame:
+def _evidence(texts: DataFrame, best_pairs: DataFrame, obvious: ObviousWords) -> DataFrame:
     """The `matches` and the `obvious` words of each text, gathered by one aggregate."""
-    found = texts.select("text_id", each_word(distinct_tokens())).join(obvious.for_join(), "word")
+    hits = obvious.hits(texts).selectExpr("text_id", "struct(word, label) AS hit")
     return (
-        best_pairs.unionByName(found.selectExpr("text_id", "struct(word, label) AS found"), allowMissingColumns=True)
+        best_pairs.unionByName(hits, allowMissingColumns=True)
         .groupBy("text_id")
-        .agg(matches_in_order("label", "sim", "n_shared"), F.expr("sort_array(collect_list(found)) AS obvious"))
+        .agg(matches_in_order("label", "sim", "n_shared"), F.sort_array(F.collect_list("hit")).alias("obvious"))
     )
 
 
 def _lay_out(messages: DataFrame) -> DataFrame:
-    """A lone obvious word is always the hit; of several, only one that agrees with the best match is."""
-    slots = slot_columns(label="''", sim="0D", n_shared="0")
-    agreeing = "filter(obvious, found -> found.label = coalesce(get(matches, 0).label, ''))"
-    return messages.selectExpr("*", f"get(if(size(obvious) = 1, obvious, {agreeing}), 0) AS hit").selectExpr(
-        *MESSAGE_KEY, "coalesce(hit.word, '') AS hit_word", "coalesce(hit.label, '') AS hit_label", *slots
+    """A lone obvious word is always the hit; of several, only the first that agrees with the best match is."""
+    agreeing = F.expr("filter(obvious, hit -> hit.label = coalesce(get(matches, 0).label, ''))")
+    hit = F.get(F.when(F.size("obvious") == 1, F.col("obvious")).otherwise(agreeing), 0)
+    return messages.withColumn("hit", hit).select(
+        *MESSAGE_KEY,
+        F.coalesce("hit.word", F.lit("")).alias("hit_word"),
+        F.coalesce("hit.label", F.lit("")).alias("hit_label"),
+        *slot_columns(label="", sim=0.0, n_shared=0),
     )
 
 
-def slots_by_exemplar(corpus: Corpus, index: LexicalIndex, obvious: SideTable) -> DataFrame:
+def slots_by_exemplar(corpus: Corpus, index: LexicalIndex, obvious: ObviousWords) -> DataFrame:
     """Fill each slot with a different exemplar."""
     texts = corpus.texts()
     return _lay_out(corpus.attach(_evidence(texts, leaders(index.pairs(texts)), obvious), "left"))
 
 
-def slots_by_posting(corpus: Corpus, index: LexicalIndex, obvious: SideTable) -> DataFrame:
+def slots_by_posting(corpus: Corpus, index: LexicalIndex, obvious: ObviousWords) -> DataFrame:
     """Let an exemplar fill a slot for every pair of postings that joins it to the message.
 
     The pairs are counted, not produced: repeats only ever push later exemplars out of the slots, so
     the count is needed for the three best exemplars alone.
     """
     texts = corpus.texts()
-    n_pairs = "aggregate(index_words, 0L, (total, word) -> total + size(tokens) - size(array_remove(tokens, word)))"
-    repeated = (
-        leaders(index.pairs(texts))
-        .join(texts.select("text_id", tokens().alias("tokens")), "text_id")
-        .selectExpr("*", f"explode(sequence(1, least({N_SLOTS}, exemplar_rows * {n_pairs})))")
-    )
-    messages = corpus.attach(_evidence(texts, repeated, obvious), "left")
-    per_copy = f"transform(sequence(0, {N_SLOTS - 1}), slot -> get(matches, int(slot DIV n_copies)))"
-    return _lay_out(messages.withColumn("matches", F.expr(per_copy)))
+    best = leaders(index.pairs(texts)).select("text_id", "exemplar_id", "match_rank", "sim", "n_shared")
+    best = index.exemplars.select("exemplar_id", "label", "index_words", "exemplar_rows").join_onto(best, "exemplar_id")
+    best = best.join(texts.select("text_id", tokens().alias("tokens")), "text_id")
+    entries = repeated(best, F.col("exemplar_rows") * equal_pairs("index_words", "tokens"))
+    # A message's entries are those of its text, each as often as the message was delivered.
+    per_copy = F.array(*(F.get("matches", (slot / F.col("n_copies")).cast("int")) for slot in range(N_SLOTS)))
+    return _lay_out(corpus.attach(_evidence(texts, entries, obvious), "left").withColumn("matches", per_copy))
 
 
 def scan_with_offline_exemplars(messages: DataFrame, data: Inputs, lexicon: WordList) -> tuple[Corpus, SideTable]:
@@ -75,19 +76,17 @@ def scan_with_offline_exemplars(messages: DataFrame, data: Inputs, lexicon: Word
     but they do not count as messages in the weights.
     """
     rows = records(messages, data.exemplars.join(data.online_types, "label", "anti"))
-    corpus = Corpus(rows, lexicon, F.expr("count(*) AS n_copies"), counted="source = 'message'")
+    corpus = Corpus(rows, lexicon, F.count("*").alias("n_copies"), counted=F.col("source") == "message")
     return corpus, word_weights(corpus.counts, data.exemplars, lexicon)
 
 
-def top_three(messages: DataFrame, data: Inputs, fill_slots=slots_by_exemplar) -> DataFrame:
+def top_three(messages: DataFrame, data: Inputs, fill_slots: SlotFiller = slots_by_exemplar) -> DataFrame:
     """Match well-formed message rows against the exemplars and lists of `data`, under the rows' own weights."""
     lexicon = WordList(data.lexicon)
     (corpus, weights), exemplars, obvious = side_by_side(
         data.spark,
-        [
-            lambda: scan_with_offline_exemplars(messages, data, lexicon),
-            lambda: prepared_exemplars(data, lexicon),
-            lambda: obvious_labels(data.obvious_words),
-        ],
+        lambda: scan_with_offline_exemplars(messages, data, lexicon),
+        lambda: prepared_exemplars(data, lexicon),
+        lambda: ObviousWords(data.obvious_words),
     )
     return fill_slots(corpus, LexicalIndex(exemplars.where("online"), weights), obvious)

@@ -1,6 +1,5 @@
 """Matching by the cosine of mean word vectors, among the exemplars that share a vocabulary word."""
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -11,15 +10,17 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
 from chatsieve.functions.scores import reaches
-from chatsieve.functions.text import distinct_tokens, each_word
+from chatsieve.functions.text import each_word
+from chatsieve.functions.vectors import cosine, is_nonzero
+from chatsieve.operators.candidates import find_candidates
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.exemplars import distinct_exemplars, numbered
 from chatsieve.operators.frequencies import exemplar_word_frequencies
-from chatsieve.operators.ranking import N_SLOTS, matches_in_order, ranked, slot_columns
+from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, ranked, slot_columns
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
-from chatsieve.operators.word_vectors import WordVectors, cosine, is_nonzero
+from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.inputs import Inputs
 from chatsieve.sources.schemas import MESSAGE_KEY
 
@@ -28,7 +29,7 @@ FREQUENCY_CAP = 30_000
 
 
 def is_under_cap(cap: int) -> Column:
-    return F.expr(f"corpus_tf >= 1 AND corpus_tf < {cap}")
+    return F.col("corpus_tf").between(1, cap - 1)
 
 
 def capped_words(data: Inputs, cap: int) -> DataFrame:
@@ -42,7 +43,8 @@ def embedded_exemplars(exemplars: DataFrame, vectors: WordVectors) -> SideTable:
 
 
 def vector_slots(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr(*MESSAGE_KEY, *slot_columns(sim="0D", label="''"))
+    """The message key and the three slots of `sim` and `label`, from `matches`."""
+    return messages.select(*MESSAGE_KEY, *slot_columns(sim=0.0, label=""))
 
 
 class VectorIndex:
@@ -58,36 +60,27 @@ class VectorIndex:
     def with_candidates(self, texts: DataFrame) -> DataFrame:
         """`text_id`, `words` and `candidates`: the ids of the exemplars that share a vocabulary word."""
         postings = self.vocabulary.listed(self.exemplars.rows.select("exemplar_id", each_word("tokens")))
-        holders = self.exemplars.reshaped(postings.groupBy("word").agg(F.expr("collect_list(exemplar_id) AS holders")))
-        found = (
-            texts.select("text_id", each_word(distinct_tokens()))
-            .join(holders.for_join(), "word")
-            .groupBy("text_id")
-            .agg(F.expr("array_distinct(flatten(collect_list(holders))) AS candidates"))
-        )
+        found = find_candidates(texts, self.exemplars.reshaped(postings))
         return texts.select("text_id", "words").join(found, "text_id")
 
-    def scores(self, candidates: DataFrame, min_sim: float = -1.0, best: int | None = None) -> DataFrame:
-        """`sim`, `label` and `exemplar_words` for each `text_id` and entry of `candidates` that reaches `min_sim`.
+    def pairs(self, candidates: DataFrame, min_sim: float = -1.0, best: int | None = None) -> DataFrame:
+        """`sim`, `match_rank`, `label` and `exemplar_words` for each `text_id` and entry of its `candidates`.
 
-        With `best`, only that many of each text are kept, and numbered by `match_rank`.
+        Only pairs that reach `min_sim` are kept, and with `best` only that many of each text.
         """
         if self.exemplars.small and self.vectors.table.small:
             cosines = self._cosines_in_tasks(candidates, min_sim, best)
         else:
-            cosines = self._cosines_by_join(candidates).where(reaches("sim", min_sim))
-        if best:
-            cosines = ranked(cosines).where(f"match_rank <= {best}")
-        names = self.exemplars.reshaped(self.exemplars.rows.select("exemplar_id", "label", "exemplar_words"))
-        return cosines.join(names.for_join(), "exemplar_id")
+            cosines = self._cosines_by_join(candidates, min_sim, best)
+        return self.exemplars.select("exemplar_id", "label", "exemplar_words").join_onto(cosines, "exemplar_id")
 
     def best(self, texts: DataFrame, min_sim: float = -1.0) -> DataFrame:
         """The best match of each text that has one of at least `min_sim`."""
-        return self.scores(self.with_candidates(texts), min_sim, 1).select("text_id", "label", "exemplar_words", "sim")
+        return self.pairs(self.with_candidates(texts), min_sim, 1).select("text_id", "label", "exemplar_words", "sim")
 
     def top_three(self, corpus: Corpus) -> DataFrame:
         """Each message with its three best exemplars in slots."""
-        best = self.scores(self.with_candidates(corpus.texts()), best=N_SLOTS)
+        best = self.pairs(self.with_candidates(corpus.texts()), best=N_SLOTS)
         return vector_slots(corpus.attach(best.groupBy("text_id").agg(matches_in_order("sim", "label")), "left"))
 
     @cached_property
@@ -99,40 +92,37 @@ class VectorIndex:
     def _cosines_in_tasks(self, candidates: DataFrame, min_sim: float, best: int | None) -> DataFrame:
         shared_words, shared_exemplars = self.vectors.shared, self._shared_exemplars
 
-        def cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @F.arrow_udf("ARRAY<STRUCT<exemplar_id: BIGINT, sim: DOUBLE>>")
+        def best_first(words: pa.Array, candidate_ids: pa.Array) -> pa.Array:
             known_ids, exemplars = shared_exemplars.value
-            for batch in batches:
-                texts = dense.unit_rows(dense.token_sums(batch["words"], *shared_words.value)[0])
-                owners, ids = dense.owners_of(batch["candidates"]), np.asarray(batch["candidates"].flatten())
-                sims = dense.paired_dots(texts, owners, exemplars, np.searchsorted(known_ids, ids)).clip(-1, 1)
-                kept = np.flatnonzero(texts.any(axis=1)[owners] & (dense.millionths(sims) >= round(min_sim * 1e6)))
-                if best:
-                    kept = kept[dense.leading(owners[kept], sims[kept], best)]
-                columns = [batch["text_id"].take(owners[kept]), ids[kept], sims[kept]]
-                yield pa.record_batch(columns, names=["text_id", "exemplar_id", "sim"])
-
-        in_tie_order = candidates.selectExpr("text_id", "words", "sort_array(candidates) AS candidates")
-        return in_tie_order.mapInArrow(cosines, "text_id BINARY, exemplar_id BIGINT, sim DOUBLE")
-
-    def _cosines_by_join(self, candidates: DataFrame) -> DataFrame:
+            texts = dense.unit_rows(dense.token_sums(words, *shared_words.value)[0])
+            owners, ids = dense.owners_of(candidate_ids), np.asarray(candidate_ids.flatten())
+            sims = dense.paired_dots(texts, owners, exemplars, np.searchsorted(known_ids, ids)).clip(-1, 1)
+            kept = np.flatnonzero(texts.any(axis=1)[owners] & (dense.millionths(sims) >= round(min_sim * 1e6)))
+            kept = kept[dense.leading(owners[kept], sims[kept], best or len(kept))]
+            found = pa.StructArray.from_arrays([ids[kept], sims[kept]], ["exemplar_id", "sim"])
+            return dense.as_lists(found, np.bincount(owners[kept], minlength=len(words)))
+
+        found = F.posexplode(best_first("words", F.sort_array("candidates"))).alias("position", "found")
+        return candidates.select("text_id", found).selectExpr("text_id", "found.*", "position + 1 AS match_rank")
+
+    def _cosines_by_join(self, candidates: DataFrame, min_sim: float, best: int | None) -> DataFrame:
         texts = self.vectors.embed(candidates).where(is_nonzero())
-        return (
-            texts.selectExpr("text_id", "vector AS text_vector", "explode(candidates) AS exemplar_id")
-            .join(self.exemplars.for_join(), "exemplar_id")
+        pairs = texts.selectExpr("text_id", "vector AS text_vector", "explode(candidates) AS exemplar_id")
+        scored = ranked(
+            self.exemplars.join_onto(pairs, "exemplar_id")
             .select("text_id", "exemplar_id", cosine("text_vector", "vector").alias("sim"))
+            .where(reaches("sim", min_sim))
         )
+        return leaders(scored, best) if best else scored
 
 
-def pretrained_match(data: Inputs, dimension: int, find_vocabulary) -> tuple[Corpus, VectorIndex]:
-    """The messages that hold a word of `find_vocabulary()`, and the exemplars under the supplied vectors."""
-
-    def scan_messages() -> tuple[WordList, Corpus]:
-        vocabulary = WordList(find_vocabulary())
-        return vocabulary, Corpus(data.messages, vocabulary)
+def pretrained_index(data: Inputs, dimension: int, cap: int) -> VectorIndex:
+    """The exemplars under the supplied word vectors, indexed by the words under the frequency cap."""
 
-    def embed_exemplars() -> tuple[WordVectors, SideTable]:
+    def embed_exemplars() -> tuple[SideTable, WordVectors]:
         vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
-        return vectors, embedded_exemplars(data.exemplars, vectors)
+        return embedded_exemplars(data.exemplars, vectors), vectors
 
-    (vocabulary, corpus), (vectors, exemplars) = side_by_side(data.spark, [scan_messages, embed_exemplars])
-    return corpus, VectorIndex(exemplars, vectors, vocabulary)
+    embedded, vocabulary = side_by_side(data.spark, embed_exemplars, lambda: WordList(capped_words(data, cap)))
+    return VectorIndex(*embedded, vocabulary)

@@ -22,60 +22,73 @@ def aggregate_hits(rows: DataFrame, table: DataFrame, *aggregates: Column) -> Da
     The aggregates are null for a row without hits. Common words and copied texts are both salted.
     """
     keyed = rows.withColumn("lookup_id", digest("words"))
-    occurrences = keyed.select("lookup_id", "words").distinct().select("lookup_id", each_word(tokens()))
-    per_text = SaltedJoin(occurrences, ["word"]).join(table).groupBy("lookup_id").agg(*aggregates)
+    uses = keyed.select("lookup_id", "words").distinct().select("lookup_id", each_word(tokens()))
+    per_text = SaltedJoin(uses, ["word"]).join(table).groupBy("lookup_id").agg(*aggregates)
     return SaltedJoin(keyed, ["lookup_id"]).join(per_text, "left").drop("lookup_id")
 
 
 class WordList:
     """The values of one string column, as a set.
 
-    A short list becomes a hash set inside the plan, so rows are tested during the scan, before any
-    shuffle and without being exploded. A list beyond the limits is joined instead, to the same effect.
+    A short list is `inline`: it becomes a hash set inside the plan, so rows are tested during the scan,
+    before any shuffle and without being exploded. A list beyond the limits is joined instead, to the same effect.
     """
 
     def __init__(self, rows: DataFrame, column: str = "word"):
-        listed = rows.selectExpr(f"{column} AS word")
+        listed = rows.select(column).toDF("word")
         self.rows = listed.distinct()
         limit = min(MAX_INLINE_WORDS, broadcast_limit(rows.sparkSession) // MAX_INLINE_WORD_BYTES)
+        # One row more than the limit shows that the list is too long, and a null that a word is.
         head = listed.selectExpr(f"if(octet_length(word) <= {MAX_INLINE_WORD_BYTES}, word, NULL)").take(limit + 1)
         words = {word for (word,) in head}
         self.inline = len(head) <= limit and None not in words
         self._literals = ", ".join(map(_literal, sorted(words))) if self.inline else None
 
     def _lists(self, value: str) -> str:
+        """The test as SQL, because `Column.isin` would hand the words to the JVM one call at a time."""
         return f"{value} IN ({self._literals})" if self._literals else "false"
 
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        if rows.isStreaming:
+            return rows.join(self.rows, "word", how)
+        return SaltedJoin(rows, ["word"]).join(self.rows, how)
+
     def mark(self, rows: DataFrame, name: str, column: str = "word") -> DataFrame:
         """Add the boolean `name`: whether the value of `column` is listed."""
         if self.inline:
             return rows.withColumn(name, F.expr(self._lists(column)))
-        listed = self.rows.selectExpr(f"word AS {column}", f"true AS {name}")
+        listed = self.rows.toDF(column).withColumn(name, F.lit(True))
         return rows.join(listed, column, "left").fillna({name: False}).select(*rows.columns, name)
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """The rows whose `word` is listed."""
-        return rows.where(self._lists("word")) if self.inline else rows.join(self.rows, "word", "semi")
+        return rows.where(self._lists("word")) if self.inline else self._joined(rows, "semi")
 
     def unlisted(self, rows: DataFrame) -> DataFrame:
         """The rows whose `word` is not listed."""
-        return rows.where(f"NOT {self._lists('word')}") if self.inline else rows.join(self.rows, "word", "anti")
-
-    def postings(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every distinct listed token of its `words`, which is added as `word`."""
-        return self.listed(rows.select("*", each_word(distinct_tokens())))
+        return rows.where(f"NOT {self._lists('word')}") if self.inline else self._joined(rows, "anti")
 
     def find(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the array `name`: the listed tokens of `words`, with repeats and in no set order."""
         if self.inline:
             return rows.withColumn(name, F.expr(f"filter(split(words, ' '), token -> {self._lists('token')})"))
         found = aggregate_hits(rows, self.rows, F.collect_list("word").alias(name))
-        return found.selectExpr(*rows.columns, f"coalesce({name}, array()) AS {name}")
+        return found.select(*rows.columns, F.coalesce(name, F.array()).alias(name))
 
     def holding(self, rows: DataFrame, at_least: int = 1) -> DataFrame:
         """The rows whose `words` hold at least this many distinct listed tokens."""
-        found = "found" if at_least == 1 else "array_distinct(found)"
-        return self.find(rows, "found").where(f"size({found}) >= {at_least}").drop("found")
+        n_found = F.size("found" if at_least == 1 else F.array_distinct("found"))
+        return self.find(rows, "found").where(n_found >= at_least).drop("found")
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `words` hold no listed token."""
+        return self.find(rows, "found").where("size(found) = 0").drop("found")
+
+    def postings(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every distinct listed token of its `words`, which is added as `word`."""
+        if self.inline:
+            return self.find(rows, "listed").select(*rows.columns, each_word(F.array_distinct("listed")))
+        return self.listed(rows.select("*", each_word(distinct_tokens())))
 
     def sightings(self, rows: DataFrame, name: str) -> DataFrame:
         """`find` for streams, which cannot be regrouped: a row with several listed tokens may come once for each.
@@ -83,9 +96,5 @@ class WordList:
         Rows without any are left out.
         """
         if self.inline:
-            return self.find(rows, name).where(f"size({name}) > 0")
-        return self.postings(rows).selectExpr(*rows.columns, f"array(word) AS {name}")
-
-    def lacking(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `words` hold no listed token."""
-        return self.find(rows, "found").where("size(found) = 0").drop("found")
+            return self.find(rows, name).where(F.size(name) > 0)
+        return self.postings(rows).select(*rows.columns, F.array("word").alias(name))

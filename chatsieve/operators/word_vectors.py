@@ -1,82 +1,45 @@
-"""Tables of word vectors, supplied or learned, and the text vectors made from them."""
+"""A table of word vectors, and the text vectors made from it."""
 
 from functools import cached_property
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
-from chatsieve.functions.text import each_word, tokens
-from chatsieve.operators.frequencies import corpus_frequencies
+from chatsieve.functions.text import tokens
+from chatsieve.functions.vectors import is_finite, vector_sum
 from chatsieve.operators.side_table import SideTable
-from chatsieve.operators.word_list import WordList, aggregate_hits
-from chatsieve.sources.workspace import checkpoint
+from chatsieve.operators.word_list import aggregate_hits
 
 PRETRAINED_DIMENSION = 32
 
-# The skip-gram settings.
-LEARNED_DIMENSION = 300
-WINDOW = 5
-LEARNING_RATE = 0.025
-MIN_OCCURRENCES = 5
-
-# The trainer sends its whole model to every task, so the model's vocabulary needs a bound.
-MAX_MODEL_WORDS = 200_000
-
-# Tasks train apart and are then averaged, which learns little if each sees little.
-_MIN_TOKENS_PER_TASK = 50_000
-
-
-def is_nonzero(vector: str = "vector") -> Column:
-    return F.expr(f"array_max({vector}) > 0 OR array_min({vector}) < 0")
-
-
-def cosine(left: str, right: str) -> Column:
-    """The cosine of two non-zero vector columns."""
-
-    def dot(one: str, other: str) -> str:
-        return f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, product) -> total + product)"
-
-    return F.expr(f"greatest(-1D, least(1D, {dot(left, right)} / sqrt({dot(left, left)}) / sqrt({dot(right, right)})))")
-
-
-def _vector_sum(vector: str) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector))))
-
-
-def centred(rows: DataFrame) -> DataFrame:
-    """Subtract the mean from each `vector`. Briefly trained vectors share one direction that hides all others."""
-    values = rows.selectExpr("posexplode(vector) AS (at, value)")
-    mean = F.lit([value for _, value in sorted(values.groupBy("at").avg("value").collect())]).cast("array<double>")
-    return rows.withColumn("vector", F.zip_with("vector", mean, lambda value, centre: value - centre))
+# Word vectors travel as one packed matrix, which costs far less than a join's hash table of the same bytes.
+MATRIX_LIMIT_SETTING = "spark.chatsieve.wordMatrixBytes"
+DEFAULT_MATRIX_LIMIT = 512 << 20
 
 
 class WordVectors:
-    """One `vector` of doubles for each `word`."""
+    """One `vector` of floats for each `word`. Sums and means are taken in double precision."""
 
     def __init__(self, rows: DataFrame, dimension: int):
-        self.table = SideTable.of(rows.select("word", "vector"))
+        limit = int(rows.sparkSession.conf.get(MATRIX_LIMIT_SETTING, str(DEFAULT_MATRIX_LIMIT)))
+        self.table = SideTable.of(rows.selectExpr("word", "CAST(vector AS ARRAY<FLOAT>) AS vector"), limit)
         self.dimension = dimension
 
     @classmethod
     def pretrained(cls, rows: DataFrame, dimension: int = PRETRAINED_DIMENSION) -> "WordVectors":
         """From `word` and `vec`, leaving out every vector that has not exactly `dimension` finite values."""
-        finite = "forall(vec, value -> value IS NOT NULL AND abs(value) < double('Infinity'))"
-        usable = rows.where(f"size(vec) = {dimension} AND {finite}")
-        return cls(usable.selectExpr("word", "CAST(vec AS ARRAY<DOUBLE>) AS vector"), dimension)
+        usable = rows.where((F.size("vec") == dimension) & is_finite("vec"))
+        return cls(usable.withColumnRenamed("vec", "vector"), dimension)
 
     @cached_property
     def shared(self) -> Broadcast:
         """The words and their matrix, for use inside tasks. Only for a table that is `small`."""
-        table = self.table.to_arrow()
-        matrix = dense.as_matrix(table["vector"], self.dimension)
+        table = self.table.to_arrow("word", "vector")
+        matrix = dense.as_matrix(table["vector"], self.dimension, np.float32)
         return self.table.rows.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), matrix))
 
     def embed(self, rows: DataFrame) -> DataFrame:
@@ -94,61 +57,11 @@ class WordVectors:
             vectors = dense.as_lists(pa.array(means.ravel()), np.full(len(texts), dimension))
             return pa.StructArray.from_arrays([pa.array(n_known, pa.int32()), vectors], ["n_known", "vector"])
 
-        return rows.withColumn("mean", mean_vector("words", "n_tokens")).selectExpr(*rows.columns, "mean.*")
+        return rows.withColumn("mean", mean_vector("words", "n_tokens")).select(*rows.columns, "mean.*")
 
     def _embed_by_join(self, rows: DataFrame) -> DataFrame:
-        summed = aggregate_hits(rows, self.table.rows, F.expr("count(*) AS hits"), _vector_sum("vector").alias("sums"))
-        mean = f"coalesce(transform(sums, value -> value / n_tokens), array_repeat(0D, {self.dimension}))"
-        return summed.selectExpr(*rows.columns, "int(coalesce(hits, 0)) AS n_known", f"{mean} AS vector")
-
-
-def learn_word_vectors(
-    texts: DataFrame,
-    dimension: int = LEARNED_DIMENSION,
-    *,
-    passes: int = 1,
-    seed: int = 0,
-    max_model_words: int = MAX_MODEL_WORDS,
-) -> DataFrame:
-    """Skip-gram vectors from the column `words`: `word`, `n_occurrences` and `vector` for all but the rarest.
-
-    If more than `max_model_words` qualify, the model is trained on the most frequent, and the others
-    are placed by the texts that they occur in, so every qualifying word still gets a vector.
-    """
-    texts = checkpoint(texts.select("words"))
-    counts = corpus_frequencies(texts).withColumnRenamed("corpus_tf", "n_occurrences")
-    counts = checkpoint(counts.where(f"n_occurrences >= {MIN_OCCURRENCES}"))
-    n_words, n_tokens, commonest = counts.selectExpr("count(*)", "sum(n_occurrences)", "max(n_occurrences)").first()
-
-    cutoff = MIN_OCCURRENCES
-    if n_words > max_model_words:
-        one_too_many = counts.orderBy(F.desc("n_occurrences")).limit(max_model_words + 1)
-        cutoff = one_too_many.selectExpr("min(n_occurrences) + 1").first()[0]
-
-    vectors = counts.selectExpr("word", "array(0D) AS vector").limit(0)
-    if n_words and commonest >= cutoff:
-        n_cores = texts.sparkSession.sparkContext.defaultParallelism
-        model = Word2Vec(
-            inputCol="tokens",
-            vectorSize=dimension,
-            windowSize=WINDOW,
-            stepSize=LEARNING_RATE,
-            minCount=cutoff,
-            maxIter=passes,
-            numPartitions=min(n_cores, ceil(n_tokens / _MIN_TOKENS_PER_TASK)),
-            seed=seed,
-        ).fit(texts.select(tokens().alias("tokens")))
-        vectors = checkpoint(model.getVectors()).withColumn("vector", vector_to_array(F.col("vector")))
-    if cutoff > MIN_OCCURRENCES:
-        rare = counts.where(f"n_occurrences < {cutoff}")
-        vectors = vectors.union(_placed_by_context(rare, texts, WordVectors(vectors, dimension)))
-    return counts.join(vectors, "word")
-
-
-def _placed_by_context(rare: DataFrame, texts: DataFrame, known: WordVectors) -> DataFrame:
-    """The mean vector of the texts around each rare word, plus a small start that keeps it from being zero."""
-    words = WordList(rare)
-    occurrences = words.listed(known.embed(words.holding(texts)).select("vector", each_word(tokens())))
-    sums = occurrences.groupBy("word").agg(_vector_sum("vector").alias("sums"), F.expr("count(*) AS n"))
-    start = f"(pmod(xxhash64(word, at), 1000) - 499.5D) / {1000 * known.dimension}"
-    return sums.selectExpr("word", f"transform(sums, (value, at) -> value / n + {start}) AS vector")
+        n_known = F.count("*").cast("int").alias("n_known")
+        summed = aggregate_hits(rows, self.table.rows, n_known, vector_sum("vector").alias("sums"))
+        mean = F.transform("sums", lambda value: value / F.col("n_tokens"))
+        vector = F.coalesce(mean, F.array_repeat(F.lit(0.0), self.dimension))
+        return summed.fillna({"n_known": 0}).select(*rows.columns, "n_known", vector.alias("vector"))

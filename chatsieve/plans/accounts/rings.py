@@ -16,18 +16,20 @@ from chatsieve.sources.workspace import counted_checkpoint
 def account_rings(spark: SparkSession, source: Source, *, min_lexicon_words: int = 3) -> DataFrame:
     """Find rings of accounts connected, directly or through others, by sending the same suspicious texts.
 
-    A text links each of its senders to just one of them, so a text with a million senders costs a
-    million edges and not their square. A ring is named after its smallest account.
+    Returns each linked account with its ring, which is named after its smallest account, and with the
+    ring's numbers of accounts and of linking texts. A text links each of its senders to just one of
+    them, so a text with a million senders costs a million edges and not their square.
     """
     data = Inputs(spark, source)
-    sent, n_sent = counted_checkpoint(senders_of_texts(WordList(data.lexicon).holding(data.messages, min_lexicon_words)))
-    linking = sent.groupBy("text_id").agg(F.expr("min(uin) AS hub"), F.expr("count(*) AS n")).where("n >= 2")
+    suspicious = WordList(data.lexicon).holding(data.messages, min_lexicon_words)
+    sent, n_sent = counted_checkpoint(senders_of_texts(suspicious))
+    linking = sent.groupBy("text_id").agg(F.min("uin").alias("hub"), F.count("*").alias("n")).where("n >= 2")
     links = SaltedJoin(sent, ["text_id"], n_sent).join(linking).select("uin", "hub")
 
-    texts_per_hub = linking.groupBy(F.expr("hub AS uin")).agg(F.expr("count(*) AS n_texts"))
+    texts_per_hub = linking.groupBy(F.col("hub").alias("uin")).agg(F.count("*").alias("n_texts"))
     members = connected_components(links).withColumnRenamed("node", "uin")
     members, n_members = counted_checkpoint(members.join(texts_per_hub, "uin", "left"))
     rings = members.groupBy("component").agg(
-        F.expr("min(uin) AS ring_id"), F.expr("count(*) AS ring_size"), F.expr("sum(n_texts) AS n_texts")
+        F.min("uin").alias("ring_id"), F.count("*").alias("ring_size"), F.sum("n_texts").alias("n_texts")
     )
     return SaltedJoin(members.drop("n_texts"), ["component"], n_members).join(rings).drop("component")

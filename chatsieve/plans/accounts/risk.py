@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import senders_of_texts
-from chatsieve.operators.reviews import CLEAN, latest_reviews
+from chatsieve.operators.reviews import is_cleared, latest_reviews
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
@@ -21,25 +21,31 @@ def account_risk_propagation(
 ) -> DataFrame:
     """Spread risk from accounts with confirmed abuse to accounts that send the same suspicious texts.
 
-    In each step a text takes the mean risk of its senders. An account then takes `own_share` from its
-    own record (1 if confirmed, else 0) and the rest from the mean of its texts.
+    An account is `confirmed` when the latest review of any of its message ids finds abuse. In each step a
+    text takes the mean risk of its senders. An account then takes `own_share` from its own record (1 if
+    confirmed, else 0) and the rest from the mean of its texts.
     """
+    if steps < 1:
+        raise ValueError("steps must be at least 1")
     data = Inputs(spark, source)
-    sent, n_sent = counted_checkpoint(senders_of_texts(WordList(data.lexicon).holding(data.messages, min_lexicon_words)))
+    suspicious = WordList(data.lexicon).holding(data.messages, min_lexicon_words)
+    sent, n_sent = counted_checkpoint(senders_of_texts(suspicious))
     by_account, by_text = SaltedJoin(sent, ["uin"], n_sent), SaltedJoin(sent, ["text_id"], n_sent)
-    abusers = latest_reviews(data.reviews).where(f"review.verdict <> '{CLEAN}'").selectExpr("uin", "true AS confirmed")
-    edges = checkpoint(by_account.join(abusers.distinct(), "left").fillna({"confirmed": False}))
+    abusers = latest_reviews(data.reviews).where(~is_cleared()).selectExpr("uin", "true AS confirmed").distinct()
+    edges = checkpoint(by_account.join(abusers, "left").fillna({"confirmed": False}))
 
-    def account_risks(senders: DataFrame) -> DataFrame:
-        scores = senders.groupBy("text_id").agg(F.expr("avg(risk) AS score"))
-        risk = own_share * F.col("confirmed").cast("double") + (1 - own_share) * F.avg("score")
-        scored = by_text.join(scores, rows=edges)
-        return scored.groupBy("uin", "confirmed").agg(F.expr("count(*) AS n_texts"), risk.alias("risk"))
+    own_record = F.col("confirmed").cast("double")
+    text_score, n_texts = F.avg("risk").alias("score"), F.count("*").alias("n_texts")
+    account_risk = (own_share * own_record + (1 - own_share) * F.avg("score")).alias("risk")
 
-    accounts = account_risks(edges.withColumn("risk", F.col("confirmed").cast("double")))
+    def step(senders: DataFrame) -> DataFrame:
+        scored = by_text.join(senders.groupBy("text_id").agg(text_score), rows=edges)
+        return scored.groupBy("uin", "confirmed").agg(n_texts, account_risk)
+
+    accounts = step(edges.withColumn("risk", own_record))
     for done in range(1, steps):
         risks = accounts.select("uin", "risk")
         if done % _STEPS_PER_CHECKPOINT == 0:
             risks = checkpoint(risks)
-        accounts = account_risks(by_account.join(risks, rows=edges))
+        accounts = step(by_account.join(risks, rows=edges))
     return accounts.select("uin", "n_texts", "confirmed", "risk")

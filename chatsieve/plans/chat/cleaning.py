@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.cleaning import EMOJI_NAMES, bracketed_names, only_kept_characters, without_emoji
+from chatsieve.functions.cleaning import EMOJI_NAMES, bracketed_names, without_emoji
 from chatsieve.jobs import job
-from chatsieve.operators.chat import N_FIELDS, accepted_lines, cleaned_lines, rejected_lines
+from chatsieve.operators.chat import LINE_FIELDS, accepted_lines, cleaned_lines, rejected_lines
 from chatsieve.operators.concurrency import side_by_side
+from chatsieve.operators.corpus import n_accounts
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_tsv
 from chatsieve.sources.versioned import VersionedTable
@@ -32,8 +33,8 @@ def clean_messages(spark: SparkSession, source: Source, output: str | None = Non
 def load_chat_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load raw lines into a typed table by day, and quarantine those with the wrong number of fields.
 
-    The tables are `chat` and `quarantine` under `output`. Every day in the input replaces that day in
-    both, also where it now has no rows; other days stay. Returns the fate of every stored line.
+    The versioned tables are `chat` and `quarantine` under `output`. Every day in the input replaces that
+    day in both, also where it now has no rows; other days stay. Returns the fate of every stored line.
     """
     folder = output_folder(spark, output)
     lines = Inputs(spark, source).raw("chat_lines")
@@ -43,45 +44,48 @@ def load_chat_lines(spark: SparkSession, source: Source, output: str | None = No
     by_day = F.col("log_day")
     accepted, rejected = side_by_side(
         spark,
-        [lambda: chat.write(accepted_lines(lines), by_day), lambda: quarantine.write(rejected_lines(lines), by_day)],
+        lambda: chat.write(accepted_lines(lines), by_day),
+        lambda: quarantine.write(rejected_lines(lines), by_day),
     )
     emptied = dict.fromkeys(accepted | rejected)
     chat.publish(emptied | accepted)
     quarantine.publish(emptied | rejected)
 
-    good = chat.read().selectExpr(
-        "line_id", "log_day", f"{N_FIELDS} AS n_fields", "true AS accepted", "uin", "msgid", "text"
-    )
-    bad = quarantine.read().selectExpr("line_id", "log_day", "n_fields", "false AS accepted")
-    return good.unionByName(bad, allowMissingColumns=True)
+    good = chat.read().withColumns({"n_fields": F.lit(len(LINE_FIELDS)), "accepted": F.lit(True)})
+    both = good.unionByName(quarantine.read().withColumn("accepted", F.lit(False)), allowMissingColumns=True)
+    return both.select("line_id", "log_day", "n_fields", "accepted", *LINE_FIELDS)
 
 
 @job("chat_lines")
 def emoji_code_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the bracketed codes in raw chat; the names of unlisted ones leak into cleaned text."""
+    """Count the uses, lines and accounts of each bracketed code in raw chat.
+
+    The name of a code that is not `listed` leaks into cleaned text, so a frequent one should join the list.
+    """
     lines = accepted_lines(Inputs(spark, source).raw("chat_lines").where("contains(line, '[')"))
-    uses = lines.select("uin", bracketed_names("text").alias("names")).selectExpr("*", "posexplode(names) AS (at, name)")
-    return uses.groupBy("name").agg(
-        F.array_contains(F.split(F.lit(" ".join(EMOJI_NAMES)), " "), F.col("name")).alias("listed"),
-        F.expr("count(*) AS n_uses"),
-        F.expr("count_if(array_position(names, name) = at + 1) AS n_lines"),
-        F.expr("count(DISTINCT uin) AS n_accounts"),
+    uses = lines.select("uin", bracketed_names("text").alias("names"))
+    return (
+        uses.select("*", F.posexplode("names").alias("position", "name"))
+        .groupBy("name")
+        .agg(
+            F.col("name").isin(EMOJI_NAMES).alias("listed"),
+            F.count("*").alias("n_uses"),
+            F.count_if(F.expr("array_position(names, name) = position + 1")).alias("n_lines"),
+            n_accounts(),
+        )
     )
 
 
 @job("chat_lines")
 def cleaning_loss_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show per day how many characters each cleaning rule removes and how many messages it leaves blank."""
-    lines = (
-        accepted_lines(Inputs(spark, source).raw("chat_lines"))
-        .withColumn("plain", without_emoji("text"))
-        .withColumn("cleaned", only_kept_characters("plain"))
-    )
+    lines = cleaned_lines(Inputs(spark, source).raw("chat_lines"))
+    before, between, after = (F.sum(F.length(text)) for text in ("text", without_emoji("text"), "cleaned"))
     return lines.groupBy("log_day").agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("sum(length(text)) AS chars_in"),
-        F.expr("sum(length(text)) - sum(length(plain)) AS chars_emoji"),
-        F.expr("sum(length(plain)) - sum(length(cleaned)) AS chars_other"),
-        F.expr("sum(length(cleaned)) AS chars_out"),
-        F.expr("count_if(trim(cleaned) = '') AS n_emptied"),
+        F.count("*").alias("n_lines"),
+        before.alias("chars_in"),
+        (before - between).alias("chars_emoji"),
+        (between - after).alias("chars_other"),
+        after.alias("chars_out"),
+        F.count_if(F.trim("cleaned") == "").alias("n_emptied"),
     )

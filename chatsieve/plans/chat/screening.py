@@ -6,7 +6,7 @@ from chatsieve.jobs import job
 from chatsieve.operators.chat import cleaned_lines, dictionary_of, rejected_lines, segmented
 from chatsieve.operators.top_three import top_three
 from chatsieve.sources.inputs import Inputs, Source, well_formed
-from chatsieve.sources.versioned import stored_once
+from chatsieve.sources.outputs import stored_once
 from chatsieve.sources.workspace import output_folder
 
 
@@ -14,7 +14,7 @@ from chatsieve.sources.workspace import output_folder
 def screen_raw_chat(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Screen a raw export from end to end: validate, clean, cut into words and match as `lexical_top3` does.
 
-    Each stage is a table under `output`: `quarantine`, `cleaned`, `segmented` and `matched`. Run again
+    Each stage is a Parquet table under `output`: `quarantine`, `cleaned`, `segmented` and `matched`. Run again
     on the same folder, the job carries on after the last stage that it finished.
     """
     folder = output_folder(spark, output)

@@ -1,12 +1,14 @@
 """Finding words in chat text, which has no spaces between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.cleaning import CJK_FIRST, CJK_LAST
+from chatsieve.functions.text import each_word
 from chatsieve.jobs import job
 from chatsieve.operators.chat import cleaned_lines, contained_words, dictionary_of, segmented
-from chatsieve.operators.top_three import obvious_labels
+from chatsieve.operators.corpus import first_day, n_accounts
+from chatsieve.operators.obvious_words import ObviousWords
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_tsv
@@ -18,6 +20,7 @@ from chatsieve.sources.workspace import checkpoint, new_output_folder
 def segment_messages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Clean chat lines and cut them into dictionary words, the form that the matching jobs read.
 
+    From left to right, a token is a run of digits, else the longest dictionary word, else one character.
     Writes `uin`, `msgid` and `words` as tab-separated text; the returned rows also have `line_id`.
     """
     folder = new_output_folder(spark, output)
@@ -28,26 +31,27 @@ def segment_messages(spark: SparkSession, source: Source, output: str | None = N
     return messages
 
 
+def _stray_or_space(token: Column) -> Column:
+    """A stray is a single CJK character that is not among the line's `known` dictionary words."""
+    is_stray = (F.length(token) == 1) & token.between(CJK_FIRST, CJK_LAST) & ~F.array_contains("known", token)
+    return F.when(is_stray, token).otherwise(" ")
+
+
 @job("chat_lines", "segment_words", "lexicon")
 def unknown_word_candidates(spark: SparkSession, source: Source, *, min_accounts: int = 2) -> DataFrame:
     """Find slang that the dictionary lacks: runs of stray single characters that several accounts use."""
     data = Inputs(spark, source)
     dictionary = dictionary_of(data.raw("segment_words"), data.lexicon)
     lines = segmented(cleaned_lines(data.raw("chat_lines")), dictionary)
-    lines = WordList(dictionary.rows.where("length(word) = 1")).find(lines, "known")
-
-    is_stray = f"length(token) = 1 AND token BETWEEN '{CJK_FIRST}' AND '{CJK_LAST}' AND NOT array_contains(known, token)"
-    strays_run_together = f"array_join(transform(split(words, ' '), token -> if({is_stray}, token, ' ')), '')"
+    runs = F.split(F.concat_ws("", F.transform(F.split("words", " "), _stray_or_space)), " ")
     return (
-        lines.selectExpr("uin", "log_day", f"explode(split({strays_run_together}, ' ')) AS word")
+        WordList(dictionary.rows.where("length(word) = 1"))
+        .find(lines, "known")
+        .select("uin", "log_day", each_word(runs))
         .where("length(word) >= 2")
         .groupBy("word")
-        .agg(
-            F.expr("count(*) AS n_uses"),
-            F.expr("count(DISTINCT uin) AS n_accounts"),
-            F.expr("min(log_day) AS first_day"),
-        )
-        .where(f"n_accounts >= {min_accounts}")
+        .agg(F.count("*").alias("n_uses"), n_accounts(), first_day())
+        .where(F.col("n_accounts") >= min_accounts)
     )
 
 
@@ -55,5 +59,5 @@ def unknown_word_candidates(spark: SparkSession, source: Source, *, min_accounts
 def raw_keyword_hits(spark: SparkSession, source: Source) -> DataFrame:
     """Find obvious words in uncut chat; `disguised` marks those that only show once the text is cleaned."""
     data = Inputs(spark, source)
-    hits = contained_words(cleaned_lines(data.raw("chat_lines")), obvious_labels(data.obvious_words))
-    return hits.selectExpr("line_id", "uin", "msgid", "word", "label", "NOT contains(text, word) AS disguised")
+    hits = contained_words(cleaned_lines(data.raw("chat_lines")), ObviousWords(data.obvious_words).labels)
+    return hits.select("line_id", "uin", "msgid", "word", "label", (~F.contains("text", "word")).alias("disguised"))

@@ -1,16 +1,17 @@
 """Exact counts of the corpus's words."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import ROW_MARK, distinct_tokens, each_word, tokens
+from chatsieve.functions.text import distinct_tokens, each_word, is_row_mark, tokens
 from chatsieve.jobs import job
-from chatsieve.operators.corpus import dated_messages
+from chatsieve.operators.corpus import first_day
 from chatsieve.operators.frequencies import corpus_frequencies
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_table
+from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.versioned import VersionedTable
 from chatsieve.sources.workspace import checkpoint, new_output_folder, output_folder
 
@@ -23,60 +24,63 @@ def token_frequency(spark: SparkSession, source: Source, output: str | None = No
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
     # With a row's tokens in order, a token is new to the row when it differs from the one before it.
-    in_order = data.messages.select(F.sort_array(tokens()).alias("tokens"))
+    is_new = ~F.col("word").eqNullSafe(F.get("tokens", F.col("position") - 1))
     counts = (
-        in_order.selectExpr("tokens", "posexplode_outer(tokens) AS (at, word)")
+        data.messages.select(F.sort_array(tokens()).alias("tokens"))
+        .select("tokens", F.posexplode_outer("tokens").alias("position", "word"))
         .where("word IS NOT NULL")
         .groupBy("word")
-        .agg(F.expr("count(*) AS corpus_tf"), F.expr("count_if(NOT word <=> get(tokens, at - 1)) AS n_rows"))
+        .agg(F.count("*").alias("corpus_tf"), F.count_if(is_new).alias("n_rows"))
     )
     return write_table(WordList(data.lexicon).mark(counts, "in_lexicon"), folder)
 
 
 @job("messages")
 def incremental_word_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep a table of word counts up to date by merging in each day that it does not yet hold.
+    """Keep a versioned table of word counts up to date by merging in each day that it does not yet hold.
 
     A day's counts and the note that it is merged are published together, so after a stop no day is
     lost or counted twice. Offer a day only once it is complete: later rows of a merged day are skipped.
     """
     data = Inputs(spark, source)
     table = VersionedTable(spark, output_folder(spark, output), WORD_COUNTS_SCHEMA)
-    for day in data.days("messages", excluding=table.progress.get("days", [])):
-        counts = corpus_frequencies(data.messages.where(f"log_day = DATE '{day}'"))
-        merged = (
-            table.read()
-            .union(counts.selectExpr("word", "corpus_tf", "1", f"DATE '{day}'", f"DATE '{day}'"))
-            .groupBy("word")
-            .agg(
-                F.expr("sum(corpus_tf) AS corpus_tf"),
-                F.expr("int(sum(n_days)) AS n_days"),
-                F.expr("min(first_day) AS first_day"),
-                F.expr("max(last_day) AS last_day"),
-            )
-        )
-        table.publish(table.write(merged), days=[*table.progress.get("days", []), day])
+    merged_days = table.progress.get("days", [])
+    totals = (
+        F.sum("corpus_tf").alias("corpus_tf"),
+        F.sum("n_days").cast("int").alias("n_days"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    for day in data.days(excluding=merged_days):
+        dates = {"n_days": F.lit(1), "first_day": F.lit(day), "last_day": F.lit(day)}
+        both = table.read().unionByName(corpus_frequencies(data.messages_on(day)).withColumns(dates))
+        merged_days = [*merged_days, str(day)]
+        table.publish(table.write(both.groupBy("word").agg(*totals)), days=merged_days)
     return table.read()
 
 
 @job("messages", "lexicon")
 def rising_words(spark: SparkSession, source: Source, *, min_messages: int = 5, min_ratio: float = 3.0) -> DataFrame:
-    """Spot words whose share of new messages jumps from one day to the next: early signs of a campaign."""
+    """Spot words whose share of new messages jumps from one day to the next: early signs of a campaign.
+
+    `ratio` compares the two days' shares, with one added to every count so that a new word has one too.
+    """
     data = Inputs(spark, source)
-    words = dated_messages(data.messages).select("first_day", each_word(distinct_tokens(), and_row_mark=True))
-    day_before = "PARTITION BY word ORDER BY log_day RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    day_before = Window.partitionBy("word").orderBy(F.unix_date("log_day")).rangeBetween(-1, -1)
     counts = checkpoint(
-        words.groupBy(F.expr("first_day AS log_day"), "word")
-        .agg(F.expr("count(*) AS n_today"))
-        .withColumn("n_before", F.expr(f"coalesce(max(n_today) OVER ({day_before}), 0)"))
-        .where(f"n_today >= {min_messages}")
+        data.messages.groupBy(*MESSAGE_KEY)
+        .agg(first_day())
+        .select(F.col("first_day").alias("log_day"), each_word(distinct_tokens(), and_row_mark=True))
+        .groupBy("log_day", "word")
+        .agg(F.count("*").alias("n_today"))
+        .withColumn("n_before", F.zeroifnull(F.max("n_today").over(day_before)))
+        .where(F.col("n_today") >= min_messages)
     )
-    totals = counts.where(f"word = '{ROW_MARK}' AND n_before > 0")
+    totals = counts.where(is_row_mark()).where("n_before > 0")
     days = SideTable.of(totals.selectExpr("log_day", "n_today AS all_today", "n_before AS all_before"))
     ratio = "((n_today + 1D) * (all_before + 1D)) / ((n_before + 1D) * (all_today + 1D)) AS ratio"
     rising = (
-        counts.where(f"word <> '{ROW_MARK}'")
-        .join(days.for_join(), "log_day")
+        days.join_onto(counts.where(~is_row_mark()), "log_day")
         .selectExpr("log_day", "word", "n_today", "n_before", ratio)
         .where(F.col("ratio") >= min_ratio)
     )

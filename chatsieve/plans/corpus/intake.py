@@ -1,53 +1,57 @@
 """Checks on the daily message batches, to run before any matching."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import utc_date
 from chatsieve.functions.text import digest, is_well_formed
 from chatsieve.jobs import job
+from chatsieve.operators.corpus import n_accounts
 from chatsieve.sources.inputs import Inputs, Source
-from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.schemas import MESSAGE_ID, MESSAGE_KEY
 
 _ROW_COUNTS = ("n_rows", "n_new", "n_late", "n_untimed")
+_REPORTED = ("n_rows", "n_malformed", "n_new", "n_repeats", "n_edited", "n_late", "n_untimed", "n_accounts")
+
+
+def _daily_versions(rows: DataFrame) -> DataFrame:
+    """`_ROW_COUNTS` for each message and day. Malformed rows lose their identity, and so fold into one row a day."""
+    sound = F.col("sound")
+    identity = {"uin": F.col("uin"), "msgid": F.col("msgid"), "text_id": digest("words")}
+    is_first_day = F.col("log_day") == F.min("log_day").over(Window.partitionBy("text_id", *MESSAGE_ID))
+    return (
+        rows.withColumn("sound", is_well_formed(*MESSAGE_KEY))
+        .groupBy(*(F.when(sound, value).alias(name) for name, value in identity.items()), "log_day")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(sound & (utc_date("sent_at") < F.col("log_day"))).alias("n_late"),
+            F.count_if(sound & F.isnull("sent_at")).alias("n_untimed"),
+        )
+        .withColumn("n_new", (F.isnotnull("uin") & is_first_day).cast("long"))
+    )
 
 
 @job("messages")
 def message_intake_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count each day's malformed, new, repeated, edited, late and untimed rows, and its accounts.
 
-    Texts are reduced to digests in the scan, and copies to one row a day before any window, so a
-    window never holds more rows than there are days.
+    A row is late when it was sent on a UTC day before its batch. A message id is edited from the day on
+    which it has a second text. Texts are reduced to digests in the scan, and copies to one row a day
+    before any window, so a window never holds more rows than there are days.
     """
-    rows = Inputs(spark, source).raw("messages").withColumn("sound", is_well_formed(*MESSAGE_KEY))
-    # Malformed rows lose their identity, and so fold into one row a day.
-    identity = [
-        F.when(F.col("sound"), value).alias(name)
-        for name, value in (("uin", F.col("uin")), ("msgid", F.col("msgid")), ("text_id", digest("words")))
-    ]
-    versions = (
-        rows.groupBy(*identity, "log_day")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.count_if(F.col("sound") & (utc_date("sent_at") < F.col("log_day"))).alias("n_late"),
-            F.expr("count_if(sound AND sent_at IS NULL) AS n_untimed"),
-        )
-        .withColumn("first_day", F.expr("min(log_day) OVER (PARTITION BY text_id, uin, msgid)"))
-        .withColumn("n_new", F.expr("if(uin IS NOT NULL AND log_day = first_day, 1L, 0L)"))
-    )
     totals = [F.sum(count).alias(count) for count in _ROW_COUNTS]
-    message_ids = (
-        versions.groupBy("uin", "msgid", "log_day")
+    return (
+        _daily_versions(Inputs(spark, source).raw("messages"))
+        .groupBy(*MESSAGE_ID, "log_day")
         .agg(*totals)
-        .withColumn("n_versions", F.expr("sum(n_new) OVER (PARTITION BY msgid, uin ORDER BY log_day)"))
-    )
-    days = message_ids.groupBy("log_day").agg(
-        *totals,
-        F.expr("sum(if(uin IS NULL, n_rows, 0)) AS n_malformed"),
-        F.expr("count_if(n_versions > 1) AS n_edited"),
-        F.expr("count(DISTINCT uin) AS n_accounts"),
-    )
-    repeats = "n_rows - n_malformed - n_new AS n_repeats"
-    return days.selectExpr(
-        "log_day", "n_rows", "n_malformed", "n_new", repeats, "n_edited", "n_late", "n_untimed", "n_accounts"
+        .withColumn("n_versions", F.sum("n_new").over(Window.partitionBy("msgid", "uin").orderBy("log_day")))
+        .groupBy("log_day")
+        .agg(
+            *totals,
+            F.sum(F.when(F.isnull("uin"), F.col("n_rows")).otherwise(0)).alias("n_malformed"),
+            F.count_if(F.col("n_versions") > 1).alias("n_edited"),
+            n_accounts(),
+        )
+        .withColumn("n_repeats", F.expr("n_rows - n_malformed - n_new"))
+        .select("log_day", *_REPORTED)
     )

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import ROW_MARK, each_word, tokens
+from chatsieve.functions.text import ROW_MARK, each_word, is_row_mark, tokens
 from chatsieve.jobs import job
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.workspace import checkpoint
@@ -21,10 +21,8 @@ def approx_word_reach(spark: SparkSession, source: Source, *, sketch_bits: int =
     standard error of 1.6%, so a common word costs one sketch per task and not one row per account.
     """
     uses = Inputs(spark, source).messages.select(F.xxhash64("uin").alias("account"), each_word(tokens()))
-    return uses.groupBy("word").agg(
-        F.expr("count(*) AS corpus_tf"),
-        F.expr(f"least(count(*), hll_sketch_estimate(hll_sketch_agg(account, {sketch_bits}))) AS approx_accounts"),
-    )
+    n_uses, estimate = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("account", sketch_bits))
+    return uses.groupBy("word").agg(n_uses.alias("corpus_tf"), F.least(n_uses, estimate).alias("approx_accounts"))
 
 
 @job("messages")
@@ -47,6 +45,7 @@ def approx_frequent_words(spark: SparkSession, source: Source, *, one_in: int =
             yield pa.record_batch({"word": pa.array([ROW_MARK], words.type), "count": [len(found)]})
 
     reports = Inputs(spark, source).messages.select("words").mapInArrow(locally_frequent, "word STRING, count BIGINT")
-    sums = checkpoint(reports.groupBy("word").agg(F.expr("sum(count) AS approx_tf")))
-    total = sums.where(f"word = '{ROW_MARK}'").select("approx_tf").scalar()
-    return sums.withColumn("total_tokens", total).where(f"word <> '{ROW_MARK}' AND approx_tf * {slack} >= total_tokens")
+    sums = checkpoint(reports.groupBy("word").agg(F.sum("count").alias("approx_tf")))
+    total = sums.where(is_row_mark()).select("approx_tf").scalar()
+    words = sums.where(~is_row_mark()).withColumn("total_tokens", total)
+    return words.where(F.col("approx_tf") * slack >= F.col("total_tokens"))

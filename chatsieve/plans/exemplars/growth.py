@@ -1,20 +1,23 @@
 """New exemplars, taken from verdicts and from campaigns as they are reworded."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import utc_date
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, LOOK_ALIKE_SUFFIX, is_abusive, millionths, reaches
+from chatsieve.functions.scores import LEXICAL_THRESHOLD, LOOK_ALIKE_SUFFIX, is_abusive, reaches
 from chatsieve.jobs import job
-from chatsieve.operators.concurrency import side_by_side
-from chatsieve.operators.lexical import LexicalIndex, LexicalMatch, indexed_by_lexicon, whole_corpus_index
-from chatsieve.operators.reviews import CLEAN, latest_review, reviewed_corpus
+from chatsieve.operators.corpus import n_accounts
+from chatsieve.operators.evaluation import judged_match
+from chatsieve.operators.lexical import LexicalIndex, LexicalMatch, indexed_by_lexicon, standing
+from chatsieve.operators.ranking import top_rows
+from chatsieve.operators.reviews import is_cleared, latest_review
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_table
+from chatsieve.sources.schemas import no_rows
 from chatsieve.sources.workspace import checkpoint, new_output_folder
 
+_PROMOTION_SCHEMA = "words STRING, label STRING, round_no INT, parent_words STRING, sim DOUBLE, n_accounts BIGINT"
+
 
 def merge_exemplars(exemplars: DataFrame, additions: DataFrame) -> DataFrame:
     """Add the rows whose label and words are not there yet, so that merging twice changes nothing."""
@@ -27,36 +30,33 @@ def promote_reviewed_exemplars(
 ) -> DataFrame:
     """Write a new exemplar table that has learned from moderators' verdicts.
 
-    Abuse that the match missed or mislabelled becomes an exemplar of its verdict. A false alarm
+    Abuse that the match `missed` or mislabelled becomes an exemplar of its verdict. A `false_alarm`
     becomes a harmless look-alike of the label that raised it. A text follows its latest review.
     """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    index, reviewed = side_by_side(
-        spark, [lambda: whole_corpus_index(data, data.online_exemplars), lambda: reviewed_corpus(data)]
-    )
+    reviewed, index = judged_match(data)
     texts = reviewed.texts(latest_review())
-    cleared = f"review.verdict = '{CLEAN}'"
+    flag, verdict, cleared = F.col("label"), F.col("review.verdict"), is_cleared()
     additions = (
         texts.join(index.flagged(texts, threshold), "text_id", "left")
-        .where(f"if({cleared}, label IS NOT NULL, NOT label <=> review.verdict)")
+        .where(F.when(cleared, flag.isNotNull()).otherwise(~flag.eqNullSafe(verdict)))
         .select(
-            F.expr(f"if({cleared}, concat(label, '{LOOK_ALIKE_SUFFIX}'), review.verdict) AS label"),
+            F.when(cleared, F.concat(flag, F.lit(LOOK_ALIKE_SUFFIX))).otherwise(verdict).alias("label"),
             "words",
-            F.expr(f"if({cleared}, 'false_alarm', 'missed') AS origin"),
+            F.when(cleared, "false_alarm").otherwise("missed").alias("origin"),
             utc_date("review.reviewed_at").alias("added_on"),
         )
     )
     existing = data.exemplars.groupBy("label", "words").agg(
-        F.expr("'existing' AS origin"), F.expr("min(added_on) AS added_on")
+        F.lit("existing").alias("origin"), F.min("added_on").alias("added_on")
     )
     return write_table(merge_exemplars(existing, additions), folder)
 
 
 def _improved(standings: DataFrame, challengers: DataFrame) -> DataFrame:
     """The better of each text's match so far and its match among the newest exemplars."""
-    order = F.struct(-millionths("sim"), -F.col("n_shared"), "label", "exemplar_words")
-    better = F.min_by(F.struct(*standings.columns), order).alias("better")
+    better = F.min_by(F.struct(*standings.columns), standing()).alias("better")
     return standings.unionByName(challengers).groupBy("text_id").agg(better).select("better.*")
 
 
@@ -73,29 +73,25 @@ def exemplar_bootstrap(
     """Follow campaigns as they are reworded, by promoting texts to exemplars and matching again.
 
     Each pass promotes, per abuse type, the most widely sent texts that match strongly but are not
-    `too_close` to teach anything. Later passes score against the newly promoted texts only.
+    `too_close` to teach anything. Returns them with their pass, `round_no`, and the exemplar that they
+    matched. Later passes score against the newly promoted texts only, under unchanged word weights.
     """
     match = LexicalMatch(Inputs(spark, source))
-    texts = match.corpus.spread(checkpoint(match.corpus.texts(F.expr("count(DISTINCT uin) AS n_accounts"))))
-    popularity = "row_number() OVER (PARTITION BY label ORDER BY n_accounts DESC, words)"
+    texts = checkpoint(match.corpus.texts(n_accounts()))
+
+    def strong_matches(index: LexicalIndex) -> DataFrame:
+        return texts.join(index.best(texts, threshold), "text_id")
 
-    index, standings, promotions = match.index, None, []
-    taken = index.exemplars.rows.selectExpr("exemplar_words AS words")
+    original_words = match.index.exemplars.rows.select("exemplar_words")
+    standings, promotions = strong_matches(match.index), no_rows(spark, _PROMOTION_SCHEMA)
     for round_no in range(1, passes + 1):
-        if promotions:
-            newest = indexed_by_lexicon(promotions[-1].select("label", "words"), match.lexicon)
-            index = LexicalIndex(newest, match.weights)
-        strong = texts.join(index.best(texts, threshold), "text_id")
-        standings = checkpoint(strong if standings is None else _improved(standings, strong))
-        promoted = checkpoint(
-            standings.where(is_abusive() & ~reaches("sim", too_close))
-            .join(taken, "words", "anti")
-            .withColumn("place", F.expr(popularity))
-            .where(f"place <= {per_label}")
-            .selectExpr(
-                "words", "label", f"{round_no} AS round_no", "exemplar_words AS parent_words", "sim", "n_accounts"
-            )
+        standings, taken = checkpoint(standings), promotions.select("words").union(original_words)
+        eligible = standings.where(is_abusive() & ~reaches("sim", too_close)).join(taken, "words", "anti")
+        promoted = checkpoint(top_rows(eligible, per_label, ["label"], [F.desc("n_accounts"), "words"], "place"))
+        promotions = promotions.union(
+            promoted.select("words", "label", F.lit(round_no), "exemplar_words", "sim", "n_accounts")
         )
-        promotions.append(promoted)
-        taken = taken.union(promoted.select("words"))
-    return reduce(DataFrame.union, promotions)
+        if round_no < passes:
+            newest = indexed_by_lexicon(promoted.select("label", "words"), match.lexicon)
+            standings = _improved(standings, strong_matches(LexicalIndex(newest, match.weights)))
+    return promotions

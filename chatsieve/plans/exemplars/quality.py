@@ -1,41 +1,48 @@
 """Which exemplars earn their place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.scores import LEXICAL_THRESHOLD, reaches
 from chatsieve.jobs import job
 from chatsieve.operators.lexical import LexicalMatch, rank_by_overlap, whole_corpus_index
-from chatsieve.operators.reviews import CLEAN, with_review
+from chatsieve.operators.ranking import leaders
+from chatsieve.operators.reviews import is_cleared, with_review
 from chatsieve.sources.inputs import Inputs, Source
 
 
+def _sum_where(condition: Column, tally: str) -> Column:
+    return F.sum(F.when(condition, F.col(tally)))
+
+
 @job("messages", "exemplars", "lexicon", "online_types", "reviews")
 def exemplar_usage(spark: SparkSession, source: Source, *, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
-    """Show which exemplars in service win matches, which never do, and whose matches are judged harmless."""
+    """Show which exemplars in service win matches, which never do, and whose matches are judged harmless.
+
+    Each count narrows the one before: the messages for which the exemplar is a candidate, the best one
+    and a strong one, those of them that have a verdict, and those whose verdict clears them.
+    """
     data = Inputs(spark, source)
     match = LexicalMatch(data)
     tallies = (
         with_review(match.corpus.messages, data.reviews, "left", match.corpus.size)
         .groupBy("text_id")
-        .agg(
-            F.expr("count(*) AS sent"),
-            F.expr("count(review) AS judged"),
-            F.expr(f"count_if(review.verdict = '{CLEAN}') AS cleared"),
-        )
+        .agg(F.count("*").alias("sent"), F.count("review").alias("judged"), F.count_if(is_cleared()).alias("cleared"))
     )
-    pairs = match.index.pairs(match.texts).withColumn("strong", F.expr("match_rank = 1") & reaches("sim", threshold))
+    is_best = F.col("match_rank") == 1
+    is_strong = is_best & reaches("sim", threshold)
     counts = {
-        "n_pairs": "sent",
-        "n_best": "if(match_rank = 1, sent, 0)",
-        "n_strong": "if(strong, sent, 0)",
-        "n_judged": "if(strong, judged, 0)",
-        "n_clean": "if(strong, cleared, 0)",
+        "n_pairs": F.sum("sent"),
+        "n_best": _sum_where(is_best, "sent"),
+        "n_strong": _sum_where(is_strong, "sent"),
+        "n_judged": _sum_where(is_strong, "judged"),
+        "n_clean": _sum_where(is_strong, "cleared"),
     }
     usage = (
-        pairs.join(tallies, "text_id")
+        match.index.pairs(match.texts)
+        .join(tallies, "text_id")
         .groupBy("exemplar_id")
-        .agg(*(F.expr(f"sum({count}) AS {name}") for name, count in counts.items()), F.expr("max(sim) AS max_sim"))
+        .agg(*(count.alias(name) for name, count in counts.items()), F.max("sim").alias("max_sim"))
     )
     return (
         match.index.exemplars.rows.join(usage, "exemplar_id", "left")
@@ -46,14 +53,15 @@ def exemplar_usage(spark: SparkSession, source: Source, *, threshold: float = LE
 
 @job("exemplars", "messages", "lexicon")
 def exemplar_leave_one_out(spark: SparkSession, source: Source) -> DataFrame:
-    """Match each exemplar against all the others, to find mislabelled, redundant and isolated ones."""
+    """Match each exemplar against all the others, to find mislabelled, redundant and isolated ones.
+
+    A mislabelled exemplar does not agree with its nearest, a redundant one is very close to it, and an
+    isolated one has none.
+    """
     data = Inputs(spark, source)
     index = whole_corpus_index(data, data.exemplars)
     as_texts = index.exemplars.rows.selectExpr("exemplar_id AS text_id", "label", "exemplar_words AS words")
-    nearest = (
-        rank_by_overlap(index.scores(as_texts).where("text_id <> exemplar_id"))
-        .where("match_rank = 1")
-        .selectExpr("text_id", "label AS nearest_label", "exemplar_words AS nearest_words", "sim")
-    )
+    best = leaders(rank_by_overlap(index.scores(as_texts).where("text_id <> exemplar_id")), 1)
+    nearest = best.selectExpr("text_id", "label AS nearest_label", "exemplar_words AS nearest_words", "sim")
     compared = as_texts.join(nearest, "text_id", "left").drop("text_id")
-    return compared.withColumn("agrees", F.expr("nearest_label = label"))
+    return compared.withColumn("agrees", F.col("nearest_label") == F.col("label"))

@@ -10,7 +10,7 @@ from chatsieve.functions.text import distinct_tokens
 from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.lexical import LexicalMatch
-from chatsieve.operators.reviews import CLEAN, latest_reviews
+from chatsieve.operators.reviews import is_cleared, latest_reviews
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_table
@@ -39,19 +39,19 @@ def _evidence(match: LexicalMatch) -> DataFrame:
         .agg(
             F.max(F.when(is_abusive(), F.col("sim"))).alias("abusive_sim"),
             F.max(F.when(~is_abusive(), F.col("sim"))).alias("look_alike_sim"),
-            F.expr("count(*) AS n_candidates"),
+            F.count("*").alias("n_candidates"),
         )
     )
     sizes = {"n_words": F.size(distinct_tokens()), "n_lexicon_words": F.size(F.array_distinct("found"))}
     both = match.lexicon.find(match.texts, "found").withColumns(sizes).join(from_pairs, "text_id", "left")
-    return both.fillna(0).selectExpr("text_id", f"array({', '.join(FEATURES)}) AS evidence")
+    return both.fillna(0).select("text_id", F.array(*map(F.expr, FEATURES)).alias("evidence"))
 
 
 def _standings(data: Inputs) -> DataFrame:
     """For the message ids that are judged or recent: whether they are `abuse`, and whether `held_out`."""
     (last_day,) = data.messages.select(F.max("log_day")).first()
     recent = data.messages.where(F.col("log_day") > F.date_sub(F.lit(last_day).cast("date"), HELD_OUT_DAYS))
-    judged = latest_reviews(data.reviews).selectExpr(*MESSAGE_ID, f"double(review.verdict <> '{CLEAN}') AS abuse")
+    judged = latest_reviews(data.reviews).select(*MESSAGE_ID, (~is_cleared()).cast("double").alias("abuse"))
     return judged.join(recent.selectExpr(*MESSAGE_ID, "true AS held_out").distinct(), list(MESSAGE_ID), "full")
 
 
@@ -62,8 +62,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 def _fit(training: DataFrame) -> GeneralizedLinearRegressionModel:
     """Logistic regression by reweighted least squares, which needs only a handful of passes."""
     # One undecided case without evidence keeps the fit finite when verdicts are missing or all alike.
-    prior = training.sparkSession.sql(f"SELECT array_repeat(0D, {len(FEATURES)}), 0.5D, 1L")
-    cases = training.groupBy("evidence").agg(F.expr("avg(abuse) AS abuse"), F.expr("count(*) AS weight"))
+    prior = training.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), len(FEATURES)), F.lit(0.5), F.lit(1))
+    cases = training.groupBy("evidence").agg(F.avg("abuse").alias("abuse"), F.count("*").alias("weight"))
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="abuse", weightCol="weight", predictionCol="probability", regParam=0.01
     )
@@ -86,27 +86,27 @@ def _held_out_error(scored: DataFrame) -> DataFrame:
 
 
 @job("messages", "exemplars", "lexicon", "online_types", "reviews")
-def match_calibration(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def match_calibration(spark: SparkSession, source: Source, output: str | None = None, *, model: str = "") -> DataFrame:
     """Learn from moderators' verdicts how likely a match is to be abuse, and score every suspicious message.
 
     Messages whose id occurs on the last two days are `held_out` of training. Stores the `model`, the
-    `scores` and a one-row `report` of the error on the held-out messages under `output`.
+    `scores` and a one-row `report` of the error on the held-out messages under `output`. Given the
+    folder of an earlier `model`, the job scores with that and trains none.
     """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    match, standings = side_by_side(spark, [lambda: LexicalMatch(data), lambda: _standings(data)])
+    match, standings = side_by_side(spark, lambda: LexicalMatch(data), lambda: _standings(data))
     by_id = SaltedJoin(match.corpus.messages, MESSAGE_ID, match.corpus.size)
     messages = by_id.join(standings, "left", rows=match.corpus.attach(_evidence(match))).fillna({"held_out": False})
     messages = checkpoint(messages.select(*MESSAGE_KEY, "held_out", "abuse", "evidence"))
 
-    model = _fit(messages.where("abuse IS NOT NULL AND NOT held_out"))
-    scored = model.transform(_with_features(messages))
+    training = messages.where("abuse IS NOT NULL AND NOT held_out")
+    regression = GeneralizedLinearRegressionModel.load(model) if model else _fit(training)
+    scored = regression.transform(_with_features(messages))
     scores, *_ = side_by_side(
         spark,
-        [
-            lambda: write_table(scored.select(*MESSAGE_KEY, "held_out", "probability"), f"{folder}/scores"),
-            lambda: write_table(_held_out_error(scored), f"{folder}/report"),
-            lambda: model.save(f"{folder}/model"),
-        ],
+        lambda: write_table(scored.select(*MESSAGE_KEY, "held_out", "probability"), f"{folder}/scores"),
+        lambda: write_table(_held_out_error(scored), f"{folder}/report"),
+        lambda: regression.save(f"{folder}/model"),
     )
     return scores

@@ -12,6 +12,7 @@ from chatsieve.jobs import job
 from chatsieve.operators.corpus import distinct_messages
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
+from chatsieve.sources.outputs import write_table
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import counted_checkpoint, new_output_folder
 
@@ -24,8 +25,11 @@ def _with_tokens(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tokens", F.array_append(tokens(), ROW_MARK))
 
 
-def train_classifier(exemplars: DataFrame) -> PipelineModel:
-    """Naive Bayes on which words a text holds; repeating a word gives it no more say."""
+def train_classifier(exemplars: DataFrame) -> PipelineModel | None:
+    """Naive Bayes on which words a text holds; repeating a word or an exemplar gives it no more say."""
+    exemplars, n_exemplars = counted_checkpoint(exemplars.select("label", "words").distinct())
+    if not n_exemplars:
+        return None
     stages = [
         StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=MAX_CLASSIFIER_WORDS),
@@ -34,22 +38,27 @@ def train_classifier(exemplars: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(_with_tokens(exemplars))
 
 
-def classified(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    label = F.get(F.lit(list(model.stages[0].labelsArray[0])), F.col("prediction").cast("int"))
+def classified(messages: DataFrame, classifier: PipelineModel) -> DataFrame:
+    """The message key, the likeliest `label` and its probability, `confidence`."""
+    label = F.get(F.lit(list(classifier.stages[0].labelsArray[0])), F.col("prediction").cast("int"))
     confidence = F.array_max(vector_to_array(F.col("probability")))
-    predicted = model.transform(_with_tokens(messages))
+    predicted = classifier.transform(_with_tokens(messages))
     return predicted.select(*MESSAGE_KEY, label.alias("label"), confidence.alias("confidence"))
 
 
 @job("exemplars", "messages", "lexicon")
-def label_classifier(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Learn a classifier from the exemplars, store it, and label every message that holds a lexicon word."""
+def label_classifier(spark: SparkSession, source: Source, output: str | None = None, *, model: str = "") -> DataFrame:
+    """Learn a classifier from the exemplars and label every message that holds a lexicon word.
+
+    Stores the `model` and the `labels` under `output`. Given the folder of an earlier `model`, the job
+    labels with that and trains none. Without exemplars there is no model, and the labels are null.
+    """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
     messages = distinct_messages(WordList(data.lexicon).holding(data.messages))
-    exemplars, n_exemplars = counted_checkpoint(data.exemplars.select("label", "words").distinct())
-    if not n_exemplars:
-        return messages.selectExpr("*", "string(NULL) AS label", "double(NULL) AS confidence")
-    model = train_classifier(exemplars)
-    model.save(f"{folder}/model")
-    return classified(messages, model)
+    classifier = PipelineModel.load(model) if model else train_classifier(data.exemplars)
+    if classifier is None:
+        unlabelled = messages.selectExpr("*", "string(NULL) AS label", "double(NULL) AS confidence")
+        return write_table(unlabelled, f"{folder}/labels")
+    classifier.save(f"{folder}/model")
+    return write_table(classified(messages, classifier), f"{folder}/labels")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.scores import LEXICAL_THRESHOLD
+from chatsieve.functions.vectors import distance, is_nonzero
 from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.lexical import LexicalMatch
 from chatsieve.operators.side_table import SideTable
-from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors, is_nonzero
+from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import counted_checkpoint
@@ -42,7 +43,7 @@ def unmatched_message_clusters(
     """
     data = Inputs(spark, source)
     match, vectors = side_by_side(
-        spark, [lambda: LexicalMatch(data), lambda: WordVectors.pretrained(data.pretrained_vectors, dimension)]
+        spark, lambda: LexicalMatch(data), lambda: WordVectors.pretrained(data.pretrained_vectors, dimension)
     )
     unmatched = vectors.embed(match.texts.join(match.index.pairs(match.texts, threshold), "text_id", "anti"))
     nonzero = unmatched.where(is_nonzero()).withColumn("vector", array_to_vector(F.col("vector")))
@@ -51,8 +52,7 @@ def unmatched_message_clusters(
     texts = _clustered(texts, n_clusters, seed) if n_texts else texts.withColumn("cluster_id", F.lit(0))
 
     mean = vector_to_array(Summarizer.mean(F.col("direction"), F.col("n_messages"))).alias("mean")
-    clusters = SideTable.of(texts.groupBy("cluster_id").agg(mean, F.expr("sum(n_messages) AS cluster_size")))
-    squares = F.zip_with(vector_to_array(F.col("direction")), "mean", lambda ours, theirs: (ours - theirs) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
-    placed = clusters.join(texts, "cluster_id").select("text_id", "cluster_id", distance, "cluster_size")
+    clusters = SideTable.of(texts.groupBy("cluster_id").agg(mean, F.sum("n_messages").alias("cluster_size")))
+    from_mean = distance(vector_to_array(F.col("direction")), "mean").alias("distance")
+    placed = clusters.join_onto(texts, "cluster_id").select("text_id", "cluster_id", from_mean, "cluster_size")
     return match.corpus.attach(placed).select(*MESSAGE_KEY, "cluster_id", "distance", "cluster_size")

@@ -1,34 +1,29 @@
 """The lexical match day by day, each day under its own word weights, into tables that survive a stop."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.jobs import job
-from chatsieve.operators.concurrency import side_by_side
+from chatsieve.operators.concurrency import map_ahead, side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.frequencies import word_weights
 from chatsieve.operators.lexical import LexicalIndex, prepared_exemplars
+from chatsieve.operators.obvious_words import ObviousWords
+from chatsieve.operators.ranking import top_rows
 from chatsieve.operators.side_table import SideTable
-from chatsieve.operators.top_three import (
-    TOP_THREE_SCHEMA,
-    obvious_labels,
-    scan_with_offline_exemplars,
-    slots_by_exemplar,
-)
+from chatsieve.operators.top_three import TOP_THREE_SCHEMA, scan_with_offline_exemplars, slots_by_exemplar
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
-from chatsieve.sources.schemas import MESSAGE_KEY
-from chatsieve.sources.versioned import VersionedTable, parts_of
+from chatsieve.sources.schemas import MESSAGE_ID
+from chatsieve.sources.versioned import Changes, VersionedTable, parts_of
 from chatsieve.sources.workspace import checkpoint, output_folder
 
 # A row without words records that a message's current version is not suspicious.
 CURRENT_MATCH_SCHEMA = (
     "uin STRING, msgid STRING, words STRING, log_day DATE, label STRING, sim DOUBLE, n_shared INT, sent_at TIMESTAMP"
 )
-_MESSAGE_ID = ["uin", "msgid"]
 
 
 @job("messages", "exemplars", "lexicon", "online_types", "obvious_words")
@@ -42,7 +37,7 @@ def daily_lexical_backfill(
     redo: bool = False,
     days_at_once: int = 4,
 ) -> DataFrame:
-    """Run `lexical_top3` for every day on its own, and store each day's result as one part of a table.
+    """Run `lexical_top3` for every day on its own, and store each day as one part of a versioned table.
 
     A day is finished once its part is published. Finished days are skipped, unless `redo` asks to
     replace those in the range. Returns all the stored days.
@@ -52,53 +47,50 @@ def daily_lexical_backfill(
     lexicon = WordList(data.lexicon)
     days, exemplars, obvious = side_by_side(
         spark,
-        [
-            lambda: data.days("messages", excluding=() if redo else table.parts),
-            lambda: prepared_exemplars(data, lexicon).where("online"),
-            lambda: obvious_labels(data.obvious_words),
-        ],
+        lambda: data.days(excluding=() if redo else table.parts),
+        lambda: prepared_exemplars(data, lexicon).where("online"),
+        lambda: ObviousWords(data.obvious_words),
     )
 
-    def write_day(day: str) -> dict[str, str]:
-        corpus, weights = scan_with_offline_exemplars(data.messages.where(f"log_day = DATE '{day}'"), data, lexicon)
+    def write_day(day: date) -> Changes:
+        corpus, weights = scan_with_offline_exemplars(data.messages_on(day), data, lexicon)
         slots = slots_by_exemplar(corpus, LexicalIndex(exemplars, weights), obvious)
-        return table.write(slots.selectExpr(f"DATE '{day}' AS log_day", "*"), day)
+        return table.write(slots.select(F.lit(day).alias("log_day"), "*"), str(day))
 
-    wanted = [partial(write_day, day) for day in days if first_day <= date.fromisoformat(day) <= last_day]
-    for written in side_by_side(spark, wanted, days_at_once):
+    for written in map_ahead(spark, write_day, [day for day in days if first_day <= day <= last_day], days_at_once):
         table.publish(written)
     return table.read()
 
 
-def _latest_versions(rows: DataFrame, data: Inputs, lexicon: WordList, exemplars: SideTable) -> DataFrame:
+def _latest_versions(day: date, data: Inputs, lexicon: WordList, exemplars: SideTable) -> DataFrame:
     """One day's newest version of each message id, with its best match under that day's weights."""
-    corpus = Corpus(rows, lexicon, F.expr("max(sent_at) AS sent_at"), F.expr("max(log_day) AS log_day"))
+    rows = data.messages_on(day).drop("log_day")
+    corpus = Corpus(rows, lexicon, F.max("sent_at").alias("sent_at"))
     index = LexicalIndex(exemplars, word_weights(corpus.counts, data.exemplars, lexicon))
     suspicious = corpus.attach(index.best(corpus.texts()), "left").fillna({"label": "", "sim": 0.0, "n_shared": 0})
-    newest = F.expr("max(struct(sent_at, words, log_day, label, sim, n_shared)) AS newest")
     return checkpoint(
         suspicious.unionByName(lexicon.lacking(rows), allowMissingColumns=True)
-        .groupBy(*_MESSAGE_ID)
-        .agg(newest)
-        .selectExpr(*_MESSAGE_ID, "newest.*")
-        .withColumn("words", F.expr("if(label IS NOT NULL, words, NULL)"))
+        .groupBy(*MESSAGE_ID)
+        .agg(F.max(F.struct("sent_at", "words", "label", "sim", "n_shared")).alias("newest"))
+        .select(*MESSAGE_ID, "newest.*")
+        .withColumns({"words": F.when(F.isnotnull("label"), F.col("words")), "log_day": F.lit(day)})
     )
 
 
-def _merge_day(table: VersionedTable, day: str, versions: DataFrame) -> None:
+def _merge_day(table: VersionedTable, day: date, versions: DataFrame) -> None:
     """Keep the newer version of each message, rewriting only the days that hold one of the same messages."""
-    touched = parts_of(table.read().join(versions, _MESSAGE_ID, "semi"), "log_day") if table.parts else []
-    recency = "row_number() OVER (PARTITION BY msgid, uin ORDER BY sent_at DESC NULLS LAST, log_day DESC)"
-    current = table.read(touched).unionByName(versions).withColumn("recency", F.expr(recency)).where("recency = 1")
+    touched = parts_of(table.read().join(versions, list(MESSAGE_ID), "semi"), "log_day") if table.parts else []
+    newest_first = [F.desc_nulls_last("sent_at"), F.desc("log_day")]
+    current = top_rows(table.read(touched).unionByName(versions), 1, MESSAGE_ID, newest_first, "recency")
     changes = table.write(current.drop("recency"), F.col("log_day"), replacing=touched)
-    table.publish(changes, days=[*table.progress.get("days", []), day])
+    table.publish(changes, days=[*table.progress.get("days", []), str(day)])
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
 def upsert_match_results(
     spark: SparkSession, source: Source, output: str | None = None, *, days_at_once: int = 4
 ) -> DataFrame:
-    """Keep a table of each message's current best match, merging in every day that it does not yet hold.
+    """Keep a versioned table of each message's current best match, merging in every day that it does not yet hold.
 
     The current version of a message is the one sent last. If that holds no lexicon word, the match is
     removed but its time is remembered, so that a late copy of an older version cannot bring it back.
@@ -109,15 +101,10 @@ def upsert_match_results(
     lexicon = WordList(data.lexicon)
     days, exemplars = side_by_side(
         spark,
-        [
-            lambda: data.days("messages", excluding=table.progress.get("days", [])),
-            lambda: prepared_exemplars(data, lexicon).where("online"),
-        ],
+        lambda: data.days(excluding=table.progress.get("days", [])),
+        lambda: prepared_exemplars(data, lexicon).where("online"),
     )
-    matching = [
-        partial(_latest_versions, data.messages.where(f"log_day = DATE '{day}'"), data, lexicon, exemplars)
-        for day in days
-    ]
-    for day, versions in zip(days, side_by_side(spark, matching, days_at_once), strict=True):
+    matched = map_ahead(spark, lambda day: _latest_versions(day, data, lexicon, exemplars), days, days_at_once)
+    for day, versions in zip(days, matched, strict=True):
         _merge_day(table, day, versions)
     return table.read().where("words IS NOT NULL").drop("sent_at")

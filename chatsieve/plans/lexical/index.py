@@ -1,12 +1,13 @@
 """The inverted index behind the lexical match, and reports on how well it prunes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import distinct_tokens, each_word
+from chatsieve.functions.text import each_word, occurrences
 from chatsieve.jobs import job
+from chatsieve.operators.candidates import find_candidates
 from chatsieve.operators.concurrency import side_by_side
-from chatsieve.operators.corpus import Corpus, distinct_messages
+from chatsieve.operators.corpus import Corpus, message_stubs
 from chatsieve.operators.exemplars import records, with_online
 from chatsieve.operators.lexical import prepared_exemplars
 from chatsieve.operators.word_list import WordList
@@ -25,24 +26,27 @@ def _sided_records(data: Inputs) -> DataFrame:
 
 
 def _distinct_suspicious(rows: DataFrame, lexicon: WordList) -> DataFrame:
-    return lexicon.holding(rows).groupBy(*rows.columns).agg(F.expr("count(*) AS n_rows"))
+    return lexicon.holding(rows).groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
 
 
 def _postings(distinct_records: DataFrame, lexicon: WordList) -> DataFrame:
     """One row per record and lexicon `word` in it, with `n_postings`, its occurrences in all the record's rows."""
     return (
         lexicon.find(distinct_records, "found")
-        .selectExpr("*", "explode(array_distinct(found)) AS word")
-        .withColumn("n_postings", F.expr("n_rows * (size(found) - size(array_remove(found, word)))"))
+        .select("*", each_word(F.array_distinct("found")))
+        .withColumn("n_postings", F.col("n_rows") * occurrences(F.col("word"), "found"))
     )
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
 def lexicon_filter(spark: SparkSession, source: Source) -> DataFrame:
-    """List the message and exemplar rows that hold a lexicon word, with the side of the match each is on."""
+    """List the message and exemplar rows that hold a lexicon word, with the side of the match each is on.
+
+    Only exemplars in service are `labelled`; all other rows are matched against those.
+    """
     data = Inputs(spark, source)
     found = WordList(data.lexicon).find(_sided_records(data), "found").where("size(found) > 0")
-    return found.selectExpr(*_RECORD_KEY, "labelled", "sort_array(array_distinct(found)) AS lexicon_words")
+    return found.select(*_RECORD_KEY, "labelled", F.sort_array(F.array_distinct("found")).alias("lexicon_words"))
 
 
 @job("messages", "exemplars", "lexicon")
@@ -71,14 +75,14 @@ def posting_sizes(spark: SparkSession, source: Source) -> DataFrame:
         postings.unionByName(data.lexicon, allowMissingColumns=True)
         .groupBy("word")
         .agg(
-            F.expr("coalesce(sum(n_postings), 0) AS n_postings"),
-            F.expr("count_if(source = 'message') AS n_messages"),
-            F.expr("count_if(labelled) AS n_exemplars"),
+            F.zeroifnull(F.sum("n_postings")).alias("n_postings"),
+            F.count_if(F.col("source") == "message").alias("n_messages"),
+            F.count_if("labelled").alias("n_exemplars"),
         )
-        .withColumn("n_pairs", F.expr("n_messages * n_exemplars"))
+        .withColumn("n_pairs", F.col("n_messages") * F.col("n_exemplars"))
     )
     all_pairs = sizes.select(F.sum("n_pairs")).scalar()
-    return sizes.withColumn("pair_share", F.coalesce(F.try_divide("n_pairs", all_pairs), F.lit(0.0)))
+    return sizes.withColumn("pair_share", F.zeroifnull(F.try_divide("n_pairs", all_pairs)))
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -87,23 +91,19 @@ def candidate_fanout(spark: SparkSession, source: Source) -> DataFrame:
     data = Inputs(spark, source)
     lexicon = WordList(data.lexicon)
     corpus, exemplars = side_by_side(
-        spark, [lambda: Corpus(data.messages, lexicon), lambda: prepared_exemplars(data, lexicon).where("online")]
-    )
-    postings = exemplars.reshaped(exemplars.rows.select("exemplar_id", each_word(F.array_distinct("index_words"))))
-    suspicious = (
-        corpus.texts()
-        .select("text_id", "n_messages", each_word(distinct_tokens()))
-        .join(postings.for_join(), "word", "left")
-        .groupBy("text_id", "n_messages")
-        .agg(F.expr("count(DISTINCT exemplar_id) AS n_candidates"))
-        .selectExpr("n_candidates", "n_messages", "n_messages AS n_with_lexicon")
+        spark, lambda: Corpus(data.messages, lexicon), lambda: prepared_exemplars(data, lexicon).where("online")
     )
-    others = distinct_messages(lexicon.lacking(data.messages)).selectExpr("0L", "1L", "0L")
+    texts = corpus.texts()
+    found = find_candidates(texts, exemplars.select("exemplar_id", each_word(F.array_distinct("index_words"))))
+    fanouts = found.groupBy("text_id").agg(F.sum(F.size("candidates")).alias("n_candidates"))
+    suspicious = texts.join(fanouts, "text_id", "left").withColumn("n_with_lexicon", F.col("n_messages"))
+    others = message_stubs(lexicon.lacking(data.messages)).selectExpr("1L AS n_messages")
     histogram = (
-        suspicious.union(others)
+        suspicious.unionByName(others, allowMissingColumns=True)
+        .fillna(0)
         .groupBy("n_candidates")
-        .agg(F.expr("sum(n_messages) AS n_messages"), F.expr("sum(n_with_lexicon) AS n_with_lexicon"))
+        .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_with_lexicon").alias("n_with_lexicon"))
     )
     # The histogram has at most one row more than there are exemplars, whatever the size of the corpus.
-    share = "sum(n_messages) OVER (ORDER BY n_candidates) / sum(n_messages) OVER ()"
-    return histogram.withColumn("cumulative_share", F.expr(share))
+    so_far, in_all = (F.sum("n_messages").over(rows) for rows in (Window.orderBy("n_candidates"), Window.partitionBy()))
+    return histogram.withColumn("cumulative_share", so_far / in_all)

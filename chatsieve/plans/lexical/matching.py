@@ -45,11 +45,8 @@ def lexical_pairs(spark: SparkSession, source: Source) -> DataFrame:
     match = LexicalMatch(Inputs(spark, source))
     pairs = match.index.pairs(match.texts).select("text_id", "exemplar_id", "n_shared", "overlap", "sim", "match_rank")
     # The exemplar's text is joined on last, so that the pairs are shuffled without it.
-    return (
-        match.corpus.attach(pairs)
-        .join(match.exemplars.for_join(), "exemplar_id")
-        .select(*MESSAGE_KEY, "label", "exemplar_words", "n_shared", "overlap", "sim", "match_rank")
-    )
+    named = match.exemplars.join_onto(match.corpus.attach(pairs), "exemplar_id")
+    return named.select(*MESSAGE_KEY, "label", "exemplar_words", "n_shared", "overlap", "sim", "match_rank")
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -71,8 +68,7 @@ def match_explanation(spark: SparkSession, source: Source) -> DataFrame:
     # A shared lexicon word occurs on both sides, so the shared words that have a weight are exactly those.
     heaviest_first = F.struct(-millionths("unit_weight"), "word")
     top_words = (
-        compared.select("text_id", each_word("shared_words"))
-        .join(match.weights.for_join(), "word")
+        match.weights.join_onto(compared.select("text_id", each_word("shared_words")), "word")
         .groupBy("text_id")
         .agg(F.min(heaviest_first)["word"].alias("top_word"))
     )

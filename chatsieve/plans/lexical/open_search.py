@@ -1,6 +1,6 @@
 """Strong word overlaps anywhere in the corpus, without the lexicon as a gate."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.scores import LEXICAL_THRESHOLD, overlap_similarity, reaches
@@ -28,16 +28,16 @@ def _indexed_by_rare_words(
     Its words are taken from the most common down. While a text made of just the words so far would
     stay below the threshold, no text that shares only those can reach it, and they need no index entry.
     """
-    exemplar = "PARTITION BY label, words"
-    so_far = f"{exemplar} ORDER BY corpus_tf DESC, word"
+    whole = Window.partitionBy("label", "words")
+    so_far, weight = whole.orderBy(F.desc("corpus_tf"), "word"), F.sum("unit_weight")
+    best_possible = overlap_similarity(weight.over(so_far) / weight.over(whole), F.count("*").over(so_far))
     words = exemplars.select("label", "words").distinct().select("*", each_word(distinct_tokens()))
     return numbered(
         with_unit_weight(words.join(frequencies.for_join(), "word"), weights)
-        .withColumn("n_shared", F.expr(f"count(*) OVER ({so_far})"))
-        .withColumn("overlap", F.expr(f"sum(unit_weight) OVER ({so_far}) / sum(unit_weight) OVER ({exemplar})"))
-        .where(overlap_similarity("overlap", "n_shared") >= threshold - _MARGIN)
+        .withColumn("best_possible", best_possible)
+        .where(F.col("best_possible") >= threshold - _MARGIN)
         .groupBy("label", "words")
-        .agg(F.expr("collect_list(word) AS index_words"))
+        .agg(F.collect_list("word").alias("index_words"))
     )
 
 
@@ -51,10 +51,8 @@ def approx_lexical_matches(spark: SparkSession, source: Source, *, threshold: fl
     data = Inputs(spark, source)
     frequencies, weights = side_by_side(
         spark,
-        [
-            lambda: exemplar_word_frequencies(data.messages, data.exemplars).table,
-            lambda: word_weights(counted_once(data.messages), data.exemplars, WordList(data.lexicon)),
-        ],
+        lambda: exemplar_word_frequencies(data.messages, data.exemplars).table,
+        lambda: word_weights(counted_once(data.messages), data.exemplars, WordList(data.lexicon)),
     )
     exemplars = _indexed_by_rare_words(data.online_exemplars, frequencies, weights, threshold)
     corpus = Corpus(data.messages, WordList(exemplars.rows.select(each_word("index_words")).distinct()))

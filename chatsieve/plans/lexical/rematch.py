@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import millionths
 from chatsieve.jobs import job
-from chatsieve.operators.lexical import LexicalMatch
+from chatsieve.operators.lexical import BEST_MATCH, LexicalIndex, LexicalMatch, standing
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.versioned import VersionedTable
@@ -16,20 +15,12 @@ BEST_MATCH_SCHEMA = (
     "uin STRING, msgid STRING, words STRING, label STRING, exemplar_words STRING, n_shared INT, sim DOUBLE, "
     "old_label STRING, old_sim DOUBLE, rematched_on DATE"
 )
-_MATCH = ("label", "exemplar_words", "n_shared", "sim")
-
-
-def _standing(side: str) -> Column:
-    """A match's place in the ranking: the smaller, the better."""
-    return F.struct(
-        -millionths(f"{side}.sim"), -F.col(f"{side}.n_shared"), F.col(f"{side}.label"), F.col(f"{side}.exemplar_words")
-    )
 
 
 def merge_best_matches(stored: DataFrame, challengers: DataFrame, added_on: Column) -> DataFrame:
     """Insert first matches and replace beaten ones. A match does not beat itself, so a repeat changes nothing."""
-    wins = F.expr("new.sim IS NOT NULL") & (F.expr("old.sim IS NULL") | (_standing("new") < _standing("old")))
-    on_winning = {name: F.col(f"new.{name}") for name in _MATCH}
+    wins = F.isnotnull("new.sim") & (F.isnull("old.sim") | (standing("new.") < standing("old.")))
+    on_winning = {name: F.col(f"new.{name}") for name in BEST_MATCH}
     on_winning |= {"old_label": F.col("old.label"), "old_sim": F.col("old.sim"), "rematched_on": added_on}
     columns = [F.when(wins, value).otherwise(F.col(f"old.{name}")).alias(name) for name, value in on_winning.items()]
     return stored.alias("old").join(challengers.alias("new"), list(MESSAGE_KEY), "full").select(*MESSAGE_KEY, *columns)
@@ -37,7 +28,7 @@ def merge_best_matches(stored: DataFrame, challengers: DataFrame, added_on: Colu
 
 @job("messages", "exemplars", "lexicon", "online_types")
 def rematch_new_exemplars(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Update a table of best matches with the latest batch of exemplars, and return the messages it won.
+    """Update a versioned table of best matches with the latest batch of exemplars, and return the messages it won.
 
     The batch is the exemplars whose rows all have the greatest `added_on`. If `output` holds no table
     yet, it is first filled with the best matches among the earlier exemplars.
@@ -49,10 +40,11 @@ def rematch_new_exemplars(spark: SparkSession, source: Source, output: str | Non
     is_new = F.count_if(F.col("added_on") == added_on) == F.count("*")
     match = LexicalMatch(data, per_exemplar=[is_new.alias("is_new")])
 
-    def best_among(exemplars: str) -> DataFrame:
-        return match.corpus.attach(match.index_where(exemplars).best(match.texts)).select(*MESSAGE_KEY, *_MATCH)
+    def best_among(condition: str) -> DataFrame:
+        index = LexicalIndex(match.index.exemplars.where(condition), match.weights)
+        return match.corpus.attach(index.best(match.texts)).select(*MESSAGE_KEY, *BEST_MATCH)
 
     if not table.published:
-        table.publish(table.write(best_among("online AND NOT is_new")))
-    table.publish(table.write(merge_best_matches(table.read(), best_among("online AND is_new"), added_on)))
+        table.publish(table.write(best_among("NOT is_new")))
+    table.publish(table.write(merge_best_matches(table.read(), best_among("is_new"), added_on)))
     return table.read().where(F.col("rematched_on") == added_on).drop("n_shared", "rematched_on")

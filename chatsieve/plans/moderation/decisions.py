@@ -1,17 +1,17 @@
-"""Deciding on messages, and rolling the decisions up by day and by account."""
+"""Deciding on single messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, millionths, reaches
 from chatsieve.jobs import job
-from chatsieve.operators.corpus import dated_messages, distinct_messages, first_day
+from chatsieve.operators.corpus import with_text_id
 from chatsieve.operators.lexical import LexicalMatch
 from chatsieve.operators.ranking import leaders
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_divided_table
-from chatsieve.sources.schemas import MESSAGE_KEY
-from chatsieve.sources.workspace import new_output_folder
+from chatsieve.sources.schemas import MESSAGE_ID, MESSAGE_KEY
+from chatsieve.sources.workspace import checkpoint, new_output_folder
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -25,21 +25,22 @@ def flag_messages(
     """
     folder = new_output_folder(spark, output)
     match = LexicalMatch(Inputs(spark, source))
-    by_rank = "OVER (PARTITION BY text_id ORDER BY match_rank)"
+    is_rival = F.col("pair.label") != F.col("best.label")
     decisions = (
         match.index.pairs(match.texts)
-        .selectExpr(
-            "text_id",
-            "struct(match_rank, label, sim) AS pair",
-            f"first(label) {by_rank} AS label",
-            f"first(sim) {by_rank} AS sim",
-        )
-        .where(reaches("sim", threshold))
-        .groupBy("text_id", "label", "sim")
-        .agg(is_abusive().alias("flagged"), F.expr("min(pair) FILTER (WHERE pair.label <> label) AS rival"))
+        .select("text_id", F.struct("match_rank", "label", "sim").alias("pair"))
+        .withColumn("best", F.min("pair").over(Window.partitionBy("text_id")))
+        .where(reaches("best.sim", threshold))
+        .groupBy("text_id")
+        .agg(F.min("pair").alias("best"), F.min(F.when(is_rival, F.col("pair"))).alias("rival"))
     )
-    rows = match.corpus.attach(decisions).selectExpr(
-        *MESSAGE_KEY, "label", "sim", "flagged", "rival.label AS rival_label", "rival.sim AS rival_sim"
+    rows = match.corpus.attach(decisions).select(
+        *MESSAGE_KEY,
+        "best.label",
+        "best.sim",
+        is_abusive("best.label").alias("flagged"),
+        F.col("rival.label").alias("rival_label"),
+        F.col("rival.sim").alias("rival_sim"),
     )
     return write_divided_table(rows, folder, "label")
 
@@ -48,65 +49,51 @@ def flag_messages(
 def label_vote(spark: SparkSession, source: Source) -> DataFrame:
     """Label each message by a vote of its three best exemplars, weighted by similarity.
 
-    This damps one mislabelled exemplar. An exemplar that shares a single word has no vote.
+    This damps one mislabelled exemplar. An exemplar that shares a single word has no vote, and a tie goes
+    to the label with the better-ranked voter.
     """
     match = LexicalMatch(Inputs(spark, source))
-    tallies = (
+    strongest_first = F.struct(-millionths("vote_sim"), "best_rank", "label", "vote_sim", "n_votes")
+    winners = (
         leaders(match.index.pairs(match.texts))
         .where("n_shared >= 2")
         .groupBy("text_id", "label")
-        .agg(F.expr("sum(sim) AS vote_sim"), F.expr("int(count(*)) AS n_votes"), F.expr("min(match_rank) AS best_rank"))
-    )
-    strongest_first = F.struct(-millionths("vote_sim"), "best_rank", "label", "vote_sim", "n_votes")
-    winners = tallies.groupBy("text_id").agg(
-        F.min(strongest_first).alias("winner"), F.expr("int(sum(n_votes)) AS n_voters")
-    )
-    elected = match.corpus.attach(winners)
-    return elected.selectExpr(*MESSAGE_KEY, "winner.label", "winner.vote_sim", "winner.n_votes", "n_voters")
-
-
-def _flagged_messages(data: Inputs, threshold: float) -> DataFrame:
-    match = LexicalMatch(data, per_message=[first_day()])
-    return match.corpus.attach(match.index.flagged(match.texts, threshold))
-
-
-@job("messages", "exemplars", "lexicon", "online_types")
-def daily_label_summary(spark: SparkSession, source: Source, *, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
-    """Report how many messages and accounts are flagged, per abuse type and day of first delivery."""
-    data = Inputs(spark, source)
-    totals = dated_messages(data.messages).groupBy("first_day").agg(F.expr("count(*) AS n_messages"))
-    return (
-        _flagged_messages(data, threshold)
-        .groupBy("first_day", "label")
         .agg(
-            F.expr("count(*) AS n_flagged"),
-            F.expr("count(DISTINCT uin) AS n_accounts"),
-            F.expr("avg(sim) AS mean_sim"),
+            F.sum("sim").alias("vote_sim"),
+            F.count("*").cast("int").alias("n_votes"),
+            F.min("match_rank").alias("best_rank"),
         )
-        .join(totals, "first_day")
-        .withColumn("flagged_share", F.expr("n_flagged / n_messages"))
-        .withColumnRenamed("first_day", "log_day")
-        .drop("n_messages")
+        .groupBy("text_id")
+        .agg(F.min(strongest_first).alias("winner"), F.sum("n_votes").cast("int").alias("n_voters"))
     )
+    elected = match.corpus.attach(winners)
+    return elected.select(*MESSAGE_KEY, "winner.label", "winner.vote_sim", "winner.n_votes", "n_voters")
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
-def account_risk_summary(spark: SparkSession, source: Source, *, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
-    """Roll flagged messages up to their senders, to decide which accounts to act on."""
+def flag_changing_edits(spark: SparkSession, source: Source, *, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
+    """Find edits that get around screening: message ids with both a flagged and an unflagged version.
+
+    Returns the id's earliest flagged version and when each kind was first sent. The abuse was
+    `slipped_in` if the unflagged version came first, and otherwise covered up. Rows without a sending
+    time cannot be put in order and take no part.
+    """
     data = Inputs(spark, source)
-    totals = distinct_messages(data.messages).groupBy("uin").agg(F.expr("count(*) AS n_messages"))
+    match = LexicalMatch(data, per_message=[F.min("sent_at").alias("flagged_at")])
+    flagged = match.corpus.attach(match.index.flagged(match.texts, threshold)).where("flagged_at IS NOT NULL")
+    flagged = checkpoint(flagged.select(*MESSAGE_KEY, "text_id", "label", "flagged_at"))
+    unflagged = (
+        with_text_id(data.messages.where("sent_at IS NOT NULL"))
+        .groupBy(*MESSAGE_ID, "text_id")
+        .agg(F.min("sent_at").alias("sent_at"))
+        .join(flagged, [*MESSAGE_ID, "text_id"], "anti")
+        .groupBy(*MESSAGE_ID)
+        .agg(F.min("sent_at").alias("unflagged_at"))
+    )
     return (
-        _flagged_messages(data, threshold)
-        .groupBy("uin", "label")
-        .agg(F.expr("count(*) AS n_flagged"), F.expr("max(sim) AS max_sim"), F.expr("min(first_day) AS first_day"))
-        .groupBy("uin")
-        .agg(
-            F.expr("sum(n_flagged) AS n_flagged"),
-            F.expr("min(struct(-n_flagged, label)).label AS main_label"),
-            F.expr("max(max_sim) AS max_sim"),
-            F.expr("min(first_day) AS first_day"),
-        )
-        .join(totals, "uin")
-        .withColumn("flagged_share", F.expr("n_flagged / n_messages"))
-        .select("uin", "n_messages", "n_flagged", "flagged_share", "main_label", "max_sim", "first_day")
+        flagged.groupBy(*MESSAGE_ID)
+        .agg(F.min(F.struct("flagged_at", "words", "label")).alias("first"))
+        .join(unflagged, list(MESSAGE_ID))
+        .select(*MESSAGE_ID, "first.words", "first.label", "first.flagged_at", "unflagged_at")
+        .withColumn("slipped_in", F.col("unflagged_at") < F.col("flagged_at"))
     )

@@ -3,14 +3,6 @@ judged AS (
     SELECT verdict, label AS matched, sim
     FROM distinct_messages JOIN verdicts USING (uin, msgid) LEFT JOIN best USING (uin, msgid, words)
 ),
-outcomes AS (
-    SELECT label, threshold_pct::INT AS threshold_pct, coalesce(verdict = label, false) AS actual,
-           coalesce(matched = label AND round(sim, 6) >= threshold_pct / 100, false) AS predicted
-    FROM online_labels CROSS JOIN generate_series(10, 90, 10) AS steps (threshold_pct) LEFT JOIN judged ON true
-    WHERE NOT ends_with(label, '_NEG')
-)
-SELECT label, threshold_pct, count(*) FILTER (predicted AND actual) AS tp,
-       count(*) FILTER (predicted AND NOT actual) AS fp, count(*) FILTER (actual AND NOT predicted) AS fn,
-       tp / nullif(tp + fp, 0) AS precision_rate, tp / nullif(tp + fn, 0) AS recall_rate
-FROM outcomes
-GROUP BY label, threshold_pct
+thresholds (threshold_pct) AS (FROM generate_series(10, 90, 10)),
+$precision_recall
+SELECT * FROM precision_recall

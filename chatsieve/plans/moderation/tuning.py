@@ -1,32 +1,19 @@
 """Numbers for choosing thresholds and for deciding which labels to put into service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, millionths
+from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive
 from chatsieve.jobs import job
-from chatsieve.operators.concurrency import side_by_side
-from chatsieve.operators.corpus import Corpus, distinct_messages
-from chatsieve.operators.lexical import LexicalMatch, whole_corpus_index
-from chatsieve.operators.reviews import reviewed_corpus
+from chatsieve.operators.corpus import message_stubs, n_accounts
+from chatsieve.operators.evaluation import judged_match, precision_recall
+from chatsieve.operators.lexical import LexicalIndex, LexicalMatch
 from chatsieve.sources.inputs import Inputs, Source
 
 # The quantile sketch misplaces a value by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
 
 
-def _outcomes(reviewed: Corpus, best: DataFrame) -> DataFrame:
-    """Count judged messages under the `label` of their verdict and of their match, by whole percent of score.
-
-    `score_pct` is null where the label is only the verdict, and `actual` false where it is only the match.
-    """
-    scored = best.withColumn("score_pct", F.floor(millionths("sim") / 10_000))
-    counts = reviewed.attach(scored, "left").groupBy("review.verdict", "label", "score_pct").count()
-    as_verdict = "struct(verdict AS label, true AS actual, if(label = verdict, score_pct, NULL) AS score_pct)"
-    as_match = "struct(if(label <> verdict, label, NULL) AS label, false AS actual, score_pct)"
-    return counts.selectExpr("count AS n", f"inline(array({as_verdict}, {as_match}))")
-
-
 @job("messages", "exemplars", "lexicon", "online_types", "reviews")
 def threshold_precision_recall(spark: SparkSession, source: Source, *, step_pct: int = 10) -> DataFrame:
     """Measure precision and recall against moderators' verdicts, per abuse type, at a range of thresholds.
@@ -34,22 +21,23 @@ def threshold_precision_recall(spark: SparkSession, source: Source, *, step_pct:
     Only the judged messages are scored, under the word weights of the whole corpus.
     """
     data = Inputs(spark, source)
-    index, reviewed = side_by_side(
-        spark, [lambda: whole_corpus_index(data, data.online_exemplars), lambda: reviewed_corpus(data)]
-    )
-    predicted = "coalesce(score_pct >= threshold_pct, false)"
+    reviewed, index = judged_match(data)
+    return precision_recall(reviewed, index.best(reviewed.texts()), data.online_types, range(step_pct, 100, step_pct))
+
+
+@job("messages", "exemplars", "lexicon", "online_types", "reviews")
+def label_confusion(spark: SparkSession, source: Source, *, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
+    """Cross-count moderators' verdicts with the flags, to see which abuse types the exemplars mix up.
+
+    An unflagged message has an empty `label`. `verdict_share` is of all the messages with that verdict.
+    """
+    reviewed, index = judged_match(Inputs(spark, source))
     return (
-        data.online_types.where(is_abusive())
-        .distinct()
-        .join(_outcomes(reviewed, index.best(reviewed.texts())), "label", "left")
-        .selectExpr("*", f"explode(sequence({step_pct}, 99, {step_pct})) AS threshold_pct")
-        .groupBy("label", "threshold_pct")
-        .agg(
-            F.expr(f"sum(if(actual AND {predicted}, n, 0)) AS tp"),
-            F.expr(f"sum(if(NOT actual AND {predicted}, n, 0)) AS fp"),
-            F.expr(f"sum(if(actual AND NOT {predicted}, n, 0)) AS fn"),
-        )
-        .selectExpr("*", "try_divide(tp, tp + fp) AS precision_rate", "try_divide(tp, tp + fn) AS recall_rate")
+        reviewed.attach(index.flagged(reviewed.texts(), threshold), "left")
+        .fillna({"label": ""})
+        .groupBy("review.verdict", "label")
+        .agg(F.count("*").alias("n_messages"))
+        .withColumn("verdict_share", F.col("n_messages") / F.sum("n_messages").over(Window.partitionBy("verdict")))
     )
 
 
@@ -61,22 +49,22 @@ def label_launch_impact(spark: SparkSession, source: Source, *, threshold: float
     """
     data = Inputs(spark, source)
     match = LexicalMatch(data)
-    strong = match.index_where("true").pairs(match.texts, threshold)
+    flag = F.when(is_abusive(), F.col("label"))
     flags = (
-        strong.withColumn("flag", F.when(is_abusive(), F.col("label")))
+        LexicalIndex(match.exemplars, match.weights)
+        .pairs(match.texts, threshold)
         .groupBy("text_id")
         .agg(
-            F.expr("min_by(flag, match_rank) FILTER (WHERE online) AS label_now"),
-            F.expr("min_by(flag, match_rank) AS label_then"),
+            F.min_by(flag, F.when(F.col("online"), F.col("match_rank"))).alias("label_now"),
+            F.min_by(flag, "match_rank").alias("label_then"),
         )
     )
-    never_matched = distinct_messages(match.lexicon.lacking(data.messages))
     return (
         match.corpus.attach(flags, "left")
-        .unionByName(never_matched, allowMissingColumns=True)
+        .unionByName(message_stubs(match.lexicon.lacking(data.messages)), allowMissingColumns=True)
         .fillna("", ["label_now", "label_then"])
         .groupBy("label_now", "label_then")
-        .agg(F.expr("count(*) AS n_messages"), F.expr("count(DISTINCT uin) AS n_accounts"))
+        .agg(F.count("*").alias("n_messages"), n_accounts())
     )
 
 
@@ -84,10 +72,10 @@ def label_launch_impact(spark: SparkSession, source: Source, *, threshold: float
 def approx_score_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of best-match scores per label, to fit moderators' capacity."""
     match = LexicalMatch(Inputs(spark, source))
-    quantiles = f"percentile_approx(sim, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"
+    quantiles = F.percentile_approx("sim", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         match.corpus.attach(match.index.best(match.texts))
         .groupBy("label")
-        .agg(F.expr("count(*) AS n_messages"), F.expr(quantiles))
+        .agg(F.count("*").alias("n_messages"), quantiles.alias("quantiles"))
         .selectExpr("label", "n_messages", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
     )

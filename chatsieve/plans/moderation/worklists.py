@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, millionths, reaches
+from chatsieve.functions.scores import LEXICAL_THRESHOLD, falls_short, millionths
 from chatsieve.jobs import job
+from chatsieve.operators.corpus import distinct_texts, n_accounts
 from chatsieve.operators.lexical import LexicalMatch
+from chatsieve.operators.ranking import top_rows
 from chatsieve.operators.reviews import with_review
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_KEY
@@ -18,25 +20,17 @@ _N_BANDS = 10
 def review_queue(
     spark: SparkSession, source: Source, *, threshold: float = LEXICAL_THRESHOLD, per_label: int = 20
 ) -> DataFrame:
-    """List, per abuse type, the most widely sent flagged texts that nobody has judged yet."""
+    """List, per abuse type, the most widely sent flagged texts that nobody has judged yet.
+
+    One verdict on any message with the same text counts as a judgement of them all.
+    """
     data = Inputs(spark, source)
     match = LexicalMatch(data)
-    unjudged = match.corpus.spread(
-        with_review(match.corpus.messages, data.reviews, "left", match.corpus.size)
-        .groupBy("text_id", "words")
-        .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr("count(DISTINCT uin) AS n_accounts"),
-            F.expr("count(review) AS n_judged"),
-        )
-        .where("n_judged = 0")
-    )
-    rank = "row_number() OVER (PARTITION BY label ORDER BY n_accounts DESC, n_messages DESC, words)"
-    return (
-        unjudged.join(match.index.flagged(unjudged, threshold), "text_id")
-        .selectExpr("label", f"{rank} AS queue_rank", "words", "sim", "n_messages", "n_accounts")
-        .where(f"queue_rank <= {per_label}")
-    )
+    messages = with_review(match.corpus.messages, data.reviews, "left", match.corpus.size)
+    unjudged = distinct_texts(messages, n_accounts(), F.count("review").alias("n_judged")).where("n_judged = 0")
+    flagged = unjudged.join(match.index.flagged(unjudged, threshold), "text_id")
+    queue = top_rows(flagged, per_label, ["label"], [F.desc("n_accounts"), F.desc("n_messages"), "words"], "queue_rank")
+    return queue.select("label", "queue_rank", "words", "sim", "n_messages", "n_accounts")
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -48,13 +42,13 @@ def review_sample(spark: SparkSession, source: Source, *, per_stratum: int = 10,
     """
     match = LexicalMatch(Inputs(spark, source))
     band = F.least(F.lit(_N_BANDS - 1), F.floor(millionths("sim") * _N_BANDS / 1_000_000)).cast("int")
+    stratum = ["label", "band"]
     banded = match.index.best(match.texts).withColumn("band", band)
-    messages = checkpoint(match.corpus.attach(banded).select("label", "band", *MESSAGE_KEY))
+    messages = checkpoint(match.corpus.attach(banded).select(*stratum, *MESSAGE_KEY))
 
-    key = ", ".join(MESSAGE_KEY)
-    draw = f"row_number() OVER (PARTITION BY label, band ORDER BY xxhash64({seed}, {key}), {key})"
-    drawn = messages.selectExpr("label", "band", f"{draw} AS draw", *MESSAGE_KEY).where(f"draw <= {per_stratum}")
-    return drawn.join(messages.groupBy("label", "band").agg(F.expr("count(*) AS n_stratum")), ["label", "band"])
+    drawn = top_rows(messages, per_stratum, stratum, [F.xxhash64(F.lit(seed), *MESSAGE_KEY), *MESSAGE_KEY], "draw")
+    sizes = messages.groupBy(*stratum).agg(F.count("*").alias("n_stratum"))
+    return drawn.join(sizes, stratum).select(*stratum, "draw", *MESSAGE_KEY, "n_stratum")
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -67,19 +61,17 @@ def missed_campaign_texts(
     min_lexicon_words: int = 2,
 ) -> DataFrame:
     """Find the gaps in the exemplars: suspicious texts that several accounts send and nothing resembles."""
-    earliest, latest = F.expr("min(sent_at) AS first_sent"), F.expr("max(sent_at) AS last_sent")
-    match = LexicalMatch(Inputs(spark, source), per_message=[earliest, latest])
-    campaigns = match.corpus.spread(
-        match.lexicon.holding(match.corpus.messages, min_lexicon_words)
-        .groupBy("text_id", "words")
-        .agg(
-            F.expr("count(DISTINCT uin) AS n_accounts"),
-            F.expr("count(*) AS n_messages"),
-            F.expr("min(first_sent) AS first_sent"),
-            F.expr("max(last_sent) AS last_sent"),
-        )
-        .where(f"n_accounts >= {min_accounts}")
-    )
+    sent_between = [F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")]
+    match = LexicalMatch(Inputs(spark, source), per_message=sent_between)
+    campaigns = distinct_texts(
+        match.lexicon.holding(match.corpus.messages, min_lexicon_words),
+        n_accounts(),
+        F.min("first_sent").alias("first_sent"),
+        F.max("last_sent").alias("last_sent"),
+    ).where(F.col("n_accounts") >= min_accounts)
     nearest = match.index.best(campaigns).selectExpr("text_id", "label AS nearest_label", "sim AS nearest_sim")
-    unexplained = F.col("nearest_sim").isNull() | ~reaches("nearest_sim", threshold)
-    return campaigns.join(nearest, "text_id", "left").where(unexplained).drop("text_id")
+    return (
+        campaigns.join(nearest, "text_id", "left")
+        .where(falls_short("nearest_sim", threshold))
+        .select("words", "n_accounts", "n_messages", "first_sent", "last_sent", "nearest_label", "nearest_sim")
+    )

@@ -1,18 +1,21 @@
 """Looking in vector space for the words that senders use in place of obvious ones."""
 
-from functools import partial, reduce
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.jobs import job
-from chatsieve.operators.concurrency import side_by_side
+from chatsieve.operators.concurrency import map_ahead, side_by_side
 from chatsieve.operators.frequencies import corpus_frequencies, exemplar_vocabulary
 from chatsieve.operators.nearest import nearest_words
-from chatsieve.operators.top_three import obvious_labels
+from chatsieve.operators.obvious_words import ObviousWords
+from chatsieve.operators.skip_gram import centred, learn_word_vectors
 from chatsieve.operators.word_list import WordList
-from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors, centred, learn_word_vectors
+from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
+from chatsieve.sources.schemas import no_rows
 from chatsieve.sources.workspace import checkpoint
 
 _CLOSENESS_SCHEMA = "log_day DATE, word STRING, n_occurrences BIGINT, obvious_word STRING, sim DOUBLE"
@@ -26,12 +29,10 @@ def obvious_word_neighbours(
     data = Inputs(spark, source)
     vectors, counts, obvious, listed = side_by_side(
         spark,
-        [
-            lambda: WordVectors.pretrained(data.pretrained_vectors, dimension).table,
-            lambda: checkpoint(corpus_frequencies(data.messages)),
-            lambda: WordList(data.obvious_words),
-            lambda: WordList(data.lexicon.union(data.obvious_words.select("word"))),
-        ],
+        lambda: WordVectors.pretrained(data.pretrained_vectors, dimension).table,
+        lambda: checkpoint(corpus_frequencies(data.messages)),
+        lambda: WordList(data.obvious_words),
+        lambda: WordList(data.lexicon.union(data.obvious_words.select("word"))),
     )
     candidates = listed.unlisted(counts).join(vectors.for_join(), "word")
     nearest = nearest_words(obvious.listed(vectors.rows), candidates, per_word)
@@ -57,23 +58,23 @@ def word_meaning_shift(
     exceeds `sim_before`, its mean on the earlier days, by `min_shift`.
     """
     data = Inputs(spark, source)
-    labels = obvious_labels(data.obvious_words)
-    obvious, exemplar_words = WordList(labels.rows), exemplar_vocabulary(data.exemplars)
+    obvious, exemplar_words, days = side_by_side(
+        spark, lambda: ObviousWords(data.obvious_words), lambda: exemplar_vocabulary(data.exemplars), data.days
+    )
 
-    def closeness_on(day: str) -> DataFrame:
-        texts = data.messages.where(f"log_day = DATE '{day}'").select("words").union(data.exemplars.select("words"))
+    def closeness_on(day: date) -> DataFrame:
+        texts = data.messages_on(day).select("words").union(data.exemplars.select("words"))
         vectors = centred(checkpoint(learn_word_vectors(texts.distinct(), dimension, passes=passes, seed=seed)))
-        ordinary = exemplar_words.unlisted(obvious.unlisted(vectors))
-        nearest = nearest_words(ordinary, obvious.listed(vectors), 1).join(vectors, "word")
-        return checkpoint(nearest.selectExpr(f"DATE '{day}'", "word", "n_occurrences", "neighbour", "sim"))
+        ordinary = exemplar_words.unlisted(obvious.words.unlisted(vectors))
+        nearest = nearest_words(ordinary, obvious.words.listed(vectors), 1).join(vectors, "word")
+        return checkpoint(nearest.select(F.lit(day).alias("log_day"), "word", "n_occurrences", "neighbour", "sim"))
 
-    days = side_by_side(spark, [partial(closeness_on, day) for day in data.days("messages")], days_at_once)
-    earlier_days = "PARTITION BY word ORDER BY log_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        reduce(DataFrame.union, days, spark.createDataFrame([], _CLOSENESS_SCHEMA).limit(0))
-        .withColumn("sim_before", F.expr(f"avg(sim) OVER ({earlier_days})"))
-        .withColumn("shift", F.expr("sim - sim_before"))
+    earlier_days = Window.partitionBy("word").orderBy("log_day").rowsBetween(Window.unboundedPreceding, -1)
+    drifting = (
+        reduce(DataFrame.union, map_ahead(spark, closeness_on, days, days_at_once), no_rows(spark, _CLOSENESS_SCHEMA))
+        .withColumn("sim_before", F.avg("sim").over(earlier_days))
+        .withColumn("shift", F.col("sim") - F.col("sim_before"))
         .where(F.col("shift") >= min_shift)
-        .join(labels.reshaped(labels.rows.toDF("obvious_word", "label")).for_join(), "obvious_word")
-        .select("log_day", "word", "n_occurrences", "obvious_word", "label", "sim_before", "sim", "shift")
     )
+    labelled = obvious.labels.select(F.col("word").alias("obvious_word"), "label").join_onto(drifting, "obvious_word")
+    return labelled.select("log_day", "word", "n_occurrences", "obvious_word", "label", "sim_before", "sim", "shift")

@@ -1,47 +1,56 @@
-"""Where the lexical and the vector match agree, and what only the vector match sees."""
+"""How the vector match compares with the lexical one and with moderators' verdicts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, VECTOR_THRESHOLD, is_abusive, reaches
+from chatsieve.functions.scores import LEXICAL_THRESHOLD, VECTOR_THRESHOLD, falls_short, is_abusive
 from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
-from chatsieve.operators.corpus import Corpus
-from chatsieve.operators.lexical import whole_corpus_index
-from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, capped_words, embedded_exemplars, pretrained_match
+from chatsieve.operators.corpus import Corpus, message_stubs
+from chatsieve.operators.evaluation import precision_recall
+from chatsieve.operators.exemplars import with_online
+from chatsieve.operators.lexical import LexicalIndex, whole_corpus_index
+from chatsieve.operators.reviews import reviewed_corpus
+from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, pretrained_index
 from chatsieve.operators.word_list import WordList
-from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
+from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import checkpoint
 
 
+def _both_indexes(data: Inputs, dimension: int, cap: int) -> tuple[LexicalIndex, VectorIndex]:
+    return side_by_side(
+        data.spark,
+        lambda: whole_corpus_index(data, data.online_exemplars),
+        lambda: pretrained_index(data, dimension, cap),
+    )
+
+
+def _named(best: DataFrame, matcher: str) -> DataFrame:
+    return best.select("text_id", F.col("label").alias(f"{matcher}_label"), F.col("sim").alias(f"{matcher}_sim"))
+
+
 @job("messages", "exemplars", "lexicon", "online_types", "pretrained_vectors")
 def lexical_vector_agreement(
     spark: SparkSession, source: Source, *, cap: int = FREQUENCY_CAP, dimension: int = PRETRAINED_DIMENSION
 ) -> DataFrame:
     """Cross-count the labels that the two matchers rank first. No match is an empty label and a score of 0."""
     data = Inputs(spark, source)
-
-    def index_by_vectors() -> VectorIndex:
-        vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
-        return VectorIndex(embedded_exemplars(data.exemplars, vectors), vectors, WordList(capped_words(data, cap)))
-
-    by_vectors, by_words, corpus = side_by_side(
-        spark,
-        [index_by_vectors, lambda: whole_corpus_index(data, data.online_exemplars), lambda: Corpus(data.messages, None)],
-    )
-    texts = corpus.texts()
-    lexical, vector = by_words.best(WordList(data.lexicon).holding(texts)), by_vectors.best(texts)
+    by_words, by_vectors = _both_indexes(data, dimension, cap)
+    index_words = WordList(data.lexicon.union(by_vectors.vocabulary.rows))
+    texts = Corpus(data.messages, index_words).texts()
+    never_matched = message_stubs(index_words.lacking(data.messages)).selectExpr("1L AS n_messages")
     return (
-        texts.join(lexical.selectExpr("text_id", "label AS lexical_label", "sim AS lexical_sim"), "text_id", "left")
-        .join(vector.selectExpr("text_id", "label AS vector_label", "sim AS vector_sim"), "text_id", "left")
+        texts.join(_named(by_words.best(WordList(data.lexicon).holding(texts)), "lexical"), "text_id", "left")
+        .join(_named(by_vectors.best(texts), "vector"), "text_id", "left")
+        .unionByName(never_matched, allowMissingColumns=True)
         .fillna({"lexical_label": "", "vector_label": "", "lexical_sim": 0.0, "vector_sim": 0.0})
         .groupBy("lexical_label", "vector_label")
         .agg(
-            F.expr("sum(n_messages) AS n_messages"),
-            F.expr("sum(n_messages * lexical_sim) / sum(n_messages) AS mean_lexical_sim"),
-            F.expr("sum(n_messages * vector_sim) / sum(n_messages) AS mean_vector_sim"),
+            F.sum("n_messages").alias("n_messages"),
+            F.expr("sum(n_messages * lexical_sim) / sum(n_messages)").alias("mean_lexical_sim"),
+            F.expr("sum(n_messages * vector_sim) / sum(n_messages)").alias("mean_vector_sim"),
         )
     )
 
@@ -58,17 +67,31 @@ def vector_only_suspects(
 ) -> DataFrame:
     """Catch reworded abuse: messages close to an abusive exemplar by cosine that word overlap does not recognise."""
     data = Inputs(spark, source)
-    (corpus, by_vectors), by_words = side_by_side(
-        spark,
-        [
-            lambda: pretrained_match(data, dimension, lambda: capped_words(data, cap)),
-            lambda: whole_corpus_index(data, data.online_exemplars),
-        ],
-    )
+    by_words, by_vectors = _both_indexes(data, dimension, cap)
+    corpus = Corpus(data.messages, by_vectors.vocabulary)
     texts = corpus.texts()
-    close = by_vectors.best(texts, vector_threshold).where(is_abusive()).join(data.online_types, "label", "semi")
-    close = checkpoint(texts.join(close, "text_id").selectExpr("text_id", "words", "label", "sim AS vector_sim"))
-    lexical = by_words.best(corpus.spread(close)).selectExpr("text_id", "label AS lexical_label", "sim AS lexical_sim")
-    unrecognised = F.col("lexical_sim").isNull() | ~reaches("lexical_sim", lexical_threshold)
-    suspects = close.join(lexical, "text_id", "left").where(unrecognised)
-    return corpus.attach(suspects).select(*MESSAGE_KEY, "label", "vector_sim", "lexical_label", "lexical_sim")
+    best = with_online(by_vectors.best(texts, vector_threshold), data.online_types)
+    abusive = best.where(F.col("online") & is_abusive())
+    close = checkpoint(texts.join(abusive, "text_id").selectExpr("text_id", "words", "label", "sim AS vector_sim"))
+    both = close.join(_named(by_words.best(close), "lexical"), "text_id", "left")
+    suspects = corpus.attach(both.where(falls_short("lexical_sim", lexical_threshold)))
+    return suspects.select(*MESSAGE_KEY, "label", "vector_sim", "lexical_label", "lexical_sim")
+
+
+@job("messages", "exemplars", "online_types", "pretrained_vectors", "reviews")
+def vector_precision_recall(
+    spark: SparkSession,
+    source: Source,
+    *,
+    from_pct: int = 50,
+    step_pct: int = 5,
+    cap: int = FREQUENCY_CAP,
+    dimension: int = PRETRAINED_DIMENSION,
+) -> DataFrame:
+    """`threshold_precision_recall` for the vector match, to choose the cosine from which it raises alerts.
+
+    Only the judged messages are scored, under the vocabulary of the whole corpus.
+    """
+    data = Inputs(spark, source)
+    reviewed, index = side_by_side(spark, lambda: reviewed_corpus(data), lambda: pretrained_index(data, dimension, cap))
+    return precision_recall(reviewed, index.best(reviewed.texts()), data.online_types, range(from_pct, 100, step_pct))

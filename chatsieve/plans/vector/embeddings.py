@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import distinct_messages
+from chatsieve.operators.skip_gram import LEARNED_DIMENSION, MAX_MODEL_WORDS, learn_word_vectors
 from chatsieve.operators.vector import FREQUENCY_CAP, capped_words
 from chatsieve.operators.word_list import WordList
-from chatsieve.operators.word_vectors import (
-    LEARNED_DIMENSION,
-    MAX_MODEL_WORDS,
-    PRETRAINED_DIMENSION,
-    WordVectors,
-    learn_word_vectors,
-)
+from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_table
 from chatsieve.sources.workspace import new_output_folder

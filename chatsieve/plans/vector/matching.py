@@ -3,29 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import reaches
-from chatsieve.functions.text import distinct_tokens, each_word, tokens
+from chatsieve.functions.text import tokens
 from chatsieve.jobs import job
 from chatsieve.operators.cells import CellSearch
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus, distinct_messages
-from chatsieve.operators.ranking import N_SLOTS, matches_in_order
-from chatsieve.operators.vector import (
-    FREQUENCY_CAP,
-    VectorIndex,
-    capped_words,
-    embedded_exemplars,
-    pretrained_match,
-    vector_slots,
-)
+from chatsieve.operators.ranking import N_SLOTS
+from chatsieve.operators.skip_gram import LEARNED_DIMENSION, learn_word_vectors
+from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, capped_words, embedded_exemplars, pretrained_index
 from chatsieve.operators.word_list import WordList
-from chatsieve.operators.word_vectors import LEARNED_DIMENSION, PRETRAINED_DIMENSION, WordVectors, learn_word_vectors
+from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.plans.vector.embeddings import training_texts
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_tsv
-from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.schemas import MESSAGE_KEY, no_rows
 from chatsieve.sources.workspace import new_output_folder
 
+_NEAREST_SCHEMA = (
+    "uin STRING, msgid STRING, words STRING, label STRING, exemplar_words STRING, sim DOUBLE, match_rank INT"
+)
+
 
 @job("messages", "exemplars")
 def vector_top3(
@@ -50,7 +47,7 @@ def vector_top3(
         vectors = WordVectors(learn_word_vectors(training_texts(data, vocabulary), dimension, seed=seed), dimension)
         return VectorIndex(embedded_exemplars(data.exemplars, vectors), vectors, vocabulary)
 
-    index, corpus = side_by_side(spark, [learn, lambda: Corpus(data.messages, vocabulary)])
+    index, corpus = side_by_side(spark, learn, lambda: Corpus(data.messages, vocabulary))
     return write_tsv(index.top_three(corpus), folder)
 
 
@@ -66,56 +63,8 @@ def pretrained_vector_top3(
     """`vector_top3` with supplied word vectors, so that results can be repeated and compared between runs."""
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    corpus, index = pretrained_match(data, dimension, lambda: capped_words(data, cap))
-    return write_tsv(index.top_three(corpus), folder)
-
-
-@job("messages", "exemplars", "pretrained_vectors")
-def vector_match_as_written(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    cap: int = FREQUENCY_CAP,
-    dimension: int = PRETRAINED_DIMENSION,
-) -> DataFrame:
-    """`pretrained_vector_top3` indexed by one-word exemplars only and ranked by postings.
-
-    Every occurrence of an index word in a message brings that word's three best occurrences in the
-    exemplars, filled up with blanks. So an exemplar can fill several slots, and blanks beat negative
-    cosines. Use it where output must agree with results that were made this way.
-    """
-    folder = new_output_folder(spark, output)
-    data = Inputs(spark, source)
-    whole_texts = data.exemplars.selectExpr("words AS word")
-    corpus, index = pretrained_match(data, dimension, lambda: capped_words(data, cap).join(whole_texts, "word", "semi"))
-
-    # No entry can fill more than all the slots, so further repeats of a row or a token change nothing.
-    occurrences = index.vocabulary.listed(index.exemplars.rows.select("*", each_word(tokens("exemplar_words"))))
-    holders = occurrences.groupBy("word").agg(
-        F.expr(f"flatten(collect_list(array_repeat(exemplar_id, int(least(exemplar_rows, {N_SLOTS}))))) AS holders")
-    )
-    texts = corpus.texts()
-    entries = (
-        index.vocabulary.listed(texts.select("text_id", each_word(tokens())))
-        .groupBy("text_id", "word")
-        .agg(F.expr(f"int(least(count(*), {N_SLOTS})) AS n_uses"))
-        .join(index.exemplars.reshaped(holders).for_join(), "word", "left")
-        .withColumn("holders", F.expr("coalesce(holders, array())"))
-        .groupBy("text_id")
-        .agg(
-            F.expr("flatten(collect_list(flatten(array_repeat(holders, n_uses)))) AS candidates"),
-            F.expr(f"sum(n_uses * greatest(0, {N_SLOTS} - size(holders))) AS n_blanks"),
-        )
-    )
-    real = index.scores(texts.join(entries, "text_id"), best=N_SLOTS).groupBy("text_id")
-    real = real.agg(matches_in_order("sim", "label"), F.count_if(reaches("sim", 0.0)).alias("n_ahead"))
-    # A message's entries are those of its text, each as often as the message was delivered.
-    places = f"transform(sequence(0, {N_SLOTS - 1}), slot -> slot DIV n_rows)"
-    entry = "CASE WHEN place < n_ahead THEN place WHEN place >= n_ahead + n_blanks THEN place - n_blanks END"
-    messages = corpus.attach(real.join(entries.drop("candidates"), "text_id"), "left")
-    slots = messages.withColumn("matches", F.expr(f"transform({places}, place -> get(matches, int({entry})))"))
-    return write_tsv(vector_slots(slots), folder)
+    index = pretrained_index(data, dimension, cap)
+    return write_tsv(index.top_three(Corpus(data.messages, index.vocabulary)), folder)
 
 
 @job("messages", "exemplars", "pretrained_vectors")
@@ -129,12 +78,16 @@ def vector_pairs(
 ) -> DataFrame:
     """List all close pairs of a message and a candidate exemplar, and how many index words they share."""
     data = Inputs(spark, source)
-    corpus, index = pretrained_match(data, dimension, lambda: capped_words(data, cap))
-    pairs = corpus.attach(index.scores(index.with_candidates(corpus.texts()), min_sim))
-    index_words = index.vocabulary.find(index.exemplars.rows.selectExpr("exemplar_id", "exemplar_words AS words"), "found")
-    n_index_words = F.size(F.array_intersect("found", distinct_tokens())).alias("n_index_words")
-    counted = pairs.join(index.exemplars.reshaped(index_words.drop("words")).for_join(), "exemplar_id")
-    return counted.select(*MESSAGE_KEY, "label", "exemplar_words", "sim", n_index_words)
+    index = pretrained_index(data, dimension, cap)
+    corpus = Corpus(data.messages, index.vocabulary)
+    pairs = index.pairs(index.with_candidates(corpus.texts()), min_sim).select("text_id", "exemplar_id", "sim")
+
+    # The exemplar's text is joined on last, so that the pairs are shuffled without it.
+    as_texts = index.exemplars.rows.selectExpr("exemplar_id", "label", "exemplar_words", "exemplar_words AS words")
+    exemplars = index.exemplars.reshaped(index.vocabulary.find(as_texts, "index_words").drop("words"))
+    n_index_words = F.size(F.array_intersect("index_words", tokens())).alias("n_index_words")
+    named = exemplars.join_onto(corpus.attach(pairs), "exemplar_id")
+    return named.select(*MESSAGE_KEY, "label", "exemplar_words", "sim", n_index_words)
 
 
 @job("messages", "exemplars", "pretrained_vectors")
@@ -144,14 +97,13 @@ def approx_vector_top3(
     """Find each message's three nearest exemplars approximately, without requiring a shared word.
 
     The search is made as narrow as still finds `recall` of the true neighbours of a trial draw of messages.
+    The cosines that it reports are exact.
     """
     data = Inputs(spark, source)
     vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
     exemplars = embedded_exemplars(data.exemplars, vectors)
-    messages = distinct_messages(data.messages)
-    if exemplars.n_rows:
-        found = CellSearch(exemplars, vectors, data.messages, N_SLOTS, recall).nearest(messages)
-    else:
-        found = messages.selectExpr("*", "0L AS exemplar_id", "0D AS sim", "0 AS match_rank").limit(0)
-    named = found.join(exemplars.for_join(), "exemplar_id")
+    if not exemplars.n_rows:
+        return no_rows(spark, _NEAREST_SCHEMA)
+    found = CellSearch(exemplars, vectors, data.messages, N_SLOTS, recall).nearest(distinct_messages(data.messages))
+    named = exemplars.join_onto(found, "exemplar_id")
     return named.select(*MESSAGE_KEY, "label", "exemplar_words", "sim", "match_rank")

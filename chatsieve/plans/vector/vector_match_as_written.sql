@@ -16,7 +16,8 @@ entries AS (
         UNION ALL
         SELECT use_id, true, '', '', 0 FROM uses, range(3)
     )
-    QUALIFY row_number() OVER (PARTITION BY use_id ORDER BY round(sim, 6) DESC, blank, label, exemplar_words) <= 3
+    -- Blanks only fill up a use's three entries; they compete with real ones in the merge below.
+    QUALIFY row_number() OVER (PARTITION BY use_id ORDER BY blank, round(sim, 6) DESC, label, exemplar_words) <= 3
 )
 SELECT uin, msgid, words, $vector_slots
 FROM (

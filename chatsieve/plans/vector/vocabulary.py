@@ -1,5 +1,7 @@
 """Which words the vector match indexes, and what the frequency cap costs."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,21 @@ SWEPT_CAPS = (100, 300, 1_000, 3_000, 10_000, 30_000)
 def capped_vocabulary(spark: SparkSession, source: Source, *, cap: int = FREQUENCY_CAP) -> DataFrame:
     """List the exemplars' words; `kept` marks those that occur in the messages, but fewer than `cap` times."""
     data = Inputs(spark, source)
-    labels = data.exemplars.select("label", each_word(distinct_tokens())).groupBy("word")
     return (
-        labels.agg(F.expr("int(count(DISTINCT label)) AS n_labels"))
+        data.exemplars.select("label", each_word(distinct_tokens()))
+        .groupBy("word")
+        .agg(F.count_distinct("label").cast("int").alias("n_labels"))
         .join(exemplar_word_frequencies(data.messages, data.exemplars).table.for_join(), "word")
         .select("word", "exemplar_tf", "n_labels", "corpus_tf", is_under_cap(cap).alias("kept"))
     )
 
 
+def _count_under_each_cap(rows: DataFrame, name: str, *groups: str) -> DataFrame:
+    """For each group and `cap`, the number of rows whose `corpus_tf` is below it, as the column `name`."""
+    counts = (F.struct(F.lit(cap).alias("cap"), F.count_if(is_under_cap(cap)).alias(name)) for cap in SWEPT_CAPS)
+    return rows.groupBy(*groups).agg(F.array(*counts).alias("counts")).select(*groups, F.inline_outer("counts"))
+
+
 @job("messages", "exemplars")
 def vocabulary_cap_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the vector match's coverage and number of comparisons grow with the frequency cap.
@@ -38,33 +47,22 @@ def vocabulary_cap_sweep(spark: SparkSession, source: Source) -> DataFrame:
     data = Inputs(spark, source)
     frequencies, exemplars = side_by_side(
         spark,
-        [
-            lambda: exemplar_word_frequencies(data.messages, data.exemplars).table,
-            lambda: numbered(distinct_exemplars(data.exemplars)),
-        ],
+        lambda: exemplar_word_frequencies(data.messages, data.exemplars).table,
+        lambda: numbered(distinct_exemplars(data.exemplars)),
     )
-    words = frequencies.reshaped(frequencies.rows.where(is_under_cap(max(SWEPT_CAPS))).select("word", "corpus_tf"))
+    words = frequencies.where(is_under_cap(max(SWEPT_CAPS))).select("word", "corpus_tf")
+    vocabulary, rarest = WordList(words.rows), F.min("corpus_tf").alias("corpus_tf")
     postings = exemplars.rows.select("exemplar_id", each_word("tokens")).join(words.for_join(), "word")
+    uses = vocabulary.postings(Corpus(data.messages, vocabulary).texts())
+    shared_words = exemplars.reshaped(postings).join_onto(uses, "word")
+    pairs = shared_words.groupBy("text_id", "n_messages", "exemplar_id").agg(rarest)
 
-    under_each_cap = [F.expr(f"count_if(corpus_tf < {cap}) AS under_{cap}") for cap in SWEPT_CAPS]
-    per_cap = f"stack({len(SWEPT_CAPS)}, {', '.join(f'{cap}, under_{cap}' for cap in SWEPT_CAPS)}) AS (cap, n)"
-    rarest = F.expr("min(corpus_tf) AS corpus_tf")
-    of_words = words.rows.agg(*under_each_cap).selectExpr(per_cap)
-    of_exemplars = postings.groupBy("exemplar_id").agg(rarest).agg(*under_each_cap).selectExpr(per_cap)
-    of_texts = (
-        Corpus(data.messages, WordList(words.rows))
-        .texts()
-        .select("text_id", "n_messages", each_word(distinct_tokens()))
-        .join(exemplars.reshaped(postings).for_join(), "word")
-        .groupBy("text_id", "n_messages", "exemplar_id")
-        .agg(rarest)
-        .groupBy("text_id", "n_messages")
-        .agg(*under_each_cap)
-        .selectExpr("n_messages", per_cap)
-    )
     counts = (
-        of_words.selectExpr("cap", "n AS n_words", "0L AS n_messages", "0L AS n_exemplars", "0L AS n_pairs")
-        .union(of_exemplars.selectExpr("cap", "0L", "0L", "n", "0L"))
-        .union(of_texts.selectExpr("cap", "0L", "if(n > 0, n_messages, 0L)", "0L", "n * n_messages"))
+        _count_under_each_cap(words.rows, "n_words"),
+        _count_under_each_cap(postings.groupBy("exemplar_id").agg(rarest), "n_exemplars"),
+        _count_under_each_cap(pairs, "n_candidates", "text_id", "n_messages").selectExpr(
+            "cap", "if(n_candidates > 0, n_messages, 0) AS n_messages", "n_candidates * n_messages AS n_pairs"
+        ),
     )
-    return counts.groupBy("cap").agg(*(F.sum(name).alias(name) for name in counts.drop("cap").columns))
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_words", "n_messages", "n_exemplars", "n_pairs"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts).groupBy("cap").agg(*totals)

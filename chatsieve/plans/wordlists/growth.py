@@ -5,23 +5,25 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import ROW_MARK, distinct_tokens, each_word
+from chatsieve.functions.text import distinct_tokens, each_word, is_row_mark
 from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import distinct_messages
+from chatsieve.operators.obvious_words import ObviousWords
 from chatsieve.operators.side_table import SideTable
-from chatsieve.operators.top_three import obvious_labels
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
-from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.schemas import MESSAGE_KEY, no_rows
 from chatsieve.sources.workspace import checkpoint, counted_checkpoint
 
 # Distinct words of the growing lexicon that make a message suspect.
 _SUSPECT_WORDS = 2
 
+_ADDITION_SCHEMA = "word STRING, round_no INT, n_messages BIGINT, n_suspect BIGINT"
+
 
 def _messages_per_word(messages: DataFrame, name: str, *groups: str) -> DataFrame:
-    """Count the messages that hold each word, and under `ROW_MARK` all of them."""
+    """Count the messages that hold each word, and under the row mark all of them."""
     words = messages.select(*groups, each_word(distinct_tokens(), and_row_mark=True))
     return words.groupBy(*groups, "word").agg(F.count("*").alias(name))
 
@@ -30,27 +32,27 @@ def _messages_per_word(messages: DataFrame, name: str, *groups: str) -> DataFram
 def obvious_word_companions(
     spark: SparkSession, source: Source, *, min_messages: int = 3, min_lift: float = 5.0
 ) -> DataFrame:
-    """Suggest lexicon words: unlisted tokens that occur unusually often beside an abuse type's obvious words."""
+    """Suggest lexicon words: unlisted tokens that occur unusually often beside an abuse type's obvious words.
+
+    `lift` is the word's share of the messages with such an obvious word, over its share of all messages.
+    """
     data = Inputs(spark, source)
 
     def count_overall() -> DataFrame:
         counts = _messages_per_word(distinct_messages(data.messages), "n_word")
-        return checkpoint(counts.where(f"n_word >= {min_messages}"))
+        return checkpoint(counts.where(F.col("n_word") >= min_messages))
 
     def count_by_label() -> tuple[DataFrame, SideTable]:
-        labels = obvious_labels(data.obvious_words)
-        hits = data.messages.select(*MESSAGE_KEY, each_word(distinct_tokens())).join(labels.for_join(), "word")
-        counts = _messages_per_word(hits.drop("word").distinct(), "n_both", "label")
-        counts = checkpoint(counts.where(f"n_both >= {min_messages}"))
-        return counts, SideTable.of(counts.where(f"word = '{ROW_MARK}'").selectExpr("label", "n_both AS n_label"))
+        marked = ObviousWords(data.obvious_words).hits(data.messages).select(*MESSAGE_KEY, "label").distinct()
+        counts = checkpoint(_messages_per_word(marked, "n_both", "label").where(F.col("n_both") >= min_messages))
+        return counts, SideTable.of(counts.where(is_row_mark()).selectExpr("label", "n_both AS n_label"))
 
-    overall, (by_label, label_sizes) = side_by_side(spark, [count_overall, count_by_label])
+    overall, (by_label, label_sizes) = side_by_side(spark, count_overall, count_by_label)
     already_listed = WordList(data.lexicon.union(data.obvious_words.select("word")))
     return (
-        already_listed.unlisted(by_label.where(f"word <> '{ROW_MARK}'"))
-        .join(label_sizes.for_join(), "label")
+        label_sizes.join_onto(already_listed.unlisted(by_label.where(~is_row_mark())), "label")
         .join(overall, "word")
-        .withColumn("n_all", overall.where(f"word = '{ROW_MARK}'").select("n_word").scalar())
+        .withColumn("n_all", overall.where(is_row_mark()).select("n_word").scalar())
         .withColumn("lift", F.expr("double(n_both) * n_all / (double(n_label) * n_word)"))
         .where(F.col("lift") >= min_lift)
         .select("label", "word", "n_both", "n_label", "n_word", "lift")
@@ -70,19 +72,19 @@ def lexicon_bootstrap(
     data = Inputs(spark, source)
     messages = checkpoint(distinct_messages(data.messages).select("words"))
     totals = _messages_per_word(messages, "n_messages")
-    totals = SideTable.of(totals.where(f"word <> '{ROW_MARK}' AND n_messages >= {min_messages}"))
+    totals = SideTable.of(totals.where(~is_row_mark() & (F.col("n_messages") >= min_messages)))
 
-    known, additions = data.obvious_words.select("word"), None
+    additions = no_rows(spark, _ADDITION_SCHEMA)
     for round_no in count(1):
-        listed = WordList(known)
+        listed = WordList(data.obvious_words.select("word").union(additions.select("word")))
         in_suspects = _messages_per_word(listed.holding(messages, _SUSPECT_WORDS), "n_suspect")
         added, n_added = counted_checkpoint(
             listed.unlisted(in_suspects)
             .join(totals.for_join(), "word")
-            .where(f"100 * n_suspect >= {min_suspect_pct} * n_messages")
-            .selectExpr("word", f"{round_no} AS round_no", "n_messages", "n_suspect")
+            .where(100 * F.col("n_suspect") >= min_suspect_pct * F.col("n_messages"))
+            .select("word", F.lit(round_no).alias("round_no"), "n_messages", "n_suspect")
         )
-        additions = added if additions is None else additions.union(added)
         if not n_added:
-            return additions
-        known = known.union(added.select("word"))
+            break
+        additions = additions.union(added)
+    return additions

@@ -1,4 +1,4 @@
-"""What the hand-kept lists catch, and which of their entries do nothing."""
+"""What the hand-kept lists catch, and which of their entries do nothing or do harm."""
 
 from functools import reduce
 
@@ -6,36 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.scores import LEXICAL_THRESHOLD
-from chatsieve.functions.text import tokens
+from chatsieve.functions.text import each_word, occurrences, tokens
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import distinct_messages
 from chatsieve.operators.lexical import LexicalMatch
-from chatsieve.operators.top_three import obvious_labels
+from chatsieve.operators.obvious_words import ObviousWords
+from chatsieve.operators.reviews import is_cleared, with_review
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.workspace import counted_checkpoint
 
 
 @job("messages", "obvious_words", "lexicon")
 def keyword_hits(spark: SparkSession, source: Source) -> DataFrame:
     """List every obvious word in every message, also in those that the lexicon keeps out of matching."""
     data = Inputs(spark, source)
-    labels = obvious_labels(data.obvious_words)
-    messages = distinct_messages(WordList(labels.rows).holding(data.messages))
+    obvious = ObviousWords(data.obvious_words)
+    messages = WordList(data.lexicon).find(distinct_messages(obvious.words.holding(data.messages)), "lexicon_words")
+    return obvious.hits(messages.withColumn("tokens", tokens())).select(
+        *MESSAGE_KEY,
+        "word",
+        "label",
+        occurrences(F.col("word"), "tokens").alias("n_occurrences"),
+        F.array_position("tokens", F.col("word")).cast("int").alias("first_position"),
+        (F.size("lexicon_words") > 0).alias("reaches_matching"),
+    )
+
+
+@job("messages", "obvious_words", "reviews")
+def obvious_word_precision(spark: SparkSession, source: Source) -> DataFrame:
+    """Check each obvious word against moderators' verdicts, to find those that are not so obvious.
+
+    Of the judged messages that hold the word, `n_confirmed` have its label as their verdict and `n_clean`
+    were cleared. `precision_rate` is null for a word that no judged message holds.
+    """
+    data = Inputs(spark, source)
+    obvious = ObviousWords(data.obvious_words)
+    messages, n_messages = counted_checkpoint(distinct_messages(obvious.words.holding(data.messages)))
     return (
-        WordList(data.lexicon)
-        .find(messages, "lexicon_words")
-        .withColumn("tokens", tokens())
-        .selectExpr("*", "explode(array_distinct(tokens)) AS word")
-        .join(labels.for_join(), "word")
-        .selectExpr(
-            *MESSAGE_KEY,
-            "word",
-            "label",
-            "size(tokens) - size(array_remove(tokens, word)) AS n_occurrences",
-            "int(array_position(tokens, word)) AS first_position",
-            "size(lexicon_words) > 0 AS reaches_matching",
+        obvious.hits(with_review(messages, data.reviews, "inner", n_messages))
+        .unionByName(obvious.labels.rows, allowMissingColumns=True)
+        .groupBy("word", "label")
+        .agg(
+            F.count("review").alias("n_judged"),
+            F.count_if(F.col("review.verdict") == F.col("label")).alias("n_confirmed"),
+            F.count_if(is_cleared()).alias("n_clean"),
         )
+        .withColumn("precision_rate", F.try_divide("n_confirmed", "n_judged"))
     )
 
 
@@ -49,7 +67,7 @@ def word_list_audit(spark: SparkSession, source: Source) -> DataFrame:
         return lexicon.rows.join(lexicon.postings(texts).select("word").distinct(), "word", "anti")
 
     def under_many_labels(rows: DataFrame, item: str) -> DataFrame:
-        return rows.groupBy(item).agg(F.expr("min(label) <> max(label) AS many")).where("many").select(item)
+        return rows.groupBy(item).agg((F.min("label") != F.max("label")).alias("many")).where("many").select(item)
 
     used_labels = data.exemplars.select("label").union(data.obvious_words.select("label"))
     problems = {
@@ -62,8 +80,8 @@ def word_list_audit(spark: SparkSession, source: Source) -> DataFrame:
         "exemplar_unreachable": lexicon.lacking(data.exemplars.select("words")).distinct(),
         "exemplar_many_labels": under_many_labels(data.exemplars, "words"),
     }
-    named = (items.toDF("item").selectExpr(f"'{problem}' AS problem", "item") for problem, items in problems.items())
-    return reduce(DataFrame.union, named)
+    named = (items.select(F.lit(problem), "*") for problem, items in problems.items())
+    return reduce(DataFrame.union, named).toDF("problem", "item")
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -74,20 +92,19 @@ def lexicon_word_yield(spark: SparkSession, source: Source, *, threshold: float
     dropping the word would put at risk.
     """
     match = LexicalMatch(Inputs(spark, source))
-    texts = (
+    n_messages = F.col("n_messages")
+    counts = {
+        "n_messages": n_messages,
+        "n_flagged": F.when(F.isnotnull("label"), n_messages),
+        "n_sole": F.when(F.col("shared") == F.array("word"), n_messages),
+    }
+    return (
         match.lexicon.find(match.texts, "found")
         .join(match.index.flagged(match.texts, threshold), "text_id", "left")
         .withColumn("shared", F.array_intersect("found", tokens("exemplar_words")))
-    )
-    uses = texts.selectExpr("*", "explode(array_distinct(found)) AS word").selectExpr(
-        "word",
-        "n_messages",
-        "if(label IS NOT NULL, n_messages, 0) AS n_flagged",
-        "if(shared = array(word), n_messages, 0) AS n_sole",
-    )
-    return (
-        uses.union(match.lexicon.rows.selectExpr("word", "0L", "0L", "0L"))
+        .select("n_messages", "label", "shared", each_word(F.array_distinct("found")))
+        .unionByName(match.lexicon.rows, allowMissingColumns=True)
         .groupBy("word")
-        .agg(*(F.sum(count).alias(count) for count in ("n_messages", "n_flagged", "n_sole")))
+        .agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
         .withColumn("flagged_share", F.try_divide("n_flagged", "n_messages"))
     )

@@ -7,6 +7,7 @@ from chatsieve.functions.scores import is_abusive
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import distinct_messages
 from chatsieve.operators.frequencies import counted_once, keyword_weights, word_weights
+from chatsieve.operators.ranking import top_rows
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_table, write_tsv
@@ -40,14 +41,16 @@ def lexicon_candidates(spark: SparkSession, source: Source, *, per_label: int =
     """
     data = Inputs(spark, source)
     lexicon = WordList(data.lexicon)
-    rank = "row_number() OVER (PARTITION BY label ORDER BY weight DESC, exemplar_tf DESC, word)"
-    shortlist = checkpoint(
-        lexicon.unlisted(keyword_weights(data.exemplars, data.messages))
-        .where(is_abusive() & F.expr("corpus_tf >= 1 AND weight > 0"))
-        .selectExpr("label", f"{rank} AS candidate_rank", "word", "exemplar_tf", "corpus_tf", "weight")
-        .where(f"candidate_rank <= {per_label}")
-    )
+    unlisted = lexicon.unlisted(keyword_weights(data.exemplars, data.messages))
+    eligible = unlisted.where(is_abusive()).where("corpus_tf >= 1 AND weight > 0")
+    best_first = [F.desc("weight"), F.desc("exemplar_tf"), "word"]
+    shortlist = checkpoint(top_rows(eligible, per_label, ["label"], best_first, "candidate_rank"))
+
     shortlisted = WordList(shortlist)
     newcomers = distinct_messages(lexicon.lacking(shortlisted.holding(data.messages)))
-    gains = shortlisted.postings(newcomers).groupBy("word").agg(F.expr("count(*) AS gain"))
-    return shortlist.join(gains, "word", "left").selectExpr(*shortlist.columns, "coalesce(gain, 0) AS n_new_messages")
+    gains = shortlisted.postings(newcomers).groupBy("word").agg(F.count("*").alias("n_new_messages"))
+    return (
+        shortlist.join(gains, "word", "left")
+        .fillna({"n_new_messages": 0})
+        .select("label", "candidate_rank", "word", "exemplar_tf", "corpus_tf", "weight", "n_new_messages")
+    )

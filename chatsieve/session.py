@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark removes a checkpoint of its own once no DataFrame uses it, so a long stream leaves none behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more query fragments than the default cache holds, and the daily jobs repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building it.

@@ -54,14 +54,25 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, content: str) -> None:
-    """Create a small text file, which appears whole or not at all. The path must be new."""
+def draft_beside(path: str) -> str:
+    """A new name in the same folder as the path. Spark's readers skip it because of the underscore."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def finish_draft(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder its final name, which must be new. It so appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} already exists")
+
+
+def write_note(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small text file at a new path."""
+    draft = draft_beside(path)
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} already exists")
+    finish_draft(spark, draft, path)

@@ -29,9 +29,9 @@ def _parse_text(lines: DataFrame, name: str) -> DataFrame:
     names = TEXT_FIELDS[name]
     if len(names) == 1:
         return lines.withColumnRenamed("value", names[0])
-    complete = lines.withColumn("value", tab_fields("value")).where(f"size(value) = {len(names)}")
-    fields = [f"get(value, {position}) AS {field}" for position, field in enumerate(names)]
-    return complete.selectExpr(*fields, "*").drop("value")
+    complete = lines.withColumn("value", tab_fields(F.col("value"))).where(F.size("value") == len(names))
+    fields = [F.get("value", position).alias(field) for position, field in enumerate(names)]
+    return complete.select(*fields, "*").drop("value")
 
 
 class Inputs:
@@ -77,12 +77,15 @@ class Inputs:
             return _parse_text(reader.text(location), name)
         return reader.schema(TABLE_SCHEMAS[name]).parquet(location)
 
-    def days(self, name: str, excluding: Collection[str] = ()) -> list[str]:
-        """An input's `log_day` values in order, as ISO dates. The excluded days' files are not read."""
-        days = self.raw(name).select("log_day")
+    def days(self, excluding: Collection[str] = ()) -> list[date]:
+        """The `log_day` values of the messages in order. The files of the excluded ISO dates are not read."""
+        days = self.raw("messages").select("log_day")
         if excluding:
             days = days.where(~F.col("log_day").isin([date.fromisoformat(day) for day in excluding]))
-        return sorted(day.isoformat() for (day,) in days.distinct().collect())
+        return sorted(day for (day,) in days.distinct().collect())
+
+    def messages_on(self, day: date) -> DataFrame:
+        return self.messages.where(F.col("log_day") == day)
 
     @cached_property
     def messages(self) -> DataFrame:

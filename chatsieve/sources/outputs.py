@@ -1,8 +1,12 @@
-"""Write-once outputs. Each writer fails if the folder exists and returns what it stored."""
+"""Write-once outputs. No writer touches a folder that exists, and each returns what is stored."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.sources import files
+
 # Spark's readers skip folders whose name starts with an underscore.
 BROKEN_LINES_FOLDER = "_line_breaks"
 
@@ -18,7 +22,20 @@ def write_divided_table(rows: DataFrame, folder: str, division: str) -> DataFram
     Every task writes its own files, so a large division is not sent through one task.
     """
     rows.write.mode("errorifexists").partitionBy(division).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table in the folder, which is computed and stored unless an earlier run has finished doing so.
+
+    The folder gets its name only when it is complete, so that it exists is the record that the step is done.
+    """
+    if files.exists(spark, folder):
+        return spark.read.parquet(folder)
+    rows, draft = compute(), files.draft_beside(folder)
+    rows.write.parquet(draft)
+    files.finish_draft(spark, draft, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def write_tsv(rows: DataFrame, folder: str, formats: dict[str, str] | None = None) -> DataFrame:
@@ -27,18 +44,16 @@ def write_tsv(rows: DataFrame, folder: str, formats: dict[str, str] | None = Non
     `formats` gives printf patterns by column. A row with a line break inside a value would be read
     as two rows; such lines are kept apart, as Parquet, under `BROKEN_LINES_FOLDER`.
     """
-    spark, formats = rows.sparkSession, formats or {}
-    fields = [
-        f"format_string('{formats[name]}', {name})" if name in formats else f"string({name})" for name in rows.columns
-    ]
-    lines = rows.selectExpr(f"concat_ws('\t', {', '.join(fields)}) AS value")
-    broken = F.expr("contains(value, '\n') OR contains(value, '\r')")
+    formats = formats or {}
+    fields = [F.format_string(formats[name], name) if name in formats else name for name in rows.columns]
+    lines = rows.select(F.concat_ws("\t", *fields).alias("value"))
+    broken = F.contains("value", F.lit("\n")) | F.contains("value", F.lit("\r"))
 
     seen = Observation()
     lines.observe(seen, F.bool_or(broken).alias("any_broken")).where(~broken).write.mode("errorifexists").text(folder)
-    stored = spark.read.text(folder)
+    stored = rows.sparkSession.read.text(folder)
     if seen.get["any_broken"]:
         stored = stored.union(write_table(lines.where(broken), f"{folder}/{BROKEN_LINES_FOLDER}/lines"))
 
-    typed = [f"CAST(value[{position}] AS {kind}) AS {name}" for position, (name, kind) in enumerate(rows.dtypes)]
-    return stored.selectExpr("split(value, '\t') AS value").selectExpr(*typed)
+    typed = [f"CAST(fields[{position}] AS {kind}) AS {name}" for position, (name, kind) in enumerate(rows.dtypes)]
+    return stored.select(F.split("value", "\t").alias("fields")).selectExpr(*typed)

@@ -8,12 +8,12 @@ file appears, readers see the earlier version. Nothing is overwritten or deleted
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from chatsieve.sources import files
-from chatsieve.sources.schemas import no_rows, schema_of
+from chatsieve.sources.schemas import no_rows
 
 # The new folder of each changed part, or None for a part that is gone.
 Changes = dict[str, str | None]
@@ -21,10 +21,6 @@ Changes = dict[str, str | None]
 _WHOLE_TABLE = "all"
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return files.list_names(spark, f"{path}/versions")
-
-
 class VersionedTable:
     """A table made of named parts, such as days, for one writer at a time.
 
@@ -33,7 +29,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark, self.path = spark, path
-        if versions := _versions(spark, path):
+        if versions := files.list_names(spark, f"{path}/versions"):
             self._version = json.loads(files.read_note(spark, f"{path}/versions/{versions[-1]}"))
         elif schema:
             self._version = {"number": 0, "schema": schema, "parts": {}, "progress": {}}
@@ -92,16 +88,6 @@ class VersionedTable:
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
 
-def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The table at the path, which is computed and stored unless an earlier run has finished doing so."""
-    if _versions(spark, path):
-        return VersionedTable(spark, path).read()
-    rows = compute()
-    table = VersionedTable(spark, path, schema_of(rows))
-    table.publish(table.write(rows))
-    return table.read()
-
-
 def parts_of(rows: DataFrame, part: Column | str) -> list[str]:
     """The names, in order, of the parts that these rows fall into: one value per day."""
     return sorted(str(value) for (value,) in rows.select(part).distinct().collect())

@@ -1,13 +1,14 @@
 """Bursts of suspicious messages: sessions that no watermark closes, since a late row counts however late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.clock import period_number, utc_date, within
+from chatsieve.functions.clock import period_number, shifted, utc_date, within
 from chatsieve.functions.text import tokens
 from chatsieve.jobs import job
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source, well_formed
+from chatsieve.sources.schemas import MESSAGE_ID
 from chatsieve.sources.versioned import Changes, VersionedTable, parts_of
 from chatsieve.sources.workspace import checkpoint, output_folder
 from chatsieve.streaming.runtime import FILES_PER_BATCH, first_arrivals, run_stream, updating
@@ -15,17 +16,33 @@ from chatsieve.streaming.runtime import FILES_PER_BATCH, first_arrivals, run_str
 BURST_SCHEMA = "uin STRING, burst_start TIMESTAMP, burst_end TIMESTAMP, n_events BIGINT, lexicon_words ARRAY<STRING>"
 
 
+def _new_instants(messages: DataFrame, lexicon: WordList) -> DataFrame:
+    """What the arriving rows add, as spans of no length.
+
+    A row stands for its event, which counts once, and apart from that for its words, which an edit may add to.
+    """
+    event_and_words = F.explode(F.array(F.lit(""), F.array_join("found", " "))).alias("words")
+    rows = lexicon.sightings(messages.where("sent_at IS NOT NULL"), "found")
+    return first_arrivals(rows.select(*MESSAGE_ID, "sent_at", event_and_words)).select(
+        "uin",
+        F.col("sent_at").alias("burst_start"),
+        F.col("sent_at").alias("burst_end"),
+        (F.col("words") == "").cast("long").alias("n_events"),
+        tokens().alias("lexicon_words"),
+    )
+
+
 def _united(spans: DataFrame, group: Column) -> DataFrame:
     """Make one span of those of an account that are in the same group."""
     return (
         spans.withColumn("span_group", group)
-        .selectExpr("*", "posexplode_outer(lexicon_words) AS (at, word)")
+        .select("*", F.posexplode_outer("lexicon_words").alias("position", "word"))
         .groupBy("uin", "span_group")
         .agg(
-            F.expr("min(burst_start) AS burst_start"),
-            F.expr("max(burst_end) AS burst_end"),
-            F.expr("sum(if(at > 0, 0, n_events)) AS n_events"),
-            F.expr("collect_set(word) AS lexicon_words"),
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum(F.when(F.col("position") > 0, 0).otherwise(F.col("n_events"))).alias("n_events"),
+            F.collect_set("word").alias("lexicon_words"),
         )
         .drop("span_group")
     )
@@ -33,17 +50,16 @@ def _united(spans: DataFrame, group: Column) -> DataFrame:
 
 def _chained(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Unite the spans of an account that overlap or follow each other within the gap."""
-    in_order = "PARTITION BY uin ORDER BY burst_start, burst_end"
-    reached = F.expr(f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    marked = spans.withColumn("reached", reached).withColumn("opens", ~within(gap_seconds, "reached", "burst_start"))
-    return _united(marked, F.expr(f"count_if(opens) OVER ({in_order})"))
+    in_order = Window.partitionBy("uin").orderBy("burst_start", "burst_end")
+    reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", ~within(gap_seconds, reached, "burst_start"))
+    return _united(marked, F.count_if("opens").over(in_order))
 
 
 def _days_spanned(margin_seconds: int = 0) -> Column:
-    """A span's first and last UTC day, as in 2024-03-04_2024-03-05."""
-    first = utc_date(f"timestamp_micros(unix_micros(burst_start) - {margin_seconds * 1_000_000}L)")
-    last = utc_date(f"timestamp_micros(unix_micros(burst_end) + {margin_seconds * 1_000_000}L)")
-    return F.concat_ws("_", first, last)
+    """A span's first and last UTC day, as in 2024-03-04_2024-03-05. The stored table is divided by this."""
+    first, last = shifted("burst_start", -margin_seconds), shifted("burst_end", margin_seconds)
+    return F.concat_ws("_", utc_date(first), utc_date(last))
 
 
 def _share_a_day(one: str, other: str) -> bool:
@@ -64,27 +80,22 @@ def stream_account_bursts(
 ) -> DataFrame:
     """Detect runs of suspicious messages from one account with no pause longer than `gap_seconds`.
 
-    The table `bursts` under `output` also keeps the runs that are still too short, since late rows may
-    extend or unite them. Events are first combined within periods as long as the gap, so even the
-    busiest account brings at most one row per period to its window.
+    The versioned table `bursts` under `output` also keeps the runs that are still too short, since late
+    rows may extend or unite them; a batch rewrites only the days that it touches. Events are first
+    combined within periods as long as the gap, so even the busiest account brings at most one row per
+    period to its window.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
     table = VersionedTable(spark, f"{folder}/bursts", BURST_SCHEMA)
-    timed = well_formed(data.stream("messages", files_per_batch)).where("sent_at IS NOT NULL")
-    # A row stands for its event, which counts once, and apart from that for its words, which an edit may add to.
-    event_and_words = "explode(array('', array_join(found, ' '))) AS words"
-    marks = WordList(data.lexicon).sightings(timed, "found").selectExpr("uin", "msgid", "sent_at", event_and_words)
-
-    def extend_bursts(batch: DataFrame, _: str) -> Changes:
-        instants = batch.withColumn("lexicon_words", tokens()).selectExpr(
-            "uin", "sent_at AS burst_start", "sent_at AS burst_end", "if(words = '', 1L, 0L) AS n_events", "lexicon_words"
-        )
-        spans = checkpoint(_united(instants, period_number("burst_start", gap_seconds)))
+    instants = _new_instants(well_formed(data.stream("messages", files_per_batch)), WordList(data.lexicon))
+
+    def extend_bursts(batch: DataFrame, _: int) -> Changes:
+        spans = checkpoint(_united(batch, period_number("burst_start", gap_seconds)))
         nearby = parts_of(spans, _days_spanned(gap_seconds))
         touched = [part for part in table.parts if any(_share_a_day(part, days) for days in nearby)]
         return table.write(_chained(table.read(touched).union(spans), gap_seconds), _days_spanned(), replacing=touched)
 
-    run_stream(spark, updating(table, first_arrivals(marks), extend_bursts), folder, every_seconds)
-    bursts = table.read().where(f"n_events >= {min_events}")
+    run_stream(spark, updating(table, instants, extend_bursts), folder, every_seconds)
+    bursts = table.read().where(F.col("n_events") >= min_events)
     return bursts.withColumn("n_words", F.size("lexicon_words")).drop("lexicon_words")

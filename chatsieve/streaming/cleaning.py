@@ -29,8 +29,8 @@ def stream_clean_messages(
     lines = (
         parsed_lines(Inputs(spark, source).stream("chat_lines", files_per_batch))
         .withColumn("cleaned", cleaned("text"))
-        .withColumn("line", F.expr("if(accepted, NULL, line)"))
-        .withColumn("outcome", F.expr("if(accepted, 'cleaned', 'quarantine')"))
+        .withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+        .withColumn("outcome", F.when(F.col("accepted"), "cleaned").otherwise("quarantine"))
         .drop("text", "accepted")
     )
     writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines")

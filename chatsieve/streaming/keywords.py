@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import utc_date, utc_hour
-from chatsieve.functions.scores import importance
-from chatsieve.functions.text import ROW_MARK, digest, distinct_tokens, each_word
+from chatsieve.functions.text import digest, each_word, is_row_mark
 from chatsieve.jobs import job
-from chatsieve.operators.frequencies import exemplar_vocabulary, label_frequencies
-from chatsieve.operators.top_three import obvious_labels
+from chatsieve.operators.frequencies import exemplar_vocabulary, label_frequencies, with_importance
+from chatsieve.operators.obvious_words import ObviousWords
 from chatsieve.sources.inputs import Inputs, Source, well_formed
+from chatsieve.sources.outputs import stored_once
 from chatsieve.sources.schemas import MESSAGE_KEY
-from chatsieve.sources.versioned import Changes, VersionedTable, parts_of, stored_once
+from chatsieve.sources.versioned import Changes, VersionedTable, parts_of
 from chatsieve.sources.workspace import checkpoint, output_folder
 from chatsieve.streaming.runtime import FILES_PER_BATCH, first_arrivals, run_stream, updating
 
@@ -34,8 +34,8 @@ def stream_keyword_importance(
 ) -> DataFrame:
     """Keep each day's `keyword_importance` current while that day's messages arrive, however late.
 
-    The table `weights` under `output` also holds the running counts, so the stream needs no other
-    state. The exemplars are stored beside it at the first start, because only their words are counted.
+    The versioned table `weights` under `output` also holds the running counts, so the stream needs no
+    other state. The exemplars are stored beside it at the first start, because only their words are counted.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
@@ -43,24 +43,23 @@ def stream_keyword_importance(
     vocabulary = exemplar_vocabulary(exemplars)
     table = VersionedTable(spark, f"{folder}/weights", DAILY_WEIGHTS_SCHEMA)
 
-    def reweigh(batch: DataFrame, _: str) -> Changes:
+    def reweigh(batch: DataFrame, _: int) -> Changes:
         words = vocabulary.find(batch, "found").select("log_day", each_word("found", and_row_mark=True))
-        added = checkpoint(words.groupBy("log_day", "word").agg(F.expr("count(*) AS added_tf")))
-        added_rows = dict(added.where(f"word = '{ROW_MARK}'").drop("word").collect())
-        if not added_rows:
+        added = checkpoint(words.groupBy("log_day", "word").agg(F.count("*").alias("added_tf")))
+        rows_per_day = dict(added.where(is_row_mark()).drop("word").collect())
+        if not rows_per_day:
             return {}
-        days = F.explode(F.create_map(*map(F.lit, chain(*added_rows.items())))).alias("log_day", "added_rows")
-        stored = table.read(map(str, added_rows))
-        weights = (
+        each_day = F.explode(F.create_map(*map(F.lit, chain(*rows_per_day.items())))).alias("log_day", "added_rows")
+        stored = table.read(map(str, rows_per_day))
+        counts = (
             label_frequencies(exemplars)
-            .select("*", days)
+            .select("*", each_day)
             .join(added, ["log_day", "word"], "left")
             .join(stored.drop("exemplar_tf"), ["log_day", "label", "word"], "left")
             .fillna(0, ["added_tf", "corpus_tf", "n_rows"])
             .withColumns({"corpus_tf": F.expr("corpus_tf + added_tf"), "n_rows": F.expr("n_rows + added_rows")})
-            .withColumn("weight", importance("exemplar_tf", "largest_tf", "corpus_tf", "n_rows"))
         )
-        return table.write(weights.select(*stored.columns), F.col("log_day"))
+        return table.write(with_importance(counts, F.col("n_rows")).select(*stored.columns), F.col("log_day"))
 
     messages = well_formed(data.stream("messages", files_per_batch)).select("log_day", "words")
     run_stream(spark, updating(table, messages, reweigh), folder, every_seconds)
@@ -79,29 +78,22 @@ def stream_keyword_hits_hourly(
     """Count the messages and accounts that use obvious words, per abuse type and UTC hour of sending.
 
     A hit marks both its message and its account as seen in that hour. Only first marks pass on, so
-    distinct counts become sums, which a late row can still add to in the table `hours` under `output`.
+    distinct counts become sums, which a late row can still add to in the versioned table `hours`.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
     table = VersionedTable(spark, f"{folder}/hours", HOURLY_HITS_SCHEMA)
-    marks = first_arrivals(
-        well_formed(data.stream("messages", files_per_batch))
-        .where("sent_at IS NOT NULL")
-        .select("*", each_word(distinct_tokens()))
-        .join(obvious_labels(data.obvious_words).for_join(), "word")
-        .select(
-            utc_hour("sent_at").alias("hour_start"),
-            "label",
-            "uin",
-            F.explode(F.array(digest(*MESSAGE_KEY), F.lit(None))).alias("message"),
-        )
-    )
+    timed = well_formed(data.stream("messages", files_per_batch)).where("sent_at IS NOT NULL")
+    hits = ObviousWords(data.obvious_words).hits(timed)
+    # The account's mark is the one without a message.
+    message_or_none = F.explode(F.array(digest(*MESSAGE_KEY), F.lit(None))).alias("message")
+    marks = first_arrivals(hits.select(utc_hour("sent_at").alias("hour_start"), "label", "uin", message_or_none))
 
-    def add_up(batch: DataFrame, _: str) -> Changes:
+    def add_up(batch: DataFrame, _: int) -> Changes:
         hours, day = ("hour_start", "label"), utc_date("hour_start")
-        counts = F.expr("count(message) AS n_messages"), F.expr("count_if(message IS NULL) AS n_accounts")
+        counts = F.count("message").alias("n_messages"), F.count_if(F.isnull("message")).alias("n_accounts")
         added = checkpoint(batch.groupBy(*hours).agg(*counts))
-        sums = F.expr("sum(n_messages) AS n_messages"), F.expr("sum(n_accounts) AS n_accounts")
+        sums = F.sum("n_messages").alias("n_messages"), F.sum("n_accounts").alias("n_accounts")
         return table.write(table.read(parts_of(added, day)).union(added).groupBy(*hours).agg(*sums), day)
 
     run_stream(spark, updating(table, marks, add_up), folder, every_seconds)

@@ -10,23 +10,24 @@ from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.frequencies import counted_once, word_weights
 from chatsieve.operators.lexical import LexicalIndex, prepared_exemplars
+from chatsieve.operators.obvious_words import ObviousWords
 from chatsieve.operators.side_table import SideTable
-from chatsieve.operators.top_three import TOP_THREE_SCHEMA, obvious_labels, slots_by_exemplar
+from chatsieve.operators.top_three import TOP_THREE_SCHEMA, slots_by_exemplar
 from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, capped_words, embedded_exemplars
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source, well_formed
+from chatsieve.sources.outputs import stored_once
 from chatsieve.sources.schemas import MESSAGE_KEY
-from chatsieve.sources.versioned import VersionedTable, stored_once
 from chatsieve.sources.workspace import output_folder
-from chatsieve.streaming.runtime import FILES_PER_BATCH, first_arrivals, run_stream, updating
+from chatsieve.streaming.runtime import FILES_PER_BATCH, appending, first_arrivals, read_batches, run_stream
 
 ALERT_SCHEMA = "uin STRING, msgid STRING, words STRING, label STRING, exemplar_words STRING, sim DOUBLE"
 
 
-def _fixed(spark: SparkSession, path: str, prepare: Callable[[], SideTable]) -> SideTable:
+def _fixed(spark: SparkSession, folder: str, prepare: Callable[[], SideTable]) -> SideTable:
     """A table as it was when the stream first started, so that a restart scores as the first run did."""
-    return SideTable.of(stored_once(spark, path, lambda: prepare().rows))
+    return SideTable.of(stored_once(spark, folder, lambda: prepare().rows))
 
 
 def _new_messages(data: Inputs, words: WordList, files_per_batch: int) -> DataFrame:
@@ -46,32 +47,30 @@ def stream_lexical_top3(
 ) -> DataFrame:
     """Give each arriving message that holds a lexicon word the columns of `lexical_top3`, once.
 
-    The first start stores `weights`, from the messages that are there by then, and `exemplars` under
-    `output`. Results are appended to the table `matches`.
+    The first start stores the word lists, the `exemplars` and the `weights`, from the messages that are
+    there by then, under `output`. Results are appended to the Parquet table `matches`.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
-    lexicon = WordList(data.lexicon)
+    lexicon = WordList(stored_once(spark, f"{folder}/lexicon", lambda: data.lexicon))
 
     def weigh() -> SideTable:
         return word_weights(counted_once(data.messages), data.exemplars, lexicon)
 
     weights, exemplars, obvious = side_by_side(
         spark,
-        [
-            lambda: _fixed(spark, f"{folder}/weights", weigh),
-            lambda: _fixed(spark, f"{folder}/exemplars", lambda: prepared_exemplars(data, lexicon).where("online")),
-            lambda: obvious_labels(data.obvious_words),
-        ],
+        lambda: _fixed(spark, f"{folder}/weights", weigh),
+        lambda: _fixed(spark, f"{folder}/exemplars", lambda: prepared_exemplars(data, lexicon).where("online")),
+        lambda: ObviousWords(stored_once(spark, f"{folder}/obvious_words", lambda: data.obvious_words)),
     )
     index = LexicalIndex(exemplars, weights)
-    table = VersionedTable(spark, f"{folder}/matches", TOP_THREE_SCHEMA)
 
-    def append_matches(batch: DataFrame, name: str):
-        return table.write(slots_by_exemplar(Corpus(batch, None), index, obvious), name)
+    def matches(batch: DataFrame) -> DataFrame:
+        return slots_by_exemplar(Corpus(batch, None), index, obvious)
 
-    run_stream(spark, updating(table, _new_messages(data, lexicon, files_per_batch), append_matches), folder, every_seconds)
-    return table.read()
+    writer = appending(f"{folder}/matches", _new_messages(data, lexicon, files_per_batch), matches)
+    run_stream(spark, writer, folder, every_seconds)
+    return read_batches(spark, f"{folder}/matches", TOP_THREE_SCHEMA)
 
 
 @job("messages", "exemplars", "pretrained_vectors")
@@ -88,27 +87,28 @@ def stream_vector_match(
 ) -> DataFrame:
     """Raise one alert for each arriving message whose best match by cosine is close and abusive.
 
-    The first start stores `vocabulary`, from the messages that are there by then, and the embedded
-    `exemplars` under `output`. Alerts are appended to the table `alerts`.
+    The first start stores the `vocabulary`, from the messages that are there by then, and the embedded
+    `exemplars` under `output`, so the word vectors must stay the same for as long as the stream runs.
+    Alerts are appended to the Parquet table `alerts`.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
 
-    def embed_exemplars() -> tuple[WordVectors, SideTable]:
+    def embed_exemplars() -> tuple[SideTable, WordVectors]:
         vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
-        return vectors, _fixed(spark, f"{folder}/exemplars", lambda: embedded_exemplars(data.exemplars, vectors))
+        return _fixed(spark, f"{folder}/exemplars", lambda: embedded_exemplars(data.exemplars, vectors)), vectors
 
-    vocabulary, (vectors, exemplars) = side_by_side(
-        spark,
-        [lambda: WordList(stored_once(spark, f"{folder}/vocabulary", lambda: capped_words(data, cap))), embed_exemplars],
-    )
-    index = VectorIndex(exemplars, vectors, vocabulary)
-    table = VersionedTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
+    def choose_vocabulary() -> WordList:
+        return WordList(stored_once(spark, f"{folder}/vocabulary", lambda: capped_words(data, cap)))
+
+    embedded, vocabulary = side_by_side(spark, embed_exemplars, choose_vocabulary)
+    index = VectorIndex(*embedded, vocabulary)
 
-    def append_alerts(batch: DataFrame, name: str):
+    def alerts(batch: DataFrame) -> DataFrame:
         corpus = Corpus(batch, None)
-        alerts = corpus.attach(index.best(corpus.texts(), threshold).where(is_abusive()))
-        return table.write(alerts.select(*MESSAGE_KEY, "label", "exemplar_words", "sim"), name)
+        close = index.best(corpus.texts(), threshold).where(is_abusive())
+        return corpus.attach(close).select(*MESSAGE_KEY, "label", "exemplar_words", "sim")
 
-    run_stream(spark, updating(table, _new_messages(data, vocabulary, files_per_batch), append_alerts), folder, every_seconds)
-    return table.read()
+    writer = appending(f"{folder}/alerts", _new_messages(data, vocabulary, files_per_batch), alerts)
+    run_stream(spark, writer, folder, every_seconds)
+    return read_batches(spark, f"{folder}/alerts", ALERT_SCHEMA)

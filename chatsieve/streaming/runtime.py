@@ -1,14 +1,17 @@
-"""What the streaming jobs share: pacing, remembering what has arrived, and updating a table exactly once."""
+"""What the streaming jobs share: pacing, remembering what has arrived, and writing each batch exactly once."""
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatsieve.functions.text import digest
 from chatsieve.session import settings
-from chatsieve.sources.schemas import schema_of
+from chatsieve.sources import files
+from chatsieve.sources.outputs import stored_once
+from chatsieve.sources.schemas import no_rows, schema_of
 from chatsieve.sources.versioned import Changes, VersionedTable
 
 FILES_PER_BATCH = 1_000
@@ -30,12 +33,12 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    values = [f"unix_micros({name})" if kind == "timestamp" else name for name, kind in rows.dtypes]
+    values = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in rows.dtypes]
     folded = rows.mapInArrow(fold_copies, schema_of(rows))
     return folded.withColumn("row_id", digest(*values)).dropDuplicates(["row_id"]).drop("row_id")
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int | None) -> None:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int) -> None:
     """Consume what has arrived and return, or with `every_seconds` keep looking for new files until stopped."""
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     with settings(spark, {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}):
@@ -46,18 +49,47 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every
         query.stop()
 
 
-def updating(table: VersionedTable, rows: DataFrame, update: Callable[[DataFrame, str], Changes]) -> DataStreamWriter:
-    """Have `update` write each micro-batch, given with its name, to the table, and publish what it wrote.
+def _skip(batch: DataFrame) -> None:
+    """Read a batch that is stored already, because the stream only records its state as the rows are read."""
+    batch.write.format("noop").mode("append").save()
 
-    The batch's number is published with the data. Spark repeats the last batch after a stop, and the
-    number tells whether the table already holds it.
+
+def batch_folder(folder: str, number: int) -> str:
+    return f"{folder}/batch={number}"
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all the batch folders so far."""
+    if not files.exists(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder).drop("batch")
+
+
+def appending(folder: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """Append each transformed micro-batch to a Parquet table, as a sub-folder named after the batch.
+
+    Spark repeats the last batch after a stop, and the sub-folder tells whether the table already holds it.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        if files.exists(batch.sparkSession, batch_folder(folder, number)):
+            _skip(batch)
+        else:
+            stored_once(batch.sparkSession, batch_folder(folder, number), lambda: transform(batch))
+
+    return rows.writeStream.foreachBatch(append)
+
+
+def updating(table: VersionedTable, rows: DataFrame, update: Callable[[DataFrame, int], Changes]) -> DataStreamWriter:
+    """Have `update` write each micro-batch, given with its number, to the table, and publish what it wrote.
+
+    The number is published with the data, and so tells whether the table already holds a repeated batch.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         if number <= table.progress.get("batch", -1):
-            # The rows are not needed, but the stream only records its state as they are read.
-            batch.write.format("noop").mode("append").save()
+            _skip(batch)
         else:
-            table.publish(update(batch, f"{number:010}"), batch=number)
+            table.publish(update(batch, number), batch=number)
 
     return rows.writeStream.foreachBatch(apply)

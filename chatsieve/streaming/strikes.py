@@ -1,24 +1,26 @@
 """Alerts on accounts that keep using obvious words."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.clock import period_number, within
+from chatsieve.functions.clock import HOUR_SECONDS, period_number, within
 from chatsieve.jobs import job
+from chatsieve.operators.ranking import top_rows
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source, well_formed
+from chatsieve.sources.outputs import stored_once
 from chatsieve.sources.schemas import MESSAGE_ID
 from chatsieve.sources.versioned import Changes, VersionedTable
 from chatsieve.sources.workspace import output_folder
-from chatsieve.streaming.runtime import FILES_PER_BATCH, run_stream, updating
+from chatsieve.streaming.runtime import FILES_PER_BATCH, batch_folder, read_batches, run_stream, updating
 
 STRIKE_SCHEMA = "uin STRING, msgid STRING, sent_at TIMESTAMP"
 ALERT_SCHEMA = "uin STRING, alert_at TIMESTAMP, msgid STRING, n_strikes BIGINT"
 
 
 def _strikes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*MESSAGE_ID).agg(F.expr("min(sent_at) AS sent_at"))
+    return rows.groupBy(*MESSAGE_ID).agg(F.min("sent_at").alias("sent_at"))
 
 
 def _alerts(strikes: DataFrame, limit: int, seconds: int) -> DataFrame:
@@ -27,18 +29,17 @@ def _alerts(strikes: DataFrame, limit: int, seconds: int) -> DataFrame:
     Time is cut into periods of that length. A period that holds `limit` strikes raises the alert by
     then at the latest, so later strikes in it cannot matter and are dropped before the shuffle.
     """
-    in_order = "ORDER BY sent_at, msgid"
+    in_order = ["sent_at", "msgid"]
+    in_periods = strikes.withColumn("period", period_number("sent_at", seconds))
     firsts = (
-        strikes.withColumn("period", period_number("sent_at", seconds))
-        .withColumn("place", F.expr(f"row_number() OVER (PARTITION BY uin, period {in_order})"))
-        .where(f"place <= {limit}")
-        .withColumn("opened_at", F.expr(f"lag(sent_at, {limit - 1}) OVER (PARTITION BY uin {in_order})"))
+        top_rows(in_periods, limit, ["uin", "period"], in_order, "place")
+        .withColumn("opened_at", F.lag("sent_at", limit - 1).over(Window.partitionBy("uin").orderBy(*in_order)))
         .where(within(seconds, "opened_at", "sent_at"))
         .groupBy("uin")
-        .agg(F.expr("min(struct(sent_at AS alert_at, msgid)) AS alert"))
+        .agg(F.min(F.struct(*in_order)).alias("alert"))
     )
-    totals = strikes.groupBy("uin").agg(F.expr("count(sent_at) AS n_strikes"))
-    return firsts.join(totals, "uin").selectExpr("uin", "alert.*", "n_strikes")
+    totals = strikes.groupBy("uin").agg(F.count("sent_at").alias("n_strikes"))
+    return firsts.join(totals, "uin").selectExpr("uin", "alert.sent_at AS alert_at", "alert.msgid", "n_strikes")
 
 
 @job("messages", "obvious_words")
@@ -54,22 +55,22 @@ def stream_account_strikes(
 ) -> DataFrame:
     """Alert on an account when it sends its third message with an obvious word within 24 hours.
 
-    Under `output`, the table `strikes` is only appended to and `alerts` has one row per account. A late
-    row can move an alert or withdraw it, so the accounts in a batch are judged again on all their strikes.
+    Under `output`, the Parquet table `strikes` is only appended to, and the versioned table `alerts` has
+    one row per account. A late row can move an alert or withdraw it, so the accounts in a batch are
+    judged again on all their strikes.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
-    log = VersionedTable(spark, f"{folder}/strikes", STRIKE_SCHEMA)
-    table = VersionedTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
+    log, table = f"{folder}/strikes", VersionedTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
     timed = well_formed(data.stream("messages", files_per_batch)).where("sent_at IS NOT NULL")
     hits = WordList(data.obvious_words).sightings(timed, "found").select(*MESSAGE_ID, "sent_at")
 
-    def judge_accounts(batch: DataFrame, name: str) -> Changes:
-        log.publish(log.write(_strikes(batch), name))
-        accounts = SideTable.of(log.read([name]).select("uin").distinct())
-        theirs = _strikes(accounts.join(log.read(), "uin", "semi"))
-        unchanged = accounts.join(table.read(), "uin", "anti")
-        return table.write(unchanged.union(_alerts(theirs, strike_limit, within_hours * 3_600)))
+    def judge_accounts(batch: DataFrame, number: int) -> Changes:
+        logged = stored_once(spark, batch_folder(log, number), lambda: _strikes(batch))
+        accounts = SideTable.of(logged.select("uin").distinct())
+        theirs = _strikes(accounts.join_onto(read_batches(spark, log, STRIKE_SCHEMA), "uin", "semi"))
+        unchanged = accounts.join_onto(table.read(), "uin", "anti")
+        return table.write(unchanged.union(_alerts(theirs, strike_limit, within_hours * HOUR_SECONDS)))
 
     run_stream(spark, updating(table, hits, judge_accounts), folder, every_seconds)
     return table.read()

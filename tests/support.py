@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chatsieve.jobs import sql_definition
+from chatsieve.definitions import sql_definition
 from chatsieve.sources.schemas import TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -60,7 +60,8 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, (float, list))]
-    return [(value is not None, value) for value in exact], [f"{value:.6f}" for value in row if isinstance(value, float)]
+    inexact = [f"{value:.6f}" for value in row if isinstance(value, float)]
+    return [(value is not None, value) for value in exact], inexact
 
 
 def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
