@@ -9,7 +9,7 @@ from chatsieve.functions.text import digest
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.schemas import MESSAGE_KEY
-from chatsieve.sources.workspace import counted_checkpoint
+from chatsieve.sources.workspace import measured_checkpoint
 
 
 def first_day() -> Column:
@@ -51,6 +51,7 @@ class Corpus:
         counts: `words` and `n_rows` of the messages, and one more row, with null words, that counts the
             rows which the list kept out. Word weights can so be had without a second scan.
         size: the number of rows in `counts`.
+        n_rows: the number of input rows that they stand for.
     """
 
     def __init__(self, rows: DataFrame, words: WordList | None, *aggregates: Column, counted: Column | None = None):
@@ -61,7 +62,8 @@ class Corpus:
             keys = [F.when(kept, rows[key]).alias(key) for key in keys]
         n_rows = F.count("*") if counted is None else F.count_if(counted)
         grouped = rows.groupBy(*keys).agg(n_rows.alias("n_rows"), *aggregates)
-        stored, self.size = counted_checkpoint(with_text_id(grouped))
+        stored, totals = measured_checkpoint(with_text_id(grouped), size="count(*)", n_rows="sum(n_rows)")
+        self.size, self.n_rows = totals["size"], totals["n_rows"] or 0
         self.counts = stored.select("words", "n_rows")
         self.messages = stored.where("words IS NOT NULL")
 

@@ -3,12 +3,12 @@
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, NumericType, StringType, StructType
 
 from chatsieve.operators.skew import SaltedJoin
-from chatsieve.sources.workspace import checkpoint
+from chatsieve.sources.workspace import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.chatsieve.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -46,9 +46,7 @@ class SideTable:
     def of(cls, rows: DataFrame, limit: int | None = None) -> "SideTable":
         """Checkpoint the rows and measure them in the same pass, against `limit` bytes or the broadcast limit."""
         row_bytes = " + ".join(_bytes_in_memory(field.name, field.dataType) for field in rows.schema)
-        seen = Observation()
-        stored = checkpoint(rows.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
-        size = seen.get
+        stored, size = measured_checkpoint(rows, n_rows="count(*)", n_bytes=f"sum({row_bytes})")
         limit = broadcast_limit(rows.sparkSession) if limit is None else limit
         return cls(stored, size["n_rows"], (size["n_bytes"] or 0) <= limit)
 

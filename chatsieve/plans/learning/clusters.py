@@ -22,7 +22,13 @@ from chatsieve.sources.workspace import counted_checkpoint
 def _clustered(texts: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Add the `cluster_id` of each `direction`. A text weighs as much as the messages that have it."""
     k_means = KMeans(
-        featuresCol="direction", predictionCol="cluster_id", weightCol="n_messages", k=n_clusters, seed=seed
+        featuresCol="direction",
+        weightCol="n_messages",
+        predictionCol="cluster_id",
+        k=n_clusters,
+        seed=seed,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
     )
     return k_means.fit(texts).transform(texts)
 

@@ -16,10 +16,12 @@ from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.top_three import TOP_THREE_SCHEMA, scan_with_offline_exemplars, slots_by_exemplar
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
-from chatsieve.sources.schemas import MESSAGE_ID
+from chatsieve.sources.schemas import MESSAGE_ID, no_rows
 from chatsieve.sources.versioned import Changes, VersionedTable, parts_of
 from chatsieve.sources.workspace import checkpoint, output_folder
 
+DAILY_MATCH_SCHEMA = f"log_day DATE, {TOP_THREE_SCHEMA}"
+
 # A row without words records that a message's current version is not suspicious.
 CURRENT_MATCH_SCHEMA = (
     "uin STRING, msgid STRING, words STRING, log_day DATE, label STRING, sim DOUBLE, n_shared INT, sent_at TIMESTAMP"
@@ -43,7 +45,7 @@ def daily_lexical_backfill(
     replace those in the range. Returns all the stored days.
     """
     data = Inputs(spark, source)
-    table = VersionedTable(spark, output_folder(spark, output), f"log_day DATE, {TOP_THREE_SCHEMA}")
+    table = VersionedTable(spark, output_folder(spark, output), DAILY_MATCH_SCHEMA)
     lexicon = WordList(data.lexicon)
     days, exemplars, obvious = side_by_side(
         spark,
@@ -54,6 +56,9 @@ def daily_lexical_backfill(
 
     def write_day(day: date) -> Changes:
         corpus, weights = scan_with_offline_exemplars(data.messages_on(day), data, lexicon)
+        if not corpus.n_rows:
+            # Every row of the day is malformed. It is finished, without even the offline exemplars.
+            return table.write(no_rows(spark, DAILY_MATCH_SCHEMA), str(day))
         slots = slots_by_exemplar(corpus, LexicalIndex(exemplars, weights), obvious)
         return table.write(slots.select(F.lit(day).alias("log_day"), "*"), str(day))
 

@@ -31,11 +31,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`checkpoint`, with the number of rows taken in the same pass."""
+def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """`checkpoint`, with SQL aggregates over the rows taken in the same pass and returned by name."""
     seen = Observation()
-    stored = checkpoint(rows.observe(seen, F.expr("count(*) AS n_rows")))
-    return stored, seen.get["n_rows"]
+    stored = checkpoint(rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
+    return stored, seen.get
+
+
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measures = measured_checkpoint(rows, n_rows="count(*)")
+    return stored, measures["n_rows"]
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -5,33 +5,51 @@ import pytest
 
 from chatsieve.operators.side_table import BROADCAST_LIMIT_SETTING
 from chatsieve.operators.skew import HOT_ROWS_SETTING
+from chatsieve.operators.word_vectors import MATRIX_LIMIT_SETTING
 from chatsieve.session import session_builder, settings
+from tests.samples import awkward_tables
+from tests.support import make_source
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and off the whole hour, so that a job which leans on the session's zone fails.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    """The folder that holds the sample tables at three sizes: sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A folder with the tables of `awkward_tables`."""
+    return make_source(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def keys_are_hot(spark):
+    """Make the jobs salt their joins as they would on a very large corpus."""
+    with settings(spark, {HOT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
-def nothing_is_small(spark):
-    """Make the jobs take the routes meant for very large inputs: no broadcasts, and salted joins."""
-    limits = {BROADCAST_LIMIT_SETTING: "0", HOT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+def nothing_is_small(spark, keys_are_hot):
+    """Also make them take the routes for lists, exemplars and vectors that are too large to broadcast."""
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", MATRIX_LIMIT_SETTING: "0"}):
         yield

@@ -1,16 +1,25 @@
-"""Building inputs and comparing results."""
+"""Building inputs, comparing results and stopping jobs half-way."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chatsieve.definitions import sql_definition
+from chatsieve.jobs import inputs_of
+from chatsieve.sources import files
+from chatsieve.sources.inputs import table_path
 from chatsieve.sources.schemas import TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -27,6 +36,7 @@ def day(number: int) -> date:
 
 
 def at(seconds: float, on: int = 4) -> datetime:
+    """This many seconds into a UTC day."""
     return datetime(2024, 3, on, tzinfo=UTC) + timedelta(seconds=seconds)
 
 
@@ -34,7 +44,7 @@ def write_rows(path: Path, name: str, rows) -> None:
     """Write tuples as a Parquet file with the schema of the named input. Missing trailing values are null."""
     fields = (field.split() for field in TABLE_SCHEMAS[name].split(", "))
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields)
-    values = [dict(zip(schema.names, row if isinstance(row, tuple) else (row,))) for row in rows]
+    values = [dict(zip(schema.names, row if isinstance(row, tuple) else (row,), strict=False)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(values, schema), path)
 
@@ -46,15 +56,25 @@ def make_source(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def paths_for(job, folder: Path | str, **others) -> dict:
+    """The paths of just the inputs that the job declares, with some of them taken from elsewhere."""
+    return {name: table_path(folder, name) for name in inputs_of(job)} | others
+
+
 def read_rows(folder: Path | str, name: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()]
+    return [tuple(row.values()) for row in pq.read_table(table_path(folder, name)).to_pylist()]
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a text output, sorted."""
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text("utf-8").split("\n")[:-1])
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            database.read_parquet(table_path(folder, name)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -77,20 +97,42 @@ def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
         return isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right))
+        return len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right, strict=True))
     return left == right
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=False):
         assert _same(got, wanted, tolerance), f"got {got}\nwanted {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(job, spark, folder, result: DataFrame | None = None) -> None:
-    """Compare names, types and rows of a job's result on the folder with its SQL definition."""
-    actual = job(spark, str(folder)) if result is None else result
+def assert_matches_sql(result: DataFrame, job, folder: Path | str) -> int:
+    """Compare names, types and rows of a result with the job's SQL on the folder. Returns the number of rows."""
     expected = run_sql(sql_definition(job), folder)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(actual, expected)
+    got, wanted = result.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert got == wanted, f"got {got}\nwanted {wanted}"
+    assert_same_rows(result, expected)
+    return expected.num_rows
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping(path_part: str, occurrence: int = 1, *, after: bool = False) -> Iterator[None]:
+    """Stop the job in the block just before, or just after, it publishes a matching path for the n-th time."""
+    finish_draft, seen = files.finish_draft, count(1)
+
+    def finish_or_stop(spark, draft: str, path: str) -> None:
+        is_the_one = path_part in path and next(seen) == occurrence
+        if after or not is_the_one:
+            finish_draft(spark, draft, path)
+        if is_the_one:
+            raise Stopped("stopped on purpose")
+
+    with patch.object(files, "finish_draft", finish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
