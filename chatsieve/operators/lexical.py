@@ -7,14 +7,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, millionths, overlap_similarity, reaches
+from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, millionths, overlap_similarity
 from chatsieve.functions.text import each_word
 from chatsieve.operators.candidates import find_candidates
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.exemplars import distinct_exemplars, numbered, with_online
 from chatsieve.operators.frequencies import counted_once, word_weights
-from chatsieve.operators.ranking import leaders, ranked
+from chatsieve.operators.ranking import leaders, ranked, reaching
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs
@@ -91,13 +91,12 @@ class LexicalIndex:
         text_weight = F.expr("max(n_words) + sum(unit_weight - 1) AS text_weight")
         found = find_candidates(texts, self._postings, F.collect_list(_word_id()).alias("word_ids"), text_weight)
         pairs = found.selectExpr("text_id", "word_ids", "text_weight", "explode(candidates) AS exemplar_id")
-        # A filter cannot be pushed below a generator, where it would repeat the intersection for each use.
-        measures = "inline(array(struct(size(shared), aggregate(shared, 0D, (total, id) -> total + word_weights[id]))))"
+        shared_weight = "aggregate(shared, 0D, (total, word_id) -> total + word_weights[word_id]) AS shared_weight"
         overlap = "least(1D, shared_weight / (text_weight + exemplar_weight - shared_weight)) AS overlap"
         return (
             self._profiles.join_onto(pairs, "exemplar_id")
-            .withColumn("shared", F.array_intersect("word_ids", F.map_keys("word_weights")))
-            .selectExpr("*", f"{measures} AS (n_shared, shared_weight)")
+            .withColumn("shared", F.array_intersect(F.map_keys("word_weights"), "word_ids"))
+            .selectExpr("*", "size(shared) AS n_shared", shared_weight)
             .selectExpr("text_id", *self.exemplars.rows.drop("tokens").columns, "n_shared", overlap)
             .withColumn("sim", overlap_similarity(F.col("overlap"), F.col("n_shared")))
         )
@@ -105,7 +104,7 @@ class LexicalIndex:
     def pairs(self, texts: DataFrame, min_sim: float = 0.0) -> DataFrame:
         """The `scores` that reach `min_sim`, with `match_rank`. Lower ones would rank last, and are not sorted."""
         scores = self.scores(texts)
-        return rank_by_overlap(scores.where(reaches("sim", min_sim)) if min_sim else scores)
+        return rank_by_overlap(reaching(scores, min_sim) if min_sim else scores)
 
     def best(self, texts: DataFrame, min_sim: float = 0.0) -> DataFrame:
         """`text_id` and `BEST_MATCH` of each text whose best match reaches `min_sim`."""

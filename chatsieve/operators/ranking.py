@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import millionths
+from chatsieve.functions.scores import millionths, reaches
 
 N_SLOTS = 3
 
@@ -18,6 +18,12 @@ def top_rows(rows: DataFrame, k: int, per: Sequence[str], order: Sequence[Column
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*per).orderBy(*order))).where(F.col(rank) <= k)
 
 
+def reaching(pairs: DataFrame, min_sim: float) -> DataFrame:
+    """The pairs whose `sim` reaches the threshold."""
+    # A filter stops at a generator. Without one, Spark would push it into the join and score each pair twice.
+    return pairs.withColumn("sim", F.explode(F.array("sim"))).where(reaches("sim", min_sim))
+
+
 def ranked(pairs: DataFrame, *tie_breaks: Column) -> DataFrame:
     """Add `match_rank`, a pair's place among those of its text. Exemplar ids ascend by label, then by words."""
     order = Window.partitionBy("text_id").orderBy(millionths("sim").desc(), *tie_breaks, "exemplar_id")

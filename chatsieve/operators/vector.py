@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
-from chatsieve.functions.scores import reaches
 from chatsieve.functions.text import each_word
 from chatsieve.functions.vectors import cosine, is_nonzero
 from chatsieve.operators.candidates import find_candidates
@@ -17,7 +16,7 @@ from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.exemplars import distinct_exemplars, numbered
 from chatsieve.operators.frequencies import exemplar_word_frequencies
-from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, ranked, slot_columns
+from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, ranked, reaching, slot_columns
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import WordVectors
@@ -109,12 +108,10 @@ class VectorIndex:
     def _cosines_by_join(self, candidates: DataFrame, min_sim: float, best: int | None) -> DataFrame:
         texts = self.vectors.embed(candidates).where(is_nonzero())
         pairs = texts.selectExpr("text_id", "vector AS text_vector", "explode(candidates) AS exemplar_id")
-        scored = ranked(
-            self.exemplars.join_onto(pairs, "exemplar_id")
-            .select("text_id", "exemplar_id", cosine("text_vector", "vector").alias("sim"))
-            .where(reaches("sim", min_sim))
-        )
-        return leaders(scored, best) if best else scored
+        sim = cosine("text_vector", "vector").alias("sim")
+        scores = self.exemplars.join_onto(pairs, "exemplar_id").select("text_id", "exemplar_id", sim)
+        in_order = ranked(reaching(scores, min_sim))
+        return leaders(in_order, best) if best else in_order
 
 
 def pretrained_index(data: Inputs, dimension: int, cap: int) -> VectorIndex:

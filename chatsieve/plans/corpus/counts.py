@@ -1,10 +1,13 @@
 """Exact counts of the corpus's words."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import distinct_tokens, each_word, is_row_mark, tokens
 from chatsieve.jobs import job
+from chatsieve.operators.concurrency import map_ahead
 from chatsieve.operators.corpus import first_day
 from chatsieve.operators.frequencies import corpus_frequencies
 from chatsieve.operators.side_table import SideTable
@@ -36,7 +39,9 @@ def token_frequency(spark: SparkSession, source: Source, output: str | None = No
 
 
 @job("messages")
-def incremental_word_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def incremental_word_counts(
+    spark: SparkSession, source: Source, output: str | None = None, *, days_at_once: int = 4
+) -> DataFrame:
     """Keep a versioned table of word counts up to date by merging in each day that it does not yet hold.
 
     A day's counts and the note that it is merged are published together, so after a stop no day is
@@ -51,11 +56,15 @@ def incremental_word_counts(spark: SparkSession, source: Source, output: str | N
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )
-    for day in data.days(excluding=merged_days):
+
+    def count_day(day: date) -> DataFrame:
         dates = {"n_days": F.lit(1), "first_day": F.lit(day), "last_day": F.lit(day)}
-        both = table.read().unionByName(corpus_frequencies(data.messages_on(day)).withColumns(dates))
+        return checkpoint(corpus_frequencies(data.messages_on(day))).withColumns(dates)
+
+    days = data.days(excluding=merged_days)
+    for day, counts in zip(days, map_ahead(spark, count_day, days, days_at_once), strict=True):
         merged_days = [*merged_days, str(day)]
-        table.publish(table.write(both.groupBy("word").agg(*totals)), days=merged_days)
+        table.publish(table.write(table.read().unionByName(counts).groupBy("word").agg(*totals)), days=merged_days)
     return table.read()
 
 

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import ROW_MARK, each_word, is_row_mark, tokens
 from chatsieve.jobs import job
+from chatsieve.session import settings
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.workspace import checkpoint
 
+# By default a task keeps 128 sketches and then sorts all its other tokens, which takes four times as long.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "250000"}
+
 
 @job("messages")
 def approx_word_reach(spark: SparkSession, source: Source, *, sketch_bits: int = 12) -> DataFrame:
@@ -22,7 +26,9 @@ def approx_word_reach(spark: SparkSession, source: Source, *, sketch_bits: int =
     """
     uses = Inputs(spark, source).messages.select(F.xxhash64("uin").alias("account"), each_word(tokens()))
     n_uses, estimate = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("account", sketch_bits))
-    return uses.groupBy("word").agg(n_uses.alias("corpus_tf"), F.least(n_uses, estimate).alias("approx_accounts"))
+    reach = uses.groupBy("word").agg(n_uses.alias("corpus_tf"), F.least(n_uses, estimate).alias("approx_accounts"))
+    with settings(spark, _SKETCHES_IN_MEMORY):
+        return checkpoint(reach)
 
 
 @job("messages")

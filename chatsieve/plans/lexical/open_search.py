@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, overlap_similarity, reaches
+from chatsieve.functions.scores import LEXICAL_THRESHOLD, overlap_similarity
 from chatsieve.functions.text import distinct_tokens, each_word
 from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
@@ -56,5 +56,5 @@ def approx_lexical_matches(spark: SparkSession, source: Source, *, threshold: fl
     )
     exemplars = _indexed_by_rare_words(data.online_exemplars, frequencies, weights, threshold)
     corpus = Corpus(data.messages, WordList(exemplars.rows.select(each_word("index_words")).distinct()))
-    strong = LexicalIndex(exemplars, weights).scores(corpus.texts()).where(reaches("sim", threshold))
+    strong = LexicalIndex(exemplars, weights).pairs(corpus.texts(), threshold)
     return corpus.attach(strong).select(*MESSAGE_KEY, "label", "exemplar_words", "n_shared", "sim")

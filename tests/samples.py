@@ -76,7 +76,8 @@ class _World:
         messages, reviews = [], []
         for number in range(330):
             verdict, words = ("LOAN", self.flood) if number % 3 == 0 else self.text()
-            uin, on = "relay" if self.random.random() < 0.33 else f"u{self.random.randrange(90)}", self.random.choice(DAYS)
+            uin = "relay" if self.random.random() < 0.33 else f"u{self.random.randrange(90)}"
+            on = self.random.choice(DAYS)
             row = (uin, f"m{number}", words, at(200 * self.random.randrange(40), on), day(on))
             messages.append(row)
             if number % 9 == 1:
@@ -87,8 +88,8 @@ class _World:
                 reviews.append((number, uin, row[1], "CLEAN" if number % 7 == 0 else verdict, at(80_000, 9)))
             if number % 10 == 1:
                 reviews += 2 * [(1000 - number, uin, row[1], "BET", at(self.random.choice([0, 80_000, 90_000]), 9))]
-        reviews += [(2000, "u1", "unknown", "BET", at(0)), (2001, None, "m1", "BET", at(0)), (2002, "", "", "BET", at(0))]
-        reviews += [(2003, "", "", None, at(9)), (2004, "", "", "", at(9)), (2005, "", "", "A\tB", at(9))]
+        reviews += [(2000, "u1", "unknown", "BET", at(0)), (2001, None, "m1", "BET", at(0))]
+        reviews += [(2002 + n, "", "", verdict, at(n)) for n, verdict in enumerate(["BET", None, "", "A\tB"])]
         return messages + self._odd_messages(), reviews
 
     def _odd_messages(self) -> list[tuple]:
@@ -96,9 +97,10 @@ class _World:
         texts = [None, "", " ", f"  {loan[0]}  {loan[1]} ", f"{loan[0]}\t{loan[1]}", f"{loan[0]}\n", f"\r{loan[0]}"]
         texts += [" ".join(ODD_WORDS), "plus minus", "plus", "minus minus plus", "orphan", "1234 12345x 00123"]
         texts += [" ".join([self.common[0]] * 2500 + loan[:4]), f"{loan[0]} {loan[0]} {loan[1]}"]
+        ids = [(None, "m"), ("u", None), ("u\t", "m"), ("", "")]
         return [
             *((f"odd{number}", "m", words, at(0, DAYS[0]), first) for number, words in enumerate(texts)),
-            *((uin, msgid, self.flood, at(0), first) for uin, msgid in [(None, "m"), ("u", None), ("u\t", "m"), ("", "")]),
+            *((uin, msgid, self.flood, at(0), first) for uin, msgid in ids),
             *((f"new{number}", "m", f"craze {self.common[1]}", None, day(DAYS[1])) for number in range(7)),
             ("LOAN", "seed", self.flood, None, first),
             ("OFFLINE", "", " ".join(self.scripts[-1][1]), None, first),
@@ -110,20 +112,24 @@ class _World:
     def exemplars(self) -> list[tuple]:
         loan = self.topic_words["LOAN"]
         rows = [(topic, " ".join(words), day(1 + number % 3)) for number, (topic, words) in enumerate(self.scripts)]
-        rows += [rows[0], (*rows[2][:2], None), ("BET", rows[1][1], day(3)), ("loan", f" {loan[0]}  {loan[0]} ", day(1))]
+        rows += [rows[0], (*rows[2][:2], None), ("BET", rows[1][1], day(3))]
+        rows += [("loan", f" {loan[0]}  {loan[0]} ", day(1))]
         rows += [("LOAN", loan[0]), ("BET", "plus"), ("LOAN", "plus minus"), ("BET", "minus minus plus"), ("", loan[1])]
         rows += [("LOAN", f"{self.common[0]} {self.common[2]}"), ("BET", "unsent " * 30), ("BET", self.common[3])]
         return [*rows, (None, loan[0]), ("BET", None), ("BET", ""), ("BET", " "), ("BET", "a\tb", day(20))]
 
     def chat_lines(self) -> list[tuple]:
-        noise = ["", "", "", " ", ",", "，", "[微笑]", "[OK]", "[ok]", "[无此]", "[微[色]笑]", "[", "*", "http://x.invalid", "😀"]
+        codes = ["[微笑]", "[OK]", "[ok]", "[无此]", "[微[色]笑]", "["]
+        noise = ["", "", "", " ", ",", "，", *codes, "*", "http://x.invalid", "😀"]
         lines = []
         for number in range(120):
             words = self.text()[1].split(" ")
             text = "".join(word[0] + self.random.choice(["", "", "", "*", "[色]"]) + word[1:] for word in words)
-            lines.append(f"u{number % 9}\tm{number % 100}\t{self.random.choice(noise)}{text}{self.random.choice(noise)}")
+            before, after = self.random.choice(noise), self.random.choice(noise)
+            lines.append(f"u{number % 9}\tm{number % 100}\t{before}{text}{after}")
         advert = self.flood.replace(" ", "")
-        lines += ["", "\t\t", "a\tb", "a\tb\t", "a\tb\tc\td", "a\tb\t ", "a\tb\tlatin only", lines[0], lines[1] + "\t\t"]
+        lines += ["", "\t\t", "a\tb", "a\tb\t", "a\tb\tc\td", "a\tb\t ", "a\tb\tlatin only"]
+        lines += [lines[0], lines[1] + "\t\t"]
         lines += [f"\t\t{advert}", f"a\nb\tm\t{advert}", f'"q\tnull\t\\{advert}\r', f"long\tm\t{'字' * 3000}{advert}"]
         return [(3 * number, day(DAYS[number % 3]), line) for number, line in enumerate(lines)]
 
@@ -148,6 +154,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     lexicon = [word for words in by_topic.values() for word in words[:10]] + world.uncovered[:4]
     obvious = [(topic, word) for topic, words in by_topic.items() for word in words[:3]]
     dictionary = world.common + [word for words in by_topic.values() for word in words[10:]]
+    dictionary += [world.common[1][:2], world.common[0] + world.common[2]]
     return {
         "messages": messages,
         "reviews": reviews,
@@ -157,5 +164,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "lexicon": [*lexicon, *ODD_WORDS, world.common[0], "orphan", "unsent", "unused", "two words", "a\tb", "", None],
         "obvious_words": [*obvious, ("BET", world.common[7]), ("BET", world.common[8][0]), (None, "x"), ("BET", "")],
         "online_types": [*TOPICS[:-1], "BET", "OFFLINE ", "UNUSED", "", None],
-        "segment_words": [*dictionary, world.common[1][:2], world.common[0] + world.common[2], "字", "55", "a b", "", None],
+        "segment_words": [*dictionary, "字", "55", "a b", "", None],
     }

@@ -112,7 +112,8 @@ def test_a_sample_favours_neither_repeated_nor_early_rows(spark, tmp_path):
     messages += [("quiet", str(number), "live") for number in range(200)]
 
     def sample(name: str, rows: list[tuple]):
-        return review_sample(spark, make_source(tmp_path / name, **SHOW_AND_COUPON | {"messages": rows}), per_stratum=100)
+        source = make_source(tmp_path / name, **SHOW_AND_COUPON | {"messages": rows})
+        return review_sample(spark, source, per_stratum=100)
 
     forwards = sample("forwards", messages)
     assert 35 <= forwards.where("uin = 'quiet'").count() <= 65

@@ -29,8 +29,8 @@ def promoted_texts(tables: Tables) -> list[tuple]:
     senders = Counter(words for _, words in {(uin, words) for uin, _, words in tables.suspicious})
     exemplars, rows = set(tables.online_exemplars), []
     for number in (1, 2, 3):
-        eligible = defaultdict(list)
-        for words in sorted(senders.keys() - {words for _, words in exemplars}, key=lambda text: (-senders[text], text)):
+        eligible, taken = defaultdict(list), {words for _, words in exemplars}
+        for words in sorted(senders.keys() - taken, key=lambda text: (-senders[text], text)):
             match = tables.best_match(words, exemplars)
             if match and not match.label.endswith("_NEG") and 0.5 <= round(match.sim, 6) < 0.8:
                 eligible[match.label].append((words, match.label, number, match.words, match.sim, senders[words]))

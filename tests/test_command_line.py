@@ -1,5 +1,6 @@
 """Running jobs from files to files. All chat text here is made up for the tests."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -124,6 +125,11 @@ def test_wrong_arguments_give_a_usage_message(capsys, arguments):
 
 
 def test_the_package_runs_as_a_program_and_lists_every_job():
-    root = Path(chatsieve.__file__).parents[1]
-    shown = subprocess.run([sys.executable, "-m", "chatsieve", "-h"], cwd=root, capture_output=True, text=True, check=True)
+    command, root = [sys.executable, "-m", "chatsieve", "--help"], Path(chatsieve.__file__).parents[1]
+    shown = subprocess.run(command, cwd=root, capture_output=True, text=True, check=True)
     assert set(all_jobs()) <= set(shown.stdout.split())
+
+
+def test_the_readme_lists_every_job():
+    readme = Path(chatsieve.__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    assert sorted(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == list(all_jobs())

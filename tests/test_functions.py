@@ -30,7 +30,8 @@ def random_texts(spark, pieces: list[str]):
 def test_cleaning_in_one_scan_equals_the_two_rules_in_turn_and_is_idempotent(spark):
     pieces = ["[", "]", "微笑", "微", "[色]", "[OK]", "OK", "䷿", "一", "龥", "龦", "7", "７", ", ", "😀\n"]
     codes = re.compile("|".join(re.escape(f"[{name}]") for name in EMOJI_NAMES))
-    for text, once, twice in random_texts(spark, pieces).select("text", cleaned("text"), cleaned(cleaned("text"))).collect():
+    texts = random_texts(spark, pieces)
+    for text, once, twice in texts.select("text", cleaned("text"), cleaned(cleaned("text"))).collect():
         assert once == twice == re.sub("[^0-9 ,一-龥]", "", codes.sub("", text))
 
 
@@ -39,7 +40,8 @@ def test_there_are_eighty_eight_emoji_names():
 
 
 def test_only_trailing_empty_fields_are_dropped(spark):
-    for text, fields in random_texts(spark, ["\t", "\t", "a", " ", "\n"]).select("text", tab_fields(F.col("text"))).collect():
+    texts = random_texts(spark, ["\t", "\t", "a", " ", "\n"])
+    for text, fields in texts.select("text", tab_fields(F.col("text"))).collect():
         assert fields == (text.rstrip("\t").split("\t") if text.strip("\t") else [])
 
 

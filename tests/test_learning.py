@@ -76,8 +76,8 @@ def test_held_out_verdicts_do_not_reach_the_calibration(spark, awkward, tmp_path
 def test_the_calibration_gives_a_probability_however_few_the_verdicts(spark, tmp_path, verdicts):
     messages = [("u", "old", "live show", None, day(1)), ("u", "new", "free lunch", None, day(9))]
     reviews = [(1, "u", "old", verdict, at(0)) for verdict in verdicts]
-    scored = match_calibration(spark, make_source(tmp_path, **SHOW_AND_COUPON | {"messages": messages}, reviews=reviews))
-    assert [0 <= row.probability <= 1 for row in scored.collect()] == [True, True]
+    source = make_source(tmp_path, **SHOW_AND_COUPON | {"messages": messages}, reviews=reviews)
+    assert [0 <= row.probability <= 1 for row in match_calibration(spark, source).collect()] == [True, True]
 
 
 def test_the_calibration_beats_the_base_rate_on_held_out_verdicts_and_reports_so(spark, data_dir, tmp_path):

@@ -16,7 +16,7 @@ from chatsieve.operators.skew import SaltedJoin
 from chatsieve.operators.word_list import MAX_INLINE_WORD_BYTES, MAX_INLINE_WORDS, WordList
 from chatsieve.session import settings
 from tests.samples import ODD_WORDS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 
 def table(spark, **columns):
@@ -90,12 +90,12 @@ def test_nearest_words_do_not_depend_on_the_blocks(spark):
     candidates = {f"c{n:02}{twin}": vector for n, vector in enumerate(random.normal(size=(20, 4))) for twin in "ab"}
     expected = []
     for word, ours in words.items():
-        sims = {name: ours @ theirs / np.linalg.norm(ours) / np.linalg.norm(theirs) for name, theirs in candidates.items()}
+        sims = {name: ours @ theirs / np.sqrt((ours @ ours) * (theirs @ theirs)) for name, theirs in candidates.items()}
         best = sorted(sims, key=lambda name: (-round(sims[name], 6), name))[:3]
         expected += [(word, rank, name, sims[name]) for rank, name in enumerate(best, 1)]
 
     left, right = (table(spark, word=list(side), vector=list(side.values())) for side in (words, candidates))
-    assert_same_rows(nearest_words(left, right, 3, block_rows=4), rows_of(expected))
+    assert_same_rows(nearest_words(left, right, 3, block_rows=4), expected)
 
 
 def test_steps_run_at_the_same_time_with_the_callers_properties(spark):

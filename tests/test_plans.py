@@ -73,7 +73,8 @@ def test_messages_are_counted_without_shuffling_their_text(data, plan_of):
 
 
 def test_a_top_k_is_cut_within_each_task_before_its_shuffle(spark, awkward, plan_of):
-    assert re.search(r"Exchange hashpartitioning\(label.*\n.*WindowGroupLimit .* Partial", plan_of(review_sample(spark, awkward)))
+    plan = plan_of(review_sample(spark, awkward))
+    assert re.search(r"Exchange hashpartitioning\(label.*\n.*WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -104,8 +104,9 @@ def test_loading_a_day_again_replaces_it_in_the_table_and_in_the_quarantine(spar
     load_chat_lines(spark, make_source(tmp_path / "first", chat_lines=first), output)
     load_chat_lines(spark, make_source(tmp_path / "again", chat_lines=[(9, day(4), "u\tm\tnew")]), output)
 
-    assert rows_of(VersionedTable(spark, f"{output}/chat").read().select("line_id", "text")) == [(3, "kept"), (9, "new")]
-    assert rows_of(VersionedTable(spark, f"{output}/quarantine").read()) == [(4, day(5), "a\tb\t", 2)]
+    chat, quarantine = (VersionedTable(spark, f"{output}/{name}").read() for name in ("chat", "quarantine"))
+    assert rows_of(chat.select("line_id", "text")) == [(3, "kept"), (9, "new")]
+    assert rows_of(quarantine) == [(4, day(5), "a\tb\t", 2)]
 
 
 def test_screening_carries_on_after_its_last_finished_stage(spark, awkward, tmp_path):

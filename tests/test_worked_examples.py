@@ -47,8 +47,8 @@ def chat(*lines: str) -> list[tuple]:
 
 
 def test_trailing_empty_fields_do_not_count(spark, tmp_path):
-    source = make_source(tmp_path, chat_lines=chat("a\tb\t", "a\tb\tc", "a\tb\tc\t\t", "a\t\tc d", "\t\t", "a\tb\tc\td"))
-    loaded = load_chat_lines(spark, source).orderBy("line_id").collect()
+    lines = chat("a\tb\t", "a\tb\tc", "a\tb\tc\t\t", "a\t\tc d", "\t\t", "a\tb\tc\td")
+    loaded = load_chat_lines(spark, make_source(tmp_path, chat_lines=lines)).orderBy("line_id").collect()
     assert [row.n_fields for row in loaded] == [2, 3, 3, 3, 0, 4]
     assert [row.text for row in loaded] == [None, "c", "c", "c d", None, None]
 
