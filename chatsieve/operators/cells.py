@@ -1,5 +1,7 @@
 """Approximate nearest exemplars: the exemplars lie in cells, and a message is compared within its nearest cells."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil, sqrt
 
 import numpy as np
@@ -42,43 +44,43 @@ def _probes_needed(messages: np.ndarray, exemplars: np.ndarray, centres: np.ndar
     return min(len(centres), max(k, needed))
 
 
-class CellSearch:
-    """Finds about `recall` of each message's `k` nearest exemplars, with exact cosines for those it finds."""
+def _drawn(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64(*key)).limit(n_rows)
 
-    def __init__(self, exemplars: SideTable, vectors: WordVectors, rows: DataFrame, k: int, recall: float):
-        """`exemplars` must not be empty. `rows` are the message rows to be searched, for measuring recall."""
-        self._exemplars, self._vectors, self._k = exemplars, vectors, min(k, exemplars.n_rows)
-        drawn = self._directions(exemplars.rows.orderBy(F.xxhash64("label", "exemplar_words")).limit(_EXEMPLARS_DRAWN))
-        trial = rows.select(*MESSAGE_KEY).orderBy(F.xxhash64(*MESSAGE_KEY)).limit(_MESSAGES_DRAWN).distinct()
-        self.centres = _place_cells(drawn, ceil(2 * sqrt(exemplars.n_rows)))
-        self.n_probes = _probes_needed(self._directions(vectors.embed(trial)), drawn, self.centres, self._k, recall)
 
-    def _directions(self, drawn: DataFrame) -> np.ndarray:
-        matrix = dense.as_matrix(drawn.select("vector").toArrow()["vector"], self._vectors.dimension)
-        return dense.unit_rows(matrix[matrix.any(axis=1)])
+def _directions(drawn: DataFrame, dimension: int) -> np.ndarray:
+    matrix = dense.as_matrix(drawn.select("vector").toArrow()["vector"], dimension)
+    return dense.unit_rows(matrix[matrix.any(axis=1)])
 
-    def nearest(self, messages: DataFrame) -> DataFrame:
-        """`exemplar_id`, `sim` and `match_rank` for each distinct message whose vector is not zero."""
-        small = self._exemplars.small and self._vectors.table.small
-        return self._search_in_tasks(messages) if small else self._search_by_join(messages)
 
-    def _search_in_tasks(self, messages: DataFrame) -> DataFrame:
-        table = self._exemplars.to_arrow("exemplar_id", "vector")
+@dataclass(frozen=True)
+class _Search:
+    """Compares each message with the exemplars of its `n_probes` nearest cells and keeps the best `k`."""
+
+    exemplars: SideTable
+    vectors: WordVectors
+    centres: np.ndarray
+    n_probes: int
+    k: int
+
+    def in_tasks(self, messages: DataFrame) -> DataFrame:
+        """With the cells broadcast: a batch of messages visits one cell after another, keeping its best so far."""
+        shared_words, centres, n_probes, k = self.vectors.shared, self.centres, self.n_probes, self.k
+        table = self.exemplars.to_arrow("exemplar_id", "vector")
         ids = table["exemplar_id"].to_numpy()
-        exemplars = dense.unit_rows(dense.as_matrix(table["vector"], self._vectors.dimension))
-        homes = (exemplars @ self.centres.T).argmax(axis=1)
-        cells = [(ids[homes == cell], exemplars[homes == cell]) for cell in range(len(self.centres))]
+        exemplars = dense.unit_rows(dense.as_matrix(table["vector"], self.vectors.dimension))
+        homes = (exemplars @ centres.T).argmax(axis=1)
+        cells = [(ids[homes == cell], exemplars[homes == cell]) for cell in range(len(centres))]
         shared_cells = messages.sparkSession.sparkContext.broadcast(cells)
-        shared_words, centres, n_probes, k = self._vectors.shared, self.centres, self.n_probes, self._k
 
         @F.arrow_udf("ARRAY<STRUCT<sim: DOUBLE, exemplar_id: BIGINT>>")
         def search(words: pa.Array) -> pa.Array:
             sums, _ = dense.token_sums(words, *shared_words.value)
             texts = dense.unit_rows(sums[sums.any(axis=1)])
-            probed = np.zeros((len(centres), len(texts)), bool)
-            np.put_along_axis(probed.T, dense.best_columns(texts @ centres.T, n_probes), True, axis=1)
+            visits = np.zeros((len(centres), len(texts)), bool)
+            np.put_along_axis(visits.T, dense.best_columns(texts @ centres.T, n_probes), True, axis=1)
             best_sims, best_ids = np.full((len(texts), k), -np.inf), np.zeros((len(texts), k), np.int64)
-            for visitors, (member_ids, members) in zip(map(np.flatnonzero, probed), shared_cells.value):
+            for visitors, (member_ids, members) in zip(map(np.flatnonzero, visits), shared_cells.value, strict=True):
                 sims = np.hstack([best_sims[visitors], texts[visitors] @ members.T])
                 found = np.hstack([best_ids[visitors], np.tile(member_ids, (len(visitors), 1))])
                 kept = dense.best_columns(sims, k)
@@ -87,10 +89,11 @@ class CellSearch:
             fields = [best_sims.ravel().clip(-1, 1), best_ids.ravel()]
             return dense.as_lists(pa.StructArray.from_arrays(fields, ["sim", "exemplar_id"]), k * sums.any(axis=1))
 
-        found = messages.select("*", F.posexplode(F.sort_array(search("words"), asc=False)).alias("at", "found"))
-        return found.selectExpr(*MESSAGE_KEY, "found.exemplar_id", "found.sim", "at + 1 AS match_rank")
+        best_first = F.posexplode(F.sort_array(search("words"), asc=False)).alias("position", "found")
+        return messages.select("*", best_first).selectExpr(*MESSAGE_KEY, "found.*", "position + 1 AS match_rank")
 
-    def _search_by_join(self, messages: DataFrame) -> DataFrame:
+    def by_join(self, messages: DataFrame) -> DataFrame:
+        """With only the centres broadcast: messages and exemplars are joined on their cell."""
         centres = self.centres
 
         def in_nearest_cells(rows: DataFrame, n_cells: int) -> DataFrame:
@@ -101,8 +104,24 @@ class CellSearch:
 
             return rows.withColumn("cell", F.explode(cells("vector")))
 
-        members = in_nearest_cells(self._exemplars.rows, 1).selectExpr("cell", "exemplar_id", "vector AS member")
-        visitors = in_nearest_cells(self._vectors.embed(messages).where(is_nonzero()), self.n_probes)
+        members = in_nearest_cells(self.exemplars.rows, 1).selectExpr("cell", "exemplar_id", "vector AS member")
+        visitors = in_nearest_cells(self.vectors.embed(messages).where(is_nonzero()), self.n_probes)
         pairs = SaltedJoin(visitors, ["cell"]).join(members)
         scored = pairs.select(*MESSAGE_KEY, "exemplar_id", cosine("vector", "member").alias("sim"))
-        return top_rows(scored, self._k, MESSAGE_KEY, [F.desc("sim"), "exemplar_id"], "match_rank")
+        return top_rows(scored, self.k, MESSAGE_KEY, [F.desc("sim"), "exemplar_id"], "match_rank")
+
+
+def nearest_exemplars(
+    messages: DataFrame, exemplars: SideTable, vectors: WordVectors, k: int, recall: float
+) -> DataFrame:
+    """`exemplar_id`, exact `sim` and `match_rank` of `k` near exemplars for each message whose vector is not zero.
+
+    About `recall` of them are among the true `k` nearest. The messages must be distinct, and there must
+    be at least one exemplar.
+    """
+    k, dimension = min(k, exemplars.n_rows), vectors.dimension
+    some_exemplars = _directions(_drawn(exemplars.rows, ["label", "exemplar_words"], _EXEMPLARS_DRAWN), dimension)
+    some_messages = _directions(vectors.embed(_drawn(messages, MESSAGE_KEY, _MESSAGES_DRAWN)), dimension)
+    centres = _place_cells(some_exemplars, ceil(2 * sqrt(exemplars.n_rows)))
+    search = _Search(exemplars, vectors, centres, _probes_needed(some_messages, some_exemplars, centres, k, recall), k)
+    return search.in_tasks(messages) if exemplars.small and vectors.table.small else search.by_join(messages)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.text import tokens
 from chatsieve.jobs import job
-from chatsieve.operators.cells import CellSearch
+from chatsieve.operators.cells import nearest_exemplars
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus, distinct_messages
 from chatsieve.operators.ranking import N_SLOTS
@@ -17,7 +17,7 @@ from chatsieve.plans.vector.embeddings import training_texts
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_tsv
 from chatsieve.sources.schemas import MESSAGE_KEY, no_rows
-from chatsieve.sources.workspace import new_output_folder
+from chatsieve.sources.workspace import checkpoint, new_output_folder
 
 _NEAREST_SCHEMA = (
     "uin STRING, msgid STRING, words STRING, label STRING, exemplar_words STRING, sim DOUBLE, match_rank INT"
@@ -104,6 +104,6 @@ def approx_vector_top3(
     exemplars = embedded_exemplars(data.exemplars, vectors)
     if not exemplars.n_rows:
         return no_rows(spark, _NEAREST_SCHEMA)
-    found = CellSearch(exemplars, vectors, data.messages, N_SLOTS, recall).nearest(distinct_messages(data.messages))
+    found = nearest_exemplars(checkpoint(distinct_messages(data.messages)), exemplars, vectors, N_SLOTS, recall)
     named = exemplars.join_onto(found, "exemplar_id")
     return named.select(*MESSAGE_KEY, "label", "exemplar_words", "sim", "match_rank")

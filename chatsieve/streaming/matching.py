@@ -30,6 +30,11 @@ def _fixed(spark: SparkSession, folder: str, prepare: Callable[[], SideTable]) -
     return SideTable.of(stored_once(spark, folder, lambda: prepare().rows))
 
 
+def _with_history(data: Inputs, history: str) -> Inputs:
+    """The inputs from which a first start takes its word counts."""
+    return Inputs(data.spark, {"messages": history, "exemplars": data.raw("exemplars")}) if history else data
+
+
 def _new_messages(data: Inputs, words: WordList, files_per_batch: int) -> DataFrame:
     """The stream of messages that hold a listed word, each at its first delivery only."""
     rows = well_formed(data.stream("messages", files_per_batch))
@@ -42,20 +47,22 @@ def stream_lexical_top3(
     source: Source,
     output: str | None = None,
     *,
+    history: str = "",
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int = 0,
 ) -> DataFrame:
     """Give each arriving message that holds a lexicon word the columns of `lexical_top3`, once.
 
-    The first start stores the word lists, the `exemplars` and the `weights`, from the messages that are
-    there by then, under `output`. Results are appended to the Parquet table `matches`.
+    The first start stores the word lists, the `exemplars` and the `weights` under `output`. The weights
+    come from the messages at the path `history`, or else from those that have arrived by then. Results
+    are appended to the Parquet table `matches`.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
     lexicon = WordList(stored_once(spark, f"{folder}/lexicon", lambda: data.lexicon))
 
     def weigh() -> SideTable:
-        return word_weights(counted_once(data.messages), data.exemplars, lexicon)
+        return word_weights(counted_once(_with_history(data, history).messages), data.exemplars, lexicon)
 
     weights, exemplars, obvious = side_by_side(
         spark,
@@ -79,6 +86,7 @@ def stream_vector_match(
     source: Source,
     output: str | None = None,
     *,
+    history: str = "",
     threshold: float = VECTOR_THRESHOLD,
     cap: int = FREQUENCY_CAP,
     dimension: int = PRETRAINED_DIMENSION,
@@ -87,9 +95,9 @@ def stream_vector_match(
 ) -> DataFrame:
     """Raise one alert for each arriving message whose best match by cosine is close and abusive.
 
-    The first start stores the `vocabulary`, from the messages that are there by then, and the embedded
-    `exemplars` under `output`, so the word vectors must stay the same for as long as the stream runs.
-    Alerts are appended to the Parquet table `alerts`.
+    The first start stores the `vocabulary` and the embedded `exemplars` under `output`, so the word vectors
+    must stay the same for as long as the stream runs. The vocabulary comes from the messages at the path
+    `history`, or else from those that have arrived by then. Alerts are appended to the Parquet table `alerts`.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
@@ -99,7 +107,8 @@ def stream_vector_match(
         return _fixed(spark, f"{folder}/exemplars", lambda: embedded_exemplars(data.exemplars, vectors)), vectors
 
     def choose_vocabulary() -> WordList:
-        return WordList(stored_once(spark, f"{folder}/vocabulary", lambda: capped_words(data, cap)))
+        words = stored_once(spark, f"{folder}/vocabulary", lambda: capped_words(_with_history(data, history), cap))
+        return WordList(words)
 
     embedded, vocabulary = side_by_side(spark, embed_exemplars, choose_vocabulary)
     index = VectorIndex(*embedded, vocabulary)

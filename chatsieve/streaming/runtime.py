@@ -16,6 +16,8 @@ from chatsieve.sources.versioned import Changes, VersionedTable
 
 FILES_PER_BATCH = 1_000
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 # A row may come again however late, so the keys seen are never dropped. That belongs on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,6 +51,21 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every
         query.stop()
 
 
+def _for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """`foreachBatch`, with adaptive execution as the session has it.
+
+    A stream turns that off to protect the partitioning of its state. What is done with a batch is
+    ordinary batch work, which needs it to merge small partitions and to split skewed ones.
+    """
+    adaptive = {_ADAPTIVE_SETTING: rows.sparkSession.conf.get(_ADAPTIVE_SETTING)}
+
+    def process_adaptively(batch: DataFrame, number: int) -> None:
+        with settings(batch.sparkSession, adaptive):
+            process(batch, number)
+
+    return rows.writeStream.foreachBatch(process_adaptively)
+
+
 def _skip(batch: DataFrame) -> None:
     """Read a batch that is stored already, because the stream only records its state as the rows are read."""
     batch.write.format("noop").mode("append").save()
@@ -77,7 +94,7 @@ def appending(folder: str, rows: DataFrame, transform: Callable[[DataFrame], Dat
         else:
             stored_once(batch.sparkSession, batch_folder(folder, number), lambda: transform(batch))
 
-    return rows.writeStream.foreachBatch(append)
+    return _for_each_batch(rows, append)
 
 
 def updating(table: VersionedTable, rows: DataFrame, update: Callable[[DataFrame, int], Changes]) -> DataStreamWriter:
@@ -92,4 +109,4 @@ def updating(table: VersionedTable, rows: DataFrame, update: Callable[[DataFrame
         else:
             table.publish(update(batch, number), batch=number)
 
-    return rows.writeStream.foreachBatch(apply)
+    return _for_each_batch(rows, apply)

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
+        # Some tests lose shuffle output on purpose, more often than a stage would be retried by default.
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         # Far from UTC and off the whole hour, so that a job which leans on the session's zone fails.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

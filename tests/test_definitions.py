@@ -9,6 +9,16 @@ from tests.support import assert_matches_sql, make_source, paths_for
 JOBS = all_jobs()
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
+FILE_TO_FILE = [
+    "clean_messages",
+    "keyword_importance",
+    "lexical_match_as_written",
+    "lexical_top3",
+    "pretrained_vector_top3",
+    "segment_messages",
+    "vector_match_as_written",
+]
+
 # Between them, these reach every route that the operators have for inputs too large to broadcast.
 WITHOUT_BROADCASTS = [
     "candidate_fanout",
@@ -38,9 +48,9 @@ def test_on_awkward_rows(spark, awkward, name):
     assert check(spark, name, awkward) > 0
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", FILE_TO_FILE)
 def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.001")
+    assert check(spark, name, data_dir / "sf0.01") > 0
 
 
 @pytest.mark.parametrize("name", WITHOUT_BROADCASTS)

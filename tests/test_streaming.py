@@ -101,6 +101,14 @@ def test_a_late_row_can_withdraw_an_alert_and_another_raise_it_again(spark, list
     assert rows_of(feed.deliver([sent("d", 0)]).run()) == [("u", at(2 * HOUR), "b", 4)]
 
 
+def test_a_stream_of_text_files_is_scored_under_the_weights_of_a_history(spark, lists, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "first.tsv").write_text("u\tm\tfree coupon today\ntwo\tfields\n")
+    source = paths_for(stream_lexical_top3, lists, messages=str(tmp_path / "inbox"))
+    (row,) = stream_lexical_top3(spark, source, history=f"{lists}/messages.parquet").collect()
+    assert (row.label_1, row.sim_1) == ("SPAM", pytest.approx(0.268195, abs=1e-6))
+
+
 def test_a_restart_scores_with_what_the_first_start_stored(spark, lists, tmp_path):
     feed = Feed(spark, stream_lexical_top3, lists, tmp_path)
     feed.deliver(SHOW_AND_COUPON["messages"]).run()
