@@ -2,6 +2,7 @@
 
 from math import ceil
 
+import numpy as np
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from chatsieve.operators.frequencies import corpus_frequencies
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.schemas import no_rows
-from chatsieve.sources.workspace import checkpoint
+from chatsieve.sources.workspace import checkpoint, measured_checkpoint
 
 # The skip-gram settings.
 LEARNED_DIMENSION = 300
@@ -43,12 +44,16 @@ def learn_word_vectors(
     """
     texts = checkpoint(texts.select("words"))
     counts = corpus_frequencies(texts).withColumnRenamed("corpus_tf", "n_occurrences")
-    counts = checkpoint(counts.where(F.col("n_occurrences") >= MIN_OCCURRENCES))
-    n_words, n_tokens, commonest = counts.select(F.count("*"), F.sum("n_occurrences"), F.max("n_occurrences")).first()
-    cutoff = MIN_OCCURRENCES if n_words <= max_model_words else _cutoff_for(counts, max_model_words)
+    counts, totals = measured_checkpoint(
+        counts.where(F.col("n_occurrences") >= MIN_OCCURRENCES),
+        n_words="count(*)",
+        n_tokens="sum(n_occurrences)",
+        commonest="max(n_occurrences)",
+    )
+    cutoff = MIN_OCCURRENCES if totals["n_words"] <= max_model_words else _cutoff_for(counts, max_model_words)
 
     vectors = no_rows(texts.sparkSession, "word STRING, vector ARRAY<DOUBLE>")
-    if n_words and commonest >= cutoff:
+    if totals["n_words"] and totals["commonest"] >= cutoff:
         n_cores = texts.sparkSession.sparkContext.defaultParallelism
         model = Word2Vec(
             inputCol="tokens",
@@ -57,7 +62,7 @@ def learn_word_vectors(
             stepSize=LEARNING_RATE,
             minCount=cutoff,
             maxIter=passes,
-            numPartitions=min(n_cores, ceil(n_tokens / _MIN_TOKENS_PER_TASK)),
+            numPartitions=min(n_cores, ceil(totals["n_tokens"] / _MIN_TOKENS_PER_TASK)),
             seed=seed,
         ).fit(texts.select(tokens().alias("tokens")))
         vectors = checkpoint(model.getVectors()).withColumn("vector", vector_to_array(F.col("vector")))
@@ -68,9 +73,10 @@ def learn_word_vectors(
 
 
 def _cutoff_for(counts: DataFrame, n_words: int) -> int:
-    """The lowest count that at most this many words reach."""
-    one_too_many = counts.orderBy(F.desc("n_occurrences")).limit(n_words + 1)
-    return one_too_many.select(F.min("n_occurrences")).first()[0] + 1
+    """The lowest count that at most `n_words` words reach, given that there are more words than that."""
+    highest = counts.groupBy("n_occurrences").count().orderBy(F.desc("n_occurrences")).limit(n_words + 1).toArrow()
+    too_many = np.cumsum(highest["count"]) > n_words
+    return highest["n_occurrences"][too_many.argmax()].as_py() + 1
 
 
 def _placed_by_context(rare: DataFrame, texts: DataFrame, known: WordVectors) -> DataFrame:

@@ -18,6 +18,7 @@ from chatsieve.operators.exemplars import distinct_exemplars, numbered
 from chatsieve.operators.frequencies import exemplar_word_frequencies
 from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, ranked, reaching, slot_columns
 from chatsieve.operators.side_table import SideTable
+from chatsieve.operators.skip_gram import learn_word_vectors
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.inputs import Inputs
@@ -123,3 +124,18 @@ def pretrained_index(data: Inputs, dimension: int, cap: int) -> VectorIndex:
 
     embedded, vocabulary = side_by_side(data.spark, embed_exemplars, lambda: WordList(capped_words(data, cap)))
     return VectorIndex(*embedded, vocabulary)
+
+
+def training_texts(data: Inputs, vocabulary: WordList) -> DataFrame:
+    """Every message and exemplar row that can take part in the vector match, repeats included."""
+    return vocabulary.holding(data.messages.select("words").union(data.exemplars.select("words")))
+
+
+def learned_match(data: Inputs, vocabulary: WordList, dimension: int, seed: int) -> tuple[Corpus, VectorIndex]:
+    """The messages that hold a vocabulary word, and the exemplars under vectors learned from the `training_texts`."""
+
+    def learn() -> VectorIndex:
+        vectors = WordVectors(learn_word_vectors(training_texts(data, vocabulary), dimension, seed=seed), dimension)
+        return VectorIndex(embedded_exemplars(data.exemplars, vectors), vectors, vocabulary)
+
+    return side_by_side(data.spark, lambda: Corpus(data.messages, vocabulary), learn)

@@ -5,6 +5,7 @@ corpus AS (
     FROM segmented_lines
     WHERE NOT regexp_matches(uin || msgid, '[\r\n]')
 ),
+batches AS (SELECT 0 AS batch, count(*) AS n_rows FROM corpus),
 $overlap_scores,
 $top_three
 SELECT * EXCLUDE (batch) FROM top_three

@@ -31,7 +31,8 @@ def rematch_new_exemplars(spark: SparkSession, source: Source, output: str | Non
     """Update a versioned table of best matches with the latest batch of exemplars, and return the messages it won.
 
     The batch is the exemplars whose rows all have the greatest `added_on`. If `output` holds no table
-    yet, it is first filled with the best matches among the earlier exemplars.
+    yet, it is first filled with the best matches among the earlier exemplars. Run the job after every
+    batch and over the same past messages: a stored match keeps the score that it was given.
     """
     data = Inputs(spark, source)
     table = VersionedTable(spark, output_folder(spark, output), BEST_MATCH_SCHEMA)

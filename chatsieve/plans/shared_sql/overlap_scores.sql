@@ -1,8 +1,7 @@
--- Word weights for each batch of `corpus`, and the scores of its texts and of the exemplars' own.
+-- Word weights for each of the `batches` of `corpus`, and the scores of its texts and of the exemplars' own.
 lexicon_tf AS (
     SELECT word, count(*) AS exemplar_tf FROM exemplar_occurrences SEMI JOIN lexicon_words USING (word) GROUP BY word
 ),
-batches AS (SELECT batch, count(*) AS n_rows FROM corpus GROUP BY batch),
 raw_weights AS (
     SELECT batch, word, exemplar_tf, corpus_tf,
            0.6 + 0.4 * (exemplar_tf / (SELECT max(exemplar_tf) FROM lexicon_tf))

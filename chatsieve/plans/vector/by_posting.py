@@ -8,7 +8,15 @@ from chatsieve.functions.text import each_word, equal_pairs, tokens
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.ranking import N_SLOTS, matches_in_order, repeated
-from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, pretrained_index, vector_slots
+from chatsieve.operators.skip_gram import LEARNED_DIMENSION
+from chatsieve.operators.vector import (
+    FREQUENCY_CAP,
+    VectorIndex,
+    capped_words,
+    learned_match,
+    pretrained_index,
+    vector_slots,
+)
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION
 from chatsieve.sources.inputs import Inputs, Source
@@ -47,6 +55,17 @@ def _match_in_slot(slot: int) -> Column:
     return F.get("matches", position.cast("int"))
 
 
+def _slots_by_posting(corpus: Corpus, index: VectorIndex) -> DataFrame:
+    texts = index.vocabulary.find(corpus.texts(), "index_words")
+    messages = corpus.attach(_real_entries(texts, index).join(_blank_entries(texts, index), "text_id"), "left")
+    return vector_slots(messages.withColumn("matches", F.array(*map(_match_in_slot, range(N_SLOTS)))))
+
+
+def _whole_texts(data: Inputs, words: DataFrame) -> WordList:
+    """Those of the words that are an exemplar all by themselves."""
+    return WordList(words.intersect(data.exemplars.select("words")))
+
+
 @job("messages", "exemplars", "pretrained_vectors")
 def vector_match_as_written(
     spark: SparkSession,
@@ -65,11 +84,23 @@ def vector_match_as_written(
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
     by_all_words = pretrained_index(data, dimension, cap)
-    whole_texts = WordList(by_all_words.vocabulary.listed(data.exemplars.selectExpr("words AS word")))
-    index = VectorIndex(by_all_words.exemplars, by_all_words.vectors, whole_texts)
-    corpus = Corpus(data.messages, whole_texts)
+    vocabulary = _whole_texts(data, by_all_words.vocabulary.rows)
+    index = VectorIndex(by_all_words.exemplars, by_all_words.vectors, vocabulary)
+    return write_tsv(_slots_by_posting(Corpus(data.messages, vocabulary), index), folder)
 
-    texts = whole_texts.find(corpus.texts(), "index_words")
-    messages = corpus.attach(_real_entries(texts, index).join(_blank_entries(texts, index), "text_id"), "left")
-    slots = messages.withColumn("matches", F.array(*map(_match_in_slot, range(N_SLOTS))))
-    return write_tsv(vector_slots(slots), folder)
+
+@job("messages", "exemplars")
+def vector_top3_as_written(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    cap: int = FREQUENCY_CAP,
+    dimension: int = LEARNED_DIMENSION,
+    seed: int = 0,
+) -> DataFrame:
+    """`vector_match_as_written` with vectors learned from the rows that hold one of its index words."""
+    folder = new_output_folder(spark, output)
+    data = Inputs(spark, source)
+    corpus, index = learned_match(data, _whole_texts(data, capped_words(data, cap)), dimension, seed)
+    return write_tsv(_slots_by_posting(corpus, index), folder)

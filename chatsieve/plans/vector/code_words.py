@@ -44,7 +44,9 @@ def word_meaning_shift(
     spark: SparkSession,
     source: Source,
     *,
+    min_sim: float = 0.6,
     min_shift: float = 0.25,
+    reliable_from: int = 10,
     dimension: int = 32,
     passes: int = 5,
     seed: int = 0,
@@ -55,7 +57,8 @@ def word_meaning_shift(
     Word vectors are trained on each day's distinct texts together with the exemplars. Each day has a
     space of its own, so days are compared by one number that needs no alignment: a word's cosine `sim`
     to its nearest obvious word. A word that no exemplar or list holds is reported on a day when that
-    exceeds `sim_before`, its mean on the earlier days, by `min_shift`.
+    reaches `min_sim` and exceeds `sim_before`, its mean on the earlier days, by `min_shift`. The vector of
+    a rare word moves by chance, so a row is `reliable` only with `reliable_from` occurrences on its day.
     """
     data = Inputs(spark, source)
     obvious, exemplar_words, days = side_by_side(
@@ -74,7 +77,10 @@ def word_meaning_shift(
         reduce(DataFrame.union, map_ahead(spark, closeness_on, days, days_at_once), no_rows(spark, _CLOSENESS_SCHEMA))
         .withColumn("sim_before", F.avg("sim").over(earlier_days))
         .withColumn("shift", F.col("sim") - F.col("sim_before"))
-        .where(F.col("shift") >= min_shift)
+        .where((F.col("sim") >= min_sim) & (F.col("shift") >= min_shift))
+        .withColumn("reliable", F.col("n_occurrences") >= reliable_from)
     )
     labelled = obvious.labels.select(F.col("word").alias("obvious_word"), "label").join_onto(drifting, "obvious_word")
-    return labelled.select("log_day", "word", "n_occurrences", "obvious_word", "label", "sim_before", "sim", "shift")
+    return labelled.select(
+        "log_day", "word", "n_occurrences", "obvious_word", "label", "sim_before", "sim", "shift", "reliable"
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import distinct_messages
 from chatsieve.operators.skip_gram import LEARNED_DIMENSION, MAX_MODEL_WORDS, learn_word_vectors
-from chatsieve.operators.vector import FREQUENCY_CAP, capped_words
+from chatsieve.operators.vector import FREQUENCY_CAP, capped_words, training_texts
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
@@ -13,11 +13,6 @@ from chatsieve.sources.outputs import write_table
 from chatsieve.sources.workspace import new_output_folder
 
 
-def training_texts(data: Inputs, vocabulary: WordList) -> DataFrame:
-    """Every message and exemplar row that can take part in the vector match, repeats included."""
-    return vocabulary.holding(data.messages.select("words").union(data.exemplars.select("words")))
-
-
 @job("messages", "exemplars")
 def train_word_vectors(
     spark: SparkSession,

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from chatsieve.functions.text import tokens
 from chatsieve.jobs import job
 from chatsieve.operators.cells import nearest_exemplars
-from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus, distinct_messages
 from chatsieve.operators.ranking import N_SLOTS
-from chatsieve.operators.skip_gram import LEARNED_DIMENSION, learn_word_vectors
-from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, capped_words, embedded_exemplars, pretrained_index
+from chatsieve.operators.skip_gram import LEARNED_DIMENSION
+from chatsieve.operators.vector import FREQUENCY_CAP, capped_words, embedded_exemplars, learned_match, pretrained_index
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
-from chatsieve.plans.vector.embeddings import training_texts
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_tsv
 from chatsieve.sources.schemas import MESSAGE_KEY, no_rows
@@ -41,13 +39,7 @@ def vector_top3(
     """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    vocabulary = WordList(capped_words(data, cap))
-
-    def learn() -> VectorIndex:
-        vectors = WordVectors(learn_word_vectors(training_texts(data, vocabulary), dimension, seed=seed), dimension)
-        return VectorIndex(embedded_exemplars(data.exemplars, vectors), vectors, vocabulary)
-
-    index, corpus = side_by_side(spark, learn, lambda: Corpus(data.messages, vocabulary))
+    corpus, index = learned_match(data, WordList(capped_words(data, cap)), dimension, seed)
     return write_tsv(index.top_three(corpus), folder)
 
 

@@ -72,7 +72,7 @@ def lines_in(folder: Path) -> list[str]:
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as database:
-        database.execute("SET TimeZone = 'UTC'")
+        database.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
         for name in TABLE_SCHEMAS:
             database.read_parquet(table_path(folder, name)).create_view(name)
         return database.sql(sql).to_arrow_table()

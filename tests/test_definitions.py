@@ -4,6 +4,7 @@ import pytest
 
 from chatsieve.definitions import sql_definition
 from chatsieve.jobs import all_jobs
+from tests.samples import awkward_tables
 from tests.support import assert_matches_sql, make_source, paths_for
 
 JOBS = all_jobs()
@@ -65,6 +66,10 @@ def test_with_salted_joins(spark, awkward, name):
     check(spark, name, awkward)
 
 
+def test_offline_exemplars_are_matched_even_without_messages(spark, tmp_path):
+    assert check(spark, "lexical_top3", make_source(tmp_path, **awkward_tables() | {"messages": []})) > 0
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, tmp_path, name):
     folder = make_source(tmp_path)

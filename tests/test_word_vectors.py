@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pytest
 
 from chatsieve.operators.skip_gram import learn_word_vectors
-from chatsieve.plans.vector import matching
+from chatsieve.plans.vector.by_posting import vector_top3_as_written
 from chatsieve.plans.vector.code_words import word_meaning_shift
 from chatsieve.plans.vector.embeddings import train_word_vectors
+from chatsieve.plans.vector.matching import pretrained_vector_top3, vector_top3
 from tests.brute_force import Tables, direction, tokens
 from tests.samples import SHOW_AND_COUPON
 from tests.support import assert_same_rows, day, make_source, paths_for
@@ -38,6 +40,24 @@ def top_three(tables: Tables, vectors: dict[str, np.ndarray]) -> list[tuple]:
     return rows
 
 
+def top_postings(tables: Tables, vectors: dict[str, np.ndarray]) -> list[tuple]:
+    def best_three(found: list[tuple]) -> list[tuple]:
+        return sorted(found, key=lambda entry: (-round(entry[0], 6), entry[2] == "", *entry[1:]))[:3]
+
+    vocabulary, entries = tables.vocabulary() & {words for _, words in tables.exemplars}, defaultdict(list)
+    for row in tables.rows:
+        ours = direction(row[2], vectors)
+        for word in filter(vocabulary.__contains__, tokens(row[2])):
+            real = [
+                (float(ours @ theirs), label, words)
+                for label, words in tables.exemplars
+                for _ in range(tokens(words).count(word))
+                if ours is not None and (theirs := direction(words, vectors)) is not None
+            ]
+            entries[row[:3]] += (best_three(real) + [(0.0, "", "")] * 3)[:3]
+    return [sum((entry[:2] for entry in best_three(found)), message) for message, found in entries.items()]
+
+
 def check_trained_words(learned, tables: Tables, dimension: int) -> None:
     vocabulary = tables.vocabulary()
     texts = [tokens(row[2]) for row in tables.rows] + [tokens(words) for _, words in tables.exemplars]
@@ -54,8 +74,8 @@ def test_stored_vectors_cover_the_frequent_words_and_serve_a_later_match(spark,
     learned = train_word_vectors(spark, awkward, stored)
     check_trained_words(learned, tables, 300)
 
-    source = paths_for(matching.pretrained_vector_top3, awkward, pretrained_vectors=stored)
-    matched = matching.pretrained_vector_top3(spark, source, dimension=300)
+    source = paths_for(pretrained_vector_top3, awkward, pretrained_vectors=stored)
+    matched = pretrained_vector_top3(spark, source, dimension=300)
     assert_same_rows(matched, top_three(tables, as_vectors(learned)))
 
 
@@ -75,23 +95,24 @@ def test_words_of_one_label_end_up_near_each_other(spark, data_dir):
     assert np.mean([labels[word] == labels[words[other]] for word, other in zip(words, nearest, strict=True)]) >= 0.2
 
 
-def test_the_match_ranks_by_the_vectors_that_it_learned(spark, awkward, monkeypatch):
+@pytest.mark.parametrize(("job", "brute_force"), [(vector_top3, top_three), (vector_top3_as_written, top_postings)])
+def test_the_match_ranks_by_the_vectors_that_it_learned(spark, awkward, monkeypatch, job, brute_force):
     learned = []
 
     def learn_and_keep(*arguments, **options):
         learned.append(learn_word_vectors(*arguments, **options))
         return learned[0]
 
-    monkeypatch.setattr(matching, "learn_word_vectors", learn_and_keep)
-    assert_same_rows(matching.vector_top3(spark, awkward), top_three(Tables(awkward), as_vectors(learned[0])))
+    monkeypatch.setattr("chatsieve.operators.vector.learn_word_vectors", learn_and_keep)
+    assert_same_rows(job(spark, awkward), brute_force(Tables(awkward), as_vectors(learned[0])))
 
 
 def test_without_a_frequent_word_every_slot_is_spare(spark, tmp_path):
     source = make_source(tmp_path, **SHOW_AND_COUPON | {"messages": [("u", "m", "cam test"), ("u", "n", "other")]})
-    assert_same_rows(matching.vector_top3(spark, source), [("u", "m", "cam test", 0.0, "", 0.0, "", 0.0, "")])
+    assert_same_rows(vector_top3(spark, source), [("u", "m", "cam test", 0.0, "", 0.0, "", 0.0, "")])
 
 
-def test_a_word_that_moves_into_adverts_is_the_one_that_drifts_most(spark, tmp_path):
+def test_a_word_that_moves_into_adverts_is_the_only_one_that_drifts(spark, tmp_path):
     random = Random(0)
     topics = {topic: [f"{topic}{number}" for number in range(8)] for topic in ("food", "sport", "work", "loan")}
     messages = []
@@ -101,5 +122,5 @@ def test_a_word_that_moves_into_adverts_is_the_one_that_drifts_most(spark, tmp_p
             messages += [("u", "m", " ".join(random.sample(words, 6)), None, day(on)) for _ in range(150)]
     source = make_source(tmp_path, messages=messages, obvious_words=[("LOAN", "loan0")])
 
-    found = word_meaning_shift(spark, source).orderBy("shift", ascending=False).first()
-    assert (found.log_day, found.word, found.obvious_word, found.label) == (day(6), "tea", "loan0", "LOAN")
+    found = word_meaning_shift(spark, source).select("log_day", "word", "obvious_word", "label", "reliable")
+    assert_same_rows(found, [(day(6), "tea", "loan0", "LOAN", True)])
