@@ -88,9 +88,10 @@ class LexicalIndex:
     def scores(self, texts: DataFrame) -> DataFrame:
         """`n_shared`, `overlap` and `sim` for each `text_id` and candidate, with the exemplar's columns."""
         # Every token weighs 1, and the known words add what they weigh above that.
-        text_weight = F.expr("max(n_words) + sum(unit_weight - 1) AS text_weight")
+        text_weight = F.expr("max(n_words) + sum(unit_weight - 1)").alias("text_weight")
         found = find_candidates(texts, self._postings, F.collect_list(_word_id()).alias("word_ids"), text_weight)
-        pairs = found.selectExpr("text_id", "word_ids", "text_weight", "explode(candidates) AS exemplar_id")
+        pairs = found.select("text_id", "word_ids", "text_weight", F.explode("candidates").alias("exemplar_id"))
+
         shared_weight = "aggregate(shared, 0D, (total, word_id) -> total + word_weights[word_id]) AS shared_weight"
         overlap = "least(1D, shared_weight / (text_weight + exemplar_weight - shared_weight)) AS overlap"
         return (
@@ -101,14 +102,15 @@ class LexicalIndex:
             .withColumn("sim", overlap_similarity(F.col("overlap"), F.col("n_shared")))
         )
 
-    def pairs(self, texts: DataFrame, min_sim: float = 0.0) -> DataFrame:
-        """The `scores` that reach `min_sim`, with `match_rank`. Lower ones would rank last, and are not sorted."""
+    def pairs(self, texts: DataFrame, min_sim: float = 0.0, best: int | None = None) -> DataFrame:
+        """The `scores` that reach `min_sim`, with `match_rank`; with `best`, only that many of each text."""
         scores = self.scores(texts)
-        return rank_by_overlap(reaching(scores, min_sim) if min_sim else scores)
+        in_order = rank_by_overlap(reaching(scores, min_sim) if min_sim else scores)
+        return leaders(in_order, best) if best else in_order
 
     def best(self, texts: DataFrame, min_sim: float = 0.0) -> DataFrame:
         """`text_id` and `BEST_MATCH` of each text whose best match reaches `min_sim`."""
-        return leaders(self.pairs(texts, min_sim), 1).select("text_id", *BEST_MATCH)
+        return self.pairs(texts, min_sim, best=1).select("text_id", *BEST_MATCH)
 
     def flagged(self, texts: DataFrame, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
         """The best matches that are strong and not a harmless look-alike."""

@@ -30,7 +30,7 @@ def ranked(pairs: DataFrame, *tie_breaks: Column) -> DataFrame:
     return pairs.withColumn("match_rank", F.row_number().over(order))
 
 
-def leaders(ranked_pairs: DataFrame, k: int = N_SLOTS) -> DataFrame:
+def leaders(ranked_pairs: DataFrame, k: int) -> DataFrame:
     return ranked_pairs.where(F.col("match_rank") <= k)
 
 

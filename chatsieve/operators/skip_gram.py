@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from chatsieve.functions.text import each_word, tokens
 from chatsieve.functions.vectors import vector_sum
 from chatsieve.operators.frequencies import corpus_frequencies
+from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.schemas import no_rows
-from chatsieve.sources.workspace import checkpoint, measured_checkpoint
+from chatsieve.sources.workspace import checkpoint
 
 # The skip-gram settings.
 LEARNED_DIMENSION = 300
@@ -43,17 +44,14 @@ def learn_word_vectors(
     are placed by the texts that they occur in, so every qualifying word still gets a vector.
     """
     texts = checkpoint(texts.select("words"))
-    counts = corpus_frequencies(texts).withColumnRenamed("corpus_tf", "n_occurrences")
-    counts, totals = measured_checkpoint(
-        counts.where(F.col("n_occurrences") >= MIN_OCCURRENCES),
-        n_words="count(*)",
-        n_tokens="sum(n_occurrences)",
-        commonest="max(n_occurrences)",
-    )
-    cutoff = MIN_OCCURRENCES if totals["n_words"] <= max_model_words else _cutoff_for(counts, max_model_words)
+    all_counts = corpus_frequencies(texts).withColumnRenamed("corpus_tf", "n_occurrences")
+    counts = SideTable.of(all_counts.where(F.col("n_occurrences") >= MIN_OCCURRENCES))
+    cutoff = MIN_OCCURRENCES if counts.n_rows <= max_model_words else _cutoff_for(counts.rows, max_model_words)
+    is_trained = F.col("n_occurrences") >= cutoff
+    (n_tokens,) = counts.rows.where(is_trained).select(F.sum("n_occurrences")).first()
 
     vectors = no_rows(texts.sparkSession, "word STRING, vector ARRAY<DOUBLE>")
-    if totals["n_words"] and totals["commonest"] >= cutoff:
+    if n_tokens:
         n_cores = texts.sparkSession.sparkContext.defaultParallelism
         model = Word2Vec(
             inputCol="tokens",
@@ -62,14 +60,14 @@ def learn_word_vectors(
             stepSize=LEARNING_RATE,
             minCount=cutoff,
             maxIter=passes,
-            numPartitions=min(n_cores, ceil(totals["n_tokens"] / _MIN_TOKENS_PER_TASK)),
+            numPartitions=min(n_cores, ceil(n_tokens / _MIN_TOKENS_PER_TASK)),
             seed=seed,
         ).fit(texts.select(tokens().alias("tokens")))
         vectors = checkpoint(model.getVectors()).withColumn("vector", vector_to_array(F.col("vector")))
     if cutoff > MIN_OCCURRENCES:
-        rare = counts.where(F.col("n_occurrences") < cutoff)
+        rare = counts.rows.where(~is_trained)
         vectors = vectors.union(_placed_by_context(rare, texts, WordVectors(vectors, dimension)))
-    return counts.join(vectors, "word")
+    return vectors.join(counts.for_join(), "word").select("word", "n_occurrences", "vector")
 
 
 def _cutoff_for(counts: DataFrame, n_words: int) -> int:

@@ -12,7 +12,7 @@ from chatsieve.operators.exemplars import records
 from chatsieve.operators.frequencies import word_weights
 from chatsieve.operators.lexical import LexicalIndex, prepared_exemplars
 from chatsieve.operators.obvious_words import ObviousWords
-from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, repeated, slot_columns
+from chatsieve.operators.ranking import N_SLOTS, matches_in_order, repeated, slot_columns
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs
@@ -50,7 +50,7 @@ def _lay_out(messages: DataFrame) -> DataFrame:
 def slots_by_exemplar(corpus: Corpus, index: LexicalIndex, obvious: ObviousWords) -> DataFrame:
     """Fill each slot with a different exemplar."""
     texts = corpus.texts()
-    return _lay_out(corpus.attach(_evidence(texts, leaders(index.pairs(texts)), obvious), "left"))
+    return _lay_out(corpus.attach(_evidence(texts, index.pairs(texts, best=N_SLOTS), obvious), "left"))
 
 
 def slots_by_posting(corpus: Corpus, index: LexicalIndex, obvious: ObviousWords) -> DataFrame:
@@ -60,7 +60,7 @@ def slots_by_posting(corpus: Corpus, index: LexicalIndex, obvious: ObviousWords)
     the count is needed for the three best exemplars alone.
     """
     texts = corpus.texts()
-    best = leaders(index.pairs(texts)).select("text_id", "exemplar_id", "match_rank", "sim", "n_shared")
+    best = index.pairs(texts, best=N_SLOTS).select("text_id", "exemplar_id", "match_rank", "sim", "n_shared")
     best = index.exemplars.select("exemplar_id", "label", "index_words", "exemplar_rows").join_onto(best, "exemplar_id")
     best = best.join(texts.select("text_id", tokens().alias("tokens")), "text_id")
     entries = repeated(best, F.col("exemplar_rows") * equal_pairs("index_words", "tokens"))

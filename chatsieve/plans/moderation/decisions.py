@@ -7,7 +7,7 @@ from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, millionths
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import with_text_id
 from chatsieve.operators.lexical import LexicalMatch
-from chatsieve.operators.ranking import leaders
+from chatsieve.operators.ranking import N_SLOTS
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_divided_table
 from chatsieve.sources.schemas import MESSAGE_ID, MESSAGE_KEY
@@ -55,7 +55,7 @@ def label_vote(spark: SparkSession, source: Source) -> DataFrame:
     match = LexicalMatch(Inputs(spark, source))
     strongest_first = F.struct(-millionths("vote_sim"), "best_rank", "label", "vote_sim", "n_votes")
     winners = (
-        leaders(match.index.pairs(match.texts))
+        match.index.pairs(match.texts, best=N_SLOTS)
         .where("n_shared >= 2")
         .groupBy("text_id", "label")
         .agg(
