@@ -35,7 +35,7 @@ def owners_of(lists: pa.Array) -> np.ndarray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row at length 1. A zero row stays zero."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
     return matrix / np.where(lengths > 0, lengths, 1)
 
 

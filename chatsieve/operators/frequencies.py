@@ -1,5 +1,7 @@
 """Word counts and the weights made from them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -19,53 +21,68 @@ def counted_once(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("words", "1L AS n_rows")
 
 
-class ListedFrequencies:
-    """How often listed words occur in messages and in exemplars, counted in one pass that shuffles no other word.
+def is_under_cap(cap: int) -> Column:
+    return F.col("corpus_tf").between(1, cap - 1)
+
+
+@dataclass(frozen=True)
+class WordFrequencies:
+    """How often the words of a list occur in exemplars and in messages.
 
     Attributes:
         table: `word`, `exemplar_tf` and `corpus_tf` for the listed words that occur in an exemplar.
-        n_rows: the number of message rows.
-        largest_tf: the largest `exemplar_tf`, or 1 if there is none.
+        n_rows: the number of message rows, as a literal.
     """
 
-    def __init__(self, counts: DataFrame, exemplars: DataFrame, words: WordList):
-        """`counts` has `words` and the `n_rows` that they stand for."""
+    table: SideTable
+    n_rows: Column
+
+    @classmethod
+    def count(cls, counts: DataFrame, exemplars: DataFrame, words: WordList) -> "WordFrequencies":
+        """Count in one pass that shuffles no unlisted word. `counts` has `words` and the `n_rows` they stand for."""
         texts = counts.selectExpr("coalesce(words, '') AS words", "0L AS exemplar_tf", "n_rows AS corpus_tf")
         texts = texts.union(exemplars.selectExpr("words", "1L AS exemplar_tf", "0L AS corpus_tf"))
         totals, is_total = Observation(), is_row_mark()
-        counted = (
+        table = SideTable.of(
             words.find(texts, "found")
             .select(each_word("found", and_row_mark=True), "exemplar_tf", "corpus_tf")
             .groupBy("word")
             .agg(F.sum("exemplar_tf").alias("exemplar_tf"), F.sum("corpus_tf").alias("corpus_tf"))
-            .observe(
-                totals,
-                F.max(F.when(is_total, F.col("corpus_tf"))).alias("n_rows"),
-                F.max(F.when(~is_total, F.col("exemplar_tf"))).alias("largest_tf"),
-            )
+            .observe(totals, F.max(F.when(is_total, F.col("corpus_tf"))).alias("n_rows"))
+            .where(~is_total)
+            .where("exemplar_tf > 0")
         )
-        self.table = SideTable.of(counted.where(~is_total).where("exemplar_tf > 0"))
-        seen = totals.get
-        self.n_rows, self.largest_tf = seen["n_rows"] or 0, seen["largest_tf"] or 1
+        return cls(table, F.lit(totals.get["n_rows"] or 0).cast("long"))
+
+    def narrowed_to(self, words: WordList) -> "WordFrequencies":
+        return WordFrequencies(self.table.reshaped(words.listed(self.table.rows)), self.n_rows)
+
+    def under_cap(self, cap: int) -> DataFrame:
+        """The words that occur in the messages, but fewer than `cap` times."""
+        return self.table.rows.where(is_under_cap(cap)).select("word")
+
+    def weights(self) -> SideTable:
+        """For a lexicon's counts: the words found on both sides, with `weight` and its ratio to the lightest."""
+        commonest = self.table.rows.orderBy(F.desc("exemplar_tf")).first()
+        relative_tf = F.col("exemplar_tf") / (commonest.exemplar_tf if commonest else 1)
+        weight = lexicon_weight(relative_tf, F.col("corpus_tf"), self.n_rows)
+        weights = self.table.rows.where("corpus_tf > 0").withColumn("weight", weight)
+        lightest = weights.orderBy("weight").first()
+        unit_weight = F.col("weight") / (lightest.weight if lightest else 1.0)
+        return self.table.reshaped(weights.withColumn("unit_weight", unit_weight))
 
 
 def exemplar_vocabulary(exemplars: DataFrame) -> WordList:
     return WordList(exemplars.select(each_word(tokens())).distinct())
 
 
-def exemplar_word_frequencies(messages: DataFrame, exemplars: DataFrame) -> ListedFrequencies:
-    return ListedFrequencies(counted_once(messages), exemplars, exemplar_vocabulary(exemplars))
+def exemplar_word_frequencies(messages: DataFrame, exemplars: DataFrame) -> WordFrequencies:
+    return WordFrequencies.count(counted_once(messages), exemplars, exemplar_vocabulary(exemplars))
 
 
 def word_weights(counts: DataFrame, exemplars: DataFrame, lexicon: WordList) -> SideTable:
-    """`weight` and `unit_weight` (relative to the lightest) of the lexicon words found on both sides."""
-    frequencies = ListedFrequencies(counts, exemplars, lexicon)
-    relative_tf, n_rows = F.col("exemplar_tf") / frequencies.largest_tf, F.lit(frequencies.n_rows).cast("long")
-    weight = lexicon_weight(relative_tf, F.col("corpus_tf"), n_rows)
-    weights = frequencies.table.rows.where("corpus_tf > 0").withColumn("weight", weight)
-    lightest = weights.orderBy("weight").first()
-    unit_weight = F.col("weight") / (lightest.weight if lightest else 1.0)
-    return frequencies.table.reshaped(weights.withColumn("unit_weight", unit_weight))
+    """`weight` and `unit_weight` of the lexicon words, for the messages that `counts` stands for."""
+    return WordFrequencies.count(counts, exemplars, lexicon).weights()
 
 
 def label_frequencies(exemplars: DataFrame) -> DataFrame:
@@ -87,5 +104,4 @@ def keyword_weights(exemplars: DataFrame, messages: DataFrame) -> DataFrame:
     """Each label's words, weighed by their frequency in the label and their rarity in the messages."""
     frequencies = exemplar_word_frequencies(messages, exemplars)
     both = label_frequencies(exemplars).join(frequencies.table.select("word", "corpus_tf").for_join(), "word")
-    weighed = with_importance(both, F.lit(frequencies.n_rows).cast("long"))
-    return weighed.select("label", "word", "exemplar_tf", "corpus_tf", "weight")
+    return with_importance(both, frequencies.n_rows).select("label", "word", "exemplar_tf", "corpus_tf", "weight")

@@ -42,8 +42,8 @@ def learn_word_vectors(
 
     If more than `max_model_words` qualify, the model is trained on the most frequent, and the others
     are placed by the texts that they occur in, so every qualifying word still gets a vector.
+    The texts are read several times, so they should be stored.
     """
-    texts = checkpoint(texts.select("words"))
     all_counts = corpus_frequencies(texts).withColumnRenamed("corpus_tf", "n_occurrences")
     counts = SideTable.of(all_counts.where(F.col("n_occurrences") >= MIN_OCCURRENCES))
     cutoff = MIN_OCCURRENCES if counts.n_rows <= max_model_words else _cutoff_for(counts.rows, max_model_words)

@@ -5,7 +5,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
@@ -14,7 +14,7 @@ from chatsieve.functions.vectors import cosine, is_nonzero
 from chatsieve.operators.candidates import find_candidates
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
-from chatsieve.operators.exemplars import distinct_exemplars, numbered
+from chatsieve.operators.exemplars import distinct_exemplars, numbered, records
 from chatsieve.operators.frequencies import exemplar_word_frequencies
 from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, ranked, reaching, slot_columns
 from chatsieve.operators.side_table import SideTable
@@ -23,18 +23,15 @@ from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.inputs import Inputs
 from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.workspace import checkpoint
 
 # A word that occurs this often in the messages would pair too many of them, and is not indexed.
 FREQUENCY_CAP = 30_000
 
 
-def is_under_cap(cap: int) -> Column:
-    return F.col("corpus_tf").between(1, cap - 1)
-
-
 def capped_words(data: Inputs, cap: int) -> DataFrame:
     """The vocabulary: the exemplars' words that occur in the messages, but fewer than `cap` times."""
-    return exemplar_word_frequencies(data.messages, data.exemplars).table.rows.where(is_under_cap(cap)).select("word")
+    return exemplar_word_frequencies(data.messages, data.exemplars).under_cap(cap)
 
 
 def embedded_exemplars(exemplars: DataFrame, vectors: WordVectors) -> SideTable:
@@ -115,27 +112,31 @@ class VectorIndex:
         return leaders(in_order, best) if best else in_order
 
 
-def pretrained_index(data: Inputs, dimension: int, cap: int) -> VectorIndex:
-    """The exemplars under the supplied word vectors, indexed by the words under the frequency cap."""
+def pretrained_exemplars(data: Inputs, dimension: int) -> tuple[SideTable, WordVectors]:
+    """The embedded exemplars, and the supplied word vectors that they are made from."""
+    vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
+    return embedded_exemplars(data.exemplars, vectors), vectors
 
-    def embed_exemplars() -> tuple[SideTable, WordVectors]:
-        vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
-        return embedded_exemplars(data.exemplars, vectors), vectors
 
-    embedded, vocabulary = side_by_side(data.spark, embed_exemplars, lambda: WordList(capped_words(data, cap)))
+def pretrained_index(data: Inputs, dimension: int, cap: int) -> VectorIndex:
+    """The exemplars under the supplied word vectors, indexed by the words under the frequency cap."""
+    embedded, vocabulary = side_by_side(
+        data.spark, lambda: pretrained_exemplars(data, dimension), lambda: WordList(capped_words(data, cap))
+    )
     return VectorIndex(*embedded, vocabulary)
 
 
-def training_texts(data: Inputs, vocabulary: WordList) -> DataFrame:
-    """Every message and exemplar row that can take part in the vector match, repeats included."""
-    return vocabulary.holding(data.messages.select("words").union(data.exemplars.select("words")))
+def training_records(data: Inputs, vocabulary: WordList) -> DataFrame:
+    """Every message and exemplar row that can take part in the vector match, repeats included, stored."""
+    return checkpoint(vocabulary.holding(records(data.messages, data.exemplars)))
 
 
 def learned_match(data: Inputs, vocabulary: WordList, dimension: int, seed: int) -> tuple[Corpus, VectorIndex]:
-    """The messages that hold a vocabulary word, and the exemplars under vectors learned from the `training_texts`."""
+    """The messages among the `training_records`, and the exemplars under vectors learned from those records."""
+    rows = training_records(data, vocabulary)
 
     def learn() -> VectorIndex:
-        vectors = WordVectors(learn_word_vectors(training_texts(data, vocabulary), dimension, seed=seed), dimension)
+        vectors = WordVectors(learn_word_vectors(rows, dimension, seed=seed), dimension)
         return VectorIndex(embedded_exemplars(data.exemplars, vectors), vectors, vocabulary)
 
-    return side_by_side(data.spark, lambda: Corpus(data.messages, vocabulary), learn)
+    return side_by_side(data.spark, lambda: Corpus(rows.where("source = 'message'"), None), learn)

@@ -82,10 +82,10 @@ def exemplar_bootstrap(
     def strong_matches(index: LexicalIndex) -> DataFrame:
         return texts.join(index.best(texts, threshold), "text_id")
 
-    original_words = match.index.exemplars.rows.select("exemplar_words")
+    given_words = match.index.exemplars.rows.select("exemplar_words")
     standings, promotions = strong_matches(match.index), no_rows(spark, _PROMOTION_SCHEMA)
     for round_no in range(1, passes + 1):
-        standings, taken = checkpoint(standings), promotions.select("words").union(original_words)
+        standings, taken = checkpoint(standings), promotions.select("words").union(given_words)
         eligible = standings.where(is_abusive() & ~reaches("sim", too_close)).join(taken, "words", "anti")
         promoted = checkpoint(top_rows(eligible, per_label, ["label"], [F.desc("n_accounts"), "words"], "place"))
         promotions = promotions.union(

@@ -84,10 +84,11 @@ def _latest_versions(day: date, data: Inputs, lexicon: WordList, exemplars: Side
 
 def _merge_day(table: VersionedTable, day: date, versions: DataFrame) -> None:
     """Keep the newer version of each message, rewriting only the days that hold one of the same messages."""
-    touched = parts_of(table.read().join(versions, list(MESSAGE_ID), "semi"), "log_day") if table.parts else []
+    by_day = F.col("log_day")
+    touched = parts_of(table.read().join(versions, list(MESSAGE_ID), "semi"), by_day) if table.parts else []
     newest_first = [F.desc_nulls_last("sent_at"), F.desc("log_day")]
     current = top_rows(table.read(touched).unionByName(versions), 1, MESSAGE_ID, newest_first, "recency")
-    changes = table.write(current.drop("recency"), F.col("log_day"), replacing=touched)
+    changes = table.write(current.drop("recency"), by_day, replacing=touched)
     table.publish(changes, days=[*table.progress.get("days", []), str(day)])
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from chatsieve.functions.scores import LEXICAL_THRESHOLD, overlap_similarity
 from chatsieve.functions.text import distinct_tokens, each_word
 from chatsieve.jobs import job
-from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.exemplars import numbered
-from chatsieve.operators.frequencies import counted_once, exemplar_word_frequencies, word_weights
+from chatsieve.operators.frequencies import exemplar_word_frequencies
 from chatsieve.operators.lexical import LexicalIndex, with_unit_weight
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
@@ -46,15 +45,12 @@ def approx_lexical_matches(spark: SparkSession, source: Source, *, threshold: fl
     """Find the strong matches of all messages, also where message and exemplar share no lexicon word.
 
     Only messages that hold one of an exemplar's rarer words are scored. The rare words are chosen by a
-    bound on the score (prefix filtering), so this shortcut loses no pair.
+    bound on the score, so this shortcut loses no pair.
     """
     data = Inputs(spark, source)
-    frequencies, weights = side_by_side(
-        spark,
-        lambda: exemplar_word_frequencies(data.messages, data.exemplars).table,
-        lambda: word_weights(counted_once(data.messages), data.exemplars, WordList(data.lexicon)),
-    )
-    exemplars = _indexed_by_rare_words(data.online_exemplars, frequencies, weights, threshold)
+    frequencies = exemplar_word_frequencies(data.messages, data.exemplars)
+    weights = frequencies.narrowed_to(WordList(data.lexicon)).weights()
+    exemplars = _indexed_by_rare_words(data.online_exemplars, frequencies.table, weights, threshold)
     corpus = Corpus(data.messages, WordList(exemplars.rows.select(each_word("index_words")).distinct()))
     strong = LexicalIndex(exemplars, weights).pairs(corpus.texts(), threshold)
     return corpus.attach(strong).select(*MESSAGE_KEY, "label", "exemplar_words", "n_shared", "sim")

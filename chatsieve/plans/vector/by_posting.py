@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.scores import reaches
 from chatsieve.functions.text import each_word, equal_pairs, tokens
 from chatsieve.jobs import job
+from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.ranking import N_SLOTS, matches_in_order, repeated
 from chatsieve.operators.skip_gram import LEARNED_DIMENSION
@@ -14,7 +15,7 @@ from chatsieve.operators.vector import (
     VectorIndex,
     capped_words,
     learned_match,
-    pretrained_index,
+    pretrained_exemplars,
     vector_slots,
 )
 from chatsieve.operators.word_list import WordList
@@ -61,9 +62,9 @@ def _slots_by_posting(corpus: Corpus, index: VectorIndex) -> DataFrame:
     return vector_slots(messages.withColumn("matches", F.array(*map(_match_in_slot, range(N_SLOTS)))))
 
 
-def _whole_texts(data: Inputs, words: DataFrame) -> WordList:
-    """Those of the words that are an exemplar all by themselves."""
-    return WordList(words.intersect(data.exemplars.select("words")))
+def _one_word_exemplars(data: Inputs, cap: int) -> WordList:
+    """The words under the frequency cap that are an exemplar all by themselves."""
+    return WordList(capped_words(data, cap).intersect(data.exemplars.select("words")))
 
 
 @job("messages", "exemplars", "pretrained_vectors")
@@ -83,10 +84,10 @@ def vector_match_as_written(
     """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    by_all_words = pretrained_index(data, dimension, cap)
-    vocabulary = _whole_texts(data, by_all_words.vocabulary.rows)
-    index = VectorIndex(by_all_words.exemplars, by_all_words.vectors, vocabulary)
-    return write_tsv(_slots_by_posting(Corpus(data.messages, vocabulary), index), folder)
+    embedded, vocabulary = side_by_side(
+        spark, lambda: pretrained_exemplars(data, dimension), lambda: _one_word_exemplars(data, cap)
+    )
+    return write_tsv(_slots_by_posting(Corpus(data.messages, vocabulary), VectorIndex(*embedded, vocabulary)), folder)
 
 
 @job("messages", "exemplars")
@@ -102,5 +103,5 @@ def vector_top3_as_written(
     """`vector_match_as_written` with vectors learned from the rows that hold one of its index words."""
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    corpus, index = learned_match(data, _whole_texts(data, capped_words(data, cap)), dimension, seed)
+    corpus, index = learned_match(data, _one_word_exemplars(data, cap), dimension, seed)
     return write_tsv(_slots_by_posting(corpus, index), folder)

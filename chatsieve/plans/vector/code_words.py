@@ -67,7 +67,8 @@ def word_meaning_shift(
 
     def closeness_on(day: date) -> DataFrame:
         texts = data.messages_on(day).select("words").union(data.exemplars.select("words"))
-        vectors = centred(checkpoint(learn_word_vectors(texts.distinct(), dimension, passes=passes, seed=seed)))
+        learned = learn_word_vectors(checkpoint(texts.distinct()), dimension, passes=passes, seed=seed)
+        vectors = centred(checkpoint(learned))
         ordinary = exemplar_words.unlisted(obvious.words.unlisted(vectors))
         nearest = nearest_words(ordinary, obvious.words.listed(vectors), 1).join(vectors, "word")
         return checkpoint(nearest.select(F.lit(day).alias("log_day"), "word", "n_occurrences", "neighbour", "sim"))

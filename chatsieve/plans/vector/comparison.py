@@ -9,9 +9,10 @@ from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus, message_stubs
 from chatsieve.operators.evaluation import precision_recall
 from chatsieve.operators.exemplars import with_online
-from chatsieve.operators.lexical import LexicalIndex, whole_corpus_index
+from chatsieve.operators.frequencies import exemplar_word_frequencies
+from chatsieve.operators.lexical import LexicalIndex, prepared_exemplars
 from chatsieve.operators.reviews import reviewed_corpus
-from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, pretrained_index
+from chatsieve.operators.vector import FREQUENCY_CAP, VectorIndex, pretrained_exemplars, pretrained_index
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION
 from chatsieve.sources.inputs import Inputs, Source
@@ -20,11 +21,16 @@ from chatsieve.sources.workspace import checkpoint
 
 
 def _both_indexes(data: Inputs, dimension: int, cap: int) -> tuple[LexicalIndex, VectorIndex]:
-    return side_by_side(
+    """One count of the exemplars' words gives both the lexical weights and the vector vocabulary."""
+    lexicon = WordList(data.lexicon)
+    frequencies, indexed, embedded = side_by_side(
         data.spark,
-        lambda: whole_corpus_index(data, data.online_exemplars),
-        lambda: pretrained_index(data, dimension, cap),
+        lambda: exemplar_word_frequencies(data.messages, data.exemplars),
+        lambda: prepared_exemplars(data, lexicon).where("online"),
+        lambda: pretrained_exemplars(data, dimension),
     )
+    by_words = LexicalIndex(indexed, frequencies.narrowed_to(lexicon).weights())
+    return by_words, VectorIndex(*embedded, WordList(frequencies.under_cap(cap)))
 
 
 def _named(best: DataFrame, matcher: str) -> DataFrame:

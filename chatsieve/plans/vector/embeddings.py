@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import distinct_messages
 from chatsieve.operators.skip_gram import LEARNED_DIMENSION, MAX_MODEL_WORDS, learn_word_vectors
-from chatsieve.operators.vector import FREQUENCY_CAP, capped_words, training_texts
+from chatsieve.operators.vector import FREQUENCY_CAP, capped_words, training_records
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
@@ -31,7 +31,7 @@ def train_word_vectors(
     """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    texts = training_texts(data, WordList(capped_words(data, cap)))
+    texts = training_records(data, WordList(capped_words(data, cap)))
     learned = learn_word_vectors(texts, dimension, seed=seed, max_model_words=max_model_words)
     stored = write_table(learned.selectExpr("word", "n_occurrences", "CAST(vector AS ARRAY<FLOAT>) AS vec"), folder)
     return stored.selectExpr("word", "n_occurrences", "CAST(vec AS ARRAY<DOUBLE>) AS vector")

@@ -10,8 +10,8 @@ from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.exemplars import distinct_exemplars, numbered
-from chatsieve.operators.frequencies import exemplar_word_frequencies
-from chatsieve.operators.vector import FREQUENCY_CAP, is_under_cap
+from chatsieve.operators.frequencies import exemplar_word_frequencies, is_under_cap
+from chatsieve.operators.vector import FREQUENCY_CAP
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
 

@@ -88,6 +88,6 @@ class VersionedTable:
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
 
-def parts_of(rows: DataFrame, part: Column | str) -> list[str]:
+def parts_of(rows: DataFrame, part: Column) -> list[str]:
     """The names, in order, of the parts that these rows fall into: one value per day."""
-    return sorted(str(value) for (value,) in rows.select(part).distinct().collect())
+    return sorted(name for (name,) in rows.select(part.cast("string")).distinct().collect())

@@ -3,8 +3,10 @@
 The chat text here is made up for the tests.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
+from time import monotonic, sleep
 
 import pytest
 
@@ -31,8 +33,14 @@ class Feed:
         write_rows(self._inbox / f"{len(list(self._inbox.glob('*')))}.parquet", self._name, rows)
         return self
 
-    def run(self):
-        return self._job(self._spark, self.source, str(self.output), files_per_batch=1)
+    def run(self, **options):
+        return self._job(self._spark, self.source, str(self.output), files_per_batch=1, **options)
+
+    def wait_for_batch(self, number: int) -> None:
+        deadline = monotonic() + 120
+        while not (self.output / "checkpoint" / "commits" / str(number)).exists():
+            assert monotonic() < deadline
+            sleep(0.1)
 
 
 def dealt(rows: list[tuple], n_files: int) -> list[list[tuple]]:
@@ -83,6 +91,19 @@ def test_each_line_is_cleaned_or_quarantined_once(spark, awkward, tmp_path):
     assert rows_of(quarantine.select("line", "n_fields")) == expected
 
 
+def test_a_running_stream_revises_an_hour_when_a_late_file_arrives(spark, lists, tmp_path):
+    feed = Feed(spark, stream_keyword_hits_hourly, lists, tmp_path).deliver([sent("a", 0), sent("b", 99 * HOUR)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(feed.run, every_seconds=1)
+        try:
+            feed.wait_for_batch(0)
+            feed.deliver([sent("a", 0), sent("late", HOUR - 1)]).wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(at(0), "SHOW", 2, 1), (at(99 * HOUR), "SHOW", 1, 1)]
+
+
 def test_a_late_row_unites_two_bursts_across_midnight(spark, lists, tmp_path):
     midnight = 24 * HOUR
     feed = Feed(spark, stream_account_bursts, lists, tmp_path)
