@@ -16,6 +16,18 @@ from chatsieve.sources.workspace import new_output_folder
 
 _READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
+# Options that mean the same in every job. The others are explained by the job that has them.
+_SHARED_OPTIONS = {
+    "cap": "a word that occurs this often in the messages is not indexed",
+    "days_at_once": "how many days are worked on side by side",
+    "dimension": "the length of a word vector",
+    "every_seconds": "keep running and look for new files this often; 0 stops after those that are there",
+    "files_per_batch": "the most input files in one micro-batch",
+    "min_lexicon_words": "how many distinct lexicon words make a text suspicious",
+    "seed": "for the random choices",
+    "threshold": "the similarity from which a best match counts",
+}
+
 
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
@@ -37,8 +49,9 @@ def _add_arguments(command: argparse.ArgumentParser, function: Job) -> None:
         if option.annotation is bool:
             command.add_argument(_flag(option.name), action="store_true")
         else:
-            reader = _READERS[option.annotation]
-            command.add_argument(_flag(option.name), type=reader, default=option.default, help="default: %(default)s")
+            reader, about = _READERS[option.annotation], _SHARED_OPTIONS.get(option.name, "")
+            about = f"{about} (default: %(default)s)" if option.default != "" else about
+            command.add_argument(_flag(option.name), type=reader, default=option.default, help=about)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,6 +101,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except FileExistsError as error:
         command.exit(1, f"{error}\n")
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if not (error.getCondition() or "").startswith(("PATH_NOT_FOUND", "UNRESOLVED_COLUMN")):
             raise
-        command.exit(1, f"{error.getMessage()}\n")
+        command.exit(1, f"an input is missing or lacks a column: {error.getMessage().splitlines()[0]}\n")

@@ -16,6 +16,7 @@ from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.workspace import checkpoint
 
 # Rows drawn to place the cells and to measure recall. They only set parameters: every row is searched.
 _EXEMPLARS_DRAWN = 10_000
@@ -45,7 +46,8 @@ def _probes_needed(messages: np.ndarray, exemplars: np.ndarray, centres: np.ndar
 
 
 def _drawn(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(*key)).limit(n_rows)
+    """A random draw. It is stored at once, because under a UDF Spark would sort all the rows to make it."""
+    return checkpoint(rows.orderBy(F.xxhash64(*key)).limit(n_rows))
 
 
 def _directions(drawn: DataFrame, dimension: int) -> np.ndarray:

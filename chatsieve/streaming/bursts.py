@@ -90,7 +90,7 @@ def stream_account_bursts(
     table = VersionedTable(spark, f"{folder}/bursts", BURST_SCHEMA)
     instants = _new_instants(well_formed(data.stream("messages", files_per_batch)), WordList(data.lexicon))
 
-    def extend_bursts(batch: DataFrame, _: int) -> Changes:
+    def extend_bursts(batch: DataFrame) -> Changes:
         spans = checkpoint(_united(batch, period_number("burst_start", gap_seconds)))
         nearby = parts_of(spans, _days_spanned(gap_seconds))
         touched = [part for part in table.parts if any(_share_a_day(part, days) for days in nearby)]

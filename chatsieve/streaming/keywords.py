@@ -43,7 +43,7 @@ def stream_keyword_importance(
     vocabulary = exemplar_vocabulary(exemplars)
     table = VersionedTable(spark, f"{folder}/weights", DAILY_WEIGHTS_SCHEMA)
 
-    def reweigh(batch: DataFrame, _: int) -> Changes:
+    def reweigh(batch: DataFrame) -> Changes:
         words = vocabulary.find(batch, "found").select("log_day", each_word("found", and_row_mark=True))
         added = checkpoint(words.groupBy("log_day", "word").agg(F.count("*").alias("added_tf")))
         rows_per_day = dict(added.where(is_row_mark()).drop("word").collect())
@@ -89,7 +89,7 @@ def stream_keyword_hits_hourly(
     message_or_none = F.explode(F.array(digest(*MESSAGE_KEY), F.lit(None))).alias("message")
     marks = first_arrivals(hits.select(utc_hour("sent_at").alias("hour_start"), "label", "uin", message_or_none))
 
-    def add_up(batch: DataFrame, _: int) -> Changes:
+    def add_up(batch: DataFrame) -> Changes:
         hours, day = ("hour_start", "label"), utc_date("hour_start")
         counts = F.count("message").alias("n_messages"), F.count_if(F.isnull("message")).alias("n_accounts")
         added = checkpoint(batch.groupBy(*hours).agg(*counts))

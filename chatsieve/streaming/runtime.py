@@ -71,12 +71,8 @@ def _skip(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def batch_folder(folder: str, number: int) -> str:
-    return f"{folder}/batch={number}"
-
-
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all the batch folders so far."""
+    """The rows that `appending` has stored so far."""
     if not files.exists(spark, folder):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder).drop("batch")
@@ -89,24 +85,25 @@ def appending(folder: str, rows: DataFrame, transform: Callable[[DataFrame], Dat
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        if files.exists(batch.sparkSession, batch_folder(folder, number)):
+        batch_folder = f"{folder}/batch={number}"
+        if files.exists(batch.sparkSession, batch_folder):
             _skip(batch)
         else:
-            stored_once(batch.sparkSession, batch_folder(folder, number), lambda: transform(batch))
+            stored_once(batch.sparkSession, batch_folder, lambda: transform(batch))
 
     return _for_each_batch(rows, append)
 
 
-def updating(table: VersionedTable, rows: DataFrame, update: Callable[[DataFrame, int], Changes]) -> DataStreamWriter:
-    """Have `update` write each micro-batch, given with its number, to the table, and publish what it wrote.
+def updating(table: VersionedTable, rows: DataFrame, update: Callable[[DataFrame], Changes]) -> DataStreamWriter:
+    """Have `update` write each micro-batch to the table, and publish what it wrote.
 
-    The number is published with the data, and so tells whether the table already holds a repeated batch.
+    The batch's number is published with the data, and so tells whether the table already holds a repeated batch.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         if number <= table.progress.get("batch", -1):
             _skip(batch)
         else:
-            table.publish(update(batch, number), batch=number)
+            table.publish(update(batch), batch=number)
 
     return _for_each_batch(rows, apply)

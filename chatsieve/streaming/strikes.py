@@ -1,6 +1,11 @@
-"""Alerts on accounts that keep using obvious words."""
+"""Alerts on accounts that keep using obvious words.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A strike is a message id with an obvious word, at the earliest time that it was sent. Time is cut into
+periods as long as the span within which the strikes must fall. A period that holds enough strikes raises
+the alert by then at the latest, so only an account's first few strikes in each period can decide it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.clock import HOUR_SECONDS, period_number, within
@@ -9,37 +14,38 @@ from chatsieve.operators.ranking import top_rows
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source, well_formed
-from chatsieve.sources.outputs import stored_once
 from chatsieve.sources.schemas import MESSAGE_ID
-from chatsieve.sources.versioned import Changes, VersionedTable
-from chatsieve.sources.workspace import output_folder
-from chatsieve.streaming.runtime import FILES_PER_BATCH, batch_folder, read_batches, run_stream, updating
+from chatsieve.sources.versioned import Changes, VersionedTable, parts_of
+from chatsieve.sources.workspace import checkpoint, output_folder
+from chatsieve.streaming.runtime import FILES_PER_BATCH, run_stream, updating
 
 STRIKE_SCHEMA = "uin STRING, msgid STRING, sent_at TIMESTAMP"
+OPENING_SCHEMA = f"{STRIKE_SCHEMA}, place INT, n_in_period BIGINT"
 ALERT_SCHEMA = "uin STRING, alert_at TIMESTAMP, msgid STRING, n_strikes BIGINT"
 
+_IN_ORDER = ("sent_at", "msgid")
 
-def _strikes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*MESSAGE_ID).agg(F.min("sent_at").alias("sent_at"))
 
+def _openings(strikes: DataFrame, period: Column, limit: int) -> DataFrame:
+    """Each account's first `limit` strikes in each period, with their `place` and how many it has there."""
+    strikes, group = strikes.withColumn("period", period), ["uin", "period"]
+    totals = strikes.groupBy(*group).agg(F.count("*").alias("n_in_period"))
+    return top_rows(strikes, limit, group, _IN_ORDER, "place").join(totals, group).drop("period")
 
-def _alerts(strikes: DataFrame, limit: int, seconds: int) -> DataFrame:
-    """For each account, the first strike that completes `limit` strikes within this many seconds.
 
-    Time is cut into periods of that length. A period that holds `limit` strikes raises the alert by
-    then at the latest, so later strikes in it cannot matter and are dropped before the shuffle.
-    """
-    in_order = ["sent_at", "msgid"]
-    in_periods = strikes.withColumn("period", period_number("sent_at", seconds))
-    firsts = (
-        top_rows(in_periods, limit, ["uin", "period"], in_order, "place")
-        .withColumn("opened_at", F.lag("sent_at", limit - 1).over(Window.partitionBy("uin").orderBy(*in_order)))
-        .where(within(seconds, "opened_at", "sent_at"))
+def _alerts(openings: DataFrame, limit: int, seconds: int) -> DataFrame:
+    """For each account, the first strike that completes `limit` strikes within this many seconds."""
+    started_at = F.lag("sent_at", limit - 1).over(Window.partitionBy("uin").orderBy(*_IN_ORDER))
+    return (
+        openings.withColumn("completes", within(seconds, started_at, "sent_at"))
         .groupBy("uin")
-        .agg(F.min(F.struct(*in_order)).alias("alert"))
+        .agg(
+            F.min(F.when(F.col("completes"), F.struct(*_IN_ORDER))).alias("alert"),
+            F.sum(F.when(F.col("place") == 1, F.col("n_in_period"))).alias("n_strikes"),
+        )
+        .where("alert IS NOT NULL")
+        .selectExpr("uin", "alert.sent_at AS alert_at", "alert.msgid", "n_strikes")
     )
-    totals = strikes.groupBy("uin").agg(F.count("sent_at").alias("n_strikes"))
-    return firsts.join(totals, "uin").selectExpr("uin", "alert.sent_at AS alert_at", "alert.msgid", "n_strikes")
 
 
 @job("messages", "obvious_words")
@@ -55,22 +61,34 @@ def stream_account_strikes(
 ) -> DataFrame:
     """Alert on an account when it sends its third message with an obvious word within 24 hours.
 
-    Under `output`, the Parquet table `strikes` is only appended to, and the versioned table `alerts` has
-    one row per account. A late row can move an alert or withdraw it, so the accounts in a batch are
-    judged again on all their strikes.
+    The versioned table `alerts` under `output` has one row per account. A late row can move a strike to
+    an earlier period, and so move or withdraw an alert. The stream's state remembers the periods of each
+    message id, so a batch rewrites only those in the tables `strikes` and `openings`, and then judges its
+    accounts again on their openings alone.
     """
-    folder = output_folder(spark, output)
+    folder, seconds = output_folder(spark, output), within_hours * HOUR_SECONDS
     data = Inputs(spark, source)
-    log, table = f"{folder}/strikes", VersionedTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
+    strikes = VersionedTable(spark, f"{folder}/strikes", STRIKE_SCHEMA)
+    openings = VersionedTable(spark, f"{folder}/openings", OPENING_SCHEMA)
+    alerts = VersionedTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
+
+    period, earliest = period_number("sent_at", seconds), F.min("sent_at").alias("sent_at")
     timed = well_formed(data.stream("messages", files_per_batch)).where("sent_at IS NOT NULL")
-    hits = WordList(data.obvious_words).sightings(timed, "found").select(*MESSAGE_ID, "sent_at")
+    hits = WordList(data.obvious_words).sightings(timed, "found")
+    current = hits.groupBy(*MESSAGE_ID).agg(earliest, F.collect_set(period).alias("periods"))
+
+    def judge_accounts(batch: DataFrame) -> Changes:
+        changed = checkpoint(batch)
+        touched = parts_of(changed.select(F.explode("periods").alias("period")), F.col("period"))
+        # Both tables come out the same if a stop makes the stream repeat the batch.
+        merged = strikes.read(touched).union(changed.drop("periods")).groupBy(*MESSAGE_ID).agg(earliest)
+        strikes.publish(strikes.write(merged, period, replacing=touched))
+        first_few = _openings(strikes.read(touched), period, strike_limit)
+        openings.publish(openings.write(first_few, period, replacing=touched))
 
-    def judge_accounts(batch: DataFrame, number: int) -> Changes:
-        logged = stored_once(spark, batch_folder(log, number), lambda: _strikes(batch))
-        accounts = SideTable.of(logged.select("uin").distinct())
-        theirs = _strikes(accounts.join_onto(read_batches(spark, log, STRIKE_SCHEMA), "uin", "semi"))
-        unchanged = accounts.join_onto(table.read(), "uin", "anti")
-        return table.write(unchanged.union(_alerts(theirs, strike_limit, within_hours * HOUR_SECONDS)))
+        accounts = SideTable.of(changed.select("uin").distinct()).for_join()
+        judged = _alerts(openings.read().join(accounts, "uin", "semi"), strike_limit, seconds)
+        return alerts.write(alerts.read().join(accounts, "uin", "anti").union(judged))
 
-    run_stream(spark, updating(table, hits, judge_accounts), folder, every_seconds)
-    return table.read()
+    run_stream(spark, updating(alerts, current, judge_accounts).outputMode("update"), folder, every_seconds)
+    return alerts.read()

@@ -106,6 +106,13 @@ def test_a_missing_input_is_named_and_nothing_is_written(tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_daily_job_says_that_plain_text_has_no_days(tmp_path, capsys):
+    inputs = text_inputs(tmp_path, messages=["u\tm\tword"], lexicon=["word"])
+    assert exit_status("rising_words", *inputs, "--output", f"{tmp_path}/out") == 1
+    assert "log_day" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -10,6 +10,7 @@ from time import monotonic, sleep
 
 import pytest
 
+from chatsieve.sources.versioned import VersionedTable
 from chatsieve.streaming.bursts import stream_account_bursts
 from chatsieve.streaming.cleaning import stream_clean_messages
 from chatsieve.streaming.keywords import stream_keyword_hits_hourly, stream_keyword_importance
@@ -61,7 +62,8 @@ def lists(tmp_path) -> str:
     ("job", "published_path"),
     [
         (stream_account_bursts, "versions"),
-        (stream_account_strikes, "versions"),
+        (stream_account_strikes, "alerts/versions"),
+        (stream_account_strikes, "strikes/versions"),
         (stream_keyword_hits_hourly, "versions"),
         (stream_keyword_importance, "versions"),
         (stream_lexical_top3, "batch="),
@@ -122,6 +124,17 @@ def test_a_late_row_can_withdraw_an_alert_and_another_raise_it_again(spark, list
     assert rows_of(feed.deliver([sent("d", 0)]).run()) == [("u", at(2 * HOUR), "b", 4)]
 
 
+def test_a_strike_that_moves_to_an_earlier_day_leaves_its_own_and_other_days_are_not_rewritten(spark, lists, tmp_path):
+    feed = Feed(spark, stream_account_strikes, lists, tmp_path)
+    feed.deliver([sent(msgid, hours * HOUR) for msgid, hours in zip("abcde", (50, 100, 101, 102, 103), strict=True)])
+    assert rows_of(feed.run()) == [("u", at(102 * HOUR), "d", 5)]
+    before = VersionedTable(spark, f"{feed.output}/strikes")
+
+    assert rows_of(feed.deliver([sent("b", 0)]).run()) == [("u", at(103 * HOUR), "e", 5)]
+    after = VersionedTable(spark, f"{feed.output}/strikes")
+    assert after.read(before.parts[:1]).inputFiles() == before.read(before.parts[:1]).inputFiles()
+
+
 def test_a_stream_of_text_files_is_scored_under_the_weights_of_a_history(spark, lists, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "first.tsv").write_text("u\tm\tfree coupon today\ntwo\tfields\n")
