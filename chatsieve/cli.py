@@ -98,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with settings(spark, width):
             run_job(spark, function, source, parsed.output, **options)
-    except FileExistsError as error:
+    except (FileExistsError, FileNotFoundError) as error:
         command.exit(1, f"{error}\n")
     except AnalysisException as error:
         if not (error.getCondition() or "").startswith(("PATH_NOT_FOUND", "UNRESOLVED_COLUMN")):

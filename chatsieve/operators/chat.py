@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.functions.barrier import evaluated_once
 from chatsieve.functions.cleaning import cleaned
 from chatsieve.functions.longest_match import LongestMatch
 from chatsieve.functions.text import tab_fields
@@ -18,7 +19,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """Add `n_fields` and `accepted`, and for accepted lines `uin`, `msgid` and `text`."""
     accepted = F.size("fields") == len(LINE_FIELDS)
     named = [F.when(accepted, F.get("fields", position)).alias(name) for position, name in enumerate(LINE_FIELDS)]
-    split = lines.withColumn("fields", tab_fields(F.col("line")))
+    split = lines.withColumn("fields", evaluated_once(tab_fields(F.col("line"))))
     return split.select(*lines.columns, F.size("fields").alias("n_fields"), accepted.alias("accepted"), *named)
 
 
@@ -54,7 +55,7 @@ def dictionary_of(segment_words: DataFrame, lexicon: DataFrame) -> SideTable:
 
 def segmented(lines: DataFrame, dictionary: SideTable) -> DataFrame:
     """Add `words`, the `cleaned` text cut by longest match, and drop the lines that have no token."""
-    lines = lines.where("trim(cleaned) <> ''")
+    lines = lines.withColumn("cleaned", evaluated_once("cleaned")).where("trim(cleaned) <> ''")
     cut = _cut_with_whole_dictionary if dictionary.small else _cut_with_joined_words
     return cut(lines, dictionary)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatsieve.functions.barrier import evaluated_once
 from chatsieve.functions.scores import millionths, reaches
 
 N_SLOTS = 3
@@ -20,8 +21,7 @@ def top_rows(rows: DataFrame, k: int, per: Sequence[str], order: Sequence[Column
 
 def reaching(pairs: DataFrame, min_sim: float) -> DataFrame:
     """The pairs whose `sim` reaches the threshold."""
-    # A filter stops at a generator. Without one, Spark would push it into the join and score each pair twice.
-    return pairs.withColumn("sim", F.explode(F.array("sim"))).where(reaches("sim", min_sim))
+    return pairs.withColumn("sim", evaluated_once("sim")).where(reaches("sim", min_sim))
 
 
 def ranked(pairs: DataFrame, *tie_breaks: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,10 +30,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path, or the first data file below it, is named like Parquet."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The first visible file that a path or pattern names or that lies below it."""
     file_system, location = _locate(spark, path)
     for match in file_system.globStatus(location) or ():
         root = match.getPath().toString()
@@ -40,18 +39,15 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
         while entries.hasNext():
             entry = entries.next().getPath().toString()
             if not any(part.startswith(("_", ".")) for part in entry.removeprefix(root).split("/")):
-                return entry.endswith(".parquet")
-    return False
+                return entry
+    return None
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str, at_most: int | None = None) -> bytes:
+    """The content of a small file, or the start of any file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes() if at_most is None else stream.readNBytes(at_most))
 
 
 def draft_beside(path: str) -> str:
@@ -70,9 +66,6 @@ def write_note(spark: SparkSession, path: str, content: str) -> None:
     """Create a small text file at a new path."""
     draft = draft_beside(path)
     file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content.encode())
-    finally:
-        stream.close()
     finish_draft(spark, draft, path)

@@ -3,17 +3,21 @@
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cached_property
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.functions.barrier import evaluated_once
 from chatsieve.functions.text import is_well_formed, tab_fields
 from chatsieve.sources import files
-from chatsieve.sources.schemas import TABLE_SCHEMAS, TEXT_FIELDS
+from chatsieve.sources.schemas import TABLE_SCHEMAS, TEXT_FIELDS, column_names
 
 # Either a folder that holds NAME.parquet for each input, or a path or DataFrame for each name.
 Source = str | Mapping[str, str | DataFrame]
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -24,14 +28,49 @@ def well_formed(rows: DataFrame) -> DataFrame:
     return rows.where(is_well_formed(*(name for name, kind in rows.dtypes if kind == "string")))
 
 
+def _is_text(spark: SparkSession, name: str, path: str) -> bool:
+    """Tell text from Parquet by the ending of the path, or else by how its first file begins."""
+    ending = PurePosixPath(path).suffix
+    if name not in TEXT_FIELDS or ending == ".parquet":
+        return False
+    if ending in (".txt", ".tsv"):
+        return True
+    first_file = files.first_data_file(spark, path)
+    if first_file is None:
+        raise FileNotFoundError(f"{path} has no files, and no ending (.parquet, .txt, .tsv) that tells its format")
+    return files.read_bytes(spark, first_file, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC
+
+
 def _parse_text(lines: DataFrame, name: str) -> DataFrame:
     """Split lines into an input's fields. Folder columns, such as log_day=2024-03-04, are kept."""
     names = TEXT_FIELDS[name]
     if len(names) == 1:
         return lines.withColumnRenamed("value", names[0])
-    complete = lines.withColumn("value", tab_fields(F.col("value"))).where(F.size("value") == len(names))
-    fields = [F.get("value", position).alias(field) for position, field in enumerate(names)]
-    return complete.select(*fields, "*").drop("value")
+    split = lines.withColumn("fields", evaluated_once(tab_fields(F.col("value"))))
+    named = {field: F.get("fields", position) for position, field in enumerate(names)}
+    return split.where(F.size("fields") == len(names)).withColumns(named)
+
+
+def _read_files(spark: SparkSession, name: str, path: str) -> DataFrame:
+    if not _is_text(spark, name, path):
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    rows = _parse_text(spark.read.text(path), name)
+    # Numbered straight after the scan, so that a retried task gives each line the same id.
+    return rows.withColumn("line_id", F.monotonically_increasing_id()) if name == "chat_lines" else rows
+
+
+def _stream_files(spark: SparkSession, name: str, path: str, files_per_batch: int) -> DataFrame:
+    reader, is_text = spark.readStream.option("maxFilesPerTrigger", files_per_batch), _is_text(spark, name, path)
+    if files.is_file(spark, path):
+        # The file source takes folders and patterns only, so a single file is named by a pattern.
+        folder, slash, file = path.rpartition("/")
+        path = f"{folder}{slash}{{{file}}}"
+    return _parse_text(reader.text(path), name) if is_text else reader.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Only the input's own columns, in their order, so that no other column can make a row malformed."""
+    return rows.select(*(column for column in column_names(name) if column in rows.columns))
 
 
 class Inputs:
@@ -42,40 +81,20 @@ class Inputs:
         self._source = source
 
     def _location(self, name: str) -> str | DataFrame:
-        if not isinstance(self._source, Mapping):
-            return table_path(self._source, name)
-        location = self._source[name]
-        return location if isinstance(location, DataFrame) else str(location)
-
-    def _is_text(self, name: str, path: str) -> bool:
-        return name in TEXT_FIELDS and not files.holds_parquet(self.spark, path)
+        return self._source[name] if isinstance(self._source, Mapping) else table_path(self._source, name)
 
     def raw(self, name: str) -> DataFrame:
-        location = self._location(name)
-        if isinstance(location, DataFrame):
-            return location
-        if not self._is_text(name, location):
-            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
-        rows = _parse_text(self.spark.read.text(location), name)
-        # Numbered straight after the scan, so that a retried task gives each line the same id.
-        return rows.withColumn("line_id", F.monotonically_increasing_id()) if name == "chat_lines" else rows
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        rows = self._location(name)
+        if not isinstance(rows, DataFrame):
+            rows = _read_files(self.spark, name, str(rows))
+        return _declared_columns(rows, name)
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """All rows of an input as a stream of arriving files; a streaming DataFrame is used as it is."""
-        location = self._location(name)
-        if isinstance(location, DataFrame):
-            return location
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        is_text = self._is_text(name, location)
-        if files.is_file(self.spark, location):
-            # The file source takes folders and patterns only, so a single file is named by a pattern.
-            folder, slash, file = location.rpartition("/")
-            location = f"{folder}{slash}{{{file}}}"
-        if is_text:
-            return _parse_text(reader.text(location), name)
-        return reader.schema(TABLE_SCHEMAS[name]).parquet(location)
+        rows = self._location(name)
+        if not isinstance(rows, DataFrame):
+            rows = _stream_files(self.spark, name, str(rows), files_per_batch)
+        return _declared_columns(rows, name)
 
     def days(self, excluding: Collection[str] = ()) -> list[date]:
         """The `log_day` values of the messages in order. The files of the excluded ISO dates are not read."""

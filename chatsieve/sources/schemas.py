@@ -32,6 +32,11 @@ MESSAGE_KEY = ("uin", "msgid", "words")
 MESSAGE_ID = ("uin", "msgid")
 
 
+def column_names(name: str) -> list[str]:
+    """The columns of the named input, in order."""
+    return [field.split()[0] for field in TABLE_SCHEMAS[name].split(", ")]
+
+
 def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 

@@ -30,7 +30,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark, self.path = spark, path
         if versions := files.list_names(spark, f"{path}/versions"):
-            self._version = json.loads(files.read_note(spark, f"{path}/versions/{versions[-1]}"))
+            self._version = json.loads(files.read_bytes(spark, f"{path}/versions/{versions[-1]}"))
         elif schema:
             self._version = {"number": 0, "schema": schema, "parts": {}, "progress": {}}
         else:

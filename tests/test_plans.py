@@ -45,6 +45,11 @@ def test_cleaning_is_one_pass_in_the_jvm(data, plan_of):
     assert not re.search("Exchange|Python", plan_of(cleaned_lines(data.raw("chat_lines"))))
 
 
+def test_a_text_line_is_split_once_however_many_checks_follow(spark, tmp_path, plan_of):
+    (tmp_path / "messages.tsv").touch()
+    assert plan_of(Inputs(spark, {"messages": str(tmp_path / "messages.tsv")}).messages).count("split(") == 1
+
+
 def test_the_lexicon_filters_during_a_scan_of_the_needed_columns(data, plan_of):
     plan = plan_of(WordList(data.lexicon).holding(data.messages).select("uin"))
     assert not re.search("Exchange|Generate|Join", plan)

@@ -25,12 +25,22 @@ def test_text_may_be_compressed_have_any_line_ending_and_lie_in_day_folders(spar
 
 
 def test_an_input_may_be_a_parquet_folder_of_any_name_or_a_data_frame(spark, tmp_path):
-    write_rows(tmp_path / "words" / "part-0.parquet", "lexicon", ["kept", "", None, "a\tb"])
+    write_rows(tmp_path / "words" / "000000_0", "lexicon", ["kept", "", None, "a\tb"])
     data = Inputs(spark, {"lexicon": tmp_path / "words", "online_types": spark.sql("VALUES ('A'), ('') AS t (label)")})
     assert rows_of(data.lexicon) == [("kept",)]
     assert rows_of(data.online_types) == [("A",)]
 
 
+def test_other_columns_do_not_decide_what_is_malformed(spark):
+    rows = spark.sql("VALUES ('kept', 'A', NULL), ('', 'A', 'dropped') AS t (words, label, note)")
+    assert rows_of(Inputs(spark, {"exemplars": rows}).exemplars) == [("A", "kept")]
+
+
+def test_the_format_of_an_empty_folder_is_not_guessed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="tells its format"):
+        Inputs(spark, {"messages": str(tmp_path)}).stream("messages", 1)
+
+
 def test_text_output_reads_back_exactly_and_keeps_rows_with_line_breaks_apart(spark, tmp_path):
     rows = spark.sql(r"""VALUES (' "a\\', 0.1D + 0.2D, ''), ('b\nc', 1e-300D, 'null') AS t (name, score, note)""")
     assert_same_rows(write_tsv(rows, str(tmp_path / "out")), rows, tolerance=0)
