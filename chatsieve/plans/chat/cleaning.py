@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.functions.barrier import evaluated_once
 from chatsieve.functions.cleaning import EMOJI_NAMES, bracketed_names, without_emoji
 from chatsieve.jobs import job
 from chatsieve.operators.chat import LINE_FIELDS, accepted_lines, cleaned_lines, rejected_lines
@@ -63,7 +64,7 @@ def emoji_code_usage(spark: SparkSession, source: Source) -> DataFrame:
     The name of a code that is not `listed` leaks into cleaned text, so a frequent one should join the list.
     """
     lines = accepted_lines(Inputs(spark, source).raw("chat_lines").where("contains(line, '[')"))
-    uses = lines.select("uin", bracketed_names("text").alias("names"))
+    uses = lines.select("uin", evaluated_once(bracketed_names("text")).alias("names"))
     return (
         uses.select("*", F.posexplode("names").alias("position", "name"))
         .groupBy("name")

@@ -63,12 +63,13 @@ def missed_campaign_texts(
     """Find the gaps in the exemplars: suspicious texts that several accounts send and nothing resembles."""
     sent_between = [F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")]
     match = LexicalMatch(Inputs(spark, source), per_message=sent_between)
-    campaigns = distinct_texts(
+    texts = distinct_texts(
         match.lexicon.holding(match.corpus.messages, min_lexicon_words),
         n_accounts(),
         F.min("first_sent").alias("first_sent"),
         F.max("last_sent").alias("last_sent"),
-    ).where(F.col("n_accounts") >= min_accounts)
+    )
+    campaigns = checkpoint(texts.where(F.col("n_accounts") >= min_accounts))
     nearest = match.index.best(campaigns).selectExpr("text_id", "label AS nearest_label", "sim AS nearest_sim")
     return (
         campaigns.join(nearest, "text_id", "left")
