@@ -29,7 +29,7 @@ def well_formed(rows: DataFrame) -> DataFrame:
 
 
 def _is_text(spark: SparkSession, name: str, path: str) -> bool:
-    """Tell text from Parquet by the ending of the path, or else by how its first file begins."""
+    """Tell text from Parquet by the ending of the path, or else by the name or the start of its first file."""
     ending = PurePosixPath(path).suffix
     if name not in TEXT_FIELDS or ending == ".parquet":
         return False
@@ -38,6 +38,8 @@ def _is_text(spark: SparkSession, name: str, path: str) -> bool:
     first_file = files.first_data_file(spark, path)
     if first_file is None:
         raise FileNotFoundError(f"{path} has no files, and no ending (.parquet, .txt, .tsv) that tells its format")
+    if first_file.endswith(".parquet"):
+        return False
     return files.read_bytes(spark, first_file, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC
 
 
