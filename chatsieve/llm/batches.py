@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # From the UTF-8 bytes of some texts to one value for each.
 TextFunction = Callable[[list[bytes]], pa.Array]
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def _as_bytes(text: Column | str) -> Column:

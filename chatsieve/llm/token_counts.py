@@ -1,19 +1,15 @@
 """The exact token count of every prefix of a text, and the questions that it answers without encoding again.
 
 Cutting a text changes the tokens before the cut, so these counts cannot be read off the encoding of the whole text,
-and they do not always rise. They follow from one fact about BPE: a row of tokens is the encoding of its text exactly
-if every two neighbours, encoded on their own, stay those two. So of all the tokens that end at a byte, just one can
-follow the last token of the prefix before it, and one pass finds the last token and the count of every prefix.
+and they do not always rise. They come from the prefix tables of the pieces that the tokenizer splits a text into.
 """
 
 import json
 import re
 from array import array
-from itertools import compress, zip_longest
-from math import inf
+from itertools import pairwise, zip_longest
 from operator import sub
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,92 +17,39 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from chatsieve.llm.batches import Memo, once_per_worker, text_table
-from chatsieve.llm.tokenizer import WHITE_SPACE, chunks, read_tokenizer
+from chatsieve.llm.bpe import Merges
+from chatsieve.llm.chunks import WHITE_SPACE, over_chunks
+from chatsieve.llm.tokenizer import read_tokenizer
 
-# The bytes that a tokenizer file writes as themselves. The others are written as U+0100 and up, in order.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
-# The commonest kind of chunk, which is split here to save a call to the tokenizer's own splitter.
-_WORD_AND_PUNCTUATION = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 # The splitter keeps these together only when they are complete.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
-class _Merges:
-    """The merge rules of a tokenizer. Tokens are numbered by when they are made: the 256 bytes, then each merge."""
-
-    def __init__(self, merges: list):
-        others = sorted(set(range(256)) - set(_PRINTABLE))
-        numbers = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + at): byte for at, byte in enumerate(others)}
-        spellings = [chr(byte) for byte in range(256)]
-        self._halves, self._merged = [None] * 256, {}
-        for merge in merges:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            if left not in numbers or right not in numbers or left + right in numbers:
-                raise ValueError("every token must be made by one merge, of tokens that were made before it")
-            pair = numbers[left], numbers[right]
-            numbers[left + right] = self._merged[pair] = len(spellings)
-            self._halves.append(pair)
-            spellings.append(spellings[pair[0]] + spellings[pair[1]])
-
-        self._tokens, reachable = ahocorasick.Automaton(), set()
-        for token, (spelling, halves) in enumerate(zip(spellings, self._halves, strict=True)):
-            if halves is None or (reachable.issuperset(halves) and self._stay_apart(halves, until=token)):
-                reachable.add(token)
-                self._tokens.add_word(spelling, (token, len(spelling)))
-        self._tokens.make_automaton()
-        self._can_follow = Memo(self._stay_apart)
-
-    def _stay_apart(self, pair: tuple[int, int], until: float = inf) -> bool:
-        """Whether no merge before `until` crosses the seam of two tokens, found by undoing their merges in turn."""
-        left, right = pair
-        while self._merged.get((left, right), inf) >= until:
-            if left < 256 and right < 256:
-                return True
-            if left > right:
-                until, left = left, self._halves[left][1]
-            else:
-                # Equal merges run from left to right, so one across the seam comes before that on its right.
-                until, right = right + 1, self._halves[right][0]
-        return False
-
-    def prefix_counts(self, piece: str, before: int) -> list[int]:
-        """`before` plus the number of tokens of `piece[:1]`, `piece[:2]` and so on."""
-        data, can_follow = piece.encode(), self._can_follow
-        last_tokens, counts, done = [None], [before], 0
-        for end, (token, size) in self._tokens.iter(data.decode("latin-1")):
-            if end == done and (size > done or can_follow[last_tokens[-size], token]):
-                counts.append(counts[-size] + 1)
-                last_tokens.append(token)
-                done += 1
-        if len(data) > len(piece):
-            counts = [*compress(counts, [byte & 0xC0 != 0x80 for byte in data]), counts[-1]]
-        return counts[1:]
+def _starts_a_character(byte):
+    return byte & 0xC0 != 0x80
 
 
 class PrefixCounter:
-    """Prefix counts for whole texts, from those of the pieces that the tokenizer splits them into."""
-
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._merges = _Merges(parsed["model"]["merges"])
-        self._steps = Memo(self._chunk_steps)
+        self._merges = Merges(parsed["model"]["merges"])
+        self._by_chunk = Memo(self._chunk_steps)
 
     def _ordinary_counts(self, chunk: str, before: int) -> list[int]:
-        if simple := _WORD_AND_PUNCTUATION.fullmatch(chunk):
-            counts = self._merges.prefix_counts(simple[1], before)
-            return counts + self._merges.prefix_counts(simple[2], counts[-1]) if simple[2] else counts
+        """`before` plus the number of tokens of `chunk[:1]`, `chunk[:2]` and so on."""
         counts = [before]
         for _, (start, end) in self._splitter.pre_tokenize_str(chunk):
-            counts += self._merges.prefix_counts(chunk[start:end], counts[-1])
+            piece = chunk[start:end].encode()
+            by_byte = zip(self._merges.prefix_counts(piece)[1:], piece[1:] + b" ", strict=True)
+            counts += [counts[start] + count for count, next_byte in by_byte if _starts_a_character(next_byte)]
             if chunk[start:end] in _CONTRACTIONS:
                 counts[-2] = counts[start] + 2
         # The last white space before a word is split from the rest, but not in the prefix that ends with it.
         if (n_spaces := len(chunk) - len(chunk.lstrip(WHITE_SPACE))) > 1:
-            counts[n_spaces] = self._merges.prefix_counts(chunk[:n_spaces], before)[-1]
+            counts[n_spaces] = before + self._merges.prefix_counts(chunk[:n_spaces].encode())[-1]
         return counts[1:]
 
     def _chunk_steps(self, chunk: str) -> bytes:
@@ -118,10 +61,18 @@ class PrefixCounter:
                 counts.append(counts[-len(special)] + 1)
         return array("h", map(sub, counts[1:], counts)).tobytes()
 
-    def counts(self, text: bytes) -> np.ndarray:
-        """At position n, the number of tokens of the text's first n characters."""
-        steps = b"".join([bytes(2), *map(self._steps.__getitem__, chunks(text))])
-        return np.frombuffer(steps, np.int16).cumsum(dtype=np.int32)
+    def _piece_steps(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, counts = self._merges.prefix_tables(data, cuts)
+        character_ends = np.flatnonzero(_starts_a_character(np.roll(data, -1)))
+        steps, firsts = np.diff(counts[character_ends], prepend=np.int16(0)), character_ends.searchsorted(cuts[:-1])
+        steps[firsts] = counts[character_ends[firsts]]
+        return character_ends, steps
+
+    def counts(self, texts: list[bytes]) -> pa.Array:
+        """For each text a list that has, at position n, the number of tokens of its first n characters."""
+        steps, offsets = over_chunks(texts, self._piece_steps, self._by_chunk.__getitem__)
+        counts = [np.cumulative_sum(steps[a:b], dtype=np.int32, include_initial=True) for a, b in pairwise(offsets)]
+        return pa.array(counts, pa.list_(pa.int32()))
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -131,11 +82,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFr
     columns are ignored. Nothing is shuffled. Store the result, and ask it with the expressions below.
     """
     counter = once_per_worker(docs.sparkSession, PrefixCounter, read_tokenizer(docs.sparkSession, tokenizer))
-
-    def count(texts: list[bytes]) -> pa.Array:
-        return pa.array(list(map(counter().counts, texts)), pa.list_(pa.int32()))
-
-    return text_table(count, "prefix_tokens", "ARRAY<INT>", docs)
+    return text_table(lambda texts: counter().counts(texts), "prefix_tokens", "ARRAY<INT>", docs)
 
 
 def total_tokens(prefix_tokens: Column | str = "prefix_tokens") -> Column:

@@ -1,8 +1,11 @@
 """Small corpora for the tests. All their text is made up."""
 
+import zlib
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,13 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(words[:n_words])
 
 
+def tricky_texts() -> st.SearchStrategy[list[str]]:
+    """A few texts that are dense in what a tokenizer has special rules for."""
+    fragments = [*" \n\t\xa0\x1c\x85'.!<|-=0aeslré汉🙂", "  ", "'ll", "'re", "the", "ing", "aaa", "<|endoftext|>"]
+    text = st.lists(st.sampled_from(fragments), max_size=25).map("".join) | st.text(max_size=30)
+    return st.lists(text | st.text("aelst éжß.!\n", max_size=40), min_size=1, max_size=3)
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Nulls, blanks, a very long text, a very long word, a repeated row, a repeated id and a repeated text."""
     return [
@@ -49,6 +59,24 @@ def documents(spark: SparkSession, rows, *, clashing: bool = False) -> DataFrame
     return docs.withColumns({name: F.lit("extra") for name in CLASHING_NAMES}) if clashing else docs
 
 
+def labelled(spark: SparkSession, positives, negatives) -> DataFrame:
+    rows = [*((text, True) for text in positives), *((text, False) for text in negatives)]
+    return spark.createDataFrame(rows, "text STRING, label BOOLEAN").coalesce(2)
+
+
+def held_out_accuracy(scores: DataFrame, folder: str, column: str, threshold: float) -> list[float]:
+    """The share of right predictions among the held-out rows of label 0 and of label 1, having checked the columns."""
+    labels = {row["doc_id"]: row[column] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
+    rows, hits = scores.collect(), ([], [])
+    assert len(rows) == pq.read_metadata(f"{folder}/documents.parquet").num_rows
+    for doc_id, held_out, score, predicted in rows:
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+        assert 0 <= score <= 1 and predicted == (score >= threshold)
+        if held_out and doc_id in labels:
+            hits[labels[doc_id]].append(predicted == labels[doc_id])
+    return [sum(each) / len(each) for each in hits]
+
+
 def ids_of(rows) -> Counter:
     """How often each id occurs in a DataFrame or in the first place of some tuples."""
     return Counter(row[0] for row in (rows.select("doc_id").collect() if isinstance(rows, DataFrame) else rows))

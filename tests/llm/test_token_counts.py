@@ -3,7 +3,6 @@ from collections import Counter
 
 import pytest
 from hypothesis import example, given, settings
-from hypothesis import strategies as st
 
 from chatsieve.llm import queries
 from chatsieve.llm.token_counts import (
@@ -14,9 +13,7 @@ from chatsieve.llm.token_counts import (
     total_tokens,
 )
 from chatsieve.llm.tokenizer import read_tokenizer
-from tests.llm.support import documents, odd_rows, plan_of
-
-FRAGMENTS = [*" \n\t\xa0\x1c\x85'.!<|-=0aeslré汉🙂", "  ", "'ll", "'re", "the", "ing", "aaa", "19", "<|endoftext|>"]
+from tests.llm.support import documents, odd_rows, plan_of, tricky_texts
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +22,11 @@ def counter(spark):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=30))
-@example("we'll see\n\n\n  it<|endoftext|> " + "=" * 150 + "a" * 70 + " " * 40)
-def test_every_prefix_has_the_count_that_encoding_it_gives(counter, encode, text):
-    assert counter.counts(text.encode()).tolist() == [len(encode(text[:end])) for end in range(len(text) + 1)]
+@given(tricky_texts())
+@example(["we'll see\n\n\n  it<|endoftext|> " + "=" * 150 + "a" * 70 + " " * 40])
+def test_every_prefix_has_the_count_that_encoding_it_gives(counter, encode, texts):
+    expected = [[len(encode(text[:end])) for end in range(len(text) + 1)] for text in texts]
+    assert counter.counts([text.encode() for text in texts]).to_pylist() == expected
 
 
 def test_the_sample_documents_have_the_counts_of_the_library(spark, tables, sample_texts, encode):
