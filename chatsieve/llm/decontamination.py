@@ -22,11 +22,13 @@ _MIN_FIXED_WORDS = 2
 class LeakRule:
     """What counts as a leak: `min_words` words of an item, or all of a shorter one, in windows of `window` words.
 
-    Unless that many are there word for word, at most `max_conflicts` slots may contradict the others.
+    Unless that many are there word for word, they must also be `min_share` of the item, and at most `max_conflicts`
+    slots may contradict the others.
     """
 
     window: int = 6
     min_words: int = 13
+    min_share: float = 0.6
     max_conflicts: int = 0
 
 
@@ -42,11 +44,12 @@ def _windows(templates: DataFrame, size: int) -> DataFrame:
 
 
 def _benchmark_windows(benchmark: DataFrame, size: int) -> SideTable:
-    """Names are told by their capitals, so an item is also indexed in lower case, in title case and unpunctuated."""
+    """Names are told by capitals, so for word-for-word copies an item is also indexed recased and unpunctuated."""
     spellings = F.array("text", F.lower("text"), F.initcap("text"), F.regexp_replace("text", r"\p{P}", ""))
-    spelled = as_templates(benchmark.select("item_id", F.explode(spellings).alias("text")), "item_id")
-    distinct = spelled.groupBy("words", "shapes").agg(F.min("item_id").alias("item_id"))
-    item = F.struct("item_id", F.xxhash64("words", "shapes").alias("spelling"), F.size("words").alias("n_words"))
+    spelled = benchmark.select("item_id", F.posexplode(spellings).alias("spelling", "text"))
+    templates = as_templates(spelled, F.struct("spelling", "item_id").alias("origin"))
+    distinct = templates.groupBy("words", "shapes").agg(F.min("origin").alias("origin"))
+    item = F.struct("origin.*", F.xxhash64("words", "shapes").alias("content"), F.size("words").alias("n_words"))
     windows = _windows(distinct.select(item.alias("item"), "words", "shapes"), size)
     return SideTable.of(windows.withColumnsRenamed({"start": "item_start", "words": "item_words"}))
 
@@ -101,7 +104,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         )
     )
     enough = F.least("item.n_words", F.lit(rule.min_words))
-    refilled = (F.col("n_words") >= enough) & (F.col("n_conflicts") <= rule.max_conflicts)
+    most = F.greatest(enough, F.col("item.n_words") * rule.min_share)
+    refilled = (F.col("item.spelling") == 0) & (F.col("n_words") >= most) & (F.col("n_conflicts") <= rule.max_conflicts)
     accepted = alignments.where((F.col("n_verbatim") >= enough) | refilled)
     longest = F.max(F.struct("n_words", -F.col("n_changed"), "first_word", "last_word", "n_changed")).alias("best")
     best = accepted.groupBy("identity", "item.item_id").agg(longest)

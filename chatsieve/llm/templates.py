@@ -39,12 +39,12 @@ SENTENCE_OPENERS = """
 """.split()
 
 _CAPITALISED = r"\p{Lu}\p{Ll}++(?![\p{L}\p{M}])"
-_OPENER = "|".join(word.capitalize() for word in SENTENCE_OPENERS)
+_NAME_PART = rf"(?!(?:{'|'.join(word.capitalize() for word in SENTENCE_OPENERS)})\b){_CAPITALISED}"
 # Kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\u3040-\u30FF\u4E00-\u9FFF"
 _WORD = "|".join(
     [
-        rf"(?={_CAPITALISED}\s++\p{{Lu}})(?!(?:{_OPENER})\s){_CAPITALISED}(?:\s++{_CAPITALISED}){{1,2}}",
+        rf"(?={_CAPITALISED}\s++\p{{Lu}}){_NAME_PART}(?:\s++{_NAME_PART}){{1,2}}",
         rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++",
         r"\d++(?:[.,]\d++){0,6}",
         rf"[%°$€£¥\p{{N}}{_UNSPACED}]",
