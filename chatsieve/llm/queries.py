@@ -1,13 +1,21 @@
 """Each operator applied, with its usual settings, to the whole of its table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.decontamination import contamination
+from chatsieve.llm.extraction import Extractor
+from chatsieve.llm.labels import held_out, training_examples
+from chatsieve.llm.layouts import practice_pages
+from chatsieve.llm.license_templates import BASE_PHRASES
+from chatsieve.llm.licenses import scan_licenses
+from chatsieve.llm.neighbours import ProjectionIndex
 from chatsieve.llm.packing import pack_pieces, token_pieces
+from chatsieve.llm.quality import MIN_QUALITY, QualityClassifier
 from chatsieve.llm.sharding import assign_shards, record_size, write_shards
 from chatsieve.llm.simhash import near_duplicate_groups
 from chatsieve.llm.token_counts import chars_within_budget, prefix_token_counts, total_tokens
+from chatsieve.llm.toxicity import MAX_TOXICITY, ToxicityClassifier
 from chatsieve.sources.inputs import table_path
 from chatsieve.sources.workspace import new_output_folder
 
@@ -16,6 +24,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def labelled_documents(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """The `training_examples` for one column of the folder's labels."""
+    return training_examples(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), label)
+
+
+def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten nearest embeddings of each one whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return ProjectionIndex(vectors).search(vectors.where("vec_id % 100 = 0"))
+
+
 def token_counts(spark: SparkSession, folder: str, *, limit: int = 512) -> DataFrame:
     """Count the tokens of every document, and tell how many of its characters fit into `limit` tokens."""
     return prefix_token_counts(read_table(spark, folder, "documents")).select(
@@ -27,6 +51,19 @@ def token_counts(spark: SparkSession, folder: str, *, limit: int = 512) -> DataF
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    text = Extractor(practice_pages(spark)).main_text()
+    extracted = read_table(spark, folder, "pages").select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, having learned from the labels that are not held out."""
+    classifier = QualityClassifier(labelled_documents(spark, folder, "quality"))
+    return _verdicts(read_table(spark, folder, "documents"), classifier.score(), MIN_QUALITY)
+
+
 def balanced_shards(spark: SparkSession, folder: str, output: str | None = None, *, n_shards: int = 40) -> DataFrame:
     """Store the documents in shards of near-equal bytes, with the slot map beside them, and list what is where."""
     output = new_output_folder(spark, output)
@@ -44,6 +81,12 @@ def balanced_shards(spark: SparkSession, folder: str, output: str | None = None,
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, having learned from the labels that are not held out."""
+    classifier = ToxicityClassifier(labelled_documents(spark, folder, "toxic"))
+    return _verdicts(read_table(spark, folder, "documents"), classifier.score(), MAX_TOXICITY)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -56,6 +99,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every document with the licences that it names, and sum up where the base phrases stand."""
+
+    def labels_of(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    base = F.filter("matches", lambda match: match["label"].isin([label for label, _ in BASE_PHRASES]))
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels_of(base).alias("base_labels"),
+        labels_of(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Mark the documents that hold a benchmark item, as written or with other numbers, names and units."""
     return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
