@@ -1,36 +1,24 @@
-"""Byte-level BPE tokenizers, given as files of the `tokenizers` library.
-
-Such a tokenizer never joins a word to the white space after it. A text can therefore be cut into chunks, each a word
-with the white space before it, and a chunk that has been seen need not be worked on again.
-"""
+"""Token ids from a byte-level BPE tokenizer, given as a file of the `tokenizers` library."""
 
 import json
 import os
 import re
-import struct
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from chatsieve.llm.batches import Memo, once_per_worker, text_table
+from chatsieve.llm.bpe import Merges
+from chatsieve.llm.chunks import WHITE_SPACE, over_chunks
 from chatsieve.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-# Unicode's White_Space characters. Python's own idea of white space takes in four control codes more.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
-    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-
-_CHUNK = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-
-
-def chunks(text: bytes) -> list[str]:
-    return _CHUNK.findall(text.decode(errors="replace"))
-
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     """The content of a tokenizer file: a local path, a URI that Spark can read, or by default one in TOKENIZER_DIR.
@@ -47,22 +35,41 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     extras = [parsed["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     extras += map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
     for token in parsed["added_tokens"]:
-        extras += [token["lstrip"], token["rstrip"], token["single_word"], set(token["content"]) & set(WHITE_SPACE)]
+        is_bracketed = re.fullmatch(f"[<\\[][^{WHITE_SPACE}]+", token["content"])
+        extras += [token["lstrip"], token["rstrip"], token["single_word"], not is_bracketed]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
 
 
-def _chunk_encoder(definition: str) -> Memo:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class Encoder:
+    """Gives the library's ids, but reads those of plain words off the prefix tables, which is several times faster."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merges = Merges(json.loads(definition)["model"]["merges"])
+        symbols = sorted(self._merges.numbers, key=self._merges.numbers.get)
+        self._ids = np.array(list(map(self._tokenizer.token_to_id, symbols)), "<u4")
+        self._by_chunk = Memo(self._chunk_ids)
+
+    def _chunk_ids(self, chunk: str) -> bytes:
+        return np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(chunk: str) -> bytes:
-        ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _piece_ids(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the end of each piece, step back over one last token after the other."""
+        last_tokens, _ = self._merges.prefix_tables(data, cuts)
+        ends_a_token, starts, at = np.zeros(len(data), bool), cuts[:-1], cuts[1:] - 1
+        while len(at):
+            ends_a_token[at] = True
+            at = at - self._merges.sizes[last_tokens[at]]
+            at, starts = at[at >= starts], starts[at >= starts]
+        return np.flatnonzero(ends_a_token), self._ids[last_tokens[ends_a_token]]
 
-    return Memo(encode)
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        ids, offsets = over_chunks(texts, self._piece_ids, self._by_chunk.__getitem__)
+        return [ids[start:end] for start, end in pairwise(offsets)]
 
 
 def token_ids(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
@@ -70,11 +77,10 @@ def token_ids(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> Dat
 
     A null text counts as empty. The string of a special token inside a text becomes that token.
     """
-    encoder = once_per_worker(docs.sparkSession, _chunk_encoder, read_tokenizer(docs.sparkSession, tokenizer))
+    encoder = once_per_worker(docs.sparkSession, Encoder, read_tokenizer(docs.sparkSession, tokenizer))
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(texts: list[bytes]) -> pa.Array:
-        ids_of = encoder().__getitem__
-        return pa.array([b"".join(map(ids_of, chunks(text))) + end for text in texts], pa.binary())
+        return pa.array([ids.tobytes() + end for ids in encoder().encode(texts)], pa.binary())
 
     return text_table(encode, "ids", "BINARY", docs).drop("n_bytes")

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from chatsieve.llm import queries
 from chatsieve.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from chatsieve.llm.packing_plan import fit_repeats, full_patterns, plan_sequences
-from tests.llm.support import documents, odd_rows
+from chatsieve.llm.tokenizer import Encoder, read_tokenizer
+from tests.llm.support import documents, odd_rows, tricky_texts
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -34,6 +35,17 @@ def count_sequences(rows, capacity: int) -> int:
     return len(filled)
 
 
+@pytest.fixture(scope="module")
+def encoder(spark):
+    return Encoder(read_tokenizer(spark))
+
+
+@settings(max_examples=1000, deadline=None)
+@given(tricky_texts())
+def test_the_ids_are_those_of_the_library(encoder, encode, texts):
+    assert [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])] == list(map(encode, texts))
+
+
 def test_the_sample_documents_are_cut_and_packed_almost_without_padding(spark, tables, sample_texts, encode):
     rows = queries.packed_sequences(spark, tables).collect()
     pieces = [piece for key, text in sample_texts.items() for piece in plain_pieces(key, [*encode(text), 0], 2048)]
