@@ -22,4 +22,5 @@ def training_examples(docs: DataFrame, labels: DataFrame, column: str, max_examp
     agreed = votes.where("share IN (0, 1)").select("doc_id", (F.col("share") == 1).alias("label"))
     drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").where(F.isnotnull("text")).join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text")).drop("doc_id")
+    one_each = texts.groupBy("doc_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    return one_each.select("text", "label")
