@@ -92,6 +92,20 @@ class Forest:
         self.owner[loose] = nodes.shape[1] + gap_of
         wrappers = [gaps[0], nodes[1][gaps[0]], nodes[2][gaps[0]] + 1, np.full(gaps.shape[1], FLAGS["text"])]
         self.parent, self.page, self.depth, self.flags = np.hstack([nodes, wrappers])
+        self._sort_into_levels()
+        self.annotated_as_main = self.has("keep")[self.nearest(self.has("keep", "drop"))]
+        self._bypass_wrappers()
+
+    def _bypass_wrappers(self) -> None:
+        """A plain container around a single child says nothing, and layouts nest many. It is left without children."""
+        is_plain = self.flags & ~(FLAGS["keep"] | FLAGS["drop"]) == 0
+        is_wrapper = is_plain & (self.over_children(np.ones(len(self.parent))) == 1)
+        self.parent = self.nearest(~is_wrapper)[self.parent]
+        for level in self.levels:
+            self.depth[level] = self.depth[self.parent[level]] + 1
+        self._sort_into_levels()
+
+    def _sort_into_levels(self) -> None:
         ends = np.cumsum(np.bincount(self.depth))
         self.roots, *self.levels = np.split(np.argsort(self.depth, kind="stable"), ends[:-1])
 

@@ -35,9 +35,8 @@ def consistent_choice(forest: Forest, logits: np.ndarray) -> np.ndarray:
 def _labelled_nodes(pages: list[bytes]) -> pa.Array:
     """For each page, its nodes that have text: their features and, last, whether they hold any that is to be kept."""
     forest = Forest(pages)
-    to_keep = forest.has("keep")[forest.nearest(forest.has("keep", "drop"))]
     n_pieces = forest.own(np.ones(len(forest.pieces)))
-    rows = np.vstack([node_features(forest), forest.over_subtree(n_pieces * to_keep) > 0]).T.copy()
+    rows = np.vstack([node_features(forest), forest.over_subtree(n_pieces * forest.annotated_as_main) > 0]).T.copy()
     has_text = forest.over_subtree(n_pieces) > 0
     by_page = [list(rows[has_text & (forest.page == page)]) for page in range(len(pages))]
     return pa.array(by_page, pa.list_(pa.list_(pa.float32())))

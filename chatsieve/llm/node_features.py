@@ -11,9 +11,8 @@ def node_features(forest: Forest) -> np.ndarray:
     """One row for each feature and one column for each node."""
     up, depth, root = forest.parent, forest.depth, forest.roots[forest.page]
     lengths = np.fromiter((len(piece.strip()) for piece in forest.pieces), float, len(forest.pieces))
-    chars, link_chars, tags = (
-        forest.over_subtree(forest.own(amounts)) for amounts in (lengths, lengths * forest.in_link, forest.n_tags_before)
-    )
+    by_piece = lengths, lengths * forest.in_link, forest.n_tags_before
+    chars, link_chars, tags = (forest.over_subtree(forest.own(amounts)) for amounts in by_piece)
     plain, n_children = chars - link_chars, forest.over_children(chars > 0)
     share, link_density = plain / (plain[root] + 1), link_chars / (chars + 1)
 

@@ -60,7 +60,7 @@ def test_other_styles_of_markup(extractor, style):
 def test_layouts_that_were_not_trained_on(extractor):
     pages = [practice_page(seed).encode() for seed in range(10**6, 10**6 + 400)]
     forest = Forest(pages)
-    to_keep = forest.has("keep")[forest.nearest(forest.has("keep", "drop"))][forest.owner]
+    to_keep = forest.annotated_as_main[forest.owner]
     letters = [len("".join(piece.split())) for piece in forest.pieces]
     expected = np.bincount(forest.page[forest.owner], letters * to_keep, len(pages))
     unmarked = [re.sub(rb' data-extract="\w+"', b"", page) for page in pages]
