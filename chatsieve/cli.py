@@ -26,6 +26,7 @@ _SHARED_OPTIONS = {
     "min_lexicon_words": "how many distinct lexicon words make a text suspicious",
     "seed": "for the random choices",
     "threshold": "the similarity from which a best match counts",
+    "training_width": "how many tasks train word vectors at a time, unless the corpus needs more",
 }
 
 
@@ -39,7 +40,7 @@ def _options(function: Job) -> list[inspect.Parameter]:
 
 
 def _add_arguments(command: argparse.ArgumentParser, function: Job) -> None:
-    inputs = command.add_argument_group("inputs", "Each is a Parquet table or tab-separated UTF-8 text.")
+    inputs = command.add_argument_group("inputs", "Parquet or tab-separated UTF-8 text. Join several paths by commas.")
     inputs.add_argument("--tables", metavar="FOLDER", help="holds NAME.parquet for every input that is not given")
     for name in inputs_of(function):
         inputs.add_argument(_flag(name), metavar="PATH")

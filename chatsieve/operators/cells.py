@@ -1,6 +1,5 @@
 """Approximate nearest exemplars: the exemplars lie in cells, and a message is compared within its nearest cells."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, sqrt
 
@@ -10,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
-from chatsieve.functions.vectors import cosine, is_nonzero
+from chatsieve.functions.barrier import evaluated_once
+from chatsieve.functions.vectors import cosine, dot, is_nonzero, vector_sum
 from chatsieve.operators.ranking import top_rows
 from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.skew import SaltedJoin
@@ -18,41 +18,36 @@ from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import checkpoint
 
-# Rows drawn to place the cells and to measure recall. They only set parameters: every row is searched.
-_EXEMPLARS_DRAWN = 10_000
-_MESSAGES_DRAWN = 2_000
-_REFINEMENTS = 10
+_REFINEMENTS = 4
+_MIN_PROBES = 8
 
 
-def _place_cells(exemplars: np.ndarray, n_cells: int) -> np.ndarray:
-    """Centres by spherical k-means, each of them the nearest one for at least one exemplar."""
-    centres = exemplars[:n_cells]
-    for _ in range(_REFINEMENTS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (exemplars @ centres.T).argmax(axis=1), exemplars)
-        centres = dense.unit_rows(sums)
-    return centres[np.unique((exemplars @ centres.T).argmax(axis=1))]
-
-
-def _probes_needed(messages: np.ndarray, exemplars: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells must be searched to meet this share of the messages' true `k` nearest exemplars."""
-    if not len(messages):
-        return len(centres)
-    true_cells = (exemplars @ centres.T).argmax(axis=1)[dense.best_columns(messages @ exemplars.T, k)]
-    places = np.argsort(np.argsort(-(messages @ centres.T), axis=1), axis=1) + 1
-    needed = ceil(np.quantile(np.take_along_axis(places, true_cells, axis=1), recall))
-    # No cell is empty, so k cells always hold k exemplars.
-    return min(len(centres), max(k, needed))
+def _in_nearest_cells(rows: DataFrame, centres: np.ndarray, n_cells: int) -> DataFrame:
+    """Each row once for every `cell` among the `n_cells` whose centres are nearest to its `vector`."""
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def cells(vectors: pa.Array) -> pa.Array:
+        nearest = dense.best_columns(dense.as_matrix(vectors, centres.shape[1]) @ centres.T, n_cells)
+        return dense.as_lists(pa.array(nearest.ravel()), np.full(len(vectors), n_cells))
 
+    return rows.withColumn("cell", F.explode(cells("vector")))
 
-def _drawn(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """A random draw. It is stored at once, because under a UDF Spark would sort all the rows to make it."""
-    return checkpoint(rows.orderBy(F.xxhash64(*key)).limit(n_rows))
 
+def _place_cells(exemplars: SideTable, dimension: int) -> np.ndarray:
+    """Centres by spherical k-means over all exemplars, each of them the nearest one for at least one exemplar."""
 
-def _directions(drawn: DataFrame, dimension: int) -> np.ndarray:
-    matrix = dense.as_matrix(drawn.select("vector").toArrow()["vector"], dimension)
-    return dense.unit_rows(matrix[matrix.any(axis=1)])
+    def directions(rows: DataFrame) -> np.ndarray:
+        return dense.unit_rows(dense.as_matrix(rows.toArrow().sort_by("cell")["vector"], dimension))
+
+    lengths = exemplars.rows.withColumn("length", evaluated_once(F.sqrt(dot("vector", "vector"))))
+    units = checkpoint(lengths.selectExpr("transform(vector, value -> value / length) AS vector"))
+    starts = units.withColumn("cell", F.xxhash64("vector")).orderBy("cell").limit(ceil(2 * sqrt(exemplars.n_rows)))
+    centres = directions(starts)
+    for _ in range(_REFINEMENTS):
+        members = _in_nearest_cells(units, centres, 1)
+        centres = directions(members.groupBy("cell").agg(vector_sum("vector").alias("vector")))
+    occupied = _in_nearest_cells(units, centres, 1).select("cell").distinct()
+    return centres[sorted(cell for (cell,) in occupied.collect())]
 
 
 @dataclass(frozen=True)
@@ -96,34 +91,25 @@ class _Search:
 
     def by_join(self, messages: DataFrame) -> DataFrame:
         """With only the centres broadcast: messages and exemplars are joined on their cell."""
-        centres = self.centres
-
-        def in_nearest_cells(rows: DataFrame, n_cells: int) -> DataFrame:
-            @F.arrow_udf("ARRAY<BIGINT>")
-            def cells(vectors: pa.Array) -> pa.Array:
-                nearest = dense.best_columns(dense.as_matrix(vectors, centres.shape[1]) @ centres.T, n_cells)
-                return dense.as_lists(pa.array(nearest.ravel()), np.full(len(vectors), n_cells))
-
-            return rows.withColumn("cell", F.explode(cells("vector")))
-
-        members = in_nearest_cells(self.exemplars.rows, 1).selectExpr("cell", "exemplar_id", "vector AS member")
-        visitors = in_nearest_cells(self.vectors.embed(messages).where(is_nonzero()), self.n_probes)
+        homes = _in_nearest_cells(self.exemplars.rows, self.centres, 1)
+        members = homes.selectExpr("cell", "exemplar_id", "vector AS member")
+        embedded = checkpoint(self.vectors.embed(messages).where(is_nonzero()))
+        visitors = _in_nearest_cells(embedded, self.centres, self.n_probes)
         pairs = SaltedJoin(visitors, ["cell"]).join(members)
         scored = pairs.select(*MESSAGE_KEY, "exemplar_id", cosine("vector", "member").alias("sim"))
         return top_rows(scored, self.k, MESSAGE_KEY, [F.desc("sim"), "exemplar_id"], "match_rank")
 
 
 def nearest_exemplars(
-    messages: DataFrame, exemplars: SideTable, vectors: WordVectors, k: int, recall: float
+    messages: DataFrame, exemplars: SideTable, vectors: WordVectors, k: int, search_share: float
 ) -> DataFrame:
     """`exemplar_id`, exact `sim` and `match_rank` of `k` near exemplars for each message whose vector is not zero.
 
-    About `recall` of them are among the true `k` nearest. The messages must be distinct, and there must
+    A message searches the nearest `search_share` of the cells. The messages must be distinct, and there must
     be at least one exemplar.
     """
-    k, dimension = min(k, exemplars.n_rows), vectors.dimension
-    some_exemplars = _directions(_drawn(exemplars.rows, ["label", "exemplar_words"], _EXEMPLARS_DRAWN), dimension)
-    some_messages = _directions(vectors.embed(_drawn(messages, MESSAGE_KEY, _MESSAGES_DRAWN)), dimension)
-    centres = _place_cells(some_exemplars, ceil(2 * sqrt(exemplars.n_rows)))
-    search = _Search(exemplars, vectors, centres, _probes_needed(some_messages, some_exemplars, centres, k, recall), k)
+    k, centres = min(k, exemplars.n_rows), _place_cells(exemplars, vectors.dimension)
+    # No cell is empty, so k cells always hold k exemplars.
+    n_probes = min(len(centres), max(k, _MIN_PROBES, ceil(search_share * len(centres))))
+    search = _Search(exemplars, vectors, centres, n_probes, k)
     return search.in_tasks(messages) if exemplars.small and vectors.table.small else search.by_join(messages)

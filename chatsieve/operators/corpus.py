@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import digest
-from chatsieve.operators.skew import SaltedJoin
+from chatsieve.operators.skew import SaltedJoin, shuffle_width
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import measured_checkpoint
 
+_FLOOD_ROWS = 100_000
+
 
 def first_day() -> Column:
     """The aggregate `first_day`: the day that a message belongs to, however often it is delivered again."""
@@ -71,6 +73,13 @@ class Corpus:
         """`distinct_texts` of all the messages."""
         return distinct_texts(self.messages, *aggregates)
 
+    def delivered_texts(self) -> DataFrame:
+        """The `words` of each message once for every row that it stands for. A flood is dealt out before it grows."""
+        counts, is_flood = self.messages.select("words", "n_rows"), F.col("n_rows") > _FLOOD_ROWS
+        portions = counts.where(is_flood).selectExpr("words", f"explode(sequence(n_rows, 1, -{_FLOOD_ROWS})) AS n_rows")
+        dealt = counts.where(~is_flood).union(portions.repartition(shuffle_width(counts), "words", "n_rows"))
+        return dealt.selectExpr("words", f"explode(sequence(1, least(n_rows, {_FLOOD_ROWS})))").select("words")
+
     @cached_property
     def _by_text(self) -> SaltedJoin:
         return SaltedJoin(self.messages, ["text_id"], self.size)

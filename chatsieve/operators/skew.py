@@ -11,6 +11,11 @@ DEFAULT_HOT_ROWS = 100_000
 
 _BUCKETS = 1 << 16
 _SALTS_PER_TASK = 4
+_STREAM_SALTS = 16
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 class SaltedJoin:
@@ -19,19 +24,21 @@ class SaltedJoin:
     Hot keys are found by counting the rows in a fixed number of hash buckets: one pass, a shuffle of
     counts only, and a result that does not grow with the table. Keys in an overfull bucket get a salt,
     and only their partners are copied. If `n_rows` shows that no key can be hot, the pass is skipped.
+    A stream cannot be counted first, so all its keys get the same few salts.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], n_rows: int | None = None):
         self._rows, self._keys = rows, list(keys)
         least_hot = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        self.salts = {} if n_rows is not None and n_rows <= least_hot else self._salts_by_bucket(least_hot)
+        uncounted = rows.isStreaming or (n_rows is not None and n_rows <= least_hot)
+        self.salts = {} if uncounted else self._salts_by_bucket(least_hot)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self._keys), _BUCKETS)
 
     def _salts_by_bucket(self, least_hot: int) -> dict[int, int]:
         sizes = self._rows.groupBy(self._bucket().alias("bucket")).count().toArrow().to_pydict()
-        n_tasks = min(int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BUCKETS // 8)
+        n_tasks = min(shuffle_width(self._rows), _BUCKETS // 8)
         fair_share = max(sum(sizes["count"]) / n_tasks, least_hot)
         return {
             bucket: ceil(_SALTS_PER_TASK * size / fair_share)
@@ -42,10 +49,13 @@ class SaltedJoin:
     def join(self, partners: DataFrame, how: str = "inner", rows: DataFrame | None = None) -> DataFrame:
         """An inner, left, semi or anti join of the measured table, or of `rows` taken from it."""
         rows = self._rows if rows is None else rows
-        if not self.salts:
+        if rows.isStreaming:
+            n_salts = F.lit(_STREAM_SALTS)
+        elif self.salts:
+            by_bucket = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
+            n_salts = F.coalesce(F.try_element_at(by_bucket, self._bucket()), F.lit(1))
+        else:
             return rows.join(partners, self._keys, how)
-        by_bucket = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
-        n_salts = F.coalesce(F.try_element_at(by_bucket, self._bucket()), F.lit(1))
         # Not random, so a retried task sends each row where it went before. The partition parts exact copies.
         salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
         copies = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

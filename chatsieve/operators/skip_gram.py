@@ -1,93 +1,123 @@
-"""Learning word vectors from texts with Spark's skip-gram trainer."""
+"""Learning skip-gram word vectors with a model that is divided over the cluster and never gathered.
 
-from math import ceil
+Words are hashed into blocks, and every word has a vector as a word and another as a context. In each step a task
+holds one block of words and one of contexts, and trains on just the pairs between the two, so no two tasks touch the
+same vector. The context blocks then shift by one, until all blocks have met.
+(Gemulla and others, "Large-scale matrix factorization with distributed stochastic gradient descent", 2011.)
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise, product
+from math import ceil, sqrt
 
 import numpy as np
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import each_word, tokens
-from chatsieve.functions.vectors import vector_sum
+from chatsieve.functions import dense
+from chatsieve.functions.skip_gram_steps import WINDOW, initial_vectors, train_pairs, window_pairs
+from chatsieve.functions.text import tokens
 from chatsieve.operators.frequencies import corpus_frequencies
-from chatsieve.operators.side_table import SideTable
-from chatsieve.operators.word_list import WordList
-from chatsieve.operators.word_vectors import WordVectors
-from chatsieve.sources.schemas import no_rows
-from chatsieve.sources.workspace import checkpoint
+from chatsieve.sources.outputs import write_divided_table
+from chatsieve.sources.workspace import checkpoint, measured_checkpoint, new_output_folder
 
-# The skip-gram settings.
 LEARNED_DIMENSION = 300
-WINDOW = 5
 LEARNING_RATE = 0.025
 MIN_OCCURRENCES = 5
+TRAINING_WIDTH = 4
+
+# What one task should hold. A corpus with more is divided into more blocks; nothing is left out.
+_BLOCK_WORDS = 50_000
+_TASK_PAIRS = 8_000_000
+
+_TOKENS_AT_ONCE = 200_000
+
+_MODEL_SCHEMA = "word STRING, id BIGINT, n_occurrences BIGINT, is_context BOOLEAN, vector ARRAY<FLOAT>"
 
-# The trainer sends its whole model to every task, so the model's vocabulary needs a bound.
-MAX_MODEL_WORDS = 200_000
 
-# Tasks train apart and are then averaged, which learns little if each sees little.
-_MIN_TOKENS_PER_TASK = 50_000
+def _block_pairs(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """The `pairs` of ids, packed, whose words lie in `block` and whose contexts lie `shift` blocks further on."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.asarray(pc.list_value_length(batch["ids"]), np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _TOKENS_AT_ONCE)) + 1
+            for start, end in pairwise([0, *cuts, len(batch)]):
+                ids, text_hashes = batch[start:end].columns
+                pairs = window_pairs(np.asarray(ids.flatten()), lengths[start:end], np.asarray(text_hashes))
+                word_blocks, context_blocks = pairs.T % n_blocks
+                cells = (context_blocks - word_blocks) % n_blocks * n_blocks + word_blocks
+                order = cells.argsort()
+                starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+                packed = pa.array([part.tobytes() for part in np.split(pairs[order], starts)[1:]], pa.binary())
+                yield pa.record_batch([*np.divmod(cells[order[starts]], n_blocks), packed], ["shift", "block", "pairs"])
 
-def learn_word_vectors(
-    texts: DataFrame,
-    dimension: int = LEARNED_DIMENSION,
-    *,
-    passes: int = 1,
-    seed: int = 0,
-    max_model_words: int = MAX_MODEL_WORDS,
-) -> DataFrame:
-    """`word`, `n_occurrences` and `vector` for every token of `words` that occurs at least `MIN_OCCURRENCES` times.
+    ids = F.transform(tokens(), lambda word: F.xxhash64(word)).alias("ids")
+    return texts.select(ids, F.xxhash64("words")).mapInArrow(pack, "shift BIGINT, block BIGINT, pairs BINARY")
 
-    If more than `max_model_words` qualify, the model is trained on the most frequent, and the others
-    are placed by the texts that they occur in, so every qualifying word still gets a vector.
-    The texts are read several times, so they should be stored.
+
+class SkipGram:
+    """The vocabulary and the stored pairs of some texts, from which vectors can be trained under any seed.
+
+    The vocabulary is every token of `words` that occurs at least `MIN_OCCURRENCES` times. There are `width` blocks,
+    and so as many tasks at a time, unless the corpus needs more. The vectors depend on the texts, the width and the
+    seed, and not on the cluster. The texts are read twice, so they should be stored.
     """
-    all_counts = corpus_frequencies(texts).withColumnRenamed("corpus_tf", "n_occurrences")
-    counts = SideTable.of(all_counts.where(F.col("n_occurrences") >= MIN_OCCURRENCES))
-    cutoff = MIN_OCCURRENCES if counts.n_rows <= max_model_words else _cutoff_for(counts.rows, max_model_words)
-    is_trained = F.col("n_occurrences") >= cutoff
-    (n_tokens,) = counts.rows.where(is_trained).select(F.sum("n_occurrences")).first()
-
-    vectors = no_rows(texts.sparkSession, "word STRING, vector ARRAY<DOUBLE>")
-    if n_tokens:
-        n_cores = texts.sparkSession.sparkContext.defaultParallelism
-        model = Word2Vec(
-            inputCol="tokens",
-            vectorSize=dimension,
-            windowSize=WINDOW,
-            stepSize=LEARNING_RATE,
-            minCount=cutoff,
-            maxIter=passes,
-            numPartitions=min(n_cores, ceil(n_tokens / _MIN_TOKENS_PER_TASK)),
-            seed=seed,
-        ).fit(texts.select(tokens().alias("tokens")))
-        vectors = checkpoint(model.getVectors()).withColumn("vector", vector_to_array(F.col("vector")))
-    if cutoff > MIN_OCCURRENCES:
-        rare = counts.rows.where(~is_trained)
-        vectors = vectors.union(_placed_by_context(rare, texts, WordVectors(vectors, dimension)))
-    return vectors.join(counts.for_join(), "word").select("word", "n_occurrences", "vector")
-
-
-def _cutoff_for(counts: DataFrame, n_words: int) -> int:
-    """The lowest count that at most `n_words` words reach, given that there are more words than that."""
-    highest = counts.groupBy("n_occurrences").count().orderBy(F.desc("n_occurrences")).limit(n_words + 1).toArrow()
-    too_many = np.cumsum(highest["count"]) > n_words
-    return highest["n_occurrences"][too_many.argmax()].as_py() + 1
-
-
-def _placed_by_context(rare: DataFrame, texts: DataFrame, known: WordVectors) -> DataFrame:
-    """The mean vector of the texts around each rare word, plus a small start that keeps it from being zero."""
-    contexts = WordList(rare).find(texts, "rare_words").where("size(rare_words) > 0")
-    uses = known.embed(contexts).select("vector", each_word("rare_words"))
-    sums = uses.groupBy("word").agg(vector_sum("vector").alias("sums"), F.count("*").alias("n_uses"))
-
-    def placed(total: Column, position: Column) -> Column:
-        start = (F.pmod(F.xxhash64("word", position), 1000) - 499.5) / (1000 * known.dimension)
-        return total / F.col("n_uses") + start
-
-    return sums.select("word", F.transform("sums", placed).alias("vector"))
+
+    def __init__(self, texts: DataFrame, width: int = TRAINING_WIDTH):
+        counts = corpus_frequencies(texts).where(F.col("corpus_tf") >= MIN_OCCURRENCES)
+        counts = counts.selectExpr("word", "xxhash64(word) AS id", "corpus_tf AS n_occurrences")
+        self._vocabulary, size = measured_checkpoint(counts, n_words="count(*)", n_tokens="sum(n_occurrences)")
+        n_pairs = (WINDOW + 1) * (size["n_tokens"] or 0)
+        self._n_blocks = max(width, ceil(size["n_words"] / _BLOCK_WORDS), ceil(sqrt(n_pairs / _TASK_PAIRS)))
+        folder = new_output_folder(texts.sparkSession, None)
+        self._pairs = write_divided_table(_block_pairs(texts, self._n_blocks), folder, "shift")
+
+    def _step(self, model: DataFrame, shift: int, rates: list[float], dimension: int, seed: list[int]) -> DataFrame:
+        """Train every block with the contexts `shift` blocks on, once for each two neighbouring `rates`."""
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            rows = pa.Table.from_batches(batches)
+            random = np.random.default_rng([*seed, rows["block"][0].as_py()])
+            sides = [rows.filter(pc.field("is_context") == side).sort_by("word") for side in (False, True)]
+            words, contexts = (dense.as_matrix(side["vector"], dimension, np.float32).copy() for side in sides)
+            if len(words) + len(contexts) == 0:
+                words, contexts = initial_vectors(*map(len, sides), dimension, random)
+
+            ids = np.frombuffer(b"".join(rows["pairs"].drop_null().to_pylist()), np.int64).reshape(-1, 2)
+            word_rows, context_rows = (pc.index_in(ids[:, side], sides[side]["id"]) for side in (0, 1))
+            # A token too rare for the vocabulary has no row. Sorting undoes the order in which the pairs arrived.
+            pairs = np.sort(pc.add(pc.multiply(word_rows, np.int64(len(contexts))), context_rows).drop_null())
+            for span in pairwise(rates):
+                train_pairs(words, contexts, pairs, np.asarray(sides[1]["n_occurrences"]), span, random)
+
+            for side, matrix in zip(sides, (words, contexts), strict=True):
+                vectors = dense.as_lists(pa.array(matrix.ravel()), np.full(len(matrix), dimension))
+                yield from side.drop(["vector", "block", "pairs"]).append_column("vector", vectors).to_batches()
+
+        block = F.pmod(F.pmod("id", self._n_blocks) - F.col("is_context").cast("int") * shift, self._n_blocks)
+        pairs = self._pairs.where(F.col("shift") == shift).drop("shift")
+        rows = model.withColumn("block", block).unionByName(pairs, allowMissingColumns=True)
+        return rows.repartitionById(self._n_blocks, F.col("block").cast("int")).mapInArrow(train, _MODEL_SCHEMA)
+
+    def train(self, dimension: int = LEARNED_DIMENSION, passes: int = 1, seed: int = 0) -> DataFrame:
+        """`word`, `n_occurrences` and `vector` for the whole vocabulary. The last step runs when they are read."""
+        sides = {"is_context": F.explode(F.lit([False, True])), "vector": F.lit(None).cast("array<float>")}
+        model, rates = self._vocabulary.withColumns(sides), np.linspace(LEARNING_RATE, 0, passes + 1).tolist()
+        # Every two blocks train at the same falling rates, so that none counts more. A lone block needs no shifts.
+        spans = [rates] if self._n_blocks == 1 else map(list, pairwise(rates))
+        for step, (span, shift) in enumerate(product(spans, range(self._n_blocks))):
+            model = self._step(checkpoint(model) if step else model, shift, span, dimension, [seed, step])
+        return model.where("NOT is_context").selectExpr("word", "n_occurrences", "CAST(vector AS ARRAY<DOUBLE>)")
+
+
+def learn_word_vectors(texts: DataFrame, dimension: int, *, width: int = TRAINING_WIDTH, seed: int = 0) -> DataFrame:
+    """One pass of `SkipGram` over the texts."""
+    return SkipGram(texts, width).train(dimension, seed=seed)
 
 
 def centred(rows: DataFrame) -> DataFrame:

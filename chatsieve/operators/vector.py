@@ -14,7 +14,7 @@ from chatsieve.functions.vectors import cosine, is_nonzero
 from chatsieve.operators.candidates import find_candidates
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
-from chatsieve.operators.exemplars import distinct_exemplars, numbered, records
+from chatsieve.operators.exemplars import distinct_exemplars, numbered
 from chatsieve.operators.frequencies import exemplar_word_frequencies
 from chatsieve.operators.ranking import N_SLOTS, leaders, matches_in_order, ranked, reaching, slot_columns
 from chatsieve.operators.side_table import SideTable
@@ -23,7 +23,6 @@ from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import WordVectors
 from chatsieve.sources.inputs import Inputs
 from chatsieve.sources.schemas import MESSAGE_KEY
-from chatsieve.sources.workspace import checkpoint
 
 # A word that occurs this often in the messages would pair too many of them, and is not indexed.
 FREQUENCY_CAP = 30_000
@@ -126,17 +125,14 @@ def pretrained_index(data: Inputs, dimension: int, cap: int) -> VectorIndex:
     return VectorIndex(*embedded, vocabulary)
 
 
-def training_records(data: Inputs, vocabulary: WordList) -> DataFrame:
-    """Every message and exemplar row that can take part in the vector match, repeats included, stored."""
-    return checkpoint(vocabulary.holding(records(data.messages, data.exemplars)))
+def training_texts(corpus: Corpus, exemplars: DataFrame, vocabulary: WordList) -> DataFrame:
+    """The `words` of every message and exemplar row that can take part in the vector match, repeats included."""
+    return corpus.delivered_texts().union(vocabulary.holding(exemplars).select("words"))
 
 
-def learned_match(data: Inputs, vocabulary: WordList, dimension: int, seed: int) -> tuple[Corpus, VectorIndex]:
-    """The messages among the `training_records`, and the exemplars under vectors learned from those records."""
-    rows = training_records(data, vocabulary)
-
-    def learn() -> VectorIndex:
-        vectors = WordVectors(learn_word_vectors(rows, dimension, seed=seed), dimension)
-        return VectorIndex(embedded_exemplars(data.exemplars, vectors), vectors, vocabulary)
-
-    return side_by_side(data.spark, lambda: Corpus(rows.where("source = 'message'"), None), learn)
+def learned_match(data: Inputs, vocabulary: WordList, dimension: int, **training: int) -> tuple[Corpus, VectorIndex]:
+    """The messages that hold a vocabulary word, and the exemplars under vectors learned from the `training_texts`."""
+    corpus = Corpus(data.messages, vocabulary)
+    learned = learn_word_vectors(training_texts(corpus, data.exemplars, vocabulary), dimension, **training)
+    vectors = WordVectors(learned, dimension)
+    return corpus, VectorIndex(embedded_exemplars(data.exemplars, vectors), vectors, vocabulary)

@@ -9,7 +9,7 @@ from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.ranking import N_SLOTS, matches_in_order, repeated
-from chatsieve.operators.skip_gram import LEARNED_DIMENSION
+from chatsieve.operators.skip_gram import LEARNED_DIMENSION, TRAINING_WIDTH
 from chatsieve.operators.vector import (
     FREQUENCY_CAP,
     VectorIndex,
@@ -98,10 +98,11 @@ def vector_top3_as_written(
     *,
     cap: int = FREQUENCY_CAP,
     dimension: int = LEARNED_DIMENSION,
+    training_width: int = TRAINING_WIDTH,
     seed: int = 0,
 ) -> DataFrame:
     """`vector_match_as_written` with vectors learned from the rows that hold one of its index words."""
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    corpus, index = learned_match(data, _one_word_exemplars(data, cap), dimension, seed)
+    corpus, index = learned_match(data, _one_word_exemplars(data, cap), dimension, width=training_width, seed=seed)
     return write_tsv(_slots_by_posting(corpus, index), folder)

@@ -11,14 +11,14 @@ from chatsieve.operators.concurrency import map_ahead, side_by_side
 from chatsieve.operators.frequencies import corpus_frequencies, exemplar_vocabulary
 from chatsieve.operators.nearest import nearest_words
 from chatsieve.operators.obvious_words import ObviousWords
-from chatsieve.operators.skip_gram import centred, learn_word_vectors
+from chatsieve.operators.skip_gram import SkipGram, centred
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import no_rows
 from chatsieve.sources.workspace import checkpoint
 
-_CLOSENESS_SCHEMA = "log_day DATE, word STRING, n_occurrences BIGINT, obvious_word STRING, sim DOUBLE"
+_CLOSENESS_SCHEMA = "log_day DATE, run INT, word STRING, n_occurrences BIGINT, obvious_word STRING, sim DOUBLE"
 
 
 @job("obvious_words", "lexicon", "pretrained_vectors", "messages")
@@ -34,7 +34,7 @@ def obvious_word_neighbours(
         lambda: WordList(data.obvious_words),
         lambda: WordList(data.lexicon.union(data.obvious_words.select("word"))),
     )
-    candidates = listed.unlisted(counts).join(vectors.for_join(), "word")
+    candidates = listed.unlisted(counts).join(vectors.rows, "word")
     nearest = nearest_words(obvious.listed(vectors.rows), candidates, per_word)
     return nearest.join(counts.toDF("neighbour", "corpus_tf"), "neighbour").select(*nearest.columns, "corpus_tf")
 
@@ -46,9 +46,10 @@ def word_meaning_shift(
     *,
     min_sim: float = 0.6,
     min_shift: float = 0.25,
-    reliable_from: int = 10,
+    runs: int = 3,
     dimension: int = 32,
     passes: int = 5,
+    training_width: int = 1,
     seed: int = 0,
     days_at_once: int = 4,
 ) -> DataFrame:
@@ -57,8 +58,11 @@ def word_meaning_shift(
     Word vectors are trained on each day's distinct texts together with the exemplars. Each day has a
     space of its own, so days are compared by one number that needs no alignment: a word's cosine `sim`
     to its nearest obvious word. A word that no exemplar or list holds is reported on a day when that
-    reaches `min_sim` and exceeds `sim_before`, its mean on the earlier days, by `min_shift`. The vector of
-    a rare word moves by chance, so a row is `reliable` only with `reliable_from` occurrences on its day.
+    reaches `min_sim` and exceeds `sim_before`, its mean on the earlier days, by `min_shift`.
+
+    Vectors also move by chance, so training is repeated `runs` times under different seeds, and the numbers
+    are means. A row is `reliable` if every run alone reports it, and if its least `sim` in any run exceeds the
+    word's greatest on any earlier day in any run by half of `min_shift`.
     """
     data = Inputs(spark, source)
     obvious, exemplar_words, days = side_by_side(
@@ -67,19 +71,30 @@ def word_meaning_shift(
 
     def closeness_on(day: date) -> DataFrame:
         texts = data.messages_on(day).select("words").union(data.exemplars.select("words"))
-        learned = learn_word_vectors(checkpoint(texts.distinct()), dimension, passes=passes, seed=seed)
-        vectors = centred(checkpoint(learned))
+        model = SkipGram(checkpoint(texts.distinct()), training_width)
+        by_run = [closeness_in(centred(checkpoint(model.train(dimension, passes, seed + run)))) for run in range(runs)]
+        numbered = (rows.select(F.lit(day), F.lit(run), "*") for run, rows in enumerate(by_run))
+        return checkpoint(reduce(DataFrame.union, numbered))
+
+    def closeness_in(vectors: DataFrame) -> DataFrame:
         ordinary = exemplar_words.unlisted(obvious.words.unlisted(vectors))
         nearest = nearest_words(ordinary, obvious.words.listed(vectors), 1).join(vectors, "word")
-        return checkpoint(nearest.select(F.lit(day).alias("log_day"), "word", "n_occurrences", "neighbour", "sim"))
+        return nearest.select("word", "n_occurrences", "neighbour", "sim")
 
-    earlier_days = Window.partitionBy("word").orderBy("log_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("word", "run").orderBy("log_day").rowsBetween(Window.unboundedPreceding, -1)
+    has_drifted = (F.col("sim") >= min_sim) & (F.col("sim") - F.col("sim_before") >= min_shift)
     drifting = (
         reduce(DataFrame.union, map_ahead(spark, closeness_on, days, days_at_once), no_rows(spark, _CLOSENESS_SCHEMA))
-        .withColumn("sim_before", F.avg("sim").over(earlier_days))
+        .withColumns({"sim_before": F.avg("sim").over(earlier_days), "peak_before": F.max("sim").over(earlier_days)})
+        .groupBy("log_day", "word", "n_occurrences")
+        .agg(
+            F.mode("obvious_word", deterministic=True).alias("obvious_word"),
+            F.avg("sim").alias("sim"),
+            F.avg("sim_before").alias("sim_before"),
+            (F.bool_and(has_drifted) & (F.min("sim") - F.max("peak_before") >= min_shift / 2)).alias("reliable"),
+        )
+        .where(has_drifted)
         .withColumn("shift", F.col("sim") - F.col("sim_before"))
-        .where((F.col("sim") >= min_sim) & (F.col("shift") >= min_shift))
-        .withColumn("reliable", F.col("n_occurrences") >= reliable_from)
     )
     labelled = obvious.labels.select(F.col("word").alias("obvious_word"), "label").join_onto(drifting, "obvious_word")
     return labelled.select(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.jobs import job
-from chatsieve.operators.corpus import distinct_messages
-from chatsieve.operators.skip_gram import LEARNED_DIMENSION, MAX_MODEL_WORDS, learn_word_vectors
-from chatsieve.operators.vector import FREQUENCY_CAP, capped_words, training_records
+from chatsieve.operators.corpus import Corpus, distinct_messages
+from chatsieve.operators.skip_gram import LEARNED_DIMENSION, TRAINING_WIDTH, learn_word_vectors
+from chatsieve.operators.vector import FREQUENCY_CAP, capped_words, training_texts
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
@@ -21,8 +21,8 @@ def train_word_vectors(
     *,
     cap: int = FREQUENCY_CAP,
     dimension: int = LEARNED_DIMENSION,
+    training_width: int = TRAINING_WIDTH,
     seed: int = 0,
-    max_model_words: int = MAX_MODEL_WORDS,
 ) -> DataFrame:
     """Learn skip-gram word vectors from the messages and exemplars that hold a word under the frequency cap.
 
@@ -31,8 +31,9 @@ def train_word_vectors(
     """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    texts = training_records(data, WordList(capped_words(data, cap)))
-    learned = learn_word_vectors(texts, dimension, seed=seed, max_model_words=max_model_words)
+    vocabulary = WordList(capped_words(data, cap))
+    texts = training_texts(Corpus(data.messages, vocabulary), data.exemplars, vocabulary)
+    learned = learn_word_vectors(texts, dimension, width=training_width, seed=seed)
     stored = write_table(learned.selectExpr("word", "n_occurrences", "CAST(vector AS ARRAY<FLOAT>) AS vec"), folder)
     return stored.selectExpr("word", "n_occurrences", "CAST(vec AS ARRAY<DOUBLE>) AS vector")
 

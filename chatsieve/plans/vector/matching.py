@@ -8,14 +8,14 @@ from chatsieve.jobs import job
 from chatsieve.operators.cells import nearest_exemplars
 from chatsieve.operators.corpus import Corpus, distinct_messages
 from chatsieve.operators.ranking import N_SLOTS
-from chatsieve.operators.skip_gram import LEARNED_DIMENSION
+from chatsieve.operators.skip_gram import LEARNED_DIMENSION, TRAINING_WIDTH
 from chatsieve.operators.vector import FREQUENCY_CAP, capped_words, embedded_exemplars, learned_match, pretrained_index
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_tsv
 from chatsieve.sources.schemas import MESSAGE_KEY, no_rows
-from chatsieve.sources.workspace import checkpoint, new_output_folder
+from chatsieve.sources.workspace import new_output_folder
 
 _NEAREST_SCHEMA = (
     "uin STRING, msgid STRING, words STRING, label STRING, exemplar_words STRING, sim DOUBLE, match_rank INT"
@@ -30,6 +30,7 @@ def vector_top3(
     *,
     cap: int = FREQUENCY_CAP,
     dimension: int = LEARNED_DIMENSION,
+    training_width: int = TRAINING_WIDTH,
     seed: int = 0,
 ) -> DataFrame:
     """Learn word vectors from the corpus, and give each message its three most similar exemplars by cosine.
@@ -39,7 +40,7 @@ def vector_top3(
     """
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
-    corpus, index = learned_match(data, WordList(capped_words(data, cap)), dimension, seed)
+    corpus, index = learned_match(data, WordList(capped_words(data, cap)), dimension, width=training_width, seed=seed)
     return write_tsv(index.top_three(corpus), folder)
 
 
@@ -84,18 +85,18 @@ def vector_pairs(
 
 @job("messages", "exemplars", "pretrained_vectors")
 def approx_vector_top3(
-    spark: SparkSession, source: Source, *, recall: float = 0.96, dimension: int = PRETRAINED_DIMENSION
+    spark: SparkSession, source: Source, *, search_share: float = 0.3, dimension: int = PRETRAINED_DIMENSION
 ) -> DataFrame:
     """Find each message's three nearest exemplars approximately, without requiring a shared word.
 
-    The search is made as narrow as still finds `recall` of the true neighbours of a trial draw of messages.
-    The cosines that it reports are exact.
+    The exemplars are clustered into cells, and a message is compared within the nearest `search_share` of those;
+    1 makes the search exact. The cosines that it reports are exact in any case.
     """
     data = Inputs(spark, source)
     vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
     exemplars = embedded_exemplars(data.exemplars, vectors)
     if not exemplars.n_rows:
         return no_rows(spark, _NEAREST_SCHEMA)
-    found = nearest_exemplars(checkpoint(distinct_messages(data.messages)), exemplars, vectors, N_SLOTS, recall)
+    found = nearest_exemplars(distinct_messages(data.messages), exemplars, vectors, N_SLOTS, search_share)
     named = exemplars.join_onto(found, "exemplar_id")
     return named.select(*MESSAGE_KEY, "label", "exemplar_words", "sim", "match_rank")

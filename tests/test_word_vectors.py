@@ -14,6 +14,7 @@ from chatsieve.plans.vector.by_posting import vector_top3_as_written
 from chatsieve.plans.vector.code_words import word_meaning_shift
 from chatsieve.plans.vector.embeddings import train_word_vectors
 from chatsieve.plans.vector.matching import pretrained_vector_top3, vector_top3
+from chatsieve.sources.inputs import Inputs
 from tests.brute_force import Tables, direction, tokens
 from tests.samples import SHOW_AND_COUPON
 from tests.support import assert_same_rows, day, make_source, paths_for
@@ -79,8 +80,20 @@ def test_stored_vectors_cover_the_frequent_words_and_serve_a_later_match(spark,
     assert_same_rows(matched, top_three(tables, as_vectors(learned)))
 
 
-def test_words_beyond_the_size_of_the_model_still_get_a_vector(spark, awkward):
-    check_trained_words(train_word_vectors(spark, awkward, dimension=16, max_model_words=20), Tables(awkward), 16)
+def test_every_word_of_a_very_large_vocabulary_is_trained(spark):
+    # Each of the words occurs five times, between the markers of its group. Only training can tell the groups apart.
+    texts = spark.range(5 * 210_000).selectExpr("format_string('a%d w%d b%1$d', id % 2, id % 210000) AS words")
+    vectors = as_vectors(learn_word_vectors(texts, 8))
+    assert len(vectors) == 210_004
+    matrix = np.array([vectors[f"w{number}"] for number in range(210_000)])
+    sides = (matrix - matrix.mean(axis=0)) @ (matrix[1::2].mean(axis=0) - matrix[::2].mean(axis=0)) > 0
+    assert np.mean(sides == np.arange(210_000) % 2) > 0.99
+
+
+def test_the_vectors_do_not_depend_on_how_the_texts_are_divided(spark, awkward):
+    texts = Inputs(spark, awkward).messages.select("words")
+    whole, divided = (learn_word_vectors(texts.repartition(n_parts), 8, width=2) for n_parts in (1, 5))
+    assert_same_rows(whole, divided, tolerance=1e-4)
 
 
 def test_words_of_one_label_end_up_near_each_other(spark, data_dir):
@@ -124,3 +137,23 @@ def test_a_word_that_moves_into_adverts_is_the_only_one_that_drifts(spark, tmp_p
 
     found = word_meaning_shift(spark, source).select("log_day", "word", "obvious_word", "label", "reliable")
     assert_same_rows(found, [(day(6), "tea", "loan0", "LOAN", True)])
+
+
+@pytest.mark.parametrize("seed", [10, 20])
+def test_the_reliable_rows_are_the_planted_code_words(spark, tmp_path, seed):
+    random = Random(seed)
+    topics = [[f"t{topic}w{rank}" for rank in range(60)] for topic in range(12)]
+    code_words = {random.choice(words[10:30]) for words in topics[2:]}
+    messages = []
+    for on in (4, 5, 6):
+        for topic, words in enumerate(topics):
+            for _ in range(250):
+                text = random.choices(words, [1 / (rank + 3) for rank in range(60)], k=6)
+                text += random.sample(random.choice(topics), 2)
+                text += random.sample(sorted(code_words), 2) if (on, topic) == (6, 0) else []
+                messages.append(("u", "m", " ".join(random.sample(text, len(text))), None, day(on)))
+    source = make_source(tmp_path, messages=messages, obvious_words=[("LOAN", word) for word in topics[0][:3]])
+
+    found = {row.word for row in word_meaning_shift(spark, source, seed=seed).where("reliable").collect()}
+    assert len(found & code_words) >= 0.8 * len(code_words)
+    assert len(found & code_words) >= 0.8 * len(found)
