@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import ROW_MARK, tokens
+from chatsieve.functions.text import ROW_MARK, each_word, tokens
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import distinct_messages
 from chatsieve.operators.word_list import WordList
@@ -16,9 +16,6 @@ from chatsieve.sources.outputs import write_table
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import counted_checkpoint, new_output_folder
 
-# The model goes to every task, with one weight per label and word, so its vocabulary needs a bound.
-MAX_CLASSIFIER_WORDS = 1 << 18
-
 
 def _with_tokens(rows: DataFrame) -> DataFrame:
     """The mark gives every text one feature, so that exemplars without any token can still be learned from."""
@@ -26,16 +23,18 @@ def _with_tokens(rows: DataFrame) -> DataFrame:
 
 
 def train_classifier(exemplars: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on which words a text holds; repeating a word or an exemplar gives it no more say."""
+    """Naive Bayes on which of all the exemplars' words a text holds; repeats of either have no more say."""
     exemplars, n_exemplars = counted_checkpoint(exemplars.select("label", "words").distinct())
     if not n_exemplars:
         return None
+    texts = _with_tokens(exemplars)
+    n_words = texts.select(each_word("tokens")).distinct().count()
     stages = [
         StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=MAX_CLASSIFIER_WORDS),
+        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=n_words),
         NaiveBayes(labelCol="label_no"),
     ]
-    return Pipeline(stages=stages).fit(_with_tokens(exemplars))
+    return Pipeline(stages=stages).fit(texts)
 
 
 def classified(messages: DataFrame, classifier: PipelineModel) -> DataFrame:
