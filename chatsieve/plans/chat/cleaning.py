@@ -6,16 +6,23 @@ from pyspark.sql import functions as F
 from chatsieve.functions.barrier import evaluated_once
 from chatsieve.functions.cleaning import EMOJI_NAMES, bracketed_names, without_emoji
 from chatsieve.jobs import job
-from chatsieve.operators.chat import LINE_FIELDS, accepted_lines, cleaned_lines, rejected_lines
-from chatsieve.operators.concurrency import side_by_side
+from chatsieve.operators.chat import LINE_FIELDS, accepted_lines, cleaned_lines, parsed_lines
 from chatsieve.operators.corpus import n_accounts
+from chatsieve.session import settings
 from chatsieve.sources.inputs import Inputs, Source
+from chatsieve.sources.line_ids import FIXED_SPLITS
 from chatsieve.sources.outputs import write_tsv
 from chatsieve.sources.versioned import VersionedTable
 from chatsieve.sources.workspace import new_output_folder, output_folder
 
-CHAT_SCHEMA = "line_id BIGINT, log_day DATE, uin STRING, msgid STRING, text STRING"
-QUARANTINE_SCHEMA = "line_id BIGINT, log_day DATE, line STRING, n_fields INT"
+LOADED_SCHEMA = (
+    "line_id BIGINT, log_day DATE, n_fields INT, accepted BOOLEAN, uin STRING, msgid STRING, text STRING, line STRING"
+)
+
+_OUTCOME_COLUMNS = {
+    "chat": ("line_id", "log_day", *LINE_FIELDS),
+    "quarantine": ("line_id", "log_day", "line", "n_fields"),
+}
 
 
 @job("chat_lines")
@@ -30,31 +37,27 @@ def clean_messages(spark: SparkSession, source: Source, output: str | None = Non
     return write_tsv(lines.select("uin", "msgid", "cleaned"), folder)
 
 
+def loaded_lines(table: VersionedTable, outcome: str) -> DataFrame:
+    """The `chat` or the `quarantine` of the table that `load_chat_lines` keeps. Only its own parts are read."""
+    return table.read(part for part in table.parts if part.startswith(outcome)).select(*_OUTCOME_COLUMNS[outcome])
+
+
 @job("chat_lines")
 def load_chat_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load raw lines into a typed table by day, and quarantine those with the wrong number of fields.
 
-    The versioned tables are `chat` and `quarantine` under `output`. Every day in the input replaces that
-    day in both, also where it now has no rows; other days stay. Returns the fate of every stored line.
+    `output` is one versioned table with the parts `chat_DAY` and `quarantine_DAY`, so that both change in one
+    step; read either with `loaded_lines`. Every day in the input replaces that day in both, also where it now
+    has no rows; other days stay. Returns the fate of every stored line.
     """
-    folder = output_folder(spark, output)
-    lines = Inputs(spark, source).raw("chat_lines")
-    chat = VersionedTable(spark, f"{folder}/chat", CHAT_SCHEMA)
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-
-    by_day = F.col("log_day")
-    accepted, rejected = side_by_side(
-        spark,
-        lambda: chat.write(accepted_lines(lines), by_day),
-        lambda: quarantine.write(rejected_lines(lines), by_day),
-    )
-    emptied = dict.fromkeys(accepted | rejected)
-    chat.publish(emptied | accepted)
-    quarantine.publish(emptied | rejected)
-
-    good = chat.read().withColumns({"n_fields": F.lit(len(LINE_FIELDS)), "accepted": F.lit(True)})
-    both = good.unionByName(quarantine.read().withColumn("accepted", F.lit(False)), allowMissingColumns=True)
-    return both.select("line_id", "log_day", "n_fields", "accepted", *LINE_FIELDS)
+    table = VersionedTable(spark, output_folder(spark, output), LOADED_SCHEMA)
+    lines, accepted = parsed_lines(Inputs(spark, source).raw("chat_lines")), F.col("accepted")
+    part = F.concat_ws("_", F.when(accepted, "chat").otherwise("quarantine"), "log_day")
+    with settings(spark, FIXED_SPLITS):
+        written = table.write(lines.withColumn("line", F.when(~accepted, F.col("line"))), part)
+    replaced = (f"{outcome}_{name.partition('_')[2]}" for name in written for outcome in _OUTCOME_COLUMNS)
+    table.publish(dict.fromkeys(replaced) | written)
+    return table.read().drop("line")
 
 
 @job("chat_lines")

@@ -1,8 +1,9 @@
 """Named inputs, read from Parquet tables, tab-separated text or DataFrames."""
 
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 from chatsieve.functions.barrier import evaluated_once
 from chatsieve.functions.text import is_well_formed, tab_fields
 from chatsieve.sources import files
+from chatsieve.sources.line_ids import with_line_id
 from chatsieve.sources.schemas import TABLE_SCHEMAS, TEXT_FIELDS, column_names
 
-# Either a folder that holds NAME.parquet for each input, or a path or DataFrame for each name.
+# Either a folder that holds NAME.parquet for each input, or for each name a DataFrame or paths joined by commas.
 Source = str | Mapping[str, str | DataFrame]
 
 _PARQUET_MAGIC = b"PAR1"
 
+# A comma inside braces belongs to a pattern, such as day-{04,05}.txt.
+_PATH_SEPARATOR = re.compile(r",(?![^{]*})")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -46,6 +51,8 @@ def _is_text(spark: SparkSession, name: str, path: str) -> bool:
 def _parse_text(lines: DataFrame, name: str) -> DataFrame:
     """Split lines into an input's fields. Folder columns, such as log_day=2024-03-04, are kept."""
     names = TEXT_FIELDS[name]
+    if "line_id" in column_names(name):
+        lines = with_line_id(lines)
     if len(names) == 1:
         return lines.withColumnRenamed("value", names[0])
     split = lines.withColumn("fields", evaluated_once(tab_fields(F.col("value"))))
@@ -56,9 +63,7 @@ def _parse_text(lines: DataFrame, name: str) -> DataFrame:
 def _read_files(spark: SparkSession, name: str, path: str) -> DataFrame:
     if not _is_text(spark, name, path):
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    rows = _parse_text(spark.read.text(path), name)
-    # Numbered straight after the scan, so that a retried task gives each line the same id.
-    return rows.withColumn("line_id", F.monotonically_increasing_id()) if name == "chat_lines" else rows
+    return _parse_text(spark.read.text(path), name)
 
 
 def _stream_files(spark: SparkSession, name: str, path: str, files_per_batch: int) -> DataFrame:
@@ -82,21 +87,22 @@ class Inputs:
         self.spark = spark
         self._source = source
 
-    def _location(self, name: str) -> str | DataFrame:
-        return self._source[name] if isinstance(self._source, Mapping) else table_path(self._source, name)
+    def _rows(self, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+        if not isinstance(self._source, Mapping):
+            parts = [read(table_path(self._source, name))]
+        elif isinstance(given := self._source[name], DataFrame):
+            parts = [given]
+        else:
+            parts = map(read, _PATH_SEPARATOR.split(str(given)))
+        declared = (_declared_columns(part, name) for part in parts)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), declared)
 
     def raw(self, name: str) -> DataFrame:
-        rows = self._location(name)
-        if not isinstance(rows, DataFrame):
-            rows = _read_files(self.spark, name, str(rows))
-        return _declared_columns(rows, name)
+        return self._rows(name, partial(_read_files, self.spark, name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """All rows of an input as a stream of arriving files; a streaming DataFrame is used as it is."""
-        rows = self._location(name)
-        if not isinstance(rows, DataFrame):
-            rows = _stream_files(self.spark, name, str(rows), files_per_batch)
-        return _declared_columns(rows, name)
+        return self._rows(name, partial(_stream_files, self.spark, name, files_per_batch=files_per_batch))
 
     def days(self, excluding: Collection[str] = ()) -> list[date]:
         """The `log_day` values of the messages in order. The files of the excluded ISO dates are not read."""

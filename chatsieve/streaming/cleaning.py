@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from chatsieve.functions.cleaning import cleaned
 from chatsieve.jobs import job
 from chatsieve.operators.chat import parsed_lines
+from chatsieve.session import settings
 from chatsieve.sources.inputs import Inputs, Source
+from chatsieve.sources.line_ids import FIXED_SPLITS
 from chatsieve.sources.workspace import output_folder
 from chatsieve.streaming.runtime import FILES_PER_BATCH, run_stream
 
@@ -34,6 +36,7 @@ def stream_clean_messages(
         .drop("text", "accepted")
     )
     writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines")
-    run_stream(spark, writer, folder, every_seconds)
+    with settings(spark, FIXED_SPLITS):
+        run_stream(spark, writer, folder, every_seconds)
     stored = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
     return stored.where("outcome = 'cleaned'").drop("line", "n_fields", "outcome")

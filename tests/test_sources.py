@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chatsieve.plans.moderation.decisions import flag_messages
+from chatsieve.session import settings
 from chatsieve.sources.inputs import Inputs
 from chatsieve.sources.outputs import stored_once, write_tsv
 from chatsieve.sources.versioned import VersionedTable
@@ -31,6 +32,24 @@ def test_an_input_may_be_a_parquet_folder_of_any_name_or_a_data_frame(spark, tmp
     assert rows_of(data.online_types) == [("A",)]
 
 
+def test_an_input_may_be_several_paths_and_patterns_of_either_format(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / f"{name}.txt").write_text(f"u\t{name}\tword\n")
+    write_rows(tmp_path / "d.parquet", "messages", [("u", "d", "word", None, day(4))])
+    messages = Inputs(spark, {"messages": f"{tmp_path}/{{a,b}}.txt,{tmp_path}/d.parquet"}).messages
+    assert rows_of(messages.select("msgid", "log_day")) == [("a", None), ("b", None), ("d", day(4))]
+
+
+def test_line_ids_are_unique_and_rise_through_a_file_that_is_read_in_many_splits(spark, tmp_path):
+    lines = [str(number) * (number % 3 == 0) for number in range(30_000)]
+    (tmp_path / "lines.txt").write_text("\n".join(lines) + "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        read = Inputs(spark, {"chat_lines": str(tmp_path)}).raw("chat_lines")
+        by_id = dict(rows_of(read))
+        assert list(by_id.values()) == lines
+        assert rows_of(read.where("line = '29997'")) == [(list(by_id)[29997], "29997")]
+
+
 def test_other_columns_do_not_decide_what_is_malformed(spark):
     rows = spark.sql("VALUES ('kept', 'A', NULL), ('', 'A', 'dropped') AS t (words, label, note)")
     assert rows_of(Inputs(spark, {"exemplars": rows}).exemplars) == [("A", "kept")]
