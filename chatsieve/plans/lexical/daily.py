@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.jobs import job
@@ -17,8 +17,8 @@ from chatsieve.operators.top_three import TOP_THREE_SCHEMA, scan_with_offline_ex
 from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_ID, no_rows
-from chatsieve.sources.versioned import Changes, VersionedTable, parts_of
-from chatsieve.sources.workspace import checkpoint, output_folder
+from chatsieve.sources.versioned import Changes, VersionedTable
+from chatsieve.sources.workspace import output_folder
 
 DAILY_MATCH_SCHEMA = f"log_day DATE, {TOP_THREE_SCHEMA}"
 
@@ -73,7 +73,7 @@ def _latest_versions(day: date, data: Inputs, lexicon: WordList, exemplars: Side
     corpus = Corpus(rows, lexicon, F.max("sent_at").alias("sent_at"))
     index = LexicalIndex(exemplars, word_weights(corpus.counts, data.exemplars, lexicon))
     suspicious = corpus.attach(index.best(corpus.texts()), "left").fillna({"label": "", "sim": 0.0, "n_shared": 0})
-    return checkpoint(
+    return (
         suspicious.unionByName(lexicon.lacking(rows), allowMissingColumns=True)
         .groupBy(*MESSAGE_ID)
         .agg(F.max(F.struct("sent_at", "words", "label", "sim", "n_shared")).alias("newest"))
@@ -82,14 +82,34 @@ def _latest_versions(day: date, data: Inputs, lexicon: WordList, exemplars: Side
     )
 
 
-def _merge_day(table: VersionedTable, day: date, versions: DataFrame) -> None:
-    """Keep the newer version of each message, rewriting only the days that hold one of the same messages."""
-    by_day = F.col("log_day")
-    touched = parts_of(table.read().join(versions, list(MESSAGE_ID), "semi"), by_day) if table.parts else []
+def _newest(versions: DataFrame) -> DataFrame:
     newest_first = [F.desc_nulls_last("sent_at"), F.desc("log_day")]
-    current = top_rows(table.read(touched).unionByName(versions), 1, MESSAGE_ID, newest_first, "recency")
-    changes = table.write(current.drop("recency"), by_day, replacing=touched)
-    table.publish(changes, days=[*table.progress.get("days", []), str(day)])
+    return top_rows(versions, 1, MESSAGE_ID, newest_first, "recency").drop("recency")
+
+
+def _write_counted(table: VersionedTable, rows: DataFrame, part: str) -> tuple[Changes, int]:
+    seen = Observation()
+    return table.write(rows.observe(seen, F.count("*").alias("n_rows")), part), seen.get["n_rows"]
+
+
+def _merge_day(table: VersionedTable, day: date, written: Changes, n_rows: int) -> None:
+    """Publish a day's versions, which supersede older ones without those being read.
+
+    Superseded rows are swept out only once the stored rows have doubled, so all sweeps together cost no more than
+    twice what was written.
+    """
+    n_stored, n_after_sweep = table.progress.get("n_stored", 0) + n_rows, table.progress.get("n_after_sweep", n_rows)
+    days = [*table.progress.get("days", []), str(day)]
+    table.publish(written, days=days, n_stored=n_stored, n_after_sweep=n_after_sweep)
+    if n_stored > 2 * n_after_sweep:
+        swept, n_stored = _write_counted(table, _newest(table.read()), "swept")
+        table.publish(dict.fromkeys(table.parts) | swept, n_stored=n_stored, n_after_sweep=n_stored)
+
+
+def current_matches(table: VersionedTable) -> DataFrame:
+    """The rows in force in the table that `upsert_match_results` keeps."""
+    versions = _newest(table.read()) if len(table.parts) > 1 else table.read()
+    return versions.where("words IS NOT NULL").drop("sent_at")
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -101,6 +121,7 @@ def upsert_match_results(
     The current version of a message is the one sent last. If that holds no lexicon word, the match is
     removed but its time is remembered, so that a late copy of an older version cannot bring it back.
     Days are matched ahead, `days_at_once` at a time, and merged in order; each merge is published whole.
+    A merge costs what its day costs, whatever the history. Read the table with `current_matches`.
     """
     data = Inputs(spark, source)
     table = VersionedTable(spark, output_folder(spark, output), CURRENT_MATCH_SCHEMA)
@@ -110,7 +131,10 @@ def upsert_match_results(
         lambda: data.days(excluding=table.progress.get("days", [])),
         lambda: prepared_exemplars(data, lexicon).where("online"),
     )
-    matched = map_ahead(spark, lambda day: _latest_versions(day, data, lexicon, exemplars), days, days_at_once)
-    for day, versions in zip(days, matched, strict=True):
-        _merge_day(table, day, versions)
-    return table.read().where("words IS NOT NULL").drop("sent_at")
+
+    def write_day(day: date) -> tuple[Changes, int]:
+        return _write_counted(table, _latest_versions(day, data, lexicon, exemplars), str(day))
+
+    for day, written in zip(days, map_ahead(spark, write_day, days, days_at_once), strict=True):
+        _merge_day(table, day, *written)
+    return current_matches(table)

@@ -1,9 +1,12 @@
 """Searching past messages with newly added exemplars only."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.jobs import job
+from chatsieve.operators.concurrency import side_by_side
 from chatsieve.operators.lexical import BEST_MATCH, LexicalIndex, LexicalMatch, standing
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_KEY
@@ -26,13 +29,18 @@ def merge_best_matches(stored: DataFrame, challengers: DataFrame, added_on: Colu
     return stored.alias("old").join(challengers.alias("new"), list(MESSAGE_KEY), "full").select(*MESSAGE_KEY, *columns)
 
 
+def _fingerprint(rows: DataFrame) -> list[int]:
+    """The same for the same set of distinct rows, in whatever order."""
+    return list(rows.select(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
 @job("messages", "exemplars", "lexicon", "online_types")
 def rematch_new_exemplars(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Update a versioned table of best matches with the latest batch of exemplars, and return the messages it won.
 
-    The batch is the exemplars whose rows all have the greatest `added_on`. If `output` holds no table
-    yet, it is first filled with the best matches among the earlier exemplars. Run the job after every
-    batch and over the same past messages: a stored match keeps the score that it was given.
+    The batch is the exemplars whose rows all have the greatest `added_on`. The table is first filled with
+    the best matches among the earlier exemplars, unless it was made from these very messages, exemplars and
+    weights. Rescoring the stored winners would not do: new exemplars change the weights, which reorders the old.
     """
     data = Inputs(spark, source)
     table = VersionedTable(spark, output_folder(spark, output), BEST_MATCH_SCHEMA)
@@ -45,7 +53,10 @@ def rematch_new_exemplars(spark: SparkSession, source: Source, output: str | Non
         index = LexicalIndex(match.index.exemplars.where(condition), match.weights)
         return match.corpus.attach(index.best(match.texts)).select(*MESSAGE_KEY, *BEST_MATCH)
 
-    if not table.published:
-        table.publish(table.write(best_among("NOT is_new")))
+    indexed = match.index.exemplars.rows.select("label", "exemplar_words", F.sort_array("index_words"), "is_new")
+    inputs = match.corpus.messages.select(*MESSAGE_KEY), indexed, match.weights.rows.select("word", "unit_weight")
+    basis = [str(latest), *side_by_side(spark, *(partial(_fingerprint, rows) for rows in inputs))]
+    if table.progress.get("basis") != basis:
+        table.publish(table.write(best_among("NOT is_new")), basis=basis)
     table.publish(table.write(merge_best_matches(table.read(), best_among("is_new"), added_on)))
     return table.read().where(F.col("rematched_on") == added_on).drop("n_shared", "rematched_on")

@@ -5,16 +5,19 @@ The chat text here is made up for the tests.
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from chatsieve.definitions import sql_definition
-from chatsieve.plans.chat.cleaning import load_chat_lines
+from chatsieve.plans.chat.cleaning import load_chat_lines, loaded_lines
 from chatsieve.plans.chat.screening import screen_raw_chat
 from chatsieve.plans.corpus.counts import incremental_word_counts
 from chatsieve.plans.exemplars.growth import merge_exemplars, promote_reviewed_exemplars
-from chatsieve.plans.lexical.daily import daily_lexical_backfill, upsert_match_results
+from chatsieve.plans.lexical.daily import current_matches, daily_lexical_backfill, upsert_match_results
 from chatsieve.plans.lexical.matching import lexical_pairs
 from chatsieve.plans.lexical.rematch import rematch_new_exemplars
 from chatsieve.sources.versioned import VersionedTable
-from tests.samples import DAYS, SHOW_AND_COUPON
+from tests.samples import DAYS, SHOW_AND_COUPON, awkward_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -104,11 +107,45 @@ def test_loading_a_day_again_replaces_it_in_the_table_and_in_the_quarantine(spar
     load_chat_lines(spark, make_source(tmp_path / "first", chat_lines=first), output)
     load_chat_lines(spark, make_source(tmp_path / "again", chat_lines=[(9, day(4), "u\tm\tnew")]), output)
 
-    chat, quarantine = (VersionedTable(spark, f"{output}/{name}").read() for name in ("chat", "quarantine"))
+    chat, quarantine = (loaded_lines(VersionedTable(spark, output), name) for name in ("chat", "quarantine"))
     assert rows_of(chat.select("line_id", "text")) == [(3, "kept"), (9, "new")]
     assert rows_of(quarantine) == [(4, day(5), "a\tb\t", 2)]
 
 
+def test_text_lines_keep_their_own_ids_over_separate_loads_and_a_stop_loses_none(spark, tmp_path):
+    def load(number: int) -> list[tuple]:
+        export = tmp_path / f"export{number}" / f"log_day={day(number)}"
+        export.mkdir(parents=True, exist_ok=True)
+        (export / "lines.txt").write_text("u\tm\tsame\nu\tm\tsame\n\nbroken\n")
+        return rows_of(load_chat_lines(spark, {"chat_lines": str(export.parent)}, str(tmp_path / "out")))
+
+    first = load(4)
+    with stopping("versions"):
+        load(5)
+    assert rows_of(VersionedTable(spark, str(tmp_path / "out")).read().drop("line")) == first
+    both = load(5)
+    assert len({row[0] for row in both}) == len(both) == 8 and sum(row[3] for row in both) == 4
+    assert load(4) == both
+
+
+def test_merging_one_row_neither_reads_nor_rewrites_the_history(spark, tmp_path):
+    output = tmp_path / "out"
+    history = [("u", str(number), "live show", at(0), day(4)) for number in range(20)]
+    upsert_match_results(spark, with_messages(tmp_path / "history", *history), str(output))
+    stored = {path: path.read_bytes() for path in output.rglob("*.parquet")}
+    for path in stored:
+        # Damaged on purpose, so that reading the history would fail.
+        path.write_text("no longer Parquet")
+
+    edit = with_messages(tmp_path / "edit", ("u", "7", "free coupon", at(9), day(5)))
+    upsert_match_results(spark, edit, str(output))
+    assert sum(pq.read_metadata(path).num_rows for path in output.rglob("*.parquet") if path not in stored) == 1
+    for path, content in stored.items():
+        path.write_bytes(content)
+    current = current_matches(VersionedTable(spark, str(output)))
+    assert rows_of(current.groupBy("label").count()) == [("SHOW", 19), ("SPAM", 1)]
+
+
 def test_screening_carries_on_after_its_last_finished_stage(spark, awkward, tmp_path):
     with stopping("segmented"):
         screen_raw_chat(spark, awkward, str(tmp_path))
@@ -120,12 +157,28 @@ def test_screening_carries_on_after_its_last_finished_stage(spark, awkward, tmp_
     assert n_kept + n_rejected == len(read_rows(awkward, "chat_lines"))
 
 
-def test_a_rematch_leaves_the_best_match_overall_and_can_be_repeated(spark, awkward, tmp_path):
+def check_rematch(spark, source: str, output: Path) -> None:
     columns = "uin, msgid, words, label, exemplar_words, n_shared, sim"
-    best_overall = run_sql(f"SELECT {columns} FROM ({sql_definition(lexical_pairs)}) WHERE match_rank = 1", awkward)
+    best_overall = run_sql(f"SELECT {columns} FROM ({sql_definition(lexical_pairs)}) WHERE match_rank = 1", source)
+    assert_matches_sql(rematch_new_exemplars(spark, source, str(output)), rematch_new_exemplars, source)
+    assert_same_rows(VersionedTable(spark, str(output)).read().select(columns.split(", ")), best_overall)
+
+
+def test_a_rematch_leaves_the_best_match_overall_and_can_be_repeated(spark, awkward, tmp_path):
     for _ in range(2):
-        assert_matches_sql(rematch_new_exemplars(spark, awkward, str(tmp_path)), rematch_new_exemplars, awkward)
-        assert_same_rows(VersionedTable(spark, str(tmp_path)).read().select(columns.split(", ")), best_overall)
+        check_rematch(spark, awkward, tmp_path)
+
+
+@pytest.mark.parametrize(("batches_behind", "messages_behind"), [(1, 0), (2, 0), (0, 100)])
+def test_a_rematch_catches_up_with_whatever_came_since(spark, tmp_path, batches_behind, messages_behind):
+    tables = awkward_tables()
+    tables["exemplars"] = [(*row[:2], day(1 + number % 3)) for number, row in enumerate(tables["exemplars"])]
+    earlier = {
+        "exemplars": [row for row in tables["exemplars"] if row[2] <= day(3 - batches_behind)],
+        "messages": tables["messages"][messages_behind:],
+    }
+    rematch_new_exemplars(spark, make_source(tmp_path / "earlier", **tables | earlier), str(tmp_path / "out"))
+    check_rematch(spark, make_source(tmp_path / "now", **tables), tmp_path / "out")
 
 
 def test_merging_promoted_exemplars_again_changes_nothing(spark, awkward):
