@@ -20,7 +20,15 @@ from chatsieve.sources.inputs import Inputs, Source, well_formed
 from chatsieve.sources.outputs import stored_once
 from chatsieve.sources.schemas import MESSAGE_KEY
 from chatsieve.sources.workspace import output_folder
-from chatsieve.streaming.runtime import FILES_PER_BATCH, appending, first_arrivals, read_batches, run_stream
+from chatsieve.streaming.runtime import (
+    FILES_PER_BATCH,
+    appending,
+    first_arrivals,
+    read_batches,
+    run_stream,
+    run_streams,
+    stream_batches,
+)
 
 ALERT_SCHEMA = "uin STRING, msgid STRING, words STRING, label STRING, exemplar_words STRING, sim DOUBLE"
 
@@ -95,15 +103,19 @@ def stream_vector_match(
 ) -> DataFrame:
     """Raise one alert for each arriving message whose best match by cosine is close and abusive.
 
-    The first start stores the `vocabulary` and the embedded `exemplars` under `output`, so the word vectors
-    must stay the same for as long as the stream runs. The vocabulary comes from the messages at the path
-    `history`, or else from those that have arrived by then. Alerts are appended to the Parquet table `alerts`.
+    The first start stores the `vocabulary`, the `word_vectors` and the embedded `exemplars` under `output`.
+    The vocabulary comes from the messages at the path `history`, or else from those that have arrived by then.
+    Alerts are appended to the Parquet table `alerts`.
+
+    Nearly every message holds a vocabulary word, but few raise an alert. So one stream scores every delivery
+    without keeping any state, and a second drops the repeats among the alerts.
     """
     folder = output_folder(spark, output)
     data = Inputs(spark, source)
 
     def embed_exemplars() -> tuple[SideTable, WordVectors]:
-        vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
+        supplied = stored_once(spark, f"{folder}/word_vectors", lambda: data.pretrained_vectors)
+        vectors = WordVectors.pretrained(supplied, dimension)
         return _fixed(spark, f"{folder}/exemplars", lambda: embedded_exemplars(data.exemplars, vectors)), vectors
 
     def choose_vocabulary() -> WordList:
@@ -114,10 +126,13 @@ def stream_vector_match(
     index = VectorIndex(*embedded, vocabulary)
 
     def alerts(batch: DataFrame) -> DataFrame:
-        corpus = Corpus(batch, None)
+        corpus = Corpus(batch, vocabulary)
         close = index.best(corpus.texts(), threshold).where(is_abusive())
         return corpus.attach(close).select(*MESSAGE_KEY, "label", "exemplar_words", "sim")
 
-    writer = appending(f"{folder}/alerts", _new_messages(data, vocabulary, files_per_batch), alerts)
-    run_stream(spark, writer, folder, every_seconds)
+    scored = f"{folder}/scoring/close"
+    scoring = appending(scored, well_formed(data.stream("messages", files_per_batch)), alerts)
+    new_alerts = first_arrivals(stream_batches(spark, scored, ALERT_SCHEMA))
+    raising = appending(f"{folder}/alerts", new_alerts, lambda batch: batch)
+    run_streams(spark, {f"{folder}/scoring": scoring, folder: raising}, every_seconds)
     return read_batches(spark, f"{folder}/alerts", ALERT_SCHEMA)

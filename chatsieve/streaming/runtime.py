@@ -1,6 +1,6 @@
 """What the streaming jobs share: pacing, remembering what has arrived, and writing each batch exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +40,27 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return folded.withColumn("row_id", digest(*values)).dropDuplicates(["row_id"]).drop("row_id")
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int) -> None:
-    """Consume what has arrived and return, or with `every_seconds` keep looking for new files until stopped."""
+def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], every_seconds: int) -> None:
+    """`run_stream` for streams, by their folders, of which each reads what the one before it writes."""
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    with settings(spark, {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}):
-        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    queries = []
     try:
-        query.awaitTermination()
+        for folder, writer in writers.items():
+            with settings(spark, unset):
+                queries.append(writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start())
+            if not every_seconds:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int) -> None:
+    """Consume what has arrived and return, or with `every_seconds` keep looking for new files until stopped."""
+    run_streams(spark, {folder: writer}, every_seconds)
 
 
 def _for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -78,6 +90,11 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).drop("batch")
 
 
+def stream_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that `appending` stores, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{folder}/batch=*")
+
+
 def appending(folder: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
     """Append each transformed micro-batch to a Parquet table, as a sub-folder named after the batch.
 

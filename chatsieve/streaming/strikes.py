@@ -56,6 +56,7 @@ def stream_account_strikes(
     *,
     strike_limit: int = 3,
     within_hours: int = 24,
+    buckets: int = 8,
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int = 0,
 ) -> DataFrame:
@@ -65,6 +66,9 @@ def stream_account_strikes(
     an earlier period, and so move or withdraw an alert. The stream's state remembers the periods of each
     message id, so a batch rewrites only those in the tables `strikes` and `openings`, and then judges its
     accounts again on their openings alone.
+
+    All three tables are divided into `buckets` by a hash of the account, and a batch touches only the buckets
+    of its accounts. Choose more of them the more accounts there are.
     """
     folder, seconds = output_folder(spark, output), within_hours * HOUR_SECONDS
     data = Inputs(spark, source)
@@ -76,19 +80,26 @@ def stream_account_strikes(
     timed = well_formed(data.stream("messages", files_per_batch)).where("sent_at IS NOT NULL")
     hits = WordList(data.obvious_words).sightings(timed, "found")
     current = hits.groupBy(*MESSAGE_ID).agg(earliest, F.collect_set(period).alias("periods"))
+    bucket = F.pmod(F.xxhash64("uin"), buckets)
+
+    def part_of(period: Column) -> Column:
+        return F.concat_ws("_", bucket, period)
 
     def judge_accounts(batch: DataFrame) -> Changes:
         changed = checkpoint(batch)
-        touched = parts_of(changed.select(F.explode("periods").alias("period")), F.col("period"))
+        touched = parts_of(changed.select("uin", F.explode("periods").alias("period")), part_of(F.col("period")))
         # Both tables come out the same if a stop makes the stream repeat the batch.
         merged = strikes.read(touched).union(changed.drop("periods")).groupBy(*MESSAGE_ID).agg(earliest)
-        strikes.publish(strikes.write(merged, period, replacing=touched))
+        strikes.publish(strikes.write(merged, part_of(period), replacing=touched))
         first_few = _openings(strikes.read(touched), period, strike_limit)
-        openings.publish(openings.write(first_few, period, replacing=touched))
+        openings.publish(openings.write(first_few, part_of(period), replacing=touched))
 
+        touched_buckets = {part.partition("_")[0] for part in touched}
+        theirs = openings.read(part for part in openings.parts if part.partition("_")[0] in touched_buckets)
         accounts = SideTable.of(changed.select("uin").distinct()).for_join()
-        judged = _alerts(openings.read().join(accounts, "uin", "semi"), strike_limit, seconds)
-        return alerts.write(alerts.read().join(accounts, "uin", "anti").union(judged))
+        judged = _alerts(theirs.join(accounts, "uin", "semi"), strike_limit, seconds)
+        others = alerts.read(touched_buckets).join(accounts, "uin", "anti")
+        return alerts.write(others.union(judged), bucket, replacing=touched_buckets)
 
     run_stream(spark, updating(alerts, current, judge_accounts).outputMode("update"), folder, every_seconds)
     return alerts.read()

@@ -10,6 +10,7 @@ from time import monotonic, sleep
 
 import pytest
 
+from chatsieve.plans.chat.cleaning import load_chat_lines
 from chatsieve.sources.versioned import VersionedTable
 from chatsieve.streaming.bursts import stream_account_bursts
 from chatsieve.streaming.cleaning import stream_clean_messages
@@ -67,7 +68,7 @@ def lists(tmp_path) -> str:
         (stream_keyword_hits_hourly, "versions"),
         (stream_keyword_importance, "versions"),
         (stream_lexical_top3, "batch="),
-        (stream_vector_match, "batch="),
+        (stream_vector_match, "close/batch="),
     ],
 )
 def test_stops_on_either_side_of_publishing_lose_and_double_nothing(spark, awkward, tmp_path, job, published_path):
@@ -93,6 +94,46 @@ def test_each_line_is_cleaned_or_quarantined_once(spark, awkward, tmp_path):
     assert rows_of(quarantine.select("line", "n_fields")) == expected
 
 
+def test_text_lines_get_the_same_ids_in_a_stream_as_in_a_load(spark, tmp_path):
+    source, output = {"chat_lines": str(tmp_path / "inbox")}, str(tmp_path / "out")
+    for number in (4, 5):
+        (folder := tmp_path / "inbox" / f"log_day={day(number)}").mkdir(parents=True)
+        (folder / "lines.txt").write_text("u\tm\t1!\nbroken\nu\tm\t1!\n")
+        streamed = stream_clean_messages(spark, source, output)
+    assert streamed.columns == ["line_id", "log_day", "uin", "msgid", "cleaned"]
+    loaded = load_chat_lines(spark, source).where("accepted").selectExpr(*streamed.columns[:-1], "'1'")
+    assert rows_of(streamed) == rows_of(loaded) and streamed.select("line_id").distinct().count() == 4
+
+
+def test_the_vector_stream_remembers_only_its_alerts_and_keeps_its_word_vectors(spark, tmp_path):
+    vectors = [("east", [1.0, 0.0]), ("north", [0.0, 1.0])]
+    tables = make_source(tmp_path / "tables", pretrained_vectors=vectors, exemplars=[("A", "east")])
+    feed = Feed(spark, stream_vector_match, tables, tmp_path)
+    feed.deliver([sent("close", 0, "east"), *(sent(str(number), 0, "east north north") for number in range(300))])
+    with stopping("alerts/batch=", after=True):
+        feed.run(dimension=2)
+
+    feed.source = paths_for(stream_vector_match, make_source(tmp_path / "emptied"), messages=feed.source["messages"])
+    alerts = feed.deliver([sent("close", 9, "east"), sent("later", 9, "east east")]).run(dimension=2)
+    assert rows_of(alerts.select("msgid", "sim")) == [("close", 1.0), ("later", 1.0)]
+    assert spark.read.format("statestore").load(f"{feed.output}/checkpoint").count() == 2
+    assert not (feed.output / "scoring" / "checkpoint" / "state").exists()
+
+
+def test_one_strike_touches_only_the_bucket_of_its_account(spark, lists, tmp_path):
+    feed = Feed(spark, stream_account_strikes, lists, tmp_path)
+    feed.deliver([(str(uin), *sent(msgid, 0)[1:]) for uin in range(40) for msgid in "abc"]).run()
+    names = ("strikes", "openings", "alerts")
+    before = [set(VersionedTable(spark, f"{feed.output}/{name}").read().inputFiles()) for name in names]
+
+    alerts = feed.deliver([("7", *sent("d", 1)[1:])]).run()
+    assert rows_of(alerts.groupBy("n_strikes").count()) == [(3, 39), (4, 1)]
+    for name, old_files in zip(names, before, strict=True):
+        table = VersionedTable(spark, f"{feed.output}/{name}")
+        assert [set(table.read([part]).inputFiles()) <= old_files for part in table.parts].count(False) == 1
+        assert len(table.parts) == 8
+
+
 def test_a_running_stream_revises_an_hour_when_a_late_file_arrives(spark, lists, tmp_path):
     feed = Feed(spark, stream_keyword_hits_hourly, lists, tmp_path).deliver([sent("a", 0), sent("b", 99 * HOUR)])
     with ThreadPoolExecutor() as pool:
