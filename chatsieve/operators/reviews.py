@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.operators.bloom import possibly_among
 from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.sources.inputs import Inputs
 from chatsieve.sources.schemas import MESSAGE_ID, MESSAGE_KEY
+from chatsieve.sources.workspace import counted_checkpoint
 
 # The verdict for a message that is not abuse.
 CLEAN = "CLEAN"
@@ -33,4 +35,5 @@ def with_review(messages: DataFrame, reviews: DataFrame, how: str, n_rows: int |
 
 def reviewed_corpus(data: Inputs) -> Corpus:
     """All messages that have a verdict, suspicious or not, with their `review`."""
-    return Corpus(with_review(data.messages.select(*MESSAGE_KEY), data.reviews, "inner"), None, latest_review())
+    narrowed, n_rows = counted_checkpoint(possibly_among(data.messages.select(*MESSAGE_KEY), data.reviews, MESSAGE_ID))
+    return Corpus(with_review(narrowed, data.reviews, "inner", n_rows), None, latest_review())

@@ -66,7 +66,7 @@ class SideTable:
 
     def join_onto(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join this table onto the rows: by broadcast if it is small, else by a shuffle with hot keys salted."""
-        if self.small or rows.isStreaming:
+        if self.small:
             return rows.join(self.for_join(), key, how)
         return SaltedJoin(rows, [key]).join(self.rows, how)
 

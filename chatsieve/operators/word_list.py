@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import digest, distinct_tokens, each_word, tokens
-from chatsieve.operators.side_table import broadcast_limit
+from chatsieve.operators.side_table import SideTable, broadcast_limit
 from chatsieve.operators.skew import SaltedJoin
 
 MAX_INLINE_WORDS = 50_000
@@ -50,7 +50,7 @@ class WordList:
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         if rows.isStreaming:
-            return rows.join(self.rows, "word", how)
+            return SideTable.of(self.rows).join_onto(rows, "word", how)
         return SaltedJoin(rows, ["word"]).join(self.rows, how)
 
     def mark(self, rows: DataFrame, name: str, column: str = "word") -> DataFrame:

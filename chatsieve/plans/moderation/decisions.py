@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.scores import LEXICAL_THRESHOLD, is_abusive, millionths, reaches
 from chatsieve.jobs import job
+from chatsieve.operators.bloom import possibly_among
 from chatsieve.operators.corpus import with_text_id
 from chatsieve.operators.lexical import LexicalMatch
 from chatsieve.operators.ranking import N_SLOTS
@@ -83,7 +84,7 @@ def flag_changing_edits(spark: SparkSession, source: Source, *, threshold: float
     flagged = match.corpus.attach(match.index.flagged(match.texts, threshold)).where("flagged_at IS NOT NULL")
     flagged = checkpoint(flagged.select(*MESSAGE_KEY, "text_id", "label", "flagged_at"))
     unflagged = (
-        with_text_id(data.messages.where("sent_at IS NOT NULL"))
+        with_text_id(possibly_among(data.messages.where("sent_at IS NOT NULL"), flagged, MESSAGE_ID))
         .groupBy(*MESSAGE_ID, "text_id")
         .agg(F.min("sent_at").alias("sent_at"))
         .join(flagged, [*MESSAGE_ID, "text_id"], "anti")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions.scores import LEXICAL_THRESHOLD, VECTOR_THRESHOLD, falls_short, is_abusive
 from chatsieve.jobs import job
 from chatsieve.operators.concurrency import side_by_side
-from chatsieve.operators.corpus import Corpus, message_stubs
+from chatsieve.operators.corpus import Corpus
 from chatsieve.operators.evaluation import precision_recall
 from chatsieve.operators.exemplars import with_online
 from chatsieve.operators.frequencies import exemplar_word_frequencies
@@ -44,13 +44,10 @@ def lexical_vector_agreement(
     """Cross-count the labels that the two matchers rank first. No match is an empty label and a score of 0."""
     data = Inputs(spark, source)
     by_words, by_vectors = _both_indexes(data, dimension, cap)
-    index_words = WordList(data.lexicon.union(by_vectors.vocabulary.rows))
-    texts = Corpus(data.messages, index_words).texts()
-    never_matched = message_stubs(index_words.lacking(data.messages)).selectExpr("1L AS n_messages")
+    texts = Corpus(data.messages, None).texts()
     return (
         texts.join(_named(by_words.best(WordList(data.lexicon).holding(texts)), "lexical"), "text_id", "left")
         .join(_named(by_vectors.best(texts), "vector"), "text_id", "left")
-        .unionByName(never_matched, allowMissingColumns=True)
         .fillna({"lexical_label": "", "vector_label": "", "lexical_sim": 0.0, "vector_sim": 0.0})
         .groupBy("lexical_label", "vector_label")
         .agg(

@@ -4,16 +4,20 @@ import re
 
 import pytest
 
+from chatsieve.operators.bloom import possibly_among
 from chatsieve.operators.chat import cleaned_lines
 from chatsieve.operators.corpus import Corpus, message_stubs
 from chatsieve.operators.lexical import LexicalMatch
+from chatsieve.operators.side_table import BROADCAST_LIMIT_SETTING
 from chatsieve.operators.top_three import top_three
 from chatsieve.operators.vector import FREQUENCY_CAP, pretrained_index
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION
+from chatsieve.plans.moderation.decisions import flag_changing_edits
 from chatsieve.plans.moderation.worklists import review_sample
 from chatsieve.session import settings
 from chatsieve.sources.inputs import Inputs
+from chatsieve.sources.schemas import MESSAGE_ID
 
 
 @pytest.fixture
@@ -77,6 +81,40 @@ def test_messages_are_counted_without_shuffling_their_text(data, plan_of):
     assert shuffle_keys(plan_of(message_stubs(data.messages))) == ["uin, content_id"]
 
 
+def test_text_lines_are_numbered_only_where_the_id_is_used(spark, tmp_path, plan_of):
+    (tmp_path / "lines.txt").touch()
+    lines = cleaned_lines(Inputs(spark, {"chat_lines": str(tmp_path / "lines.txt")}).raw("chat_lines"))
+    assert not re.search("Exchange|Python", plan_of(lines.drop("line_id")))
+
+
+def test_unreviewed_messages_are_dropped_before_any_shuffle(data, plan_of):
+    narrowed = possibly_among(data.messages, data.reviews, MESSAGE_ID)
+    assert [keys for keys in shuffle_keys(plan_of(narrowed)) if "msgid" in keys] == []
+    reviewed = data.messages.join(data.reviews, list(MESSAGE_ID), "semi")
+    assert narrowed.count() == reviewed.count() < data.messages.count()
+
+
+def test_only_the_versions_of_flagged_ids_are_shuffled(spark, awkward, plan_of):
+    # Spark makes a filter of its own out of a table of messages as tiny as this one.
+    with settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "0"}):
+        assert re.search(r"BroadcastHashJoin .*bloom_word.*LeftSemi", plan_of(flag_changing_edits(spark, awkward)))
+
+
+def test_training_reads_the_stored_corpus_and_a_flood_is_dealt_out_whole(spark, plan_of):
+    rows = spark.range(250_003).selectExpr("'u' AS uin", "'m' AS msgid", "if(id < 2, 'rare', 'flood') AS words")
+    texts = Corpus(rows, None).delivered_texts()
+    assert "Range" not in plan_of(texts)
+    assert sorted(texts.groupBy("words").count().collect()) == [("flood", 250_001), ("rare", 2)]
+
+
+def test_a_stream_broadcasts_a_list_too_long_to_inline_and_salts_one_too_large_for_that(spark):
+    stream = spark.readStream.format("rate").load().selectExpr("string(value) AS word")
+    for limit, route in ((10_000, "broadcast"), (0, "salt")):
+        with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+            joined = WordList(spark.range(100).selectExpr("string(id) AS word")).listed(stream)
+        assert set(re.findall("broadcast|salt", joined._jdf.queryExecution().analyzed().toString())) == {route}
+
+
 def test_a_top_k_is_cut_within_each_task_before_its_shuffle(spark, awkward, plan_of):
     plan = plan_of(review_sample(spark, awkward))
     assert re.search(r"Exchange hashpartitioning\(label.*\n.*WindowGroupLimit .* Partial", plan)
