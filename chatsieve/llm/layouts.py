@@ -62,7 +62,8 @@ class _Layout(Random):
         tag, most_words = self.choice(["div", "div", "li", "article"]), self.choice([15, 60, 150])
         byline = self.choice(["", "<b>name</b>", "<div><a>name</a> date</div>"])
         remarks = self.several(1, 7, lambda: f"<{tag}>{byline}<p>{self.words(2, most_words)}</p></{tag}>")
-        return self.part("section", "comment", self.maybe(0.6, "<h3>lorem</h3>") + remarks + self.maybe(0.3, self.form()))
+        thread = self.maybe(0.6, "<h3>lorem</h3>") + remarks + self.maybe(0.3, self.form())
+        return self.part("section", "comment", thread)
 
     def paragraph(self) -> str:
         text = self.words(1, self.wordiness) + self.maybe(0.2, f" <a>{self.words(1, 6)}</a> {self.words(1, 9)}")
@@ -91,12 +92,13 @@ class _Layout(Random):
         tag = self.choice(["h1"] * 8 + ["h2"])
         headline = f"<{tag}>{self.choice(['{}'] * 9 + ['<a>{}</a>']).format(self.words(1, 12))}</{tag}>"
         headline = self.part("header", "header", headline, "") if self.random() < 0.2 else headline
-        most_blocks, insert_share = self.choice([0, 3, 8, 8, 25]), self.choice([0, 0.2, 0.4])
+        most_blocks, variety = self.choice([0, 3, 8, 8, 25]), self.choice([0, 0.2, 0.4])
         body = self.paragraph()
-        body += self.several(0, most_blocks, lambda: self.insert() if self.random() < insert_share else self.paragraph())
+        body += self.several(0, most_blocks, lambda: self.insert() if self.random() < variety else self.paragraph())
         body = self.part("div", "content", body, "") if self.random() < 0.3 else body
         if self.named == 1 or self.semantic == 1:
-            body += self.maybe(0.2, self.part("footer", "furniture", self.blurb(20))) + self.maybe(0.15, self.comments())
+            body += self.maybe(0.2, self.part("footer", "furniture", self.blurb(20)))
+            body += self.maybe(0.15, self.comments())
         tag = self.choice(["article", "article", "article", "main"])
         return self.part(tag, "content", self.maybe(0.9, headline) + self.maybe(0.98, body), _KEEP)
 

@@ -51,7 +51,8 @@ def test_a_notice_may_be_reworded_but_needs_its_key_phrases(spark):
 
 
 def test_own_templates(spark):
-    assert scanned(spark, ["It is for staff only."], templates=[("staff", "for {staff only}")]) == [[("staff", 2, 4, 1)]]
+    found = scanned(spark, ["It is for staff only."], templates=[("staff", "for {staff only}")])
+    assert found == [[("staff", 2, 4, 1)]]
     with pytest.raises(ValueError, match="key phrase"):
         scanned(spark, [], templates=[("staff", "for staff only")])
 

@@ -36,7 +36,8 @@ def test_only_the_pair_tables_can_learn_an_interaction():
 
 
 def test_the_examples_are_bounded_and_leave_out_the_held_out_and_the_doubtful(spark):
-    docs = documents(spark, [*((key, str(key)) for key in range(100)), (100, None), (None, "?"), (3, "3")], clashing=True)
+    texts = [*((key, str(key)) for key in range(100)), (100, None), (None, "?"), (3, "3")]
+    docs = documents(spark, texts, clashing=True)
     rows = [*((key, key % 2) for key in range(2, 101)), (0, None), (1, 0), (1, 1), (3, 1), (None, 1)]
     labels = spark.createDataFrame(rows, "doc_id BIGINT, quality INT")
     expected = [(str(key), key % 2 == 1) for key in range(2, 100) if zlib.crc32(str(key).encode()) % 5]
