@@ -151,13 +151,13 @@ class ToxicityClassifier:
 
     def __init__(self, examples: DataFrame, *, n_landmarks: int = 512):
         self._spark = examples.sparkSession
-        sentences = examples.select(
+        sentences = checkpoint(examples).select(
             F.xxhash64("text").alias("example"),
             "label",
             F.posexplode(F.array_distinct(F.split("text", _SENTENCE_END))).alias("sentence", "text"),
         )
-        stored = checkpoint(sentences.withColumn("text", text_column(_word_lists, "ARRAY<STRING>", "text")))
-        words = stored.select("example", "label", "sentence", F.explode("text").alias("word"))
+        word = F.explode_outer(text_column(_word_lists, "ARRAY<STRING>", "text")).alias("word")
+        words = sentences.select("example", "label", "sentence", word).dropna()
         tallies = F.count_if("label").alias("n_toxic"), F.count_if(~F.col("label")).alias("n_clean")
         counts, overall = measured_checkpoint(
             words.groupBy("word").agg(*tallies), toxic_share="try_divide(sum(n_toxic), sum(n_toxic + n_clean))"
