@@ -12,7 +12,8 @@ from tests.llm.support import documents, held_out_accuracy, ids_of, labelled, od
 
 # The insulting sentences and their disguises are made up for the test.
 INSULTS = ["idiot", "nitwit", "blockhead", "numbskull"]
-DISGUISES = ["IDIOT!", "i d i o t", "n.i.t.w.i.t", "blockxhead", "numbskuull", "nit\u200bwit", "you-idiot", "blockheads"]
+DISGUISES = ["IDIOT!", "i d i o t", "n.i.t.w.i.t", "blockxhead", "numbskuull"]
+DISGUISES += ["nit\u200bwit", "you-idiot", "blockheads"]
 
 
 @pytest.fixture(scope="module")
