@@ -71,15 +71,18 @@ def label_vote(spark: SparkSession, source: Source) -> DataFrame:
     return elected.select(*MESSAGE_KEY, "winner.label", "winner.vote_sim", "winner.n_votes", "n_voters")
 
 
-@job("messages", "exemplars", "lexicon", "online_types")
+@job("messages", "message_edits", "exemplars", "lexicon", "online_types")
 def flag_changing_edits(spark: SparkSession, source: Source, *, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
     """Find edits that get around screening: message ids with both a flagged and an unflagged version.
 
+    Versions come from the messages and from the log of edits, which count alike in the word weights.
     Returns the id's earliest flagged version and when each kind was first sent. The abuse was
     `slipped_in` if the unflagged version came first, and otherwise covered up. Rows without a sending
     time cannot be put in order and take no part.
     """
-    data = Inputs(spark, source)
+    given = Inputs(spark, source)
+    lists = {name: given.raw(name) for name in ("exemplars", "lexicon", "online_types")}
+    data = Inputs(spark, lists | {"messages": given.raw("messages").unionByName(given.raw("message_edits"))})
     match = LexicalMatch(data, per_message=[F.min("sent_at").alias("flagged_at")])
     flagged = match.corpus.attach(match.index.flagged(match.texts, threshold)).where("flagged_at IS NOT NULL")
     flagged = checkpoint(flagged.select(*MESSAGE_KEY, "text_id", "label", "flagged_at"))

@@ -1,4 +1,5 @@
-WITH $lexical_match,
+WITH messages AS (SELECT * FROM main.messages UNION ALL BY NAME SELECT * FROM message_edits),
+$lexical_match,
 timed_rows AS (SELECT * FROM message_rows WHERE sent_at IS NOT NULL),
 first_flagged AS (
     SELECT uin, msgid, words, label, sent_at AS flagged_at

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_SCHEMAS = {
     "chat_lines": "line_id BIGINT, log_day DATE, line STRING",
     "messages": "uin STRING, msgid STRING, words STRING, sent_at TIMESTAMP, log_day DATE",
+    "message_edits": "uin STRING, msgid STRING, words STRING, sent_at TIMESTAMP, log_day DATE",
     "reviews": "review_id BIGINT, uin STRING, msgid STRING, verdict STRING, reviewed_at TIMESTAMP",
     "exemplars": "label STRING, words STRING, added_on DATE",
     "lexicon": "word STRING",
