@@ -10,6 +10,9 @@ LOOK_ALIKE_SUFFIX = "_NEG"
 LEXICAL_THRESHOLD = 0.5
 VECTOR_THRESHOLD = 0.85
 
+# Scores are compared at six decimals, so a bound must stay clear of a threshold by more than that.
+BOUND_MARGIN = 1e-5
+
 
 def _rows_per_occurrence(n_rows: Column, corpus_tf: Column) -> Column:
     """The rarity of a word. The quotient is an integer one, so it is 0 for a word that outnumbers the rows."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.scores import LEXICAL_THRESHOLD, overlap_similarity
+from chatsieve.functions.scores import BOUND_MARGIN, LEXICAL_THRESHOLD, overlap_similarity
 from chatsieve.functions.text import distinct_tokens, each_word
 from chatsieve.jobs import job
 from chatsieve.operators.corpus import Corpus
@@ -15,9 +15,6 @@ from chatsieve.operators.word_list import WordList
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import MESSAGE_KEY
 
-# Scores are compared at six decimals, so a bound must stay clear of the threshold by more than that.
-_MARGIN = 1e-5
-
 
 def _indexed_by_rare_words(
     exemplars: DataFrame, frequencies: SideTable, weights: SideTable, threshold: float
@@ -34,7 +31,7 @@ def _indexed_by_rare_words(
     return numbered(
         with_unit_weight(words.join(frequencies.for_join(), "word"), weights)
         .withColumn("best_possible", best_possible)
-        .where(F.col("best_possible") >= threshold - _MARGIN)
+        .where(F.col("best_possible") >= threshold - BOUND_MARGIN)
         .groupBy("label", "words")
         .agg(F.collect_list("word").alias("index_words"))
     )

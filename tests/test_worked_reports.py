@@ -5,13 +5,16 @@ from math import sqrt
 import pytest
 
 from chatsieve.plans.corpus.counts import token_frequency
+from chatsieve.plans.exemplars.condensing import condense_exemplars
 from chatsieve.plans.lexical.index import inverted_index, lexicon_filter, posting_sizes
+from chatsieve.plans.moderation.campaigns import reworded_campaigns
 from chatsieve.plans.moderation.decisions import flag_changing_edits
 from chatsieve.plans.vector.embeddings import message_vectors
 from chatsieve.plans.vector.matching import vector_pairs
+from chatsieve.plans.wordlists.pair_rules import word_pair_rules
 from chatsieve.plans.wordlists.upkeep import keyword_hits
 from tests.samples import SHOW_AND_COUPON
-from tests.support import assert_same_rows, at, make_source
+from tests.support import assert_same_rows, at, day, make_source
 
 TWICE = ("u", "1", " loan  cash loan")
 LIKE_A_LABEL = ("ON", "2", "cash")
@@ -96,6 +99,38 @@ def test_vector_pairs(spark, source):
     assert_same_rows(vector_pairs(spark, source, dimension=2), expected)
 
 
+def test_word_pair_rules(spark, tmp_path):
+    texts = [("BET", "odds win win sure")] * 9 + [("CLEAN", words) for words in ("odds win", "odds", "win")]
+    messages = [("u", str(number), words) for number, (_, words) in enumerate(texts)] * 2
+    messages += [("v", "1", "win at odds"), ("v", "2", "win")]
+    reviews = [(number, "u", str(number), verdict, at(0)) for number, (verdict, _) in enumerate(texts)]
+    rules = word_pair_rules(spark, make_source(tmp_path, messages=messages, reviews=reviews))
+    assert_same_rows(rules, [("BET", "odds", "win", 9, 10, 0.9, 1)])
+
+
+def test_reworded_campaigns(spark, tmp_path):
+    # Neighbours share four of six words and score 0.64. The two ends share three of seven and score 0.40.
+    chain = ["a b c d e", "b c d e f", "c d e f g"]
+    messages = [(str(number % 2), str(number), words, None, day(5)) for number, words in enumerate(chain + chain[1:])]
+    messages += [("u", "m", words, None, day(4)) for words in ("a b c e", "d x y z", "v w x y z")]
+    campaigns = reworded_campaigns(spark, make_source(tmp_path, messages=messages, lexicon=["d"]))
+    assert_same_rows(campaigns, [(words, chain[1], 3, 5, 2, 0, day(5)) for words in chain])
+
+
+def test_condense_exemplars(spark, tmp_path):
+    # A message reaches an exemplar if it is the exemplar's text or one step along from it.
+    texts = [" ".join("abcdefghijkl"[start : start + 5]) for start in range(7)]
+    sent = [words for words, n_messages in zip(texts, (1, 0, 2, 1, 2, 0, 1), strict=True) for _ in range(n_messages)]
+    tables = {
+        "messages": [("u", str(number), words) for number, words in enumerate(sent)],
+        "exemplars": [("A", texts[start]) for start in (1, 2, 3, 5)],
+        "lexicon": list("abcdefghijkl"),
+        "online_types": ["A"],
+    }
+    expected = [("A", 1, texts[3], 5, 5, 5 / 7), ("A", 2, texts[1], 3, 1, 6 / 7), ("A", 3, texts[5], 3, 1, 1.0)]
+    assert_same_rows(condense_exemplars(spark, make_source(tmp_path, **tables)), expected)
+
+
 def test_flag_changing_edits(spark, tmp_path):
     advert, hello = "live show add wx", "good morning"
     versions = {
@@ -110,5 +145,5 @@ def test_flag_changing_edits(spark, tmp_path):
         ("u", "covered", advert, "SHOW", at(1), at(2), False),
         ("u", "tied", advert, "SHOW", at(5), at(5), False),
     ]
-    source = make_source(tmp_path, **SHOW_AND_COUPON | {"messages": messages})
+    source = make_source(tmp_path, **SHOW_AND_COUPON | {"messages": messages[::2], "message_edits": messages[1::2]})
     assert_same_rows(flag_changing_edits(spark, source), expected)
