@@ -81,15 +81,18 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rows, n_rows = counted_checkpoint(docs.select(identity(), simhash("text", shingle_words).alias("fingerprint")))
     # Stored at the full shuffle width, because the next step multiplies every row by the size of the ball.
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = rows.groupBy("fingerprint").agg(F.min("identity").alias("leader"))
+    firsts = rows.groupBy("fingerprint").agg(F.min("identity").alias("leader"), F.count("*").alias("n_copies"))
     firsts = checkpoint(firsts.repartition(width, "fingerprint"))
 
     components = connected_components(fingerprint_links(firsts, max_distance)).toDF("fingerprint", "component")
     linked, n_linked = counted_checkpoint(firsts.join(components, "fingerprint"))
     heads = linked.groupBy("component").agg(F.min("leader").alias("head"))
-    headed = SaltedJoin(linked.drop("leader"), ["component"], n_linked).join(heads)
-    leaders = firsts.join(headed, "fingerprint", "left").selectExpr("fingerprint", "coalesce(head, leader) AS leader")
-    return SaltedJoin(rows, ["fingerprint"], n_rows).join(leaders)
+    headed = SaltedJoin(linked.select("fingerprint", "component"), ["component"], n_linked).join(heads)
+    shared = firsts.join(headed, "fingerprint", "left").where("n_copies > 1 OR head IS NOT NULL")
+    # Stored, so that the join deals out both sides anew and Spark may split a partition that salting has left uneven.
+    leaders = checkpoint(shared.selectExpr("fingerprint", "coalesce(head, leader) AS leader"))
+    led = SaltedJoin(rows, ["fingerprint"], n_rows).join(leaders, "left")
+    return led.withColumn("leader", F.coalesce("leader", "identity"))
 
 
 def near_duplicate_groups(
