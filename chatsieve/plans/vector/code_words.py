@@ -18,7 +18,7 @@ from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.schemas import no_rows
 from chatsieve.sources.workspace import checkpoint
 
-_CLOSENESS_SCHEMA = "log_day DATE, run INT, word STRING, n_occurrences BIGINT, obvious_word STRING, sim DOUBLE"
+_CLOSENESS_SCHEMA = "log_day DATE, word STRING, n_occurrences BIGINT, obvious_word STRING, sim DOUBLE, half_sim DOUBLE"
 
 
 @job("obvious_words", "lexicon", "pretrained_vectors", "messages")
@@ -46,7 +46,6 @@ def word_meaning_shift(
     *,
     min_sim: float = 0.6,
     min_shift: float = 0.25,
-    runs: int = 3,
     dimension: int = 32,
     passes: int = 5,
     training_width: int = 1,
@@ -60,41 +59,34 @@ def word_meaning_shift(
     to its nearest obvious word. A word that no exemplar or list holds is reported on a day when that
     reaches `min_sim` and exceeds `sim_before`, its mean on the earlier days, by `min_shift`.
 
-    Vectors also move by chance, so training is repeated `runs` times under different seeds, and the numbers
-    are means. A row is `reliable` if every run alone reports it, and if its least `sim` in any run exceeds the
-    word's greatest on any earlier day in any run by half of `min_shift`.
+    Vectors also move by chance. So each half of a day's texts is trained on by itself too, under a seed of its
+    own, and a row is `reliable` only if both halves show the shift.
     """
     data = Inputs(spark, source)
     obvious, exemplar_words, days = side_by_side(
         spark, lambda: ObviousWords(data.obvious_words), lambda: exemplar_vocabulary(data.exemplars), data.days
     )
 
-    def closeness_on(day: date) -> DataFrame:
-        texts = data.messages_on(day).select("words").union(data.exemplars.select("words"))
-        model = SkipGram(checkpoint(texts.distinct()), training_width)
-        by_run = [closeness_in(centred(checkpoint(model.train(dimension, passes, seed + run)))) for run in range(runs)]
-        numbered = (rows.select(F.lit(day), F.lit(run), "*") for run, rows in enumerate(by_run))
-        return checkpoint(reduce(DataFrame.union, numbered))
-
-    def closeness_in(vectors: DataFrame) -> DataFrame:
+    def closeness_in(texts: DataFrame, own_seed: int) -> DataFrame:
+        model = SkipGram(texts.union(data.exemplars.select("words").distinct()), training_width)
+        vectors = centred(checkpoint(model.train(dimension, passes, own_seed)))
         ordinary = exemplar_words.unlisted(obvious.words.unlisted(vectors))
-        nearest = nearest_words(ordinary, obvious.words.listed(vectors), 1).join(vectors, "word")
-        return nearest.select("word", "n_occurrences", "neighbour", "sim")
+        return nearest_words(ordinary, obvious.words.listed(vectors), 1).join(vectors, "word")
+
+    def closeness_on(day: date) -> DataFrame:
+        texts = checkpoint(data.messages_on(day).select("words").distinct())
+        one, other = (closeness_in(texts.where(F.pmod(F.hash("words"), 2) == half), seed + 1 + half) for half in (0, 1))
+        weaker = one.union(other).groupBy("word").agg(F.when(F.count("*") == 2, F.min("sim")).alias("half_sim"))
+        whole = closeness_in(texts, seed).join(weaker, "word", "left")
+        return checkpoint(whole.select(F.lit(day), "word", "n_occurrences", "neighbour", "sim", "half_sim"))
 
-    earlier_days = Window.partitionBy("word", "run").orderBy("log_day").rowsBetween(Window.unboundedPreceding, -1)
-    has_drifted = (F.col("sim") >= min_sim) & (F.col("sim") - F.col("sim_before") >= min_shift)
+    earlier_days = Window.partitionBy("word").orderBy("log_day").rowsBetween(Window.unboundedPreceding, -1)
     drifting = (
         reduce(DataFrame.union, map_ahead(spark, closeness_on, days, days_at_once), no_rows(spark, _CLOSENESS_SCHEMA))
-        .withColumns({"sim_before": F.avg("sim").over(earlier_days), "peak_before": F.max("sim").over(earlier_days)})
-        .groupBy("log_day", "word", "n_occurrences")
-        .agg(
-            F.mode("obvious_word", deterministic=True).alias("obvious_word"),
-            F.avg("sim").alias("sim"),
-            F.avg("sim_before").alias("sim_before"),
-            (F.bool_and(has_drifted) & (F.min("sim") - F.max("peak_before") >= min_shift / 2)).alias("reliable"),
-        )
-        .where(has_drifted)
+        .withColumn("sim_before", F.avg("sim").over(earlier_days))
         .withColumn("shift", F.col("sim") - F.col("sim_before"))
+        .where((F.col("sim") >= min_sim) & (F.col("shift") >= min_shift))
+        .withColumn("reliable", F.coalesce(F.col("half_sim") - F.col("sim_before") >= min_shift, F.lit(False)))
     )
     labelled = obvious.labels.select(F.col("word").alias("obvious_word"), "label").join_onto(drifting, "obvious_word")
     return labelled.select(
