@@ -41,9 +41,10 @@ FLAGS = {name: 1 << bit for bit, name in enumerate([*TAG_KINDS, *ATTRIBUTE_WORDS
 
 _KIND_OF = {tag: FLAGS[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _MEANING_OF = {word: FLAGS[meaning] for meaning, words in ATTRIBUTE_WORDS.items() for word in words.split()}
-_IGNORED = set("area base body col embed head html img input link meta param source track wbr".split())
+_IGNORED = set("area base col embed head html img input link meta param source track wbr".split())
 # An inline element is a node only if it may have to go.
 _TELLING = FLAGS["says_furniture"] | FLAGS["hidden"]
+_ANNOTATIONS = FLAGS["keep"] | FLAGS["drop"]
 _IN_A_LINE = FLAGS["inline"] | FLAGS["control"]
 # Elements whose end tag may be left out, by the start tag that ends them. Every block ends a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr", "option": "option"}
@@ -98,7 +99,7 @@ class Forest:
 
     def _bypass_wrappers(self) -> None:
         """A plain container around a single child says nothing, and layouts nest many. It is left without children."""
-        is_plain = self.flags & ~(FLAGS["keep"] | FLAGS["drop"]) == 0
+        is_plain = self.flags & ~_ANNOTATIONS == 0
         is_wrapper = is_plain & (self.over_children(np.ones(len(self.parent))) == 1)
         self.parent = self.nearest(~is_wrapper)[self.parent]
         for level in self.levels:
@@ -130,6 +131,11 @@ class Forest:
             n_tags += 1
             if tag is None or (tag := tag.lower()) in _IGNORED:
                 continue
+            if tag == "body":
+                # Its class names speak of the whole page and not of a part, so only its annotation counts.
+                root = path[0][1]
+                nodes[root] = (root, page, 0, nodes[root][3] | self._flags_of[attributes] & _ANNOTATIONS)
+                continue
             flags = _KIND_OF.get(tag, 0)
             if flags != FLAGS["inline"]:
                 gap = " "

@@ -18,6 +18,8 @@ class _Layout(Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self.semantic, self.named = self.choice([(1, 0), (1, 1), (0.9, 0.7), (0.5, 0.9), (0, 1), (0, 0.8), (0, 0)])
+        self.always_marked = 1 in (self.semantic, self.named)
+        self.flat = self.always_marked and self.random() < 0.15
         self.paragraph_tag = self.choice(["p"] * 6 + ["div", ""])
         self.wordiness = self.choice([8, 25, 60, 120])
 
@@ -84,7 +86,7 @@ class _Layout(Random):
         ]
         hidden = f"<div hidden{_DROP}>{self.blurb(40)}</div>", f"<noscript{_DROP}>{self.blurb(15)}</noscript>"
         foreign = [self.part("nav", "furniture", self.links(8)), self.form(), self.choice(hidden)]
-        if self.named == 1 or self.semantic == 1:
+        if self.always_marked:
             foreign += [self.notice(), self.sidebar(), f'<p class="ad"{_DROP}>{self.words(2, 30)}</p>']
         return self.choice(belonging + foreign)
 
@@ -96,11 +98,13 @@ class _Layout(Random):
         body = self.paragraph()
         body += self.several(0, most_blocks, lambda: self.insert() if self.random() < variety else self.paragraph())
         body = self.part("div", "content", body, "") if self.random() < 0.3 else body
-        if self.named == 1 or self.semantic == 1:
+        if self.always_marked:
             body += self.maybe(0.2, self.part("footer", "furniture", self.blurb(20)))
             body += self.maybe(0.15, self.comments())
+            headline = self.maybe(0.08, self.part("header", "header", self.blurb(12))) + headline
         tag = self.choice(["article", "article", "article", "main"])
-        return self.part(tag, "content", self.maybe(0.9, headline) + self.maybe(0.98, body), _KEEP)
+        story = self.maybe(0.9, headline) + self.maybe(0.98, body)
+        return story if self.flat else self.part(tag, "content", story, "")
 
     def page(self) -> str:
         menu = self.part("nav", "furniture", self.links(2))
@@ -115,7 +119,7 @@ class _Layout(Random):
         body += self.maybe(0.4, self.notice()) + self.maybe(0.97, frame.format(*columns))
         body += self.maybe(0.3, self.choice([self.notice(), self.form()])) + self.maybe(0.9, footer)
         wrapper = self.choice(["{}"] * 8 + ["<div>{}</div>", '<div class="has-sidebar">{}</div>', "<form>{}</form>"])
-        return self.article() if self.random() < 0.06 else wrapper.format(body)
+        return f"<body{_KEEP}>{self.article() if self.random() < 0.06 else wrapper.format(body)}"
 
 
 def practice_page(seed: int) -> str:
