@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatsieve.llm.numbering import number_in_group, totals
 from chatsieve.llm.packing_plan import Layout, plan_sequences
 from chatsieve.llm.tokenizer import ID_BYTES, token_ids
-from chatsieve.sources.workspace import counted_checkpoint
+from chatsieve.sources.workspace import checkpoint
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -67,10 +67,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     by a hash of their id. Other columns are kept, unless they have one of the two names. An empty table gives no
     rows, and a length that is null or not from 1 to `capacity` raises ValueError.
     """
-    stored, n_pieces = counted_checkpoint(pieces.drop("sequence_id", "offset"))
-    length = F.col("length")
-    histogram = totals(stored.where(length.between(1, capacity)), length, capacity + 1)
-    if sum(histogram) != n_pieces:
+    stored, length = checkpoint(pieces.drop("sequence_id", "offset")), F.col("length")
+    histogram = totals(stored, F.when(length.between(1, capacity), length).otherwise(0), capacity + 1)
+    if histogram[0]:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     number = number_in_group(stored, length, histogram, F.xxhash64("doc_id", "piece"))
     place = _place(pieces.sparkSession, plan_sequences(histogram), F.col("row.length"), F.col("number"))

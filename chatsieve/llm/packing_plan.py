@@ -11,8 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 _MAX_PATTERNS = 500_000
-_ROUNDS = 30
-_STEPS_PER_ROUND = 100
+_SWEEPS = 30
+_STEPS_PER_SWEEP = 100
 
 
 class Layout(NamedTuple):
@@ -51,7 +51,7 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, w
     """Accelerated projected gradient steps on the weighted squared difference from the histogram."""
     curvature = _over_pieces(weights * _pieces_used(patterns, np.ones(len(patterns)), len(histogram)), patterns)
     ahead = repeats
-    for step in range(_STEPS_PER_ROUND):
+    for step in range(_STEPS_PER_SWEEP):
         shortfall = weights * (histogram - _pieces_used(patterns, ahead, len(histogram)))
         before, repeats = repeats, np.maximum(ahead + _over_pieces(shortfall, patterns) / curvature, 0)
         ahead = repeats + step / (step + 3) * (repeats - before)
@@ -61,14 +61,14 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, w
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """How often to repeat each pattern so that together they use up the histogram, by non-negative least squares.
 
-    Each round admits, for every length, the pattern that would reduce the error most, and solves for the admitted
+    Each sweep admits, for every length, the pattern that would reduce the error most, and solves for the admitted
     patterns only. That keeps the solution sparse, so that little is lost when it is rounded.
     """
     weights = np.append(0, 1 / np.maximum(histogram[1:], 1))
     repeats = np.zeros(len(patterns))
     # Breaks ties, which would admit thousands of patterns at once.
     jitter = 1 + 1e-6 * np.random.default_rng(0).random(len(patterns))
-    for _ in range(_ROUNDS):
+    for _ in range(_SWEEPS):
         admitted = repeats > 0
         shortfall = weights * (histogram - _pieces_used(patterns[admitted], repeats[admitted], len(histogram)))
         gains = np.where(admitted, 0, _over_pieces(shortfall, patterns) * jitter)
