@@ -1,7 +1,7 @@
 """The arithmetic of skip-gram with negative sampling, on the pairs and vectors that one task holds."""
 
 import sys
-from math import log
+from math import log, sqrt
 
 import numpy as np
 from pyspark import cloudpickle
@@ -12,7 +12,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The skip-gram settings.
 WINDOW = 5
 NEGATIVES = 5
-NOISE_POWER = 0.75
 
 # Contexts start as random vectors of about this length, so that a word learns from its very first pair.
 _CONTEXT_LENGTH = 2.5
@@ -25,12 +24,24 @@ _MAX_GROUPS = 32
 # A vector that takes more steps than this at once has them scaled down to as many, or it would overshoot.
 _STEPS_AT_ONCE = 8
 
+_ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
-def window_pairs(ids: np.ndarray, lengths: np.ndarray, text_hashes: np.ndarray) -> np.ndarray:
-    """Rows of a word's id and a context's. Each token reaches 1 to `WINDOW` places, by a hash of its text and place."""
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Signed 32-bit hashes of 64-bit numbers."""
+    mixed = numbers * _ODD_MULTIPLIER
+    return (mixed ^ mixed >> 29) * _ODD_MULTIPLIER >> 32
+
+
+def window_pairs(ids: np.ndarray, n_replicas: np.ndarray, lengths: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
+    """Rows of a word's id and a context's, for the tokens of texts of these lengths.
+
+    A hash of its row and place decides how far a token reaches, from 1 to `WINDOW`, and which replica it stands for.
+    """
     before = np.arange(len(ids)) - (np.cumsum(lengths) - lengths).repeat(lengths)
     after = lengths.repeat(lengths) - before - 1
-    reach = ((text_hashes.repeat(lengths) + before) * 0x2545F4914F6CDD1D >> 40) % WINDOW + 1
+    replica, shortfall = np.divmod(_scrambled(row_hashes.repeat(lengths) + before), WINDOW)
+    ids, reach = ids + replica % n_replicas, WINDOW - shortfall
     pairs = []
     for distance in range(1, WINDOW + 1):
         for room, step in ((before, -distance), (after, distance)):
@@ -39,9 +50,10 @@ def window_pairs(ids: np.ndarray, lengths: np.ndarray, text_hashes: np.ndarray)
     return np.concatenate(pairs)
 
 
-def initial_vectors(n_words: int, n_contexts: int, dimension: int, random: np.random.Generator) -> tuple:
-    words = (random.random((n_words, dimension), np.float32) - 0.5) / dimension
-    return words, random.standard_normal((n_contexts, dimension), np.float32) * (_CONTEXT_LENGTH / dimension**0.5)
+def initial_vectors(word_hashes: np.ndarray, dimension: int, *, as_contexts: bool) -> np.ndarray:
+    """Random vectors that follow from the hashes alone, so that the replicas of a word start out equal."""
+    uniform = _scrambled(word_hashes[:, None] + np.arange(dimension)).astype(np.float32) / 2**32
+    return uniform * (_CONTEXT_LENGTH * sqrt(12 / dimension) if as_contexts else 1 / dimension)
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -60,7 +72,7 @@ def train_pairs(
     words: np.ndarray,
     contexts: np.ndarray,
     pairs: np.ndarray,
-    context_counts: np.ndarray,
+    noise_weights: np.ndarray,
     rates: tuple[float, float],
     random: np.random.Generator,
 ) -> None:
@@ -74,7 +86,7 @@ def train_pairs(
     n_groups = min(_MAX_GROUPS, 1 + len(contexts) // _GROUP_PAIRS)
     # The last step is filled up with the first pairs.
     shape = -(-len(pairs) // (n_groups * _GROUP_PAIRS)), n_groups, _GROUP_PAIRS
-    noise, dimension = np.cumsum(context_counts**NOISE_POWER), words.shape[1]
+    noise, dimension = np.cumsum(noise_weights), words.shape[1]
     steps = zip(np.resize(random.permutation(pairs), shape), np.linspace(*rates, shape[0]).tolist(), strict=True)
     for batch, rate in steps:
         word_rows, context_rows = np.divmod(batch, len(contexts))

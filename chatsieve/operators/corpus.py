@@ -74,11 +74,16 @@ class Corpus:
         return distinct_texts(self.messages, *aggregates)
 
     def delivered_texts(self) -> DataFrame:
-        """The `words` of each message once for every row that it stands for. A flood is dealt out before it grows."""
-        counts, is_flood = self.messages.select("words", "n_rows"), F.col("n_rows") > _FLOOD_ROWS
-        portions = counts.where(is_flood).selectExpr("words", f"explode(sequence(n_rows, 1, -{_FLOOD_ROWS})) AS n_rows")
-        dealt = counts.where(~is_flood).union(portions.repartition(shuffle_width(counts), "words", "n_rows"))
-        return dealt.selectExpr("words", f"explode(sequence(1, least(n_rows, {_FLOOD_ROWS})))").select("words")
+        """The `words` of each message once for every row that it stands for, with a hash that tells the `copy`.
+
+        A message that stands for a flood of rows is dealt out in portions before it is repeated.
+        """
+        counts = self.messages.selectExpr("words", "xxhash64(uin, msgid) AS sender", "n_rows")
+        is_flood, portion = F.col("n_rows") > _FLOOD_ROWS, F.expr(f"explode(sequence(n_rows, 1, -{_FLOOD_ROWS}))")
+        portions = counts.where(is_flood).withColumn("n_rows", portion)
+        rows = counts.where(~is_flood).union(portions.repartition(shuffle_width(counts), "sender", "n_rows"))
+        numbered = rows.selectExpr("*", f"explode(sequence(greatest(n_rows - {_FLOOD_ROWS}, 0) + 1, n_rows)) AS number")
+        return numbered.selectExpr("words", "xxhash64(sender, number) AS copy")
 
     @cached_property
     def _by_text(self) -> SaltedJoin:

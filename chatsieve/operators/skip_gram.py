@@ -2,7 +2,8 @@
 
 Words are hashed into blocks, and every word has a vector as a word and another as a context. In each step a task
 holds one block of words and one of contexts, and trains on just the pairs between the two, so no two tasks touch the
-same vector. The context blocks then shift by one, until all blocks have met.
+same vector. The context blocks then shift by one, until all blocks have met. A word common enough to overload its
+block is split into replicas in consecutive blocks, which share its occurrences and are averaged in the end.
 (Gemulla and others, "Large-scale matrix factorization with distributed stochastic gradient descent", 2011.)
 """
 
@@ -13,7 +14,7 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import dense
@@ -26,18 +27,33 @@ from chatsieve.sources.workspace import checkpoint, measured_checkpoint, new_out
 LEARNED_DIMENSION = 300
 LEARNING_RATE = 0.025
 MIN_OCCURRENCES = 5
+NOISE_POWER = 0.75
 TRAINING_WIDTH = 4
 
 # What one task should hold. A corpus with more is divided into more blocks; nothing is left out.
 _BLOCK_WORDS = 50_000
 _TASK_PAIRS = 8_000_000
 
+# No replica has more than this part of a block's tokens.
+_REPLICA_SHARE = 1 / 8
 _TOKENS_AT_ONCE = 200_000
 
-_MODEL_SCHEMA = "word STRING, id BIGINT, n_occurrences BIGINT, is_context BOOLEAN, vector ARRAY<FLOAT>"
+_MODEL_SCHEMA = "word STRING, id LONG, n_occurrences LONG, n_replicas LONG, is_context BOOLEAN, vector ARRAY<FLOAT>"
 
 
-def _block_pairs(texts: DataFrame, n_blocks: int) -> DataFrame:
+def _first_id(word: Column | str) -> Column:
+    return F.shiftright(F.xxhash64(word), 1)
+
+
+def _mean(vectors: Column) -> Column:
+    def add(total: Column, vector: Column) -> Column:
+        return F.zip_with(total, vector, lambda sum_so_far, value: sum_so_far + (value / F.size(vectors)).cast("float"))
+
+    zeros = F.array_repeat(F.lit(0).cast("float"), F.size(vectors[0]))
+    return F.when(F.size(vectors) == 1, vectors[0]).otherwise(F.aggregate(vectors, zeros, add))
+
+
+def _block_pairs(texts: DataFrame, replicated: pa.Table, n_blocks: int) -> DataFrame:
     """The `pairs` of ids, packed, whose words lie in `block` and whose contexts lie `shift` blocks further on."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,17 +61,20 @@ def _block_pairs(texts: DataFrame, n_blocks: int) -> DataFrame:
             lengths = np.asarray(pc.list_value_length(batch["ids"]), np.int64)
             cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _TOKENS_AT_ONCE)) + 1
             for start, end in pairwise([0, *cuts, len(batch)]):
-                ids, text_hashes = batch[start:end].columns
-                pairs = window_pairs(np.asarray(ids.flatten()), lengths[start:end], np.asarray(text_hashes))
+                ids, row_hashes = batch["ids"][start:end].flatten(), batch["row_hash"][start:end]
+                n_replicas = replicated["n_replicas"].take(pc.index_in(ids, replicated["id"])).fill_null(1)
+                pairs = window_pairs(*map(np.asarray, (ids, n_replicas, lengths[start:end], row_hashes)))
                 word_blocks, context_blocks = pairs.T % n_blocks
                 cells = (context_blocks - word_blocks) % n_blocks * n_blocks + word_blocks
                 order = cells.argsort()
                 starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-                packed = pa.array([part.tobytes() for part in np.split(pairs[order], starts)[1:]], pa.binary())
+                offsets = np.append(starts, len(pairs)).astype(np.int32) * pairs[:1].nbytes
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(pairs[order].tobytes())]
+                packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
                 yield pa.record_batch([*np.divmod(cells[order[starts]], n_blocks), packed], ["shift", "block", "pairs"])
 
-    ids = F.transform(tokens(), lambda word: F.xxhash64(word)).alias("ids")
-    return texts.select(ids, F.xxhash64("words")).mapInArrow(pack, "shift BIGINT, block BIGINT, pairs BINARY")
+    rows = texts.select(F.transform(tokens(), _first_id).alias("ids"), F.xxhash64("*").alias("row_hash"))
+    return rows.mapInArrow(pack, "shift BIGINT, block BIGINT, pairs BINARY")
 
 
 class SkipGram:
@@ -63,45 +82,57 @@ class SkipGram:
 
     The vocabulary is every token of `words` that occurs at least `MIN_OCCURRENCES` times. There are `width` blocks,
     and so as many tasks at a time, unless the corpus needs more. The vectors depend on the texts, the width and the
-    seed, and not on the cluster. The texts are read twice, so they should be stored.
+    seed, and not on the cluster. The texts are read twice, so they should be stored. Their other columns serve to
+    tell copies apart, so that those do not all fall into the same blocks.
     """
 
     def __init__(self, texts: DataFrame, width: int = TRAINING_WIDTH):
         counts = corpus_frequencies(texts).where(F.col("corpus_tf") >= MIN_OCCURRENCES)
-        counts = counts.selectExpr("word", "xxhash64(word) AS id", "corpus_tf AS n_occurrences")
-        self._vocabulary, size = measured_checkpoint(counts, n_words="count(*)", n_tokens="sum(n_occurrences)")
-        n_pairs = (WINDOW + 1) * (size["n_tokens"] or 0)
+        counts = counts.select("word", _first_id("word").alias("id"), F.col("corpus_tf").alias("n_occurrences"))
+        counts, size = measured_checkpoint(counts, n_words="count(*)", n_tokens="coalesce(sum(n_occurrences), 1)")
+        n_pairs = (WINDOW + 1) * size["n_tokens"]
         self._n_blocks = max(width, ceil(size["n_words"] / _BLOCK_WORDS), ceil(sqrt(n_pairs / _TASK_PAIRS)))
-        folder = new_output_folder(texts.sparkSession, None)
-        self._pairs = write_divided_table(_block_pairs(texts, self._n_blocks), folder, "shift")
+
+        needed = F.ceil(F.col("n_occurrences") * self._n_blocks / (size["n_tokens"] * _REPLICA_SHARE))
+        counts = counts.withColumn("n_replicas", F.least(needed, F.lit(self._n_blocks)))
+        self._vocabulary = counts.withColumn("id", F.expr("explode(sequence(id, id + n_replicas - 1))"))
+        # By their share of the tokens, fewer than eight words for each block are replicated.
+        pairs = _block_pairs(texts, counts.where("n_replicas > 1").toArrow(), self._n_blocks)
+        self.pairs = write_divided_table(pairs, new_output_folder(texts.sparkSession, None), "shift")
 
     def _step(self, model: DataFrame, shift: int, rates: list[float], dimension: int, seed: list[int]) -> DataFrame:
         """Train every block with the contexts `shift` blocks on, once for each two neighbouring `rates`."""
 
+        def vectors_of(side: pa.Table, as_contexts: bool) -> np.ndarray:
+            if side["vector"].null_count:
+                return initial_vectors(np.asarray(side["word_hash"]), dimension, as_contexts=as_contexts)
+            return dense.as_matrix(side["vector"], dimension, np.float32).copy()
+
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not (batches := list(batches)):
                 return
             rows = pa.Table.from_batches(batches)
             random = np.random.default_rng([*seed, rows["block"][0].as_py()])
             sides = [rows.filter(pc.field("is_context") == side).sort_by("word") for side in (False, True)]
-            words, contexts = (dense.as_matrix(side["vector"], dimension, np.float32).copy() for side in sides)
-            if len(words) + len(contexts) == 0:
-                words, contexts = initial_vectors(*map(len, sides), dimension, random)
+            words, contexts = map(vectors_of, sides, (False, True))
 
             ids = np.frombuffer(b"".join(rows["pairs"].drop_null().to_pylist()), np.int64).reshape(-1, 2)
             word_rows, context_rows = (pc.index_in(ids[:, side], sides[side]["id"]) for side in (0, 1))
             # A token too rare for the vocabulary has no row. Sorting undoes the order in which the pairs arrived.
             pairs = np.sort(pc.add(pc.multiply(word_rows, np.int64(len(contexts))), context_rows).drop_null())
+            noise = np.asarray(sides[1]["n_occurrences"]) ** NOISE_POWER / np.asarray(sides[1]["n_replicas"])
             for span in pairwise(rates):
-                train_pairs(words, contexts, pairs, np.asarray(sides[1]["n_occurrences"]), span, random)
+                train_pairs(words, contexts, pairs, noise, span, random)
 
             for side, matrix in zip(sides, (words, contexts), strict=True):
                 vectors = dense.as_lists(pa.array(matrix.ravel()), np.full(len(matrix), dimension))
-                yield from side.drop(["vector", "block", "pairs"]).append_column("vector", vectors).to_batches()
+                yield from side.select(carried).append_column("vector", vectors).to_batches()
 
+        carried = model.drop("vector").columns
         block = F.pmod(F.pmod("id", self._n_blocks) - F.col("is_context").cast("int") * shift, self._n_blocks)
-        pairs = self._pairs.where(F.col("shift") == shift).drop("shift")
-        rows = model.withColumn("block", block).unionByName(pairs, allowMissingColumns=True)
+        pairs = self.pairs.where(F.col("shift") == shift).drop("shift")
+        placed = model.withColumns({"block": block, "word_hash": F.xxhash64("word", "is_context", F.lit(seed))})
+        rows = placed.unionByName(pairs, allowMissingColumns=True)
         return rows.repartitionById(self._n_blocks, F.col("block").cast("int")).mapInArrow(train, _MODEL_SCHEMA)
 
     def train(self, dimension: int = LEARNED_DIMENSION, passes: int = 1, seed: int = 0) -> DataFrame:
@@ -112,7 +143,9 @@ class SkipGram:
         spans = [rates] if self._n_blocks == 1 else map(list, pairwise(rates))
         for step, (span, shift) in enumerate(product(spans, range(self._n_blocks))):
             model = self._step(checkpoint(model) if step else model, shift, span, dimension, [seed, step])
-        return model.where("NOT is_context").selectExpr("word", "n_occurrences", "CAST(vector AS ARRAY<DOUBLE>)")
+        by_word = model.where("NOT is_context").groupBy("word", "n_occurrences")
+        gathered = by_word.agg(F.sort_array(F.collect_list("vector")).alias("replicas"))
+        return gathered.select("word", "n_occurrences", _mean(F.col("replicas")).cast("array<double>").alias("vector"))
 
 
 def learn_word_vectors(texts: DataFrame, dimension: int, *, width: int = TRAINING_WIDTH, seed: int = 0) -> DataFrame:

@@ -127,7 +127,7 @@ def pretrained_index(data: Inputs, dimension: int, cap: int) -> VectorIndex:
 
 def training_texts(corpus: Corpus, exemplars: DataFrame, vocabulary: WordList) -> DataFrame:
     """The `words` of every message and exemplar row that can take part in the vector match, repeats included."""
-    return corpus.delivered_texts().union(vocabulary.holding(exemplars).select("words"))
+    return corpus.delivered_texts().union(vocabulary.holding(exemplars).selectExpr("words", "xxhash64(label)"))
 
 
 def learned_match(data: Inputs, vocabulary: WordList, dimension: int, **training: int) -> tuple[Corpus, VectorIndex]:

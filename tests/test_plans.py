@@ -105,6 +105,7 @@ def test_training_reads_the_stored_corpus_and_a_flood_is_dealt_out_whole(spark,
     texts = Corpus(rows, None).delivered_texts()
     assert "Range" not in plan_of(texts)
     assert sorted(texts.groupBy("words").count().collect()) == [("flood", 250_001), ("rare", 2)]
+    assert texts.distinct().count() == 250_003
 
 
 def test_a_stream_broadcasts_a_list_too_long_to_inline_and_salts_one_too_large_for_that(spark):

@@ -8,8 +8,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from chatsieve.operators.skip_gram import learn_word_vectors
+from chatsieve.operators.skip_gram import SkipGram, learn_word_vectors
 from chatsieve.plans.vector.by_posting import vector_top3_as_written
 from chatsieve.plans.vector.code_words import word_meaning_shift
 from chatsieve.plans.vector.embeddings import train_word_vectors
@@ -90,6 +91,13 @@ def test_every_word_of_a_very_large_vocabulary_is_trained(spark):
     assert np.mean(sides == np.arange(210_000) % 2) > 0.99
 
 
+def test_a_flood_of_one_word_is_spread_over_all_pairs_of_blocks(spark):
+    texts = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 'ha ha', format_string('a%d b%1$d', id % 200)) AS words")
+    by_task = SkipGram(texts).pairs.groupBy("shift", "block").agg(F.sum(F.length("pairs")))
+    sizes = [size for *_, size in by_task.collect()]
+    assert len(sizes) == 16 and np.max(sizes) < 1.6 * np.mean(sizes)
+
+
 def test_the_vectors_do_not_depend_on_how_the_texts_are_divided(spark, awkward):
     texts = Inputs(spark, awkward).messages.select("words")
     whole, divided = (learn_word_vectors(texts.repartition(n_parts), 8, width=2) for n_parts in (1, 5))
