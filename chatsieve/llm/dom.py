@@ -41,6 +41,7 @@ FLAGS = {name: 1 << bit for bit, name in enumerate([*TAG_KINDS, *ATTRIBUTE_WORDS
 
 _KIND_OF = {tag: FLAGS[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _MEANING_OF = {word: FLAGS[meaning] for meaning, words in ATTRIBUTE_WORDS.items() for word in words.split()}
+_ROOT = ""
 _IGNORED = set("area base col embed head html img input link meta param source track wbr".split())
 # An inline element is a node only if it may have to go.
 _TELLING = FLAGS["says_furniture"] | FLAGS["hidden"]
@@ -73,6 +74,76 @@ def _attribute_flags(attributes: str) -> int:
     return sum(flags)
 
 
+class _Reader:
+    """Collects the elements and text of one page after the other.
+
+    Attributes:
+        nodes: for each element that counts, its parent, page, depth and flags.
+        pieces: the runs of text.
+        runs: for each piece, its element, how many nodes precede it, whether it is in a link, and the tags before it.
+    """
+
+    def __init__(self):
+        self.nodes, self.pieces, self.runs = [], [], []
+        self._flags_of = Memo(_attribute_flags)
+        self._path, self._n_open, self._link_depth = [], Counter(), 0
+
+    def _open(self, tag: str, page: int, flags: int) -> None:
+        number = len(self.nodes)
+        self.nodes.append([self._path[-1][1] if self._path else number, page, len(self._path), flags])
+        self._path.append((tag, number))
+        self._n_open[tag] += 1
+
+    def _close_up_to(self, wanted: str) -> None:
+        """Also ends a link that was left open inside."""
+        tag = None
+        while tag != wanted:
+            tag, _ = self._path.pop()
+            self._n_open[tag] -= 1
+        if self._link_depth > len(self._path):
+            self._link_depth = 0
+
+    def _start_tag(self, tag: str, attributes: str, page: int) -> None:
+        flags, ended = _KIND_OF.get(tag, 0) | self._flags_of[attributes], _ENDS.get(tag, "").split()
+        while (innermost := self._path[-1][0]) in ended or (innermost == "p" and not flags & _IN_A_LINE):
+            self._close_up_to(innermost)
+        if tag == "body":
+            # Its class names speak of the whole page and not of a part, so only its annotation counts.
+            self.nodes[self._path[0][1]][-1] |= flags & _ANNOTATIONS
+        elif not flags & FLAGS["inline"] or flags & _TELLING or tag == innermost:
+            self._open(tag, page, flags)
+        if tag == "a":
+            self._link_depth = len(self._path)
+
+    def _end_tag(self, tag: str) -> None:
+        # A stray inline end tag must not close the blocks that were opened after its start tag.
+        if self._n_open[tag] and (_KIND_OF.get(tag) != FLAGS["inline"] or self._path[-1][0] == tag):
+            self._close_up_to(tag)
+        if tag == "a":
+            self._link_depth = 0
+
+    def read(self, page: int, html: str) -> None:
+        parts, n_tags, gap = _MARKUP.split(_OVERLONG_REFERENCE.sub("&#xFFFD;", html)) + [None] * 4, 0, ""
+        self._open(_ROOT, page, 0)
+        for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
+            if text.isspace():
+                gap = " "
+            elif text:
+                self.pieces.append(gap + unescape(text))
+                self.runs.append((self._path[-1][1], len(self.nodes), self._link_depth > 0, n_tags))
+                n_tags, gap = 0, ""
+            n_tags += 1
+            if tag is None or (tag := tag.lower()) in _IGNORED:
+                continue
+            if _KIND_OF.get(tag) != FLAGS["inline"]:
+                gap = " "
+            if closing:
+                self._end_tag(tag)
+            elif tag not in ("br", "hr"):
+                self._start_tag(tag, attributes, page)
+        self._close_up_to(_ROOT)
+
+
 class Forest:
     """The trees of some pages. A node comes after its `parent`, and a page's root is its own parent.
 
@@ -81,18 +152,18 @@ class Forest:
     """
 
     def __init__(self, pages: list[bytes]):
-        self._nodes, self._runs, self.pieces = [], [], []
-        self._flags_of = Memo(_attribute_flags)
+        reader = _Reader()
         for page, html in enumerate(pages):
-            self._read(page, html.decode("utf-8-sig", errors="replace"))
-        nodes, runs = (np.array(rows, np.int64).reshape(-1, 4).T for rows in (self._nodes, self._runs))
+            reader.read(page, html.decode("utf-8-sig", errors="replace"))
+        self.pieces = reader.pieces
+        nodes, runs = (np.array(rows, np.int64).reshape(-1, 4).T for rows in (reader.nodes, reader.runs))
         self.owner, n_nodes_before, self.in_link, self.n_tags_before = runs
 
         loose = np.isin(self.owner, nodes[0][nodes[2] > 0])
         gaps, gap_of = np.unique(np.stack([self.owner, n_nodes_before])[:, loose], axis=1, return_inverse=True)
         self.owner[loose] = nodes.shape[1] + gap_of
-        wrappers = [gaps[0], nodes[1][gaps[0]], nodes[2][gaps[0]] + 1, np.full(gaps.shape[1], FLAGS["text"])]
-        self.parent, self.page, self.depth, self.flags = np.hstack([nodes, wrappers])
+        text_nodes = [gaps[0], nodes[1][gaps[0]], nodes[2][gaps[0]] + 1, np.full(gaps.shape[1], FLAGS["text"])]
+        self.parent, self.page, self.depth, self.flags = np.hstack([nodes, text_nodes])
         self._sort_into_levels()
         self.annotated_as_main = self.has("keep")[self.nearest(self.has("keep", "drop"))]
         self._bypass_wrappers()
@@ -110,54 +181,6 @@ class Forest:
         ends = np.cumsum(np.bincount(self.depth))
         self.roots, *self.levels = np.split(np.argsort(self.depth, kind="stable"), ends[:-1])
 
-    def _read(self, page: int, html: str) -> None:
-        nodes, parts = self._nodes, _MARKUP.split(_OVERLONG_REFERENCE.sub("&#xFFFD;", html))
-        path, n_open, link_depth, n_tags, gap = [("", len(nodes))], Counter(), 0, 0, ""
-        nodes.append((len(nodes), page, 0, 0))
-
-        def close_innermost() -> str:
-            tag, _ = path.pop()
-            n_open[tag] -= 1
-            return tag
-
-        parts += [None] * 4
-        for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
-            if text.isspace():
-                gap = " "
-            elif text:
-                self.pieces.append(gap + unescape(text))
-                self._runs.append((path[-1][1], len(nodes), link_depth > 0, n_tags))
-                n_tags, gap = 0, ""
-            n_tags += 1
-            if tag is None or (tag := tag.lower()) in _IGNORED:
-                continue
-            if tag == "body":
-                # Its class names speak of the whole page and not of a part, so only its annotation counts.
-                root = path[0][1]
-                nodes[root] = (root, page, 0, nodes[root][3] | self._flags_of[attributes] & _ANNOTATIONS)
-                continue
-            flags = _KIND_OF.get(tag, 0)
-            if flags != FLAGS["inline"]:
-                gap = " "
-            if closing:
-                # A stray inline end tag must not close the blocks that were opened after its start tag.
-                if n_open[tag] and (flags != FLAGS["inline"] or path[-1][0] == tag):
-                    while close_innermost() != tag:
-                        pass
-            elif tag not in ("br", "hr"):
-                ended = _ENDS.get(tag, "").split()
-                while path[-1][0] in ended or (path[-1][0] == "p" and not flags & _IN_A_LINE):
-                    close_innermost()
-                    link_depth *= link_depth <= len(path)
-                flags |= self._flags_of[attributes]
-                if not flags & FLAGS["inline"] or flags & _TELLING or path[-1][0] == tag:
-                    nodes.append((path[-1][1], page, len(path), flags))
-                    path.append((tag, len(nodes) - 1))
-                    n_open[tag] += 1
-            if tag == "a":
-                link_depth = 0 if closing else len(path)
-            link_depth *= link_depth <= len(path)
-
     def has(self, *names: str) -> np.ndarray:
         return self.flags & sum(FLAGS[name] for name in names) != 0
 
