@@ -70,7 +70,7 @@ def rewording_groups(texts: DataFrame, lexicon: WordList, weights: SideTable, th
     groups = grouped.selectExpr("word", "group AS other_group").distinct()
     facing = SaltedJoin(grouped, ["word"], n_postings).join(groups).where("group < other_group")
     others = grouped.selectExpr("word", "one AS other", "group AS other_group")
-    met = SaltedJoin(facing, ["word", "other_group"], n_postings).join(others)
+    met = SaltedJoin(facing, ["word", "other_group"]).join(others)
     at_most = F.least("one.weight_left", "other.weight_left")
     overlap = at_most / (F.col("one.weight") + F.col("other.weight") - at_most)
     hopeful = met.where(overlap_similarity(overlap, F.least("one.n_left", "other.n_left")) >= bound)

@@ -37,7 +37,14 @@ WITHOUT_BROADCASTS = [
 ]
 
 # And these reach every salted join between tables that grow with the corpus.
-WITH_HOT_KEYS = ["account_rings", "account_risk_propagation", "lexical_top3", "review_queue", "vector_pairs"]
+WITH_HOT_KEYS = [
+    "account_rings",
+    "account_risk_propagation",
+    "lexical_top3",
+    "review_queue",
+    "reworded_campaigns",
+    "vector_pairs",
+]
 
 
 def check(spark, name: str, folder) -> int:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from chatsieve.plans.learning.calibration import match_calibration
-from chatsieve.plans.learning.classifier import label_classifier
+from chatsieve.plans.learning.classifier import label_classifier, train_classifier
 from chatsieve.plans.learning.clusters import unmatched_message_clusters
 from tests.brute_force import Tables, direction
 from tests.samples import SHOW_AND_COUPON, awkward_tables
@@ -48,6 +48,12 @@ def test_the_classifier_with_nothing_to_tell_apart(spark, tmp_path, exemplars, e
     assert rows_of(labelled.select("label", "confidence")) == [expected] * 7
 
 
+def test_the_classifier_keeps_every_word_of_a_very_large_vocabulary(spark):
+    words = "array_join(transform(sequence(1, 1000), n -> concat(id, '_', n)), ' ') AS words"
+    classifier = train_classifier(spark.range(300).selectExpr("string(id % 2) AS label", words))
+    assert classifier.stages[-1].numFeatures > 300_000
+
+
 def test_the_classifier_agrees_with_verdicts_that_it_never_saw(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     tables = Tables(folder)

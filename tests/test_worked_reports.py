@@ -9,10 +9,13 @@ from chatsieve.plans.exemplars.condensing import condense_exemplars
 from chatsieve.plans.lexical.index import inverted_index, lexicon_filter, posting_sizes
 from chatsieve.plans.moderation.campaigns import reworded_campaigns
 from chatsieve.plans.moderation.decisions import flag_changing_edits
+from chatsieve.plans.moderation.summaries import advertised_numbers
+from chatsieve.plans.moderation.tuning import label_confusion
+from chatsieve.plans.vector.comparison import vector_precision_recall
 from chatsieve.plans.vector.embeddings import message_vectors
 from chatsieve.plans.vector.matching import vector_pairs
 from chatsieve.plans.wordlists.pair_rules import word_pair_rules
-from chatsieve.plans.wordlists.upkeep import keyword_hits
+from chatsieve.plans.wordlists.upkeep import keyword_hits, obvious_word_precision
 from tests.samples import SHOW_AND_COUPON
 from tests.support import assert_same_rows, at, day, make_source
 
@@ -147,3 +150,44 @@ def test_flag_changing_edits(spark, tmp_path):
     ]
     source = make_source(tmp_path, **SHOW_AND_COUPON | {"messages": messages[::2], "message_edits": messages[1::2]})
     assert_same_rows(flag_changing_edits(spark, source), expected)
+
+
+@pytest.fixture(scope="module")
+def judged(tmp_path_factory) -> str:
+    """Five judged messages and one without a verdict. The first is delivered twice, and its verdict was overruled."""
+    texts = ["live show add wx 55501"] * 2 + ["free coupon add wx 55501", "hello 55501 55501", "good day", "show 1234"]
+    messages = [(f"u{number % 3}", str(number), words, None, day(5 + number)) for number, words in enumerate(texts)]
+    verdicts = [(0, "CLEAN"), *enumerate(["SHOW", "CLEAN", "SHOW", "SHOW", "CLEAN"])]
+    tables = {
+        "messages": [*messages, messages[0]],
+        "reviews": [(key, *messages[number][:2], verdict, at(0)) for key, (number, verdict) in enumerate(verdicts)],
+        "obvious_words": [("SHOW", "show"), ("SPAM", "coupon"), ("SPAM", "unused")],
+        "pretrained_vectors": [("show", [1.0, 0.0]), ("coupon", [-1.0, 0.0]), ("55501", [0.0, 1.0])],
+    }
+    return make_source(tmp_path_factory.mktemp("judged"), **SHOW_AND_COUPON | tables)
+
+
+def test_advertised_numbers(spark, judged):
+    assert_same_rows(advertised_numbers(spark, judged), [("55501", "SHOW", 3, 4, 3, day(5))])
+
+
+def test_label_confusion(spark, judged):
+    expected = [("SHOW", label, 1, 1 / 3) for label in ("SHOW", "SPAM", "")]
+    assert_same_rows(label_confusion(spark, judged), [*expected, ("CLEAN", "SHOW", 1, 0.5), ("CLEAN", "", 1, 0.5)])
+
+
+def test_obvious_word_precision(spark, judged):
+    expected = [("show", "SHOW", 2, 1, 1, 0.5), ("coupon", "SPAM", 1, 0, 0, 0.0), ("unused", "SPAM", 0, 0, 0, None)]
+    assert_same_rows(obvious_word_precision(spark, judged), expected)
+
+
+def test_vector_precision_recall(spark, judged):
+    # The number turns each advert 45 degrees away from its exemplar, to a cosine of 0.707.
+    # The coupon advert ties between SPAM and OFF, and goes to the smaller label, which is not in service.
+    expected = [
+        ("SHOW", 70, 1, 1, 2, 0.5, 1 / 3),
+        ("SHOW", 90, 0, 0, 3, None, 0.0),
+        ("SPAM", 70, 0, 0, 0, None, None),
+        ("SPAM", 90, 0, 0, 0, None, None),
+    ]
+    assert_same_rows(vector_precision_recall(spark, judged, from_pct=70, step_pct=20, dimension=2), expected)
