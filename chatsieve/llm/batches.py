@@ -14,6 +14,15 @@ TextFunction = Callable[[list[bytes]], pa.Array]
 
 _SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _keep_batches_small() -> None:
+    """Unless the session has chosen a size: Spark's 64 MB are held several times over, outside the heap, per task."""
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, str(2 * _SLICE_BYTES))
+
 
 def _as_bytes(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -28,6 +37,7 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
 
 def text_column(function: TextFunction, kind: str, text: Column | str) -> Column:
     """The function's value, of SQL type `kind`, for each text. A null text counts as empty."""
+    _keep_batches_small()
 
     @F.arrow_udf(kind)
     def by_slices(texts: pa.Array) -> pa.Array:
@@ -41,6 +51,7 @@ def text_table(function: TextFunction, name: str, kind: str, docs: DataFrame) ->
 
     Unlike `text_column`, it hands each slice back to Spark before it starts the next.
     """
+    _keep_batches_small()
 
     def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
