@@ -18,11 +18,12 @@ _CONTEXT_LENGTH = 2.5
 # Scores are offset by the odds of a negative, or all vectors would spend one shared direction on learning those.
 _NOISE_LOG_ODDS = log(NEGATIVES)
 
-# Pairs that share their negatives, and groups of them that are trained at once.
-_GROUP_PAIRS = 16
-_MAX_GROUPS = 32
-# A vector that takes more steps than this at once has them scaled down to as many, or it would overshoot.
-_STEPS_AT_ONCE = 8
+# Pairs of one word form runs, the runs of a group share their negatives, and one step takes several groups.
+_RUN_PAIRS = 4
+_GROUP_RUNS = 8
+_MAX_GROUPS = 8
+# A vector with more pairs than this in an average step has their pull scaled down to as many, or it would overshoot.
+_PAIRS_AT_ONCE = 4
 
 _ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
@@ -56,12 +57,23 @@ def initial_vectors(word_hashes: np.ndarray, dimension: int, *, as_contexts: boo
     return uniform * (_CONTEXT_LENGTH * sqrt(12 / dimension) if as_contexts else 1 / dimension)
 
 
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    distinct, firsts, counts = np.unique(rows, return_index=True, return_counts=True)
-    totals, repeated = steps[firsts], np.flatnonzero(counts > 1)
-    damping = np.minimum(1, _STEPS_AT_ONCE / counts[repeated, None]).astype(np.float32)
-    totals[repeated] = ((distinct[repeated, None] == rows) * damping) @ steps
-    matrix[distinct] += totals
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, weights: np.ndarray, sources: np.ndarray) -> None:
+    """Add `weights[i, j]` times `sources[i]` to the row `rows[i, j]`, as one matrix product."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    cells = places * len(sources) + np.arange(len(sources))[:, None]
+    mixture = np.bincount(cells.ravel(), weights.ravel(), len(distinct) * len(sources))
+    matrix[distinct] += mixture.astype(np.float32).reshape(len(distinct), -1) @ sources
+
+
+def _runs(pairs: np.ndarray, n_contexts: int, random: np.random.Generator) -> np.ndarray:
+    """The pairs in random order, as rows of a word and up to `_RUN_PAIRS` of its contexts, filled up with -1."""
+    word_rows = pairs // n_contexts
+    context_rows = pairs[np.argsort(word_rows + random.random(len(pairs)))] % n_contexts
+    places = (np.arange(len(pairs)) - word_rows.searchsorted(word_rows)) % _RUN_PAIRS
+    numbers = np.cumsum(places == 0) - 1
+    runs = np.full((numbers[-1] + 1, 1 + _RUN_PAIRS), -1, np.int32)
+    runs[numbers, 0], runs[numbers, 1 + places] = word_rows, context_rows
+    return random.permutation(runs)
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -78,23 +90,30 @@ def train_pairs(
 ) -> None:
     """One pass, in random order, over pairs of a row of `words` and a row of `contexts`. Both change in place.
 
-    A pair is one number: the word's row times the number of contexts, plus the context's row. The learning rate
-    moves evenly from the first of `rates` to the second.
+    The pairs are sorted numbers: the word's row times the number of contexts, plus the context's row. The learning
+    rate moves evenly from the first of `rates` to the second.
     """
     if not len(pairs):
         return
-    n_groups = min(_MAX_GROUPS, 1 + len(contexts) // _GROUP_PAIRS)
-    # The last step is filled up with the first pairs.
-    shape = -(-len(pairs) // (n_groups * _GROUP_PAIRS)), n_groups, _GROUP_PAIRS
-    noise, dimension = np.cumsum(noise_weights), words.shape[1]
-    steps = zip(np.resize(random.permutation(pairs), shape), np.linspace(*rates, shape[0]).tolist(), strict=True)
-    for batch, rate in steps:
-        word_rows, context_rows = np.divmod(batch, len(contexts))
-        noise_rows = noise.searchsorted(noise[-1] * random.random((n_groups, NEGATIVES)))
+    n_groups, runs = min(_MAX_GROUPS, 1 + len(contexts) // 32), _runs(pairs, len(contexts), random)
+    # The last step is filled up with the first runs.
+    shape = -(-len(runs) // (n_groups * _GROUP_RUNS)), n_groups * _GROUP_RUNS, 1 + _RUN_PAIRS
+    noise = np.cumsum(noise_weights)
+    negatives = noise.searchsorted(noise[-1] * random.random((shape[0], n_groups, NEGATIVES)))
+    word_scale, context_scale = (
+        1 / np.maximum(1, np.bincount(rows, minlength=len(matrix)) / (_PAIRS_AT_ONCE * shape[0]))
+        for rows, matrix in zip(np.divmod(pairs, len(contexts)), (words, contexts), strict=True)
+    )
+    steps = zip(np.resize(runs, shape), negatives, np.linspace(*rates, shape[0]).tolist(), strict=True)
+    for batch, noise_rows, rate in steps:
+        word_rows, context_rows, step_sizes = batch[:, 0], batch[:, 1:], np.float32(rate) * (batch[:, 1:] >= 0)
+        # A gap in a run stands for its first context, at a step size of zero.
+        context_rows = np.where(context_rows >= 0, context_rows, context_rows[:, :1])
         ours, seen, unseen = words[word_rows], contexts[context_rows], contexts[noise_rows]
-        pull = rate * _sigmoid(_NOISE_LOG_ODDS - np.vecdot(ours, seen))[..., None]
-        push = -rate * _sigmoid(ours @ unseen.mT - _NOISE_LOG_ODDS)
-        _add_rows(words, word_rows.ravel(), (pull * seen + push @ unseen).reshape(-1, dimension))
-        # In one go, so that a common context has its pulls and pushes scaled down alike.
-        context_steps = np.hstack([pull * ours, push.mT @ ours]).reshape(-1, dimension)
-        _add_rows(contexts, np.hstack([context_rows, noise_rows]).ravel(), context_steps)
+        pull = step_sizes * _sigmoid(_NOISE_LOG_ODDS - np.vecdot(ours[:, None], seen))
+        push = _sigmoid(ours.reshape(n_groups, _GROUP_RUNS, -1) @ unseen.mT - _NOISE_LOG_ODDS)
+        push *= -step_sizes.sum(axis=1).reshape(n_groups, -1, 1)
+        word_steps = (pull[:, None] @ seen).reshape(ours.shape) + (push @ unseen).reshape(ours.shape)
+        _add_rows(words, word_rows[:, None], word_scale[word_rows], word_steps)
+        rows = np.hstack([context_rows, noise_rows.repeat(_GROUP_RUNS, axis=0)])
+        _add_rows(contexts, rows, context_scale[rows] * np.hstack([pull, push.reshape(-1, NEGATIVES)]), ours)
