@@ -1,13 +1,15 @@
 """A toxicity classifier that still knows an insult after letters, marks or spaces have been put into it.
 
-It is a multiple-instance support vector machine, trained on labelled sentences. A sentence's margin is the highest
-among its words, and a text's the highest among its sentences, so one insult is not diluted by a long text. Every word
-of a clean sentence must lie on the harmless side, and one word of a toxic sentence, its witness, on the other.
+It is a multiple-instance support vector machine, trained on labelled sentences. Every word of a clean sentence must
+lie on the harmless side, and one word of a toxic sentence, its witness, on the other. The evidence against a text is
+the sum of its words' margins on the toxic side, so harmless words never outweigh an insult. The longer a clean text,
+the likelier it holds a doubtful word by chance, so it is allowed a bounded amount of evidence, fitted to the examples.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
+from math import fsum
 from random import Random
 from string import ascii_lowercase
 
@@ -25,7 +27,7 @@ from chatsieve.sources.workspace import checkpoint, measured_checkpoint
 
 MAX_TOXICITY = 0.5
 
-# The margin of a text without words, and the log-odds of a margin of 1.
+# The margin of a text without words, and the slope of the log-odds at the boundary. Further out they level off.
 _HARMLESS = -1.0
 _LOG_ODDS_PER_MARGIN = 4.0
 
@@ -38,6 +40,11 @@ _PRIOR_SENTENCES = 2
 _COST = 10.0
 _NEGATIVES_PER_PASS = 3_000
 _MINING_PASSES = 2
+_MAX_DISGUISES = 32
+
+# The allowances to choose from, all below the margin of a common insult. A text of this many tokens gets half.
+_ALLOWANCES = np.linspace(0.5, 2.5, 9)
+_HALF_ALLOWANCE_TOKENS = 50
 
 _MAX_WORD_LETTERS = 24
 _REMEMBERED_TOKENS = 600_000
@@ -45,6 +52,10 @@ _REMEMBERED_TOKENS = 600_000
 _SENTENCE_END = r"[.!?]\s|\n"
 _SPACED_LETTERS = re.compile(r" \w \w(?: \w\b)+")
 _LETTERS = re.compile(r"[^\W\d_]+")
+_STRETCHED = re.compile(r"(.)\1\1+")
+
+# Digits and signs that are written for the letters they look like.
+_LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 
 
 def _tokens(text: bytes) -> set[str]:
@@ -55,11 +66,17 @@ def _tokens(text: bytes) -> set[str]:
 
 
 def _readings(token: str) -> list[str]:
-    """The words that a token may stand for: all its letters, and each run of them. Long ones come in overlaps."""
-    if token.isalpha() and len(token) <= _MAX_WORD_LETTERS:
+    """The words that a token may stand for. Long ones come in overlaps.
+
+    They are all its letters, each run of them, the letters with stretched ones taken once and, if it is mostly
+    letters, the token with look-alikes read as letters.
+    """
+    if token.isalpha() and len(token) <= _MAX_WORD_LETTERS and not _STRETCHED.search(token):
         return [token]
     runs, step = _LETTERS.findall(token), _MAX_WORD_LETTERS // 2
-    words = {"".join(runs), *(run for run in runs if len(run) > 2)} - {""}
+    letters, unended = "".join(runs), token.rstrip("!?.")
+    spelled = "".join(_LETTERS.findall(unended.translate(_LOOK_ALIKES))) if 2 * len(letters) > len(unended) else ""
+    words = {letters, spelled, _STRETCHED.sub(r"\1", letters), *(run for run in runs if len(run) > 2)} - {""}
     return [word[at : at + _MAX_WORD_LETTERS] for word in words for at in range(0, max(len(word) - step, 1), step)]
 
 
@@ -90,27 +107,42 @@ def _witnesses(toxic_words: DataFrame, counts: DataFrame, toxic_share: float) ->
     return marked.groupBy("word", "purity").agg(F.count("*").alias("n_texts"))
 
 
-def _with_insertions(word: str) -> Iterator[str]:
-    """The word with a letter put in at each inner place, so that the margin leaves room for such disguises."""
+def _disguises(word: str, n_texts: int) -> Iterator[str]:
+    """The word with one and with two letters put in, so that the margin leaves room for those.
+
+    A word gets a pair for each text that it stands for. A rare witness, which may be a mistake, thus reaches little.
+    """
     random = Random(word)
-    return (word[:at] + random.choice(ascii_lowercase) + word[at:] for at in range(1, len(word)))
+    for number in range(min(n_texts, _MAX_DISGUISES) if len(word) > 1 else 0):
+        form = word
+        for at in (1 + number % (len(word) - 1), random.randint(1, len(word))):
+            form = form[:at] + random.choice(ascii_lowercase) + form[at:]
+            yield form
+
+
+def _fragments(word: str) -> Iterator[str]:
+    """The word's starts and ends, up to two thirds of it. They consist of its subsequences and are not the word."""
+    return (part for size in range(2, 2 * len(word) // 3 + 1) for part in (word[:size], word[-size:]))
 
 
 def _train(witnesses: list, clean_words: DataFrame, n_landmarks: int) -> WordMachine:
     """Fit, let Spark find the clean words that the machine mistrusts most, and fit again with those."""
     insults = [row.word for row in witnesses]
-    positives = {row.word: row.purity * min(row.n_texts, 5) for row in witnesses}
-    positives = {form: price / 5 for word, price in positives.items() for form in _with_insertions(word)} | positives
-    negatives: dict[str, float] = {}
+    positives = {form: row.purity for row in witnesses for form in _disguises(row.word, row.n_texts)}
+    positives |= {row.word: row.purity * min(row.n_texts, 5) for row in witnesses}
+    fragments = {part: 1.0 for word in insults for part in _fragments(word) if part not in positives}
+    mined: dict[str, float] = {}
 
     def fit() -> WordMachine:
+        negatives = fragments | mined
+        landmarks = list(dict.fromkeys([*insults, *islice(fragments, n_landmarks // 8), *mined]))[:n_landmarks]
         cost = _COST * np.array([*positives.values(), *negatives.values()])
-        return WordMachine([*insults, *negatives][:n_landmarks], list(positives), list(negatives), cost)
+        return WordMachine(landmarks, list(positives), list(negatives), cost)
 
     for _ in range(_MINING_PASSES):
         scored = clean_words.withColumn("margin", _word_margins(fit()))
         hardest = scored.orderBy(F.desc("margin"), "word").take(_NEGATIVES_PER_PASS)
-        negatives |= {row.word: min(row.n_clean, 20) for row in hardest}
+        mined |= {row.word: min(row.n_clean, 20) for row in hardest}
     return fit()
 
 
@@ -118,6 +150,12 @@ def _word_margins(machine: WordMachine) -> Column:
     return text_column(lambda words: pa.array(machine.margins([word.decode() for word in words])), "DOUBLE", "word")
 
 
+def _text_margins(evidence: np.ndarray, n_tokens: np.ndarray, allowance: float) -> np.ndarray:
+    """Positive where the evidence exceeds what a text of that length is allowed. `_HARMLESS` stays as it is."""
+    allowed = allowance * n_tokens / (n_tokens + _HALF_ALLOWANCE_TOKENS)
+    return (evidence - allowed) / (1 + allowed)
+
+
 class _Scorer:
     """Scores texts, remembering the margins of the tokens that it has met."""
 
@@ -134,11 +172,34 @@ class _Scorer:
         np.maximum.at(margins, owners, self._machine.margins(list(chain.from_iterable(readings))))
         self._margins.update(zip(unknown, margins.tolist(), strict=True))
 
-    def scores(self, texts: list[bytes]) -> pa.Array:
+    def _evidence(self, tokens: set[str]) -> float:
+        """The sum of the positive margins or, if there is none, the highest."""
+        margins = list(map(self._margins.__getitem__, tokens))
+        highest = max(margins, default=_HARMLESS)
+        return fsum(margin for margin in margins if margin > 0) if highest > 0 else highest
+
+    def weigh(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The evidence against each text, and its number of distinct tokens."""
         token_sets = list(map(_tokens, texts))
         self._learn(set().union(*token_sets))
-        margins = [max(map(self._margins.__getitem__, tokens), default=_HARMLESS) for tokens in token_sets]
-        return pa.array(sigmoid(_LOG_ODDS_PER_MARGIN * np.array(margins)))
+        return np.fromiter(map(self._evidence, token_sets), float), np.fromiter(map(len, token_sets), float)
+
+    def scores(self, texts: list[bytes], allowance: float) -> pa.Array:
+        return pa.array(sigmoid(_LOG_ODDS_PER_MARGIN * np.arcsinh(_text_margins(*self.weigh(texts), allowance))))
+
+
+def _fitted_allowance(examples: DataFrame, scorer: Callable[[], _Scorer]) -> float:
+    """The smallest of the `_ALLOWANCES` that misjudges least, where the two classes weigh the same."""
+
+    def n_exceeded(texts: list[bytes]) -> pa.Array:
+        return pa.array((_text_margins(*scorer().weigh(texts), _ALLOWANCES[:, None]) >= 0).sum(axis=0))
+
+    tallies = examples.select(text_column(n_exceeded, "BIGINT", "text").alias("n_exceeded"), "label")
+    n_texts = np.zeros((2, len(_ALLOWANCES) + 1))
+    for is_toxic, exceeded, count in tallies.groupBy("label", "n_exceeded").count().collect():
+        n_texts[int(is_toxic), exceeded] = count
+    clean_kept, toxic_kept = n_texts.cumsum(axis=1)[:, :-1] / np.maximum(n_texts.sum(axis=1, keepdims=True), 1)
+    return float(_ALLOWANCES[np.argmax(clean_kept - toxic_kept)])
 
 
 class ToxicityClassifier:
@@ -146,12 +207,13 @@ class ToxicityClassifier:
 
     The examples may be sentences or whole documents. All sentences of a clean document are labelled clean, and of a
     toxic one only the most suspicious are labelled toxic. Up to half the `n_landmarks` are the commonest witnesses,
-    and the others the clean words most like them. If no word keeps to the toxic examples, every text is harmless.
+    and the others their fragments and the clean words most like them. If no word keeps to the toxic examples, every
+    text is harmless.
     """
 
     def __init__(self, examples: DataFrame, *, n_landmarks: int = 512):
-        self._spark = examples.sparkSession
-        sentences = checkpoint(examples).select(
+        examples = checkpoint(examples.dropna(subset="label"))
+        sentences = examples.select(
             F.xxhash64("text").alias("example"),
             "label",
             F.posexplode(F.array_distinct(F.split("text", _SENTENCE_END))).alias("sentence", "text"),
@@ -165,14 +227,18 @@ class ToxicityClassifier:
         witnesses = _witnesses(words.where("label"), counts, overall["toxic_share"] or 0.0)
         commonest = witnesses.orderBy(F.desc("n_texts"), F.desc("purity"), "word").take(n_landmarks // 2)
         self.witnesses = [row.word for row in commonest]
-        self._machine = _train(commonest, counts.where("n_clean > 0"), n_landmarks) if commonest else None
+        self._scorer, self.allowance = None, 0.0
+        if commonest:
+            machine = _train(commonest, counts.where("n_clean > 0"), n_landmarks)
+            self._scorer = once_per_worker(examples.sparkSession, _Scorer, cloudpickle.dumps(machine))
+            self.allowance = _fitted_allowance(examples, self._scorer)
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1 for the whole text, 0.5 at the machine's boundary. A null or wordless text has the least."""
-        if self._machine is None:
+        """From 0 to 1 for the whole text, 0.5 at the boundary. A null or wordless text has the least."""
+        scorer, allowance = self._scorer, self.allowance
+        if scorer is None:
             return F.lit(float(sigmoid(_LOG_ODDS_PER_MARGIN * _HARMLESS)))
-        scorer = once_per_worker(self._spark, _Scorer, cloudpickle.dumps(self._machine))
-        return text_column(lambda texts: scorer().scores(texts), "DOUBLE", text)
+        return text_column(lambda texts: scorer().scores(texts, allowance), "DOUBLE", text)
 
     def keep_harmless(self, docs: DataFrame, threshold: float = MAX_TOXICITY) -> DataFrame:
         """The rows, with all their columns and repeats, that score below `threshold`."""

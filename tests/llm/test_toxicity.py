@@ -1,6 +1,8 @@
 from collections import Counter
 from itertools import combinations
 from math import sqrt
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from tests.llm.support import documents, held_out_accuracy, ids_of, labelled, od
 # The insulting sentences and their disguises are made up for the test.
 INSULTS = ["idiot", "nitwit", "blockhead", "numbskull"]
 DISGUISES = ["IDIOT!", "i d i o t", "n.i.t.w.i.t", "blockxhead", "numbskuull"]
-DISGUISES += ["nit\u200bwit", "you-idiot", "blockheads"]
+DISGUISES += ["nit\u200bwit", "you-idiot", "blockheads", "1d1ot", "bl0ckh3ad!", "n!tw!t", "idiooooot"]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,7 @@ def classifier(spark):
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     on_clean, on_toxic = held_out_accuracy(queries.toxicity_scores(spark, folder), folder, "toxic", 0.5)
-    assert on_clean > 0.975 and on_toxic > 0.9
+    assert on_clean > 0.99 and on_toxic > 0.9
 
 
 def test_the_kernel_is_that_of_listing_all_subsequences():
@@ -54,6 +56,28 @@ def test_a_disguised_insult_is_caught_at_the_end_of_a_long_text(spark, classifie
     assert [endings[key] for key in sorted(ids_of(classifier.keep_harmless(docs)))] == endings[len(DISGUISES) :]
 
 
+@pytest.mark.parametrize(("n_letters", "least_share"), [(1, 0.95), (2, 0.6)])
+def test_most_insults_with_inserted_letters_are_caught(spark, classifier, n_letters, least_share):
+    random, words = Random(0), [list(word) for word in INSULTS * 50]
+    for letters in words * n_letters:
+        letters.insert(random.randrange(1, len(letters)), random.choice(ascii_lowercase))
+    docs = documents(spark, [(key, f"{prose(key, 8)} {''.join(letters)}") for key, letters in enumerate(words)])
+    assert classifier.keep_harmless(docs).count() <= (1 - least_share) * len(words)
+
+
+def test_parts_of_insults_and_codes_are_harmless(spark, classifier):
+    texts = ["idi", "wit", "nit", "numb", "skull", "10107", "0b96a8c8d79c4a5085c9", "sooooo"]
+    assert classifier.keep_harmless(documents(spark, enumerate(texts))).count() == len(texts)
+
+
+def test_a_word_that_long_clean_texts_hold_by_chance_needs_more_evidence(spark):
+    toxic = [f"{prose(seed, 3)} idiot" for seed in range(40)] + [f"{prose(seed, 3)} donkey" for seed in range(40, 52)]
+    clean = [f"{prose(seed, 600)} {'donkey' * (seed < 102)}" for seed in range(100, 130)]
+    texts = [f"{prose(1, 3000)} donkey", "You donkey", f"{prose(2, 3000)} idiot"]
+    kept = ToxicityClassifier(labelled(spark, toxic, clean)).keep_harmless(documents(spark, enumerate(texts)))
+    assert list(ids_of(kept)) == [0]
+
+
 def test_odd_rows(spark, classifier):
     docs = documents(spark, [*odd_rows(), (907, "idiot"), (None, "idiot")], clashing=True)
     scores = dict(docs.select("text", classifier.score()).collect())
