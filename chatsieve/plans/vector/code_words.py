@@ -11,12 +11,13 @@ from chatsieve.operators.concurrency import map_ahead, side_by_side
 from chatsieve.operators.frequencies import corpus_frequencies, exemplar_vocabulary
 from chatsieve.operators.nearest import nearest_words
 from chatsieve.operators.obvious_words import ObviousWords
-from chatsieve.operators.skip_gram import SkipGram, centred
+from chatsieve.operators.skip_gram import centred, learn_word_vectors
 from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
+from chatsieve.sources.outputs import write_table
 from chatsieve.sources.schemas import no_rows
-from chatsieve.sources.workspace import checkpoint
+from chatsieve.sources.workspace import checkpoint, scratch_folder, short_lived_shuffles
 
 _CLOSENESS_SCHEMA = "log_day DATE, word STRING, n_occurrences BIGINT, obvious_word STRING, sim DOUBLE, half_sim DOUBLE"
 
@@ -68,21 +69,27 @@ def word_meaning_shift(
     )
 
     def closeness_in(texts: DataFrame, own_seed: int) -> DataFrame:
-        model = SkipGram(texts.union(data.exemplars.select("words").distinct()), training_width)
-        vectors = centred(checkpoint(model.train(dimension, passes, own_seed)))
+        texts = texts.union(data.exemplars.select("words").distinct())
+        vectors = centred(learn_word_vectors(texts, dimension, width=training_width, seed=own_seed, passes=passes))
         ordinary = exemplar_words.unlisted(obvious.words.unlisted(vectors))
         return nearest_words(ordinary, obvious.words.listed(vectors), 1).join(vectors, "word")
 
     def closeness_on(day: date) -> DataFrame:
-        texts = checkpoint(data.messages_on(day).select("words").distinct())
-        one, other = (closeness_in(texts.where(F.pmod(F.hash("words"), 2) == half), seed + 1 + half) for half in (0, 1))
+        with scratch_folder(spark) as scratch:
+            texts = write_table(data.messages_on(day).select("words").distinct(), f"{scratch}/texts")
+            side = F.pmod(F.hash("words"), 2)
+            one, other = (closeness_in(texts.where(side == half), seed + 1 + half) for half in (0, 1))
+            whole = closeness_in(texts, seed)
         weaker = one.union(other).groupBy("word").agg(F.when(F.count("*") == 2, F.min("sim")).alias("half_sim"))
-        whole = closeness_in(texts, seed).join(weaker, "word", "left")
+        whole = whole.join(weaker, "word", "left")
         return checkpoint(whole.select(F.lit(day), "word", "n_occurrences", "neighbour", "sim", "half_sim"))
 
+    with short_lived_shuffles(spark):
+        daily = list(map_ahead(spark, closeness_on, days, days_at_once))
+
     earlier_days = Window.partitionBy("word").orderBy("log_day").rowsBetween(Window.unboundedPreceding, -1)
     drifting = (
-        reduce(DataFrame.union, map_ahead(spark, closeness_on, days, days_at_once), no_rows(spark, _CLOSENESS_SCHEMA))
+        reduce(DataFrame.union, daily, no_rows(spark, _CLOSENESS_SCHEMA))
         .withColumn("sim_before", F.avg("sim").over(earlier_days))
         .withColumn("shift", F.col("sim") - F.col("sim_before"))
         .where((F.col("sim") >= min_sim) & (F.col("shift") >= min_shift))
