@@ -1,79 +1,79 @@
 """Grouping texts that are linked, directly or through others, by weighted word overlap."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.functions.overlap_links import links_by_first_word, links_of_heavy_texts
 from chatsieve.functions.scores import BOUND_MARGIN, overlap_similarity
 from chatsieve.functions.text import distinct_tokens, each_word
 from chatsieve.operators.components import connected_components
 from chatsieve.operators.lexical import with_unit_weight
-from chatsieve.operators.ranking import reaching
 from chatsieve.operators.side_table import SideTable
-from chatsieve.operators.skew import SaltedJoin, shuffle_width
+from chatsieve.operators.skew import shuffle_width
 from chatsieve.operators.word_list import WordList
-from chatsieve.sources.workspace import checkpoint, counted_checkpoint
+from chatsieve.sources.workspace import measured_checkpoint, short_lived_shuffles
+
+# A posting carries the rest of its text, so a text above this weight is sent whole instead of once for each word.
+_HEAVY_TEXT = 128
+# A task holds two tiles of about this many words at most.
+_TILE_WORDS = 2_000_000
 
+_WORD_LISTS = ("words", "weights", "listed")
 
-def _described_words(texts: DataFrame, lexicon: WordList, weights: SideTable) -> DataFrame:
-    """Each text's words, with the text's `weight` and how many words and how much weight are at least as common."""
+
+def _profiles(texts: DataFrame, lexicon: WordList, weights: SideTable) -> DataFrame:
+    """Each text's `node` and `weight`, and the `_WORD_LISTS` of the words that it can share, rarest first."""
     uses = texts.select("text_id", each_word(distinct_tokens()))
-    vocabulary = SideTable.of(with_unit_weight(lexicon.mark(uses.groupBy("word").count(), "listed"), weights))
-    whole = Window.partitionBy("text_id")
-    so_far, weight = whole.orderBy(F.desc("count"), "word"), F.sum("unit_weight")
-    sums = {"weight": weight.over(whole), "weight_left": weight.over(so_far), "n_left": F.count("*").over(so_far)}
-    return checkpoint(vocabulary.join_onto(uses, "word").withColumns(sums).withColumn("word", F.xxhash64("word")))
+    counts = with_unit_weight(lexicon.mark(uses.groupBy("word").count(), "listed"), weights)
+    in_order = counts.where("count > 1 OR unit_weight <> 1").orderBy("count", "word")
+    vocabulary = SideTable.of(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    entry = "if(count > 1, struct(rank AS words, unit_weight AS weights, listed), NULL)"
+    by_text = vocabulary.join_onto(uses, "word", "left").groupBy("text_id")
+    whole = by_text.agg(F.expr("sum(coalesce(unit_weight, 1)) AS weight"), F.expr(f"collect_list({entry}) AS entries"))
+    lists = (F.col("entries")[name].alias(name) for name in _WORD_LISTS)
+    profiles = whole.withColumn("entries", F.sort_array("entries")).select("text_id", "weight", *lists)
+    return profiles.withColumn("node", F.monotonically_increasing_id()).where("array_contains(listed, true)")
 
 
-def _linked(pairs: DataFrame, profiles: SideTable, threshold: float) -> DataFrame:
-    """Those pairs of `ours` and `theirs` that share a listed word and reach the threshold."""
-    ours = profiles.reshaped(profiles.rows.toDF("ours", "our_weight", "word_weights", "listed"))
-    theirs = profiles.reshaped(profiles.rows.selectExpr("text_id AS theirs", "weight", "map_keys(weights) AS held"))
-    both = theirs.join_onto(ours.join_onto(pairs, "ours"), "theirs").where("arrays_overlap(listed, held)")
-    shared = both.withColumn("shared", F.array_intersect(F.map_keys("word_weights"), "held"))
-    weighed = shared.selectExpr("*", "aggregate(shared, 0D, (total, word) -> total + word_weights[word]) AS common")
-    sim = overlap_similarity(F.expr("common / (our_weight + weight - common)"), F.size("shared"))
-    return reaching(weighed.withColumn("sim", sim), threshold).select(*pairs.columns)
+def _postings(profiles: DataFrame, bound: float) -> DataFrame:
+    """Each text from every word on that could be the rarest that it shares in a link."""
+    starts = profiles.withColumn("start", F.expr("explode(sequence(1, size(words)))"))
+    ends = starts.withColumns({name: F.slice(name, "start", F.size(name)) for name in _WORD_LISTS})
+    overlap = F.expr("aggregate(weights, 0D, (total, one) -> total + one) / weight")
+    return ends.where(F.array_contains("listed", True) & (overlap_similarity(overlap, F.size("words")) >= bound))
 
 
-def _regrouped(rows: DataFrame, links: DataFrame, n_rows: int) -> DataFrame:
-    """The rows with one name for every `group` that the links connect."""
-    merged = SaltedJoin(rows, ["group"], n_rows).join(connected_components(links).toDF("group", "merged"), "left")
-    return merged.withColumn("group", F.coalesce("merged", "group")).drop("merged")
+def _links_in_buckets(rows: DataFrame, find_links: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The links among the rows of each `bucket`. A large one is cut into tiles, and every two of those meet."""
+    rows = rows.select("bucket", "node", "weight", *_WORD_LISTS)
+    sizes = SideTable.of(rows.groupBy("bucket").agg(F.ceil(F.sum(F.size("words")) / _TILE_WORDS).alias("n_tiles")))
+    tiled = sizes.join_onto(rows, "bucket").withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
+    copies = tiled.withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
+    met = copies.selectExpr(*rows.columns, "tile", "least(tile, other) * n_tiles + greatest(tile, other) AS meeting")
+    return met.groupBy("bucket", "meeting").applyInArrow(find_links, "node LONG, other LONG")
 
 
 def rewording_groups(texts: DataFrame, lexicon: WordList, weights: SideTable, threshold: float) -> DataFrame:
-    """A `group` for each `text_id` that could have a link: a lexicon word in common and a score of `threshold`.
+    """A `group` for each `text_id` that has a link: a lexicon word in common and a score of `threshold`.
 
-    A text is posted under a word only if that could be the rarest that it shares in a link. Each text is first
-    compared with one other per posted word, which already unites most of a campaign. After that only texts in
-    different groups need comparing, so the rewordings of one script are not all compared with each other.
+    Texts meet under the rarest word that they share, and heavy ones tile by tile. Spark shuffles texts, never pairs:
+    a task compares the texts that it holds, unless they are connected already, and returns fewer links than texts.
     """
-    words, bound = _described_words(texts, lexicon, weights), threshold - BOUND_MARGIN
-    profiles = SideTable.of(
-        words.groupBy("text_id", "weight").agg(
-            F.map_from_entries(F.collect_list(F.struct("word", "unit_weight"))).alias("weights"),
-            F.collect_list(F.when(F.col("listed"), F.col("word"))).alias("listed"),
-        )
-    )
-    posted = words.where(overlap_similarity(F.col("weight_left") / F.col("weight"), F.col("n_left")) >= bound)
-    postings, n_postings = counted_checkpoint(
-        posted.where("count > 1").selectExpr("word", "struct(text_id, weight, weight_left, n_left) AS one")
-    )
-
-    hubs = postings.groupBy("word").agg(F.min(F.struct("one.weight", "one.text_id"))["text_id"].alias("theirs"))
-    spokes = SaltedJoin(postings, ["word"], n_postings).join(hubs).selectExpr("one.text_id AS ours", "theirs")
-    first_links = _linked(spokes.distinct(), profiles, threshold)
-    grouped = _regrouped(postings.withColumn("group", F.col("one.text_id")), first_links, n_postings)
-    grouped = checkpoint(grouped.repartition(shuffle_width(texts), "one"))
+    bound, heavy = threshold - BOUND_MARGIN, _HEAVY_TEXT
+    with short_lived_shuffles(texts.sparkSession):
+        n_posted = f"coalesce(sum(if(weight <= {heavy}, size(words) * (size(words) + 1L) / 2, 0)), 0)"
+        profiles, size = measured_checkpoint(_profiles(texts, lexicon, weights), n_posted=n_posted)
+        n_buckets = max(shuffle_width(texts), ceil(2 * size["n_posted"] / _TILE_WORDS))
+        postings = _postings(profiles.where(F.col("weight") <= heavy), bound)
+        by_word = postings.withColumn("bucket", F.pmod(F.xxhash64(F.get("words", 0)), n_buckets))
+        light_links = _links_in_buckets(by_word, lambda rows: links_by_first_word(rows, threshold))
 
-    # A posting first meets the other groups under its word, and only then their texts.
-    groups = grouped.selectExpr("word", "group AS other_group").distinct()
-    facing = SaltedJoin(grouped, ["word"], n_postings).join(groups).where("group < other_group")
-    others = grouped.selectExpr("word", "one AS other", "group AS other_group")
-    met = SaltedJoin(facing, ["word", "other_group"]).join(others)
-    at_most = F.least("one.weight_left", "other.weight_left")
-    overlap = at_most / (F.col("one.weight") + F.col("other.weight") - at_most)
-    hopeful = met.where(overlap_similarity(overlap, F.least("one.n_left", "other.n_left")) >= bound)
-    pairs = hopeful.selectExpr("one.text_id AS ours", "other.text_id AS theirs", "group", "other_group").distinct()
-    members = grouped.select("one.text_id", "group").distinct()
-    return _regrouped(members, _linked(pairs, profiles, threshold).select("group", "other_group"), n_postings)
+        is_in_reach = overlap_similarity(F.col("weight") / heavy, F.size("words")) >= bound
+        together = profiles.where(is_in_reach).withColumn("bucket", F.lit(0))
+        heavy_links = _links_in_buckets(together, lambda rows: links_of_heavy_texts(rows, threshold, heavy))
+        groups = connected_components(light_links.union(heavy_links))
+    return profiles.join(groups, "node").selectExpr("text_id", "component AS group")

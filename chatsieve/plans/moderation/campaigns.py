@@ -10,7 +10,7 @@ from chatsieve.operators.lexical import LexicalMatch
 from chatsieve.operators.rewordings import rewording_groups
 from chatsieve.operators.skew import SaltedJoin
 from chatsieve.sources.inputs import Inputs, Source
-from chatsieve.sources.workspace import checkpoint, counted_checkpoint
+from chatsieve.sources.workspace import checkpoint, counted_checkpoint, short_lived_shuffles
 
 
 @job("messages", "exemplars", "lexicon", "online_types")
@@ -20,11 +20,12 @@ def reworded_campaigns(spark: SparkSession, source: Source, *, threshold: float
     Two texts are linked if they share a lexicon word and reach `threshold` under the lexical score. Every linked
     text comes with its campaign's most sent text, its size, its first day and how much of it is flagged already.
     """
-    match = LexicalMatch(Inputs(spark, source), per_message=[first_day()])
-    texts = checkpoint(match.texts)
-    groups = rewording_groups(texts, match.lexicon, match.weights, threshold)
-    flags = match.index.flagged(texts, threshold).select("text_id", "label")
-    members, n_members = counted_checkpoint(texts.join(groups, "text_id").join(flags, "text_id", "left"))
+    with short_lived_shuffles(spark):
+        match = LexicalMatch(Inputs(spark, source), per_message=[first_day()])
+        texts = checkpoint(match.texts)
+        groups = rewording_groups(texts, match.lexicon, match.weights, threshold)
+        flags = match.index.flagged(texts, threshold).select("text_id", "label")
+        members, n_members = counted_checkpoint(texts.join(groups, "text_id").join(flags, "text_id", "left"))
 
     most_sent = F.min(F.struct(-F.col("n_messages"), "words"))["words"].alias("campaign_words")
     named = members.groupBy("group").agg(most_sent, F.count("*").alias("n_texts")).where("n_texts > 1")
