@@ -10,11 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chatsieve.operators.side_table import BROADCAST_LIMIT_SETTING, SideTable
 from chatsieve.operators.skip_gram import SkipGram, learn_word_vectors
 from chatsieve.plans.vector.by_posting import vector_top3_as_written
 from chatsieve.plans.vector.code_words import word_meaning_shift
 from chatsieve.plans.vector.embeddings import train_word_vectors
 from chatsieve.plans.vector.matching import pretrained_vector_top3, vector_top3
+from chatsieve.session import settings
 from chatsieve.sources.inputs import Inputs
 from tests.brute_force import Tables, direction, tokens
 from tests.samples import SHOW_AND_COUPON
@@ -128,6 +130,30 @@ def test_the_match_ranks_by_the_vectors_that_it_learned(spark, awkward, monkeypa
     assert_same_rows(job(spark, awkward), brute_force(Tables(awkward), as_vectors(learned[0])))
 
 
+@pytest.mark.parametrize(("job", "brute_force"), [(vector_top3, top_three), (vector_top3_as_written, top_postings)])
+def test_words_beyond_the_broadcast_limit_count_but_are_not_broadcast(spark, tmp_path, monkeypatch, job, brute_force):
+    random, words = Random(0), [f"w{rank}" for rank in range(80)]
+    texts = (" ".join(random.choices(words, [1 / (rank + 9) for rank in range(80)], k=6)) for _ in range(300))
+    messages = [("u", str(number), text) for number, text in enumerate(texts)]
+    source = make_source(tmp_path, messages=messages, exemplars=[("A", "w0"), ("B", "w60"), ("C", "w0 w1 w70")])
+    learned, collected, to_arrow = [], [], SideTable.to_arrow
+
+    def learn_and_keep(*arguments, **options):
+        learned.append(learn_word_vectors(*arguments, **options))
+        return learned[0]
+
+    def collect_and_keep(table, *columns):
+        collected.append(to_arrow(table, *columns))
+        return collected[-1]
+
+    monkeypatch.setattr("chatsieve.operators.vector.learn_word_vectors", learn_and_keep)
+    monkeypatch.setattr(SideTable, "to_arrow", collect_and_keep)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "30000"}):
+        matched = job(spark, source, training_width=1)
+    assert collected and max(table.nbytes for table in collected) <= 30_000
+    assert_same_rows(matched, brute_force(Tables(source), as_vectors(learned[0])))
+
+
 def test_without_a_frequent_word_every_slot_is_spare(spark, tmp_path):
     source = make_source(tmp_path, **SHOW_AND_COUPON | {"messages": [("u", "m", "cam test"), ("u", "n", "other")]})
     assert_same_rows(vector_top3(spark, source), [("u", "m", "cam test", 0.0, "", 0.0, "", 0.0, "")])
