@@ -1,5 +1,6 @@
 """What training word vectors takes of disk, memory and time. The chat text here is made up for the tests."""
 
+import tracemalloc
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatsieve.functions.pair_packing import packed_by_blocks, unpacked
-from chatsieve.functions.skip_gram_steps import window_pairs, windows
+from chatsieve.functions.skip_gram_steps import initial_vectors, train_pairs, window_pairs, windows
 from chatsieve.operators.skip_gram import SkipGram, learn_word_vectors
 from chatsieve.plans.vector.code_words import word_meaning_shift
 from tests.support import assert_same_rows, day, make_source
@@ -25,6 +26,20 @@ def shuffle_files(spark) -> set[Path]:
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
+def new_vectors(n_words: int, dimension: int) -> list[np.ndarray]:
+    hashes = np.random.default_rng(0).integers(0, 2**62, (2, n_words))
+    return [initial_vectors(hashes[side], dimension, as_contexts=bool(side)) for side in (0, 1)]
+
+
+def peak_bytes(function, *arguments) -> int:
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("n_blocks", [1, 3, 40])
 def test_packing_keeps_every_pair_in_its_blocks(n_blocks):
     random = np.random.default_rng(0)
@@ -76,3 +91,15 @@ def test_a_search_for_shifts_leaves_no_texts_pairs_or_models_behind(spark, tmp_p
     monkeypatch.setattr("chatsieve.sources.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
     assert word_meaning_shift(spark, source, passes=1, training_width=2).collect() == []
     assert list((tmp_path / "shared").iterdir()) == []
+
+
+def test_starting_vectors_take_little_more_memory_than_they_fill():
+    assert peak_bytes(new_vectors, 20_000, 300) < 1.25 * 2 * 20_000 * 300 * 4
+
+
+def test_a_task_needs_far_less_than_four_times_the_memory_for_four_times_the_pairs():
+    random, peaks = np.random.default_rng(0), []
+    for n_pairs in (1_000_000, 4_000_000):
+        pairs = np.sort(random.integers(0, 5000**2, n_pairs, np.uint32))
+        peaks.append(peak_bytes(train_pairs, *new_vectors(5000, 2), pairs, np.ones(5000), (0.025, 0), random))
+    assert peaks[1] < 2 * peaks[0]
