@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chatsieve.functions import skip_gram_steps
+from chatsieve.functions.dense import unit_rows
 from chatsieve.functions.pair_packing import packed_by_blocks, unpacked
 from chatsieve.functions.skip_gram_steps import initial_vectors, train_pairs, window_pairs, windows
 from chatsieve.operators.skip_gram import SkipGram, learn_word_vectors
@@ -103,3 +105,24 @@ def test_a_task_needs_far_less_than_four_times_the_memory_for_four_times_the_pai
         pairs = np.sort(random.integers(0, 5000**2, n_pairs, np.uint32))
         peaks.append(peak_bytes(train_pairs, *new_vectors(5000, 2), pairs, np.ones(5000), (0.025, 0), random))
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_merging_equal_pairs_loses_none():
+    pairs = np.sort(np.random.default_rng(0).zipf(1.3, 2_500_000))
+    merged, repeats = skip_gram_steps._merged(pairs)
+    assert np.array_equal(merged.repeat(repeats), pairs) and len(merged) < len(pairs) / 4
+
+
+@pytest.mark.parametrize("dimension", [31, 300])
+def test_a_large_task_computes_equal_pairs_together_and_still_learns(monkeypatch, dimension):
+    # A word and its contexts belong to the same of 20 topics, and each such pair comes 24 times on average.
+    random, n_scores, sigmoid = np.random.default_rng(0), [], skip_gram_steps._sigmoid
+    word_rows = random.integers(0, 1000, 1_200_000)
+    pairs = np.sort(word_rows * 1000 + random.integers(0, 50, len(word_rows)) * 20 + word_rows % 20)
+    monkeypatch.setattr(skip_gram_steps, "_sigmoid", lambda scores: n_scores.append(scores.size) or sigmoid(scores))
+    words, contexts = new_vectors(1000, dimension)
+    train_pairs(words, contexts, pairs, np.ones(1000), (0.025, 0), random)
+
+    assert sum(n_scores) < len(pairs) / 2
+    nearest = (unit_rows(words) @ unit_rows(words).T - 2 * np.eye(1000)).argmax(axis=1)
+    assert np.array_equal(nearest % 20, np.arange(1000) % 20)
