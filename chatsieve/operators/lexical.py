match_explanation: build explanations after the last shuffle

Symptom: match_explanation shuffled about three times the bytes of its input.
Evidence: On 1 million messages (0.05 GB), joining texts back to messages moved 61 MB of finished word lists and exemplar texts, 29 MB of messages with their text and 4 MB of top words.
Fix: That join now carries message ids on one side and the text, exemplar id and score on the other. The lists and the top word are made afterwards, from exemplars whose words are ordered by weight once; these are broadcast only when measured under the limit.
Effect: at 1 GB of input CPU 747 -> 654 s, shuffle 1.50 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 646 -> 349 MB; at 6 GB of input CPU 2570 -> 1981 s, shuffle 8.73 -> 3.40 GB, spill 14.91 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 1024 -> 563 MB; with hot keys, at 1 GB of input CPU 693 -> 580 s, shuffle 1.51 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 646 -> 349 MB.

@@ -108,9 +108,9 @@ class LexicalIndex:
         in_order = rank_by_overlap(reaching(scores, min_sim) if min_sim else scores)
         return leaders(in_order, best) if best else in_order
 
-    def best(self, texts: DataFrame, min_sim: float = 0.0) -> DataFrame:
-        """`text_id` and `BEST_MATCH` of each text whose best match reaches `min_sim`."""
-        return self.pairs(texts, min_sim, best=1).select("text_id", *BEST_MATCH)
+    def best(self, texts: DataFrame, min_sim: float = 0.0, *, columns: Sequence[str] = BEST_MATCH) -> DataFrame:
+        """`text_id` and these `columns` of the best match, for each text whose best match reaches `min_sim`."""
+        return self.pairs(texts, min_sim, best=1).select("text_id", *columns)
 
     def flagged(self, texts: DataFrame, threshold: float = LEXICAL_THRESHOLD) -> DataFrame:
         """The best matches that are strong and not a harmless look-alike."""

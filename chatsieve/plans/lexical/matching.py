@@ -7,10 +7,11 @@ from chatsieve.functions.scores import millionths
 from chatsieve.functions.text import distinct_tokens, each_word
 from chatsieve.jobs import job
 from chatsieve.operators.lexical import LexicalMatch
+from chatsieve.operators.side_table import SideTable
 from chatsieve.operators.top_three import slots_by_posting, top_three
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_tsv
-from chatsieve.sources.schemas import MESSAGE_KEY
+from chatsieve.sources.schemas import MESSAGE_ID, MESSAGE_KEY
 from chatsieve.sources.workspace import checkpoint, new_output_folder
 
 
@@ -49,28 +50,40 @@ def lexical_pairs(spark: SparkSession, source: Source) -> DataFrame:
     return named.select(*MESSAGE_KEY, "label", "exemplar_words", "n_shared", "overlap", "sim", "match_rank")
 
 
+def _with_words_by_weight(exemplars: SideTable, weights: SideTable) -> SideTable:
+    """The exemplars that hold weighted words, with those as `by_weight`: heaviest first, the smaller on ties."""
+    exemplar = ("exemplar_id", "label", "exemplar_words", "tokens")
+    heaviest_first = F.struct(-millionths("unit_weight"), "word")
+    return SideTable.of(
+        weights.join_onto(exemplars.rows.select(*exemplar, each_word("tokens")), "word")
+        .groupBy(*exemplar)
+        .agg(F.sort_array(F.collect_list(heaviest_first))["word"].alias("by_weight"))
+    )
+
+
 @job("messages", "exemplars", "lexicon", "online_types")
 def match_explanation(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each best match to a moderator: the shared words, the others, and the word that weighs most."""
     match = LexicalMatch(Inputs(spark, source))
-    ours, theirs = distinct_tokens("words"), distinct_tokens("exemplar_words")
-    compared = checkpoint(
-        match.texts.join(match.index.best(match.texts), "text_id").select(
-            "text_id",
-            "label",
-            "exemplar_words",
-            "sim",
-            F.sort_array(F.array_intersect(ours, theirs)).alias("shared_words"),
-            F.sort_array(F.array_except(ours, theirs)).alias("message_only"),
-            F.sort_array(F.array_except(theirs, ours)).alias("exemplar_only"),
-        )
-    )
-    # A shared lexicon word occurs on both sides, so the shared words that have a weight are exactly those.
-    heaviest_first = F.struct(-millionths("unit_weight"), "word")
-    top_words = (
-        match.weights.join_onto(compared.select("text_id", each_word("shared_words")), "word")
-        .groupBy("text_id")
-        .agg(F.min(heaviest_first)["word"].alias("top_word"))
+    best = match.texts.join(match.index.best(match.texts, columns=("exemplar_id", "sim")), "text_id")
+    # The words come from the scored text, so that the messages are shuffled to it as ids only.
+    attached = match.corpus.attach(best.withColumnRenamed("words", "text"))
+    matched = attached.select(*MESSAGE_ID, F.col("text").alias("words"), "exemplar_id", "sim")
+
+    exemplars = _with_words_by_weight(match.index.exemplars, match.weights)
+    if not exemplars.small:
+        # A shuffled join counts its keys first, which would score every text a second time.
+        matched = checkpoint(matched)
+    # The lists are several times the size of a match, so they are made after the last shuffle.
+    ours, theirs = distinct_tokens("words"), F.col("tokens")
+    return exemplars.join_onto(matched, "exemplar_id").select(
+        *MESSAGE_KEY,
+        "label",
+        "exemplar_words",
+        "sim",
+        F.sort_array(F.array_intersect(ours, theirs)).alias("shared_words"),
+        F.sort_array(F.array_except(ours, theirs)).alias("message_only"),
+        F.sort_array(F.array_except(theirs, ours)).alias("exemplar_only"),
+        # Every shared lexicon word has a weight, and an intersection keeps the order of its first array.
+        F.get(F.array_intersect("by_weight", ours), 0).alias("top_word"),
     )
-    explained = compared.join(top_words, "text_id")
-    return match.corpus.attach(explained).select(*MESSAGE_KEY, *explained.drop("text_id").columns)
