@@ -10,7 +10,7 @@ from chatsieve.operators.word_list import WordList
 from chatsieve.operators.word_vectors import PRETRAINED_DIMENSION, WordVectors
 from chatsieve.sources.inputs import Inputs, Source
 from chatsieve.sources.outputs import write_table
-from chatsieve.sources.workspace import new_output_folder
+from chatsieve.sources.workspace import checkpoint, new_output_folder
 
 
 @job("messages", "exemplars")
@@ -46,4 +46,8 @@ def message_vectors(
     folder = new_output_folder(spark, output)
     data = Inputs(spark, source)
     vectors = WordVectors.pretrained(data.pretrained_vectors, dimension)
-    return write_table(vectors.embed(distinct_messages(data.messages)), folder)
+    messages = distinct_messages(data.messages)
+    if not vectors.table.small:
+        # Joining the vectors reads the messages four times: for each of two joins, and to find the hot keys of each.
+        messages = checkpoint(messages)
+    return write_table(vectors.embed(messages), folder)
